@@ -1,0 +1,31 @@
+"""Folder listings and plain Parquet tables, on whichever file system Spark is configured for."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Whatever the cluster's defaults, a write replaces stale partitions too and leaves a mark when it is complete.
+WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches ``path`` and nothing else."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, in order."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_pattern(folder)}/{pattern}")
+    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+    return sorted(matches[index].getPath().toString() for index in range(len(matches)))
+
+
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders that Spark has marked as completely written."""
+    return [marker.split("/")[-2] for marker in find(spark, folder, "*/_SUCCESS")]
+
+
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as Parquet in place of an earlier run's output, and return the stored table."""
+    rows.write.options(**WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(path))

@@ -1,0 +1,69 @@
+"""Working storage that outlives any executor, and helpers for submitting work to a cluster.
+
+All working storage is written below the shared folder named by ``spark.checkpoint.dir``.
+"""
+
+import sys
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from linkshed.sources.files import replace_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_JOBS = 8
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared working folder. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="linkshed-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. Suits the narrow state of an iteration."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, so that later steps prune it and know its real size."""
+    return replace_table(rows, new_folder(rows.sparkSession, "stash"), *partition_by)
+
+
+def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Save ``rows`` with :func:`checkpoint` or :func:`stash`, and evaluate a SQL aggregate in the same pass."""
+    observation = Observation()
+    saved = save(rows.observe(observation, F.expr(aggregate).alias("value")))
+    return saved, observation.get["value"]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Serialise a module's functions into the tasks that use them, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
