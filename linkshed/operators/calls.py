@@ -1,0 +1,170 @@
+"""The calls of a trip: their order, the journeys between them, and the trip's pattern and span."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, pack_days, unpack_days
+from linkshed.functions.measures import not_below_zero, travel_minutes
+from linkshed.operators.ordered import OrderedGroups, nearest
+from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.operators.service import named
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import checkpoint
+
+# Sequence numbers repeat in real feeds, so every other column breaks ties.
+TIMED_CALL_ORDER = ("stop_sequence", "arrival_time_secs", "stop_id", "departure_time_secs")
+BOARDING_RULES = ("pickup_type", "drop_off_type")
+CALL_ORDER = TIMED_CALL_ORDER + BOARDING_RULES
+CALL_COLUMNS = ("trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES)
+
+# In GTFS, a pickup or drop-off type of 1 forbids it; every other value, or none, allows it.
+MAY_BOARD = "NOT pickup_type <=> 1"
+MAY_ALIGHT = "NOT drop_off_type <=> 1"
+
+
+def trip_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """The calls of the given trips, each with all columns of its trip."""
+    return stop_times.select(*CALL_COLUMNS).join(trips, "trip_id")
+
+
+def weekly_timetable(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every call of the week's trips with its route and day flags. Repeated and untimed calls stay."""
+    route = ("route_id", "route_short_name", "route_type")
+    return trip_stop_times(stop_times, trips).select(
+        *CALL_COLUMNS, *route, "service_id", "direction_id", *DAYS, *DAY_TYPES
+    )
+
+
+def in_call_order(calls: DataFrame, stop_times: DataFrame | None = None, limit: int | None = None) -> OrderedGroups:
+    """Group ``calls`` by trip, in the order of those ordering columns that they still have.
+
+    If the calls were picked from ``stop_times``, trip lengths are measured there, which skips the joins.
+    """
+    order = [column for column in CALL_ORDER if column in calls.columns]
+    return OrderedGroups.of(calls, ["trip_id"], order, limit, sized_by=stop_times)
+
+
+def order_trip_calls(stop_times: DataFrame) -> DataFrame:
+    """The calls with ``call_number``, their gapless position in the trip from 1."""
+    numbered = in_call_order(stop_times.select(*CALL_COLUMNS)).numbered("call_number").rows()
+    return numbered.withColumn("call_number", F.col("call_number").cast("int"))
+
+
+def stop_pairs(stop_times: DataFrame, trips: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """One row per call of a named route's trip and each later call of that trip, with the travel time.
+
+    ``cluster_by`` names extra columns of ``trips`` to carry along. Trips are brought together by them before
+    they are expanded, so a partitioned write needs no shuffle of the far more numerous pairs.
+    """
+    shared = ["route_short_name", "route_type", "day_pattern", *cluster_by]
+    trips = named(trips).withColumn("day_pattern", pack_days()).select("trip_id", *shared)
+    calls = in_call_order(trip_stop_times(stop_times, trips), stop_times, MAX_PAIRED_ROWS).numbered("position")
+    fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES]
+    cluster = (lambda packed: packed.hint("rebalance", *cluster_by)) if cluster_by else None
+    minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
+    return (
+        ordered_pairs(calls, "position", fields, shared, cluster)
+        .where("origin.position < destination.position")
+        .withColumns({"travel_time": minutes, **unpack_days("day_pattern")})
+        .withColumns(day_type_flags())
+        .selectExpr(
+            "origin.stop_id AS from_stop_id",
+            "destination.stop_id AS to_stop_id",
+            "origin.pickup_type AS pickup_from",
+            "destination.drop_off_type AS drop_off_to",
+            "trip_id",
+            "route_short_name",
+            "route_type",
+            "travel_time",
+            *DAYS,
+            *DAY_TYPES,
+            *cluster_by,
+        )
+    )
+
+
+def fill_missing_times(stop_times: DataFrame) -> DataFrame:
+    """Give untimed calls a time, evenly spaced by position between the timed calls on either side.
+
+    A call with one time uses it for both. Calls before the first or after the last timed call stay untimed.
+    """
+    arrival = "coalesce(arrival_time_secs, departure_time_secs)"
+    departure = "coalesce(departure_time_secs, arrival_time_secs)"
+    timed_call = f"if({arrival} IS NULL, NULL, call_number)"
+    bracketed = (
+        in_call_order(stop_times.select("trip_id", *TIMED_CALL_ORDER))
+        .numbered("call_number")
+        .regroup(["trip_id"], ["call_number"])
+        .before(from_call=nearest(timed_call), from_secs=nearest(departure))
+        .after(to_call=nearest(timed_call), to_secs=nearest(arrival))
+        .rows()
+    )
+    elapsed, steps = "(to_secs - from_secs) * (call_number - from_call)", "(to_call - from_call)"
+    # Taking off the positive remainder makes the division floor even where time runs backwards.
+    estimate = f"from_secs + ({elapsed} - pmod({elapsed}, {steps})) div {steps}"
+    return bracketed.withColumn("estimate", F.expr(estimate).cast("int")).selectExpr(
+        "trip_id",
+        "int(call_number) AS call_number",
+        "stop_id",
+        "stop_sequence",
+        f"coalesce({arrival}, estimate) AS arrival_time_secs",
+        f"coalesce({departure}, estimate) AS departure_time_secs",
+        f"{arrival} IS NULL AND estimate IS NOT NULL AS estimated",
+    )
+
+
+def trip_patterns(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each route's distinct lists of stops, with the number and share of its trips that follow each."""
+    patterns = checkpoint(
+        stop_times.where("stop_id IS NOT NULL")
+        .groupBy("trip_id")
+        .agg(F.expr("sort_array(collect_set(struct(stop_sequence, stop_id))).stop_id AS stop_ids"))
+        .join(trips, "trip_id")
+        .groupBy("route_id", "stop_ids")
+        .agg(F.min("trip_id").alias("first_trip_id"), F.count("*").alias("trip_count"))
+    )
+    return with_totals(patterns, ["route_id"], route_trips=F.sum("trip_count")).selectExpr(
+        "route_id", "first_trip_id", "stop_ids", "trip_count", "trip_count / route_trips AS route_share"
+    )
+
+
+def end_calls(call: Column) -> list[Column]:
+    """Aggregates for a trip's ``first`` and ``last`` call, given a struct of :data:`TIMED_CALL_ORDER`.
+
+    Structs compare nulls first, so each field is preceded by a flag that puts its nulls last.
+    """
+    fields = []
+    for name in TIMED_CALL_ORDER:
+        fields += [call[name].isNull().alias(f"no_{name}"), call[name].alias(name)]
+    comparable = F.when(call.isNotNull(), F.struct(*fields))
+    return [F.min(comparable).alias("first"), F.max(comparable).alias("last")]
+
+
+def span_columns() -> list[Column]:
+    """A trip's end stops, start, end and duration, from the aggregates of :func:`end_calls`."""
+    start, end = F.col("first.departure_time_secs"), F.col("last.arrival_time_secs")
+    return [
+        F.col("first.stop_id").alias("first_stop_id"),
+        F.col("last.stop_id").alias("last_stop_id"),
+        start.alias("start_secs"),
+        end.alias("end_secs"),
+        not_below_zero(end - start).alias("duration_secs"),
+    ]
+
+
+def trip_spans(stop_times: DataFrame) -> DataFrame:
+    """Each trip's number of distinct sequence numbers, end stops and duration. Also works on a stream.
+
+    A stream cannot count distinct values, so the first sighting of each sequence number becomes a row of
+    its own that a plain count can take.
+    """
+    calls = stop_times.select("trip_id", F.struct(*TIMED_CALL_ORDER).alias("call"))
+    sequences = stop_times.select("trip_id", "stop_sequence").dropDuplicates()
+    return (
+        calls.unionByName(sequences, allowMissingColumns=True)
+        .groupBy("trip_id")
+        .agg(F.count("stop_sequence").alias("call_count"), *end_calls(F.col("call")))
+        .select("trip_id", "call_count", *span_columns())
+    )

@@ -1,0 +1,80 @@
+"""Communities of a weighted graph by parallel Louvain optimisation of modularity.
+
+Modularity credits a community only with the weight beyond what its members' sizes would lead one to expect,
+so a hub that touches everything does not swallow the graph as it would under label propagation.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.components import follow_merges, relabel
+from linkshed.operators.graph import Graph
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import checkpoint, stash
+
+log = logging.getLogger(__name__)
+
+MOVES_PER_LEVEL = 4
+# If all nodes moved at once, neighbours would swap communities for ever. A hash picks who may move.
+MOVING_PERCENT = 70
+MIN_LEVEL_GAIN = 0.02
+
+
+def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per ``node``, the lowest node of its ``community`` and the ``community_size``.
+
+    Direction is ignored. Each level lets nodes join neighbouring communities, then merges every community
+    into one node. A level that does not raise modularity is discarded. The result is the same on every run.
+    """
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    level, strengths = _merge_parallel_edges(both_ways)
+    total_weight, modularity = _weight_and_modularity(strengths)
+    merges, gain = [], 1.0
+    while total_weight and gain >= MIN_LEVEL_GAIN:
+        labels = _move_nodes(level, strengths, total_weight, seed=len(merges))
+        level, strengths = _merge_parallel_edges(relabel(level, labels))
+        gain = _weight_and_modularity(strengths)[1] - modularity
+        if gain > 0:
+            merges.append(labels)
+            modularity += gain
+    log.info("Communities have modularity %s after %d levels", modularity, len(merges))
+    labels = checkpoint(follow_merges(nodes, merges))
+    return with_totals(labels, ["label"], community=F.min("node"), community_size=F.count("*")).drop("label")
+
+
+def _merge_parallel_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summed edges, and per node its ``strength`` and the part of it that is ``inner``."""
+    merged = stash(edges.groupBy("src", "dst").agg(F.expr("double(sum(weight)) AS weight")))
+    strengths = merged.groupBy(F.col("src").alias("node")).agg(
+        F.expr("sum(weight) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inner")
+    )
+    return merged, strengths
+
+
+def _weight_and_modularity(strengths: DataFrame) -> tuple[float | None, float | None]:
+    modularity = "sum(inner) / sum(strength) - sum(strength * strength) / pow(sum(strength), 2)"
+    return tuple(strengths.selectExpr("sum(strength)", modularity).first())
+
+
+def _move_nodes(level: DataFrame, strengths: DataFrame, total_weight: float, seed: int) -> DataFrame:
+    state = strengths.selectExpr("node", "node AS label", "strength", "strength AS label_strength")
+    edges = level.where("src != dst").join(strengths.selectExpr("node AS dst", "strength AS receiver_strength"), "dst")
+    gain = f"pull - strength * (label_strength - if(current, strength, 0)) / {total_weight!r}D"
+    with Graph(strengths, edges) as graph:
+        for move in range(MOVES_PER_LEVEL):
+            options = (
+                graph.send(state)
+                .where(f"own OR pmod(xxhash64(node, {seed}, {move}), 100) < {MOVING_PERCENT}")
+                .groupBy("node", "label", "label_strength")
+                .agg(
+                    F.expr("sum(if(own, 0, weight)) AS pull"),
+                    F.expr("bool_or(own) AS current"),
+                    F.expr("max(if(own, strength, receiver_strength)) AS strength"),
+                )
+            )
+            best = F.expr(f"max(struct({gain}, current, label)).label AS label")
+            chosen = checkpoint(options.groupBy("node", "strength").agg(best))
+            state = with_totals(chosen, ["label"], label_strength=F.sum("strength"))
+    return chosen.select("node", "label")

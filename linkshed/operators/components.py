@@ -1,0 +1,47 @@
+"""Connected components by randomised contraction."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import checkpoint, measured, stash
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``node``, the lowest node of its ``component`` and the ``component_size``. Direction is ignored.
+
+    In each step every node merges into whichever of itself and its neighbours hashes lowest, and the edges
+    are rewritten between the merged nodes. A constant share of the nodes disappears each time, so the steps
+    are logarithmic in the size of a component, whatever its diameter, and each is smaller than the last.
+    """
+    merges = []
+    edges, remaining = measured(stash, _simple(links), "count(*)")
+    while remaining:
+        ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+        own, other = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS id)" for end in ("node", "other"))
+        merges.append(ends.groupBy("node").agg(F.expr(f"least({own}, min({other})).id AS label")))
+        edges, remaining = measured(stash, _simple(relabel(edges, merges[-1])), "count(*)")
+
+    labels = checkpoint(follow_merges(nodes, merges))
+    return with_totals(labels, ["label"], component=F.min("node"), component_size=F.count("*")).drop("label")
+
+
+def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace ``src`` and ``dst`` by the ``label`` of those nodes."""
+    for end in ("src", "dst"):
+        lookup = labels.selectExpr(f"node AS {end}", "label")
+        edges = edges.join(lookup, end).drop(end).withColumnRenamed("label", end)
+    return edges
+
+
+def follow_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Each node's ``label`` after a series of merges. They are composed from the last, which is the smallest."""
+    *earlier, final = [nodes.selectExpr("node", "node AS label"), *merges]
+    for merge in reversed(earlier):
+        onward = final.selectExpr("node AS label", "label AS later_label")
+        final = merge.join(onward, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
+    return final
+
+
+def _simple(links: DataFrame) -> DataFrame:
+    return links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

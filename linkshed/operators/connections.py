@@ -1,0 +1,178 @@
+"""Direct connections between localities: the three-stage summary and the views beside it.
+
+The stages cannot be merged. Times are averaged over journeys, then over day patterns with equal weight, and
+only then compared across routes; trips per day is a sum over routes of a median over day patterns.
+"""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, pack_days, unpack_days
+from linkshed.functions.measures import whole_minutes
+from linkshed.operators import service
+from linkshed.operators.journeys import (
+    ADDITIVE_TOTALS,
+    TIMED,
+    TIMED_BY_HOUR,
+    TIMED_OR_NOT,
+    JourneyRules,
+    journey_totals,
+)
+from linkshed.operators.zoning import Zoning
+from linkshed.workspace import checkpoint
+
+CODES = ("from_loc_code", "to_loc_code")
+ENDS = (*CODES, "from_locality", "to_locality")
+ROUTE = ("route_type", "route_short_name")
+PATTERN_KEY = (*ROUTE, *ENDS, "day_pattern")
+SUMMARY_KEY = ("route_type", *ENDS, *DAY_TYPES)
+TIME_MEASURES = ("travel_time_min", "travel_time_max", "travel_time_median")
+SUMMARY_MEASURES = ("number_of_routes", "number_of_trips_per_day", *TIME_MEASURES)
+MEAN_MINUTES = "hundredths / (100 * journeys)"
+
+
+def pattern_totals(
+    stop_times: DataFrame, trips: DataFrame, zoning: Zoning, rules: JourneyRules = TIMED, by: Sequence[str] = ()
+) -> DataFrame:
+    """Additive journey totals per named route, pair of localities, day pattern and further ``by`` columns."""
+    trips = service.named(trips).withColumn("day_pattern", pack_days())
+    totals = journey_totals(stop_times, trips, zoning, [*by, *ROUTE, "day_pattern"], rules)
+    return totals.select(*by, *PATTERN_KEY, *ADDITIVE_TOTALS)
+
+
+def add_up(totals: DataFrame) -> DataFrame:
+    """Combine rows of :func:`pattern_totals` that were taken over different trips."""
+    return totals.groupBy(*PATTERN_KEY).agg(*[F.sum(name).alias(name) for name in ADDITIVE_TOTALS])
+
+
+def od_by_day_pattern(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stage one: distinct trips and mean travel time per route, pair of localities and pattern of days."""
+    return (
+        totals.withColumns(unpack_days("day_pattern"))
+        .withColumns(day_type_flags())
+        .selectExpr(*by, *ROUTE, *ENDS, *DAYS, *DAY_TYPES, "trips AS number_of_trips", f"{MEAN_MINUTES} AS travel_time")
+    )
+
+
+def od_by_route(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stage two: the median trips and unweighted mean time over a route's patterns of the same day types."""
+    return patterns.groupBy(*by, *ROUTE, *ENDS, *DAY_TYPES).agg(
+        F.median("number_of_trips").alias("number_of_trips"), F.avg("travel_time").alias("travel_time")
+    )
+
+
+def od_by_mode(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stage three: routes, summed trips and the spread of the routes' times per route type, unrounded."""
+    return routes.groupBy(*by, *SUMMARY_KEY).agg(
+        F.count("*").alias("number_of_routes"),
+        F.sum("number_of_trips").alias("number_of_trips_per_day"),
+        F.min("travel_time").alias("travel_time_min"),
+        F.max("travel_time").alias("travel_time_max"),
+        F.median("travel_time").alias("travel_time_median"),
+    )
+
+
+def finalize_measures(modes: DataFrame) -> DataFrame:
+    """Whole trips, floored, and whole minutes, at least 1."""
+    minutes = {name: whole_minutes(F.col(name)) for name in TIME_MEASURES}
+    return modes.withColumns({"number_of_trips_per_day": F.floor("number_of_trips_per_day"), **minutes})
+
+
+def between_localities(rows: DataFrame) -> DataFrame:
+    """The rows whose origin and destination have different codes."""
+    return rows.where("from_loc_code != to_loc_code")
+
+
+def summarize(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The connection summary for rows of :func:`pattern_totals`."""
+    patterns = od_by_day_pattern(between_localities(totals), by)
+    return finalize_measures(od_by_mode(od_by_route(patterns, by), by))
+
+
+def compare_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per key of either summary, its ``old`` and ``new`` measures as structs and the kind of ``change``."""
+    old, new = (
+        summary.select(*SUMMARY_KEY, F.struct(*SUMMARY_MEASURES).alias(side))
+        for side, summary in (("old", old), ("new", new))
+    )
+    change = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.expr("old = new"), "unchanged")
+        .otherwise("updated")
+    )
+    return old.join(new, list(SUMMARY_KEY), "full").withColumn("change", change)
+
+
+def route_changes(stop_times: DataFrame, old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
+    """Per route name, the ``outcome`` of comparing its sets of trips with calls in two weeks."""
+    old, new = (
+        service.named(trips).selectExpr("trip_id", "route_short_name", f"true AS {side}")
+        for side, trips in (("old", old_trips), ("new", new_trips))
+    )
+    outcome = (
+        F.when(F.count("old") == 0, "added")
+        .when(F.count("new") == 0, "removed")
+        .when(F.expr("bool_and(old <=> new)"), "kept")
+        .otherwise("rebuilt")
+    )
+    return (
+        old.join(new, ["trip_id", "route_short_name"], "full")
+        .join(stop_times.select("trip_id").distinct(), "trip_id", "left_semi")
+        .groupBy("route_short_name")
+        .agg(outcome.alias("outcome"))
+    )
+
+
+def od_by_hour(stop_times: DataFrame, trips: DataFrame, zoning: Zoning) -> DataFrame:
+    """Trips, mean and least travel time between locality codes for each hour of departure."""
+    return between_localities(journey_totals(stop_times, service.named(trips), zoning, [], TIMED_BY_HOUR)).selectExpr(
+        *CODES, "period AS departure_hour", "trips AS trip_count", f"{MEAN_MINUTES} AS mean_minutes", "fastest_minutes"
+    )
+
+
+def daily_od_trips(
+    stop_times: DataFrame, trips: DataFrame, dates: DataFrame, zoning: Zoning, monday: date
+) -> DataFrame:
+    """Trips between locality codes, timed or not, on each of the service ``dates`` in the week of ``monday``.
+
+    A service's dates are packed into a day pattern, so each trip is analysed once and not once per date.
+    """
+    patterns = (
+        dates.where(F.col("service_date").between(monday, monday + timedelta(days=6)))
+        .groupBy("service_id")
+        .agg(F.expr("bit_or(shiftleft(1, weekday(service_date))) AS day_pattern"))
+    )
+    trips = trips.join(patterns, "service_id")
+    return (
+        between_localities(journey_totals(stop_times, trips, zoning, ["route_type", "day_pattern"], TIMED_OR_NOT))
+        .selectExpr("*", "explode(sequence(0, 6)) AS day")
+        .where("getbit(day_pattern, day) = 1")
+        .groupBy(F.date_add(F.lit(monday), "day").alias("service_date"), "route_type", *CODES)
+        .agg(F.sum("trips").alias("trip_count"))
+    )
+
+
+def route_criticality(stop_times: DataFrame, trips: DataFrame, zoning: Zoning, hub: str) -> DataFrame:
+    """Per route name: its weekday connections, those only it provides, and origins only it links to the hub."""
+    totals = journey_totals(stop_times, service.named(trips).where("weekday = 1"), zoning, ["route_short_name"])
+    provided = checkpoint(
+        between_localities(totals)
+        .groupBy("route_short_name", *CODES)
+        .agg(F.bool_or(F.col("to_locality") == hub).alias("to_hub"))
+    )
+
+    def sole_provider(rows: DataFrame, *keys: str) -> DataFrame:
+        names = rows.groupBy(*keys).agg(F.min("route_short_name").alias("low"), F.max("route_short_name").alias("high"))
+        return names.where("low = high").select("low")
+
+    return (
+        provided.selectExpr("route_short_name", "1 AS connections", "0 AS sole_connections", "0 AS sole_hub_origins")
+        .union(sole_provider(provided, *CODES).selectExpr("low", "0", "1", "0"))
+        .union(sole_provider(provided.where("to_hub"), "from_loc_code").selectExpr("low", "0", "0", "1"))
+        .groupBy("route_short_name")
+        .agg(*[F.sum(name).alias(name) for name in ("connections", "sole_connections", "sole_hub_origins")])
+    )

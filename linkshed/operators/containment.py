@@ -1,0 +1,65 @@
+"""Point-in-polygon as an equi-join between points and boundary edges.
+
+A point is inside a feature if a ray heading east from it crosses an odd number of the feature's edges. Each
+edge is filed under the grid cells from which such a ray could hit it, points are joined to the edges of their
+own cell, and the crossings are counted by an ordinary aggregate. No polygon is shuffled or tested whole.
+
+Boundaries range from a city block to a desert, so there is a grid for every power of four and each polygon
+uses the one nearest its own size. That keeps the copies of an edge to a small constant.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.geometry import polygon_edges, polygons
+
+# Cells are 4 ** level degrees wide, which is about 430 metres at the finest level.
+FINEST_LEVEL = -4
+# Cells are flat strips, because only the edges at a point's own latitude matter.
+STRIPS_PER_CELL = 16
+
+
+def _column(lon: str) -> str:
+    return f"floor({lon} / pow(4, level))"
+
+
+def _strip(lat: str) -> str:
+    return f"floor({lat} * {STRIPS_PER_CELL} / pow(4, level))"
+
+
+def points_in_features(
+    points: DataFrame, features: DataFrame, identity: Sequence[str], margin: float = 0.0
+) -> DataFrame:
+    """The ``identity`` columns and ``feature_id`` for each point strictly inside a feature.
+
+    ``points`` has ``lon`` and ``lat``, and no two of its rows may agree on ``identity``. A point on an edge
+    or vertex, or in a hole, is not inside. Ring winding does not matter. Computed points are never
+    exactly on a slanted edge, so those within about ``margin`` degrees of one can be treated as on it.
+    """
+    level = f"greatest(floor(log(4, greatest(east - west, north - south)) + 0.5), {FINEST_LEVEL})"
+    parts = polygons(features).withColumn("level", F.expr(level))
+    edges = (
+        polygon_edges(parts, "feature_id", "level", "west")
+        .selectExpr("*", f"explode(sequence({_strip('y1')}, {_strip('y2')})) AS strip")
+        .selectExpr("*", f"explode(sequence({_column('west')}, {_column('greatest(x1, x2)')})) AS cell_column")
+    )
+    probes = (
+        points.where("lon IS NOT NULL AND lat IS NOT NULL")
+        .withColumn("levels", parts.agg(F.collect_set("level")).scalar())
+        .selectExpr("* EXCEPT (levels)", "explode(levels) AS level")
+        .selectExpr("*", f"{_column('lon')} AS cell_column", f"{_strip('lat')} AS strip")
+    )
+    side = "((x2 - x1) * (lat - y1) - (lon - x1) * (y2 - y1))"
+    crosses = f"(y1 > lat) != (y2 > lat) AND ({side} > 0) = (y2 > y1)"
+    touches = f"abs({side}) <= {margin!r}D * (abs(x2 - x1) + abs(y2 - y1)) AND lon >= least(x1, x2)"
+    # Spark underestimates exploded tables, so it must not be left to broadcast either side.
+    return (
+        probes.join(edges.hint("merge"), ["level", "cell_column", "strip"])
+        .where("lat BETWEEN least(y1, y2) AND greatest(y1, y2) AND lon BETWEEN west AND greatest(x1, x2)")
+        .groupBy(*identity, "feature_id")
+        .agg(F.expr(f"count_if({crosses}) % 2 = 1 AND NOT bool_or({touches}) AS inside"))
+        .where("inside")
+        .drop("inside")
+    )

@@ -1,0 +1,102 @@
+"""How well each locality is covered by service: in counts of stops and calls, and in walkable area."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkshed.functions.days import day_count
+from linkshed.functions.sphere import EARTH_RADIUS_M, METRES_PER_DEGREE
+from linkshed.operators.geometry import area_moments, polygon_edges, polygons
+from linkshed.operators.proximity import within_distance
+from linkshed.operators.zoning import Zoning
+from linkshed.workspace import checkpoint
+
+# Scan lines across a polygon's mean north-south thickness, and the most that thinness alone may ask for.
+LINES_PER_THICKNESS = 24
+MAX_LINES_FOR_THINNESS = 4096
+# Scan lines per walking distance, so that no stop's circle slips between the lines of a large polygon.
+LINES_PER_RADIUS = 4
+# Sample points on one stretch of a scan line; each is a bit of a positive bigint.
+SAMPLES = 62
+
+
+def locality_service_coverage(timetable: DataFrame, zoning: Zoning) -> DataFrame:
+    """Stops, served stops, routes and weekly calls per zone, with zeros for zones that have none."""
+    service = timetable.groupBy("stop_id", "route_short_name").agg(F.sum(day_count()).alias("calls"))
+    placed = zoning.stops.selectExpr("stop_id", "explode(zones.zone) AS zone")
+    counts = (
+        placed.join(service, "stop_id", "left")
+        .groupBy("zone")
+        .agg(
+            F.expr("count(DISTINCT stop_id) AS stop_count"),
+            F.expr("count(DISTINCT stop_id) FILTER (WHERE calls IS NOT NULL) AS served_stops"),
+            F.expr("count(DISTINCT route_short_name) AS route_count"),
+            F.expr("sum(calls) AS weekly_calls"),
+        )
+    )
+    return zoning.labels.join(counts, "zone", "left").drop("zone").fillna(0)
+
+
+def walk_coverage(points: DataFrame, localities: DataFrame, metres: float) -> DataFrame:
+    """Estimate the share of each feature's area within ``metres`` of any of ``points`` (``lon``, ``lat``).
+
+    Features are sampled along east-west scan lines. A point's circle covers one run of a line's samples,
+    which is a bit mask; overlapping circles are merged by a bitwise OR, so they pre-aggregate like a sum.
+    """
+    stretches = checkpoint(_scan_stretches(localities, metres))
+    haversine = (
+        f"(pow(sin({metres / EARTH_RADIUS_M / 2!r}D), 2) - pow(sin(radians(a_lat - b_lat) / 2), 2))"
+        " / (cos(radians(a_lat)) * cos(radians(b_lat)))"
+    )
+    middle = (SAMPLES - 1) / 2
+    covered = (
+        within_distance(stretches, points.select("lon", "lat").distinct(), 1.5 * metres)
+        .where(f"abs(a_lat - b_lat) < {metres / METRES_PER_DEGREE!r}D")
+        .selectExpr(
+            "*",
+            f"degrees(2 * asin(sqrt(least(greatest({haversine}, 0), 1)))) AS half_chord",
+            "pmod(b_lon - a_lon + 180, 360) - 180 AS offset",
+        )
+        .selectExpr(
+            "*",
+            f"greatest(ceil((offset - half_chord) / a_width * {SAMPLES} + {middle}D), 0) AS low",
+            f"least(floor((offset + half_chord) / a_width * {SAMPLES} + {middle}D), {SAMPLES - 1}) AS high",
+        )
+        .groupBy("a_feature_id", "a_lon", "a_lat", "a_area")
+        .agg(F.expr("bit_or(if(low > high, 0, shiftleft(2L, int(high)) - shiftleft(1L, int(low)))) AS mask"))
+        .selectExpr("a_feature_id", "0D", f"a_area * bit_count(mask) / {SAMPLES}")
+    )
+    shares = (
+        stretches.selectExpr("feature_id", "area", "0D AS covered")
+        .union(covered)
+        .groupBy("feature_id")
+        .agg(F.expr("least(sum(covered) / sum(area), 1) AS covered_share"))
+    )
+    return localities.select("feature_id", "loc_code").join(shares, "feature_id")
+
+
+def _scan_stretches(localities: DataFrame, metres: float) -> DataFrame:
+    """The inside parts of each feature's scan lines, at most ``metres`` long: centre, ``width`` and ``area``."""
+    parts = polygons(localities)
+    thickness = "2 * area_sq_deg / east_west_length"
+    for_shape = f"least({LINES_PER_THICKNESS} * (north - south) / ({thickness}), {MAX_LINES_FOR_THINNESS})"
+    for_size = f"{LINES_PER_RADIUS} * (north - south) / {metres / METRES_PER_DEGREE!r}D"
+    spaced = parts.join(area_moments(parts, ["feature_id", "part"]).hint("merge"), ["feature_id", "part"]).withColumn(
+        "spacing", F.expr(f"(north - south) / ceil(greatest({for_shape}, {for_size}))")
+    )
+
+    # An edge owns the lines from its lower end up to, but not at, its upper end, so crossings pair up.
+    west_to_east = Window.partitionBy("feature_id", "part", "line").orderBy("enters")
+    inside = (
+        polygon_edges(spaced, "feature_id", "part", "south", "spacing")
+        .selectExpr("*", "(y1 - south) / spacing - 0.5D AS line1", "(y2 - south) / spacing - 0.5D AS line2")
+        .where("ceil(line1) != ceil(line2)")
+        .selectExpr("*", "explode(sequence(ceil(least(line1, line2)), ceil(greatest(line1, line2)) - 1)) AS line")
+        .selectExpr("*", "x1 + (line - line1) / (line2 - line1) * (x2 - x1) AS enters")
+        .withColumns({"crossing": F.row_number().over(west_to_east), "leaves": F.lead("enters").over(west_to_east)})
+        .where("crossing % 2 = 1 AND leaves > enters")
+        .selectExpr("*", "south + (line + 0.5D) * spacing AS lat")
+    )
+    count = f"greatest(ceil((leaves - enters) * cos(radians(lat)) / {metres / METRES_PER_DEGREE!r}D), 1)"
+    return inside.selectExpr(
+        "*", f"(leaves - enters) / {count} AS width", f"explode(sequence(1, {count})) AS stretch"
+    ).selectExpr("feature_id", "enters + (stretch - 0.5D) * width AS lon", "lat", "width", "width * spacing AS area")

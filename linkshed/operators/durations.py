@@ -1,0 +1,140 @@
+"""Models of how long trips take: a regression for unseen routes, and a score for trips that stand out."""
+
+import math
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.sphere import distance_sql
+from linkshed.operators.calls import TIMED_CALL_ORDER, end_calls, in_call_order, span_columns
+from linkshed.operators.geometry import located_stops
+from linkshed.operators.joins import union_all
+from linkshed.operators.ordered import nearest
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import run_together, stash
+
+# A longer hop between two stops is taken for a wrong coordinate and adds no length.
+MAX_HOP_KM = 300
+# The route types of the GTFS standard. Extended codes share the baseline.
+BASIC_ROUTE_TYPES = (0, 1, 2, 3, 4, 5, 6, 7, 11, 12)
+# 24 km/h and half a minute per call: the yardstick where nothing has been learnt.
+NOMINAL_MINUTES = "(2.5D * length_km + 0.5D * call_count)"
+FOLDS = 3
+
+TERMS = {
+    "log_length": "ln(length_km + 0.2)",
+    "log_calls": "ln(call_count)",
+    **{f"type_{code}": f"double(route_type <=> {code})" for code in BASIC_ROUTE_TYPES},
+    **{f"hour_{hour}": f"double(start_hour <=> {hour})" for hour in range(24)},
+}
+
+# What makes a running time normal, from the most general to the most specific.
+EFFECTS = (
+    ("route_type", "start_hour"),
+    ("route_id",),
+    ("route_id", "first_stop_id", "last_stop_id"),
+    ("route_id", "start_hour"),
+)
+MIN_PEERS = 5
+# Deviations are whole thousandths of a natural logarithm, which bounds the distinct values of an exact median.
+LOG_UNITS = 1000
+MIN_RELATIVE_SPREAD = 0.05
+MIN_SPREAD_MINUTES = 0.5
+# The median deviation assumed for a route with too few trips to measure its own.
+UNKNOWN_SPREAD = 250
+# The standard deviation of a normal distribution per unit of median absolute deviation.
+MAD_TO_SIGMA = 1.4826
+
+
+def trip_features(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per trip of a known route: end stops, calls, length over its located stops, start hour and minutes."""
+    calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).join(located_stops(stops), "stop_id", "left")
+    return (
+        in_call_order(calls, stop_times)
+        .before(previous_sequence=nearest("stop_sequence"), from_lon=nearest("lon"), from_lat=nearest("lat"))
+        .rows()
+        .withColumn("hop_km", F.expr(f"{distance_sql('from_lon', 'from_lat', 'lon', 'lat')} / 1000"))
+        .groupBy("trip_id")
+        .agg(
+            F.expr("count_if(NOT stop_sequence <=> previous_sequence) AS call_count"),
+            F.expr(f"sum(if(hop_km <= {MAX_HOP_KM}, hop_km, 0)) AS length_km"),
+            *end_calls(F.struct(*TIMED_CALL_ORDER)),
+        )
+        .join(trips, "trip_id")
+        .select("trip_id", "route_id", "route_type", "call_count", "length_km", *span_columns())
+        .selectExpr("*", "int(start_secs div 3600 % 24) AS start_hour", "duration_secs / 60 AS actual_minutes")
+    )
+
+
+def fit_duration_model(features: DataFrame) -> PipelineModel:
+    """A log-linear model whose ``transform`` adds ``predicted_minutes`` to :func:`trip_features`.
+
+    It is solved from normal equations, so fitting is a single aggregation over the trips.
+    """
+    if features.isEmpty():
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {NOMINAL_MINUTES} AS predicted_minutes FROM __THIS__")])
+    terms = ", ".join(f"{expression} AS {name}" for name, expression in TERMS.items())
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
+        VectorAssembler(inputCols=list(TERMS), outputCol="features"),
+        LinearRegression(solver="normal", regParam=1e-3),
+        SQLTransformer(statement="SELECT *, exp(prediction) AS predicted_minutes FROM __THIS__"),
+    ]
+    return Pipeline(stages=stages).fit(features.withColumn("label", F.log("actual_minutes")))
+
+
+def predict_unseen_routes(features: DataFrame) -> DataFrame:
+    """Predict each trip with a model that saw no trip of its route, by cross-validation over routes."""
+    fold = F.pmod(F.xxhash64("route_id"), F.lit(FOLDS))
+    fits = [partial(fit_duration_model, features.where(fold != held_out)) for held_out in range(FOLDS)]
+    return union_all(
+        model.transform(features.where(fold == held_out)).select("trip_id", "route_id", "actual_minutes", "predicted_minutes")
+        for held_out, model in enumerate(run_together(features.sparkSession, *fits))
+    )
+
+
+def prediction_errors(predictions: DataFrame) -> DataFrame:
+    """One row: the median absolute error in minutes, beside that of always predicting the median duration."""
+    return predictions.withColumn("constant", predictions.agg(F.median("actual_minutes")).scalar()).selectExpr(
+        "count(*) AS trips",
+        "approx_percentile(abs(predicted_minutes - actual_minutes), 0.5) AS model_error",
+        "approx_percentile(abs(constant - actual_minutes), 0.5) AS constant_error",
+    )
+
+
+def unusual_trips(features: DataFrame, threshold: float) -> DataFrame:
+    """Score each timed trip by how many robust standard deviations its duration lies from normal.
+
+    Normal is learnt by median polish on the log of actual over nominal minutes: each of :data:`EFFECTS` in
+    turn takes its median out of what is left, if enough trips share it. Medians keep the mistakes themselves
+    from shifting the norm. ``score`` is never negative; ``excess_minutes`` says which way a trip is off.
+    """
+    deviation = f"rint({LOG_UNITS} * ln(greatest(actual_minutes, 0.1) / {NOMINAL_MINUTES}))"
+    trips = stash(features.where("actual_minutes IS NOT NULL").withColumn("deviation", F.expr(deviation)))
+    trips = trips.withColumn("learnt", F.lit(0.0))
+    for keys in EFFECTS:
+        effect = F.expr(f"if(count(*) >= {MIN_PEERS}, rint(median(deviation)), 0)")
+        taken_out = {"deviation": F.expr("deviation - effect"), "learnt": F.expr("learnt + effect")}
+        trips = stash(with_totals(trips, keys, effect=effect).withColumns(taken_out).drop("effect"))
+
+    floor = f"greatest({math.log1p(MIN_RELATIVE_SPREAD)}D, log1p({MIN_SPREAD_MINUTES} / normal_minutes))"
+    spread = F.expr(f"if(count(*) >= {MIN_PEERS}, median(abs(deviation)), {UNKNOWN_SPREAD})")
+    return (
+        with_totals(trips, ["route_id"], spread=spread)
+        .withColumn("normal_minutes", F.expr(f"{NOMINAL_MINUTES} * exp(learnt / {LOG_UNITS})"))
+        .withColumn("score", F.expr(f"abs(deviation) / greatest({MAD_TO_SIGMA}D * spread, {LOG_UNITS} * {floor})"))
+        .selectExpr(
+            "trip_id",
+            "route_id",
+            "start_hour",
+            "actual_minutes",
+            "normal_minutes",
+            "actual_minutes - normal_minutes AS excess_minutes",
+            "score",
+            f"score >= {threshold!r} AS unusual",
+        )
+    )

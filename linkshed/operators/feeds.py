@@ -1,0 +1,85 @@
+"""Many operators' feeds and their successive downloads."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.calls import TIMED_CALL_ORDER
+from linkshed.operators.ordered import OrderedGroups, nearest
+from linkshed.sources.feed_archives import INCOMPLETE, OK, UNREADABLE
+
+FEED_IDS = ("stop_id", "route_id", "trip_id", "service_id")
+
+
+def feed_status(downloads: DataFrame) -> DataFrame:
+    """Per feed: its ``downloads``, how many were ``rejected``, and its ``current`` usable one, if any."""
+    return downloads.groupBy("feed_id").agg(
+        F.expr("count(*) AS downloads"),
+        F.expr(f"count_if(status != '{OK}') AS rejected"),
+        F.expr(f"max(if(status = '{OK}', struct(fetched_at, archive_id), NULL)) AS current"),
+    )
+
+
+def download_health(downloads: DataFrame) -> DataFrame:
+    """Per date: downloads, distinct feeds, failures and bytes. Also works on a stream.
+
+    A stream cannot count distinct values, so a feed's first sighting on a date becomes a row of its own.
+    """
+    dated = downloads.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    return (
+        dated.selectExpr("fetch_date", "status", "octet_length(zip_bytes) AS bytes")
+        .unionByName(dated.select("fetch_date", "feed_id").dropDuplicates(), allowMissingColumns=True)
+        .groupBy("fetch_date")
+        .agg(
+            F.expr("count(status) AS downloads"),
+            F.expr("count(feed_id) AS feeds"),
+            F.expr(f"count_if(status = '{UNREADABLE}') AS unreadable"),
+            F.expr(f"count_if(status = '{INCOMPLETE}') AS incomplete"),
+            F.expr("sum(coalesce(bytes, 0)) AS total_bytes"),
+        )
+    )
+
+
+def with_global_ids(rows: DataFrame) -> DataFrame:
+    """Prefix ids with their archive. They are only unique within a feed, so this lets feeds share one job."""
+    prefixed = {name: F.concat("archive_id", F.lit(":"), name) for name in FEED_IDS if name in rows.columns}
+    return rows.withColumns(prefixed)
+
+
+def successive_downloads(usable: DataFrame) -> DataFrame:
+    """Each usable download that is not its feed's first, with the ``previous_archive_id``."""
+    history = OrderedGroups.of(usable, ["feed_id"], ["fetched_at", "archive_id"])
+    linked = history.before(previous_archive_id=nearest("archive_id")).rows()
+    return linked.where("previous_archive_id IS NOT NULL").select("archive_id", "feed_id", "previous_archive_id")
+
+
+def version_diff(successions: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Trips added, removed, changed and unchanged in each of :func:`successive_downloads`.
+
+    A trip is compared fact by fact, where a fact is its route and service or one of its calls. That is exact,
+    and needs neither a hash nor a trip's calls in one place.
+    """
+    facts = trips.selectExpr("archive_id", "trip_id", "true AS listed", "route_id", "service_id").unionByName(
+        stop_times.select("archive_id", "trip_id", *TIMED_CALL_ORDER), allowMissingColumns=True
+    )
+    sides = successions.selectExpr(
+        "archive_id AS newer_id", "stack(2, archive_id, true, previous_archive_id, false) AS (archive_id, is_newer)"
+    )
+    counts = (
+        facts.join(sides, "archive_id")
+        .groupBy("newer_id", *facts.columns[1:])
+        .agg(F.expr("bool_or(is_newer) AS in_newer"), F.expr("bool_or(NOT is_newer) AS in_older"))
+        .groupBy("newer_id", "trip_id")
+        .agg(
+            F.expr("count_if(listed AND in_newer) > 0 AS in_newer"),
+            F.expr("count_if(listed AND in_older) > 0 AS in_older"),
+            F.expr("bool_and(in_newer = in_older) AS same"),
+        )
+        .groupBy(F.col("newer_id").alias("archive_id"))
+        .agg(
+            F.expr("count_if(in_newer AND NOT in_older) AS trips_added"),
+            F.expr("count_if(in_older AND NOT in_newer) AS trips_removed"),
+            F.expr("count_if(in_newer AND in_older AND NOT same) AS trips_changed"),
+            F.expr("count_if(in_newer AND in_older AND same) AS trips_unchanged"),
+        )
+    )
+    return successions.join(counts, "archive_id", "left").fillna(0)

@@ -1,0 +1,150 @@
+"""Boundary features taken apart into polygons and edges, with longitude and latitude treated as a plane."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.labels import UNNAMED_LOCALITY
+from linkshed.functions.sphere import valid_position
+
+SEGMENT = ("x1", "y1", "x2", "y2")
+# Degrees by which a segment is widened, so that float error cannot hide it from a cell it just touches.
+CELL_SLACK = 1e-9
+
+
+def normalize_boundaries(localities: DataFrame) -> DataFrame:
+    """Id, code, name and geometry under lower-case column names, with a placeholder for a missing name."""
+    lowered = localities.toDF(*[name.lower() for name in localities.columns])
+    name = F.coalesce("locality", F.lit(UNNAMED_LOCALITY))
+    return lowered.select("feature_id", "loc_code", name.alias("locality"), "geom")
+
+
+def describe_geometry(features: DataFrame) -> DataFrame:
+    """Replace ``geom`` by its numbers of polygons, holes and vertices, and its bounding box."""
+    vertices = "flatten(flatten(geom))"
+    return features.selectExpr(
+        "* EXCEPT (geom)",
+        "coalesce(array_size(geom), 0) AS polygon_count",
+        "coalesce(array_size(flatten(geom)) - array_size(geom), 0) AS hole_count",
+        f"coalesce(array_size({vertices}), 0) AS vertex_count",
+        *[
+            f"array_{end}(transform({vertices}, vertex -> vertex[{index}])) AS {end}_{axis}"
+            for end in ("min", "max")
+            for index, axis in enumerate(("lon", "lat"))
+        ],
+    )
+
+
+def stop_points(stops: DataFrame) -> DataFrame:
+    """Each stop as a point: ``stop_id``, ``lon`` and ``lat``."""
+    return stops.selectExpr("stop_id", "stop_lon AS lon", "stop_lat AS lat")
+
+
+def located_stops(stops: DataFrame) -> DataFrame:
+    """The :func:`stop_points` that are a real place on the globe."""
+    return stop_points(stops).where(valid_position("lon", "lat"))
+
+
+def polygons(features: DataFrame, *keep: str) -> DataFrame:
+    """One row per polygon: ``feature_id``, ``part``, ``rings`` and the four sides of its bounding box."""
+    return features.selectExpr("feature_id", *keep, "posexplode(geom) AS (part, rings)").selectExpr(
+        "*",
+        "array_min(rings[0])[0] AS west",
+        "array_max(rings[0])[0] AS east",
+        "array_min(transform(rings[0], vertex -> vertex[1])) AS south",
+        "array_max(transform(rings[0], vertex -> vertex[1])) AS north",
+    )
+
+
+def polygon_edges(parts: DataFrame, *keep: str) -> DataFrame:
+    """One row per edge of :func:`polygons`, from ``x1, y1`` to ``x2, y2``. ``ring_number`` 0 is the outline."""
+    steps = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
+    return (
+        parts.selectExpr(*keep, "posexplode(rings) AS (ring_number, ring)")
+        .selectExpr(*keep, "ring_number", f"inline({steps}) AS (tail, head)")
+        .selectExpr(*keep, "ring_number", "tail[0] AS x1", "tail[1] AS y1", "head[0] AS x2", "head[1] AS y2")
+    )
+
+
+def undirected(segments: DataFrame, *keep: str) -> DataFrame:
+    """Segments of non-zero length, each starting at its lesser end so that both directions compare equal."""
+    ascending = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
+    ends = zip(SEGMENT, ("x2", "y2", "x1", "y1"))
+    return segments.where("x1 != x2 OR y1 != y2").selectExpr(
+        *keep, *[f"if({ascending}, {own}, {other}) AS {own}" for own, other in ends]
+    )
+
+
+def cells_along(segments: DataFrame, cell_degrees: float) -> DataFrame:
+    """Repeat each segment for the grid cells (``cell_x``, ``cell_y``) that it passes through.
+
+    The copies grow with the segment's length, not with the area of its bounding box.
+    """
+    size = f"{cell_degrees!r}D"
+
+    def latitude_at(lon: str, if_vertical: str) -> str:
+        clipped = f"least(greatest({lon}, least(x1, x2)), greatest(x1, x2))"
+        return f"if(x1 = x2, {if_vertical}, y1 + ({clipped} - x1) / (x2 - x1) * (y2 - y1))"
+
+    lowest = f"floor((least(enters, leaves) - {CELL_SLACK}) / {size})"
+    highest = f"floor((greatest(enters, leaves) + {CELL_SLACK}) / {size})"
+    return (
+        segments.selectExpr("*", f"explode(sequence(floor(x1 / {size}), floor(x2 / {size}))) AS cell_x")
+        .selectExpr(
+            "*",
+            f"{latitude_at(f'cell_x * {size} - {CELL_SLACK}', 'y1')} AS enters",
+            f"{latitude_at(f'(cell_x + 1) * {size} + {CELL_SLACK}', 'y2')} AS leaves",
+        )
+        .selectExpr("* EXCEPT (enters, leaves)", f"explode(sequence({lowest}, {highest})) AS cell_y")
+    )
+
+
+def area_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of :func:`polygons` that has area: ``area_sq_deg``, its centroid and ``east_west_length``.
+
+    The last is the east-west extent of all edges added up. The shoelace sums are taken from each polygon's
+    own corner; taken from (0, 0), they would lose most of their digits.
+    """
+    cross = "((x1 - west) * (y2 - south) - (x2 - west) * (y1 - south))"
+    rings = (
+        polygon_edges(parts, "feature_id", "part", "west", "south")
+        .groupBy("feature_id", "part", "ring_number", "west", "south")
+        .agg(
+            F.expr(f"sum({cross}) / 2 AS area"),
+            F.expr(f"sum({cross} * ((x1 - west) + (x2 - west))) / 6 AS moment_x"),
+            F.expr(f"sum({cross} * ((y1 - south) + (y2 - south))) / 6 AS moment_y"),
+            F.expr("sum(abs(x2 - x1)) AS east_west_length"),
+        )
+        # Outlines add and holes subtract, whichever way they wind.
+        .withColumn("sense", F.expr("sign(area) * if(ring_number = 0, 1, -1)"))
+    )
+    return (
+        rings.groupBy(*keys)
+        .agg(
+            F.expr("sum(sense * area) AS area_sq_deg"),
+            F.expr("try_divide(sum(sense * (moment_x + west * area)), sum(sense * area)) AS centroid_lon"),
+            F.expr("try_divide(sum(sense * (moment_y + south * area)), sum(sense * area)) AS centroid_lat"),
+            F.expr("sum(east_west_length) AS east_west_length"),
+        )
+        .where("area_sq_deg > 0")
+    )
+
+
+def locality_centroids(localities: DataFrame) -> DataFrame:
+    """Each feature's planar area and centre of mass; nulls if it has no area."""
+    moments = area_moments(polygons(localities), ["feature_id"]).drop("east_west_length")
+    return normalize_boundaries(localities).drop("geom").join(moments, "feature_id", "left")
+
+
+def adjoining_codes(localities: DataFrame) -> DataFrame:
+    """Both orders of every two codes whose features share an edge exactly. A shared vertex is not enough."""
+    parts = polygons(localities.where("loc_code IS NOT NULL"), "loc_code")
+    borders = undirected(polygon_edges(parts, "loc_code"), "loc_code").distinct()
+    return (
+        borders.withColumnRenamed("loc_code", "from_loc_code")
+        .join(borders.withColumnRenamed("loc_code", "to_loc_code").hint("merge"), list(SEGMENT))
+        .where("from_loc_code != to_loc_code")
+        .select("from_loc_code", "to_loc_code")
+        .distinct()
+    )

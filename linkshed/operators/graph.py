@@ -1,0 +1,134 @@
+"""Message passing over a directed graph: shortest paths, PageRank and neighbourhood sizes."""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.ordered import group_limit
+from linkshed.workspace import checkpoint, measured, stash
+
+HOPS_PER_CHECKPOINT = 4
+PAGERANK_STEPS_PER_CYCLE = 10
+# Sketches have 2 ** 11 registers, for a standard error of about 2 percent.
+SKETCH_PRECISION = 11
+
+
+class Graph:
+    """Edges (``src``, ``dst`` and attributes) laid out once for many steps. Use it as a context manager.
+
+    The edges are partitioned by sender and cached, so a step shuffles only node state and pre-aggregated
+    messages. A sender with too many edges is salted into shards. Every node also has an edge to itself,
+    marked ``own``, so a step reads the state only once and steps can be chained without the plan doubling.
+    """
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame) -> None:
+        loops = nodes.selectExpr("node AS src", "node AS dst", "true AS own")
+        edges = checkpoint(edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True))
+        crowded = edges.groupBy("src").agg(F.expr(f"ceil(count(*) / {group_limit(edges)}) AS shards")).where("shards > 1")
+        self._crowded = None if crowded.isEmpty() else stash(crowded)
+        self._sender = ["src"] if self._crowded is None else ["src", "shard"]
+        edges = self._with_shard(edges, "pmod(xxhash64(dst), shards)")
+        self._edges = edges.repartition(*self._sender).sortWithinPartitions(*self._sender).persist()
+        # Filling the cache tells the planner the real size and layout of the edges.
+        self._edges.count()
+
+    def __enter__(self) -> "Graph":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._edges.unpersist()
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """One row per edge whose sender is in ``state``: that state, the edge, and the receiver as ``node``."""
+        senders = self._with_shard(state.withColumnRenamed("node", "src"), "explode(sequence(0, shards - 1))")
+        return senders.join(self._edges, self._sender).drop(*self._sender).withColumnRenamed("dst", "node")
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        if self._crowded is None:
+            return rows
+        counted = rows.join(self._crowded, "src", "left").fillna({"shards": 1})
+        return counted.selectExpr("* EXCEPT (shards)", f"{shard} AS shard")
+
+
+def shortest_paths(nodes: DataFrame, edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per node, the least ``cost`` from any source and the fewest ``hops`` at that cost; null if there is no path.
+
+    Edge costs must not be negative. Relaxation goes on until nothing improves, however long the paths are.
+    """
+    state = sources.selectExpr("node", "struct(0L AS cost, 0 AS hops) AS best", "true AS improved")
+    offer = "min(if(own, best, struct(best.cost + cost AS cost, best.hops + 1 AS hops)))"
+    relaxed = F.expr(f"{offer} AS best"), F.expr(f"NOT {offer} <=> min(if(own, best, NULL)) AS improved")
+    with Graph(nodes, edges) as graph:
+        improving = True
+        while improving:
+            for _ in range(HOPS_PER_CHECKPOINT):
+                state = graph.send(state).where("own OR improved").groupBy("node").agg(*relaxed)
+            state, improving = measured(checkpoint, state, "bool_or(improved)")
+    return nodes.join(state, "node", "left").select("node", "best.*")
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """PageRank by edge ``weight``, with every ``score`` within about a relative ``tolerance`` of its limit.
+
+    Teleporting and dead ends both feed all nodes alike, so the scores are proportional to the solution of
+    ``mass = 1 + damping * inflow(mass)``, which needs no global sum per step. The greatest residual of that
+    equation bounds every node's relative error. After each cycle of steps, the combination of its steps
+    with the least residual is taken (restarted GMRES), which about halves the number of steps.
+    """
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    shares = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping!r}D * weight / outflow AS share")
+    state = nodes.selectExpr("node", "0D AS mass", "1D AS r0")
+    steps = range(PAGERANK_STEPS_PER_CYCLE)
+    with Graph(nodes, shares) as graph:
+        residual, stalled = 1.0, False
+        while residual > tolerance:
+            for step in steps:
+                kept = [F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in state.columns[1:]]
+                passed_on = F.expr(f"sum(if(own, 0, share * r{step})) AS r{step + 1}")
+                state = graph.send(state).groupBy("node").agg(*kept, passed_on)
+            state = checkpoint(state)
+            # Equal weights are plain power iteration, which always converges.
+            weights = [1.0 for _ in steps] if stalled else _least_residual_weights(state, steps)
+            state = state.selectExpr(
+                "node",
+                "mass + " + " + ".join(f"{weights[k]!r}D * r{k}" for k in steps) + " AS mass",
+                "r0 + " + " + ".join(f"{weights[k]!r}D * (r{k + 1} - r{k})" for k in steps) + " AS r0",
+            )
+            before, residual = residual, state.agg(F.expr("max(abs(r0))")).first()[0] or 0.0
+            stalled = residual > before * damping
+    return state.select("node", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
+
+
+def _least_residual_weights(state: DataFrame, steps: range) -> list[float]:
+    """Solve the small least-squares problem of one cycle from inner products that Spark aggregates."""
+    vectors = [f"(r{k} - r{k + 1})" for k in steps] + ["r0"]
+    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
+    products = state.selectExpr(*[f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs]).first()
+    gram = np.zeros((len(vectors), len(vectors)))
+    for (i, j), product in zip(pairs, products):
+        gram[i, j] = gram[j, i] = product
+    scale = np.sqrt(np.diag(gram)[:-1])
+    scale[scale == 0] = 1
+    solution = np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale, rcond=1e-15)[0]
+    return (solution / scale).tolist()
+
+
+def neighbourhood_sizes(nodes: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
+    """Estimate how many nodes each node reaches within 1 to ``max_hops`` hops, itself included.
+
+    Two hops through a hub reach nearly everything, so the sets are kept as HyperLogLog sketches of fixed
+    size. Each step merges into a node the sketches of the nodes it points to.
+    """
+    state = nodes.groupBy("node").agg(
+        F.hll_sketch_agg(F.xxhash64("node"), SKETCH_PRECISION).alias("sketch"), F.expr("array(1L) AS sizes")
+    )
+    grown = "array_append(sizes, greatest(hll_sketch_estimate(sketch), array_max(sizes))) AS sizes"
+    with Graph(nodes, edges.selectExpr("dst AS src", "src AS dst")) as graph:
+        for _ in range(max_hops):
+            # The planner takes a sketch for a few bytes, and would broadcast a table of them.
+            received = graph.send(state.hint("merge")).groupBy("node")
+            merged = received.agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(if(own, sizes, NULL)) AS sizes"))
+            state = merged.selectExpr("node", "sketch", grown)
+        return checkpoint(state.selectExpr("node", "posexplode(sizes) AS (hops, size)").where("hops > 0"))

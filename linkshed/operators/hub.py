@@ -1,0 +1,303 @@
+"""Access to a hub, from a connection summary.
+
+The analyses start from :func:`inbound_links`. Some count localities by name and others by code, so namesakes
+merge in the first kind only; each docstring says which. A link that runs on both day types is labelled
+Weekday alone, so seven-day services look absent at weekends here. The network analyses count them on both sides.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkshed.functions.labels import (
+    BUS,
+    MODES,
+    RAIL,
+    WEEKDAY,
+    WEEKEND,
+    day_label,
+    faster_mode_text,
+    mode_combo_label,
+    mode_label,
+    quadrant_label,
+)
+from linkshed.functions.measures import minmax_scale, not_below_zero, percent_drop, rounded_percent_drop
+from linkshed.operators.ordered import number_rows
+from linkshed.operators.statistics import category_codes, pivot_measure, with_totals
+from linkshed.workspace import checkpoint
+
+ORIGIN = ("locality", "locality_code")
+TIME_BUDGETS = tuple(range(0, 61, 5))
+ALL = "All"
+
+
+def hub_filter(summary: DataFrame, hub: str) -> DataFrame:
+    """The rows with the hub's name at either end."""
+    return summary.where((F.col("from_locality") == hub) | (F.col("to_locality") == hub))
+
+
+def label_links(summary: DataFrame, hub: Column, modes: Mapping[int, str] = MODES) -> DataFrame:
+    """Replace the route type by ``mode``, and add ``day`` and the name and code of the end facing the hub."""
+    leaves_hub = F.col("from_locality") == hub
+    labels = {
+        "mode": mode_label(F.col("route_type"), modes),
+        "day": day_label(F.col("weekday")),
+        "locality": F.when(leaves_hub, F.col("to_locality")).otherwise(F.col("from_locality")),
+        "locality_code": F.when(leaves_hub, F.col("to_loc_code")).otherwise(F.col("from_loc_code")),
+    }
+    return summary.withColumns(labels).drop("route_type")
+
+
+def hub_view(summary: DataFrame, hub: str, modes: Mapping[int, str] = MODES) -> DataFrame:
+    """The labelled links that touch the hub in either direction."""
+    return label_links(hub_filter(summary, hub), F.lit(hub), modes)
+
+
+def inbound_links(summary: DataFrame, hub: str | None, modes: Mapping[int, str] = MODES) -> DataFrame:
+    """The labelled links into a hub, which is named in ``hub``. Given None, every destination is a hub."""
+    destination = F.col("to_locality")
+    links = summary if hub is None else summary.where(destination == hub)
+    return label_links(links, destination, modes).withColumn("hub", destination)
+
+
+def on_weekdays(links: DataFrame) -> DataFrame:
+    """The links labelled Weekday."""
+    return links.where("weekday = 1")
+
+
+def with_mode(links: DataFrame) -> DataFrame:
+    """The links whose route type has a mode name."""
+    return links.where("mode IS NOT NULL")
+
+
+def direct_connections(links: DataFrame) -> DataFrame:
+    """Weekday routes per origin code and name. A route with two kinds of weekday service counts twice."""
+    routes = F.sum("number_of_routes").alias("number_of_routes")
+    return on_weekdays(links).groupBy("locality_code", "locality").agg(routes)
+
+
+def connections_by_mode(links: DataFrame) -> DataFrame:
+    """Distinct origin names overall, by mode, by day and by both, ranked within each of those four kinds."""
+    # A row of nulls counts as no locality, but keeps the overall row when there are no links.
+    blank = links.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "NULL", "NULL")
+    largest_first = Window.partitionBy("kind").orderBy(F.desc("locality_count"))
+    return (
+        links.select("mode", "day", "locality")
+        .union(blank)
+        .cube("mode", "day")
+        .agg(
+            F.count_distinct("locality").alias("locality_count"),
+            F.grouping_id().alias("kind"),
+            F.expr("(mode IS NOT NULL OR grouping(mode) = 1) AND (day IS NOT NULL OR grouping(day) = 1) AS labelled"),
+        )
+        .where("labelled")
+        .select("mode", "day", "locality_count", F.rank().over(largest_first).alias("count_rank"))
+        .fillna(ALL)
+    )
+
+
+def mode_combo(links: DataFrame, keys: Sequence[str] = ("locality",)) -> DataFrame:
+    """The label for the set of modes that serve each origin. Links without a mode are ignored."""
+    return with_mode(links).groupBy(*keys).agg(mode_combo_label(F.collect_set("mode")).alias("mode_combo"))
+
+
+def attach_mode_combo(links: DataFrame) -> DataFrame:
+    """Each link with the all-days :func:`mode_combo` of its origin name; names without one drop out."""
+    return links.join(mode_combo(links), "locality")
+
+
+def _label_shares(rows: DataFrame, label: str) -> DataFrame:
+    """Rows per label and their share of all rows. The window sees one row for each of a few labels."""
+    counts = rows.groupBy(label).agg(F.count("*").alias("locality_count"))
+    return counts.withColumn("share", F.expr("locality_count / sum(locality_count) OVER ()"))
+
+
+def mode_combo_counts(links: DataFrame) -> DataFrame:
+    """Origin names per mode combination, with each combination's share and rank."""
+    shares = _label_shares(mode_combo(links), "mode_combo")
+    return shares.withColumn("count_rank", F.rank().over(Window.orderBy(F.desc("locality_count"))))
+
+
+def names_by_day(links: DataFrame, group: str) -> DataFrame:
+    """Distinct origin names per ``group`` on weekdays and at weekends; null, not 0, if there are none."""
+    columns = {WEEKDAY: "weekday_localities", WEEKEND: "weekend_localities"}
+    return pivot_measure(links, [group], "day", columns, F.count_distinct("locality"))
+
+
+def combo_weekend_change(links: DataFrame) -> DataFrame:
+    """The weekend fall in connected origin names per mode combination, in percent to one decimal."""
+    fall = rounded_percent_drop(F.col("weekday_localities"), F.col("weekend_localities"))
+    return names_by_day(attach_mode_combo(links), "mode_combo").withColumn("pct_diff", fall)
+
+
+def mode_weekend_change(links: DataFrame) -> DataFrame:
+    """The weekend fall in connected origin names per mode, in percent."""
+    fall = percent_drop(F.col("weekday_localities"), F.col("weekend_localities"))
+    return names_by_day(with_mode(links), "mode").withColumn("pct_drop", fall)
+
+
+def travel_time_ecdf(links: DataFrame) -> DataFrame:
+    """Per mode and time, the weekday links with that time and the share that are no slower."""
+    counts = on_weekdays(with_mode(links)).groupBy("mode", "travel_time_median").agg(F.count("*").alias("link_count"))
+    # The windows see one row per distinct whole minute.
+    mode = Window.partitionBy("mode")
+    running = F.sum("link_count").over(mode.orderBy("travel_time_median"))
+    return counts.withColumn("proportion", running / F.sum("link_count").over(mode))
+
+
+def travel_time_histogram(links: DataFrame, band_minutes: int = 5) -> DataFrame:
+    """Weekday links per mode and band of travel time. Empty bands have no row."""
+    minutes = F.col("travel_time_median")
+    band = (minutes - F.pmod(minutes, band_minutes)).alias("bin_start")
+    return on_weekdays(with_mode(links)).groupBy("mode", band).agg(F.count("*").alias("link_count"))
+
+
+def weekend_service_drop(links: DataFrame) -> DataFrame:
+    """Weekday against weekend trips per origin and mode, beside the same figures for the whole origin name."""
+
+    def trips_on(day: str) -> Column:
+        return F.sum(F.when(F.col("day") == day, F.col("number_of_trips_per_day")).otherwise(0))
+
+    def figures(prefix: str, drop: str) -> list[Column]:
+        weekday, weekend = F.col(f"{prefix}weekday_trips"), F.col(f"{prefix}weekend_trips")
+        percent = not_below_zero(rounded_percent_drop(weekday, weekend))
+        return [weekday, weekend, (weekday - weekend).alias(drop), percent.alias(f"{prefix}pct_drop")]
+
+    by_mode = (
+        with_mode(links)
+        .groupBy(*ORIGIN, "mode")
+        .agg(trips_on(WEEKDAY).alias("mode_weekday_trips"), trips_on(WEEKEND).alias("mode_weekend_trips"))
+    )
+    return with_totals(
+        by_mode, ["locality"], weekday_trips=F.sum("mode_weekday_trips"), weekend_trips=F.sum("mode_weekend_trips")
+    ).select(*ORIGIN, "mode", *figures("mode_", "mode_drop"), *figures("", "total_drop"))
+
+
+def bus_rail_gap(links: DataFrame, keys: Sequence[str] = ORIGIN) -> DataFrame:
+    """Median weekday minutes by bus and by rail, and their difference, for groups that both modes serve."""
+
+    def minutes_by(mode: str) -> Column:
+        return F.median(F.when(F.col("mode") == mode, F.col("travel_time_median")))
+
+    return (
+        on_weekdays(links)
+        .where(F.col("mode").isin(BUS, RAIL))
+        .groupBy(*keys)
+        .agg(minutes_by(BUS).alias("bus_minutes"), minutes_by(RAIL).alias("rail_minutes"))
+        .withColumn("bus_minus_rail", F.expr("bus_minutes - rail_minutes"))
+        .where("bus_minus_rail IS NOT NULL")
+    )
+
+
+def cumulative_rank(gaps: DataFrame, keys: Sequence[str] = ORIGIN) -> DataFrame:
+    """Each row's position by gap and then ``keys``, as ``cum_count`` and as a percentage of all rows."""
+    ranked = number_rows(with_totals(gaps, [], all_rows=F.count("*")), ["bus_minus_rail", *keys], "cum_count")
+    return ranked.withColumn("cum_percent", F.expr("100 * cum_count / all_rows")).drop("all_rows")
+
+
+def shared_mode_gap(links: DataFrame) -> DataFrame:
+    """:func:`bus_rail_gap` per origin name and code, with the gap scaled from 0 to 1 as ``gap_score``."""
+    bounded = with_totals(bus_rail_gap(links), [], low=F.min("bus_minus_rail"), high=F.max("bus_minus_rail"))
+    score = minmax_scale(F.col("bus_minus_rail"), F.col("low"), F.col("high"))
+    return bounded.withColumn("gap_score", score).drop("low", "high")
+
+
+def shared_mode_cumulative(links: DataFrame) -> DataFrame:
+    """The origins with both bus and rail, ranked from most in favour of the bus to most in favour of rail."""
+    return cumulative_rank(bus_rail_gap(links).select(*ORIGIN, "bus_minus_rail"))
+
+
+def faster_mode(links: DataFrame) -> DataFrame:
+    """:func:`bus_rail_gap` per origin name and code, with the gap put into words."""
+    return bus_rail_gap(links).withColumn("faster_text", faster_mode_text(F.col("bus_minus_rail")))
+
+
+def reachability_curve(links: DataFrame, budgets: Sequence[int] = TIME_BUDGETS) -> DataFrame:
+    """Per hub, mode and time budget, the origin names with a weekday link that fast, and their percentage.
+
+    Each name is reduced to its best time first, so the budgets are counters of one aggregate and do not
+    multiply the links.
+    """
+    counters = ", ".join(f"struct({budget:d}, count_if(best <= {budget:d}))" for budget in budgets)
+    return (
+        on_weekdays(with_mode(links))
+        .groupBy("hub", "mode", "locality")
+        .agg(F.min("travel_time_median").alias("best"))
+        .groupBy("hub", "mode")
+        .agg(F.count("*").alias("names"), F.expr(f"array({counters}) AS curve"))
+        .selectExpr("hub", "mode", "names", "inline(curve) AS (minutes, localities_within)")
+        .selectExpr("* EXCEPT (names)", "100 * localities_within / names AS percentage")
+    )
+
+
+def reachability_share(links: DataFrame, minutes: int) -> DataFrame:
+    """One row: origin codes with a weekday link of any route type within ``minutes``, out of all such codes."""
+    return (
+        on_weekdays(links)
+        .groupBy("locality_code")
+        .agg(F.min("travel_time_median").alias("best"))
+        .agg(F.count_if(F.col("best") <= minutes).alias("localities_within"), F.count("*").alias("localities_total"))
+        .withColumn("share", F.try_divide("localities_within", "localities_total"))
+    )
+
+
+def reachable_split(links: DataFrame, minutes: int, modes: Sequence[str] = (BUS, RAIL)) -> DataFrame:
+    """Each weekday link of the given modes, marked ``reachable`` if it takes at most ``minutes``."""
+    reachable = (F.col("travel_time_median") <= minutes).alias("reachable")
+    chosen = on_weekdays(links).where(F.col("mode").isin(*modes))
+    return chosen.select("mode", *ORIGIN, "weekend", "travel_time_median", reachable)
+
+
+def locality_mode_stats(links: DataFrame) -> DataFrame:
+    """Summed ``trips`` and median ``minutes`` per hub, origin name and code, mode and day label."""
+    return (
+        with_mode(links)
+        .groupBy("hub", *ORIGIN, "mode", "day")
+        .agg(F.sum("number_of_trips_per_day").alias("trips"), F.median("travel_time_median").alias("minutes"))
+    )
+
+
+def weekday_access(links: DataFrame) -> DataFrame:
+    """Per hub and origin name: its lowest code, all its weekday trips, and its fastest mode's median time."""
+    return (
+        locality_mode_stats(on_weekdays(links))
+        .groupBy("hub", "locality")
+        .agg(
+            F.min("locality_code").alias("locality_code"),
+            F.sum("trips").alias("total_weekday_trips"),
+            F.min("minutes").alias("fastest_travel_time"),
+        )
+    )
+
+
+def access_thresholds(access: DataFrame) -> DataFrame:
+    """Per hub, the median time and median trips over the rows of :func:`weekday_access`."""
+    return access.groupBy("hub").agg(
+        F.median("fastest_travel_time").alias("time_threshold"),
+        F.median("total_weekday_trips").alias("trips_threshold"),
+    )
+
+
+def accessibility_quadrants(links: DataFrame) -> DataFrame:
+    """Class each origin name as fast or slow and frequent or infrequent against its hub's two medians."""
+    access = checkpoint(weekday_access(links))
+    measures = ("fastest_travel_time", "total_weekday_trips", "time_threshold", "trips_threshold")
+    classed = access.join(access_thresholds(access), "hub").withColumn("quadrant", quadrant_label(*map(F.col, measures)))
+    return category_codes(classed, ["hub"], "quadrant", "quadrant_code")
+
+
+def quadrant_share(quadrants: DataFrame) -> DataFrame:
+    """Origin names per quadrant of one hub, with each quadrant's share."""
+    return _label_shares(quadrants, "quadrant")
+
+
+def quadrant_by_mode_combo(quadrants: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct origin codes per quadrant of one hub and combination of weekday modes."""
+    return (
+        quadrants.select("locality_code", "quadrant")
+        .distinct()
+        .join(mode_combo(on_weekdays(links), ORIGIN), "locality_code")
+        .groupBy("mode_combo", "quadrant")
+        .agg(F.count_distinct("locality_code").alias("locality_count"))
+    )

@@ -1,0 +1,24 @@
+"""Join and union helpers that the DataFrame API lacks."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on equally named columns in which null matches null."""
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    """Prefix every column, so that one table can be joined as both ends of a journey."""
+    return rows.toDF(*[prefix + name for name in rows.columns])
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables, matching columns by name."""
+    return reduce(DataFrame.unionByName, tables)

@@ -1,0 +1,91 @@
+"""Route lines: assembling them from shape points, and sharing their kilometres out among localities."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkshed.functions.days import day_count
+from linkshed.functions.sphere import distance_m, distance_sql, valid_position
+from linkshed.operators.containment import points_in_features
+from linkshed.operators.geometry import SEGMENT, cells_along, polygon_edges, polygons, undirected
+from linkshed.operators.ordered import OrderedGroups, nearest
+
+# About 200 metres: few enough borders per cell, and few enough cells per street-length segment.
+CROSSING_CELL_DEGREES = 2.0**-9
+# Edges are stretched by this fraction when looking for crossings. A surplus cut is harmless; a lost one is not.
+EDGE_STRETCH = 1e-6
+# A few units in the last place of a longitude: a piece whose middle is this close to a border runs along it.
+BORDER_MARGIN_DEGREES = 1e-13
+
+
+def _shape_points(shapes: DataFrame) -> DataFrame:
+    points = shapes.selectExpr("shape_id", "shape_pt_sequence AS sequence", "shape_pt_lat AS lat", "shape_pt_lon AS lon")
+    return points.where(valid_position("lon", "lat"))
+
+
+def shape_lines(shapes: DataFrame) -> DataFrame:
+    """Each shape's valid, distinct points as an ordered ``line`` of [longitude, latitude], with its length."""
+    step = distance_sql("line[i - 1][0]", "line[i - 1][1]", "point[0]", "point[1]")
+    metres = f"aggregate(transform(line, (point, i) -> if(i = 0, 0, {step})), 0D, (so_far, step) -> so_far + step)"
+    return (
+        _shape_points(shapes)
+        .groupBy("shape_id")
+        .agg(F.expr("sort_array(collect_set(struct(sequence, lat, lon))) AS points"))
+        .selectExpr("shape_id", "transform(points, point -> array(point.lon, point.lat)) AS line")
+        .selectExpr("shape_id", "size(line) AS point_count", f"{metres} / 1000 AS length_km", "line")
+    )
+
+
+def weekly_segments(shapes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each distinct straight segment with the ``vehicle_km`` that ``trips`` run on it in a week, either way."""
+    runs = trips.groupBy("shape_id").agg(F.sum(day_count()).alias("runs")).where("runs > 0")
+    points = _shape_points(shapes).join(runs, "shape_id")
+    steps = (
+        OrderedGroups.of(points, ["shape_id"], ["sequence", "lat", "lon"], sized_by=shapes)
+        .before(x1=nearest("lon"), y1=nearest("lat"))
+        .rows()
+        .withColumnsRenamed({"lon": "x2", "lat": "y2"})
+    )
+    kilometres = F.sum("runs") * distance_m(*SEGMENT) / 1000
+    return undirected(steps, "runs").groupBy(*SEGMENT).agg(kilometres.alias("vehicle_km"))
+
+
+def service_km_by_locality(segments: DataFrame, localities: DataFrame) -> DataFrame:
+    """The ``vehicle_km`` of ``segments`` that fall strictly inside each feature.
+
+    Segments are cut wherever they meet any border. Each piece is then wholly inside or outside every feature,
+    so placing its midpoint places the piece, whether the line crosses, touches or follows a border.
+    """
+    starts = segments.withColumn("cut", F.lit(0.0))
+    next_cut = F.lead("cut", default=1.0).over(Window.partitionBy(*SEGMENT).orderBy("cut"))
+    pieces = (
+        starts.unionByName(_border_cuts(segments, localities))
+        .withColumn("next_cut", next_cut)
+        .groupBy(
+            F.expr("x1 + (cut + next_cut) / 2 * (x2 - x1) AS lon"),
+            F.expr("y1 + (cut + next_cut) / 2 * (y2 - y1) AS lat"),
+        )
+        .agg(F.expr("sum((next_cut - cut) * vehicle_km) AS piece_km"))
+    )
+    inside = (
+        points_in_features(pieces, localities, ["lon", "lat", "piece_km"], BORDER_MARGIN_DEGREES)
+        .groupBy("feature_id")
+        .agg(F.sum("piece_km").alias("vehicle_km"))
+    )
+    return localities.select("feature_id", "loc_code").join(inside, "feature_id", "left").fillna({"vehicle_km": 0.0})
+
+
+def _border_cuts(segments: DataFrame, localities: DataFrame) -> DataFrame:
+    """Each segment once per border edge that it meets, with the fraction of its length at the ``cut``."""
+    borders = undirected(polygon_edges(polygons(localities))).distinct()
+    edges = cells_along(borders, CROSSING_CELL_DEGREES).selectExpr(
+        "cell_x", "cell_y", "x1 AS edge_x", "y1 AS edge_y", "x2 - x1 AS edge_dx", "y2 - y1 AS edge_dy"
+    )
+    turn = "(x2 - x1) * edge_dy - (y2 - y1) * edge_dx"
+    along_segment = f"try_divide((edge_x - x1) * edge_dy - (edge_y - y1) * edge_dx, {turn})"
+    along_edge = f"try_divide((edge_x - x1) * (y2 - y1) - (edge_y - y1) * (x2 - x1), {turn})"
+    return (
+        cells_along(segments, CROSSING_CELL_DEGREES)
+        .join(edges.hint("merge"), ["cell_x", "cell_y"])
+        .where(f"abs({along_edge} - 0.5) <= 0.5 + {EDGE_STRETCH} AND abs({along_segment} - 0.5) < 0.5")
+        .selectExpr(*segments.columns, f"{along_segment} AS cut")
+    )

@@ -1,0 +1,46 @@
+"""The geometry behind the hub maps: boundaries for result rows, the hub's outline, and where to centre."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.geometry import area_moments, locality_centroids, polygons
+from linkshed.operators.statistics import median_by_rank, pivot_measure
+from linkshed.workspace import checkpoint
+
+GAP_MAP = "mode_gap"
+MAP_NAMES = (GAP_MAP, "reachable_bus", "reachable_rail")
+
+
+def attach_geometry(rows: DataFrame, localities: DataFrame) -> DataFrame:
+    """Add ``feature_id`` and ``geom`` of every feature with the row's ``locality_code``; nulls if none has it.
+
+    Do this last, so that polygons stay out of the shuffles that compute the rows.
+    """
+    return rows.join(localities.selectExpr("loc_code AS locality_code", "feature_id", "geom"), "locality_code", "left")
+
+
+def hub_geometry(localities: DataFrame, hub: str) -> DataFrame:
+    """The first feature in file order with the hub's name, and its centroid."""
+    namesakes = localities.where(F.col("locality") == hub)
+    outline = namesakes.where(F.col("feature_id") == namesakes.agg(F.min("feature_id")).scalar())
+    return outline.join(area_moments(polygons(outline), ["feature_id"]), "feature_id", "left").select(
+        "feature_id", "loc_code", "locality", "centroid_lon", "centroid_lat", "geom"
+    )
+
+
+def map_centres(gaps: DataFrame, split: DataFrame, localities: DataFrame) -> DataFrame:
+    """The mean centroid of the origins in ``gaps``, and per mode the median one of those reachable in ``split``."""
+    shown = gaps.select(F.lit(GAP_MAP).alias("map_name"), F.col("locality_code").alias("loc_code")).union(
+        split.where("reachable").selectExpr("concat('reachable_', lower(mode))", "locality_code")
+    )
+    centroids = locality_centroids(localities).where("centroid_lon IS NOT NULL")
+    coordinates = checkpoint(
+        shown.join(centroids, "loc_code").unpivot("map_name", ["centroid_lon", "centroid_lat"], "axis", "degrees")
+    )
+    on_gap_map = F.col("map_name") == GAP_MAP
+    medians = median_by_rank(coordinates.where(~on_gap_map), ["map_name", "axis"], "degrees")
+    axes = {"centroid_lon": "centre_lon", "centroid_lat": "centre_lat"}
+    centres = pivot_measure(coordinates.where(on_gap_map).union(medians), ["map_name"], "axis", axes, F.avg("degrees"))
+    counts = coordinates.groupBy("map_name").agg(F.expr("count_if(axis = 'centroid_lon') AS point_count"))
+    names = localities.sparkSession.tvf.explode(F.lit(list(MAP_NAMES))).toDF("map_name")
+    return names.join(counts, "map_name", "left").join(centres, "map_name", "left").fillna({"point_count": 0})

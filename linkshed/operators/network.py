@@ -1,0 +1,144 @@
+"""Analyses of a whole connection summary, with localities identified by code."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkshed.operators.communities import communities
+from linkshed.operators.components import connected_components
+from linkshed.operators.connections import CODES
+from linkshed.operators.graph import shortest_paths
+from linkshed.operators.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
+from linkshed.operators.statistics import rank_descending, with_totals
+from linkshed.workspace import checkpoint
+
+
+def locality_nodes(summary: DataFrame, hub: str | None = None) -> DataFrame:
+    """Every code at either end of a link as ``node``; ``is_hub`` if it carries the hub's name anywhere."""
+    ends = summary.selectExpr("stack(2, from_loc_code, from_locality, to_loc_code, to_locality) AS (node, name)")
+    return ends.groupBy("node").agg(F.bool_or(F.col("name").eqNullSafe(hub)).alias("is_hub"))
+
+
+def weekday_service(summary: DataFrame) -> DataFrame:
+    """Per ordered pair of codes, the weekday trips of all route types and the least median time."""
+    return (
+        on_weekdays(summary)
+        .groupBy(*CODES)
+        .agg(
+            F.sum("number_of_trips_per_day").alias("weekday_trips"),
+            F.min("travel_time_median").alias("fastest_minutes"),
+        )
+    )
+
+
+def weekend_gaps(summary: DataFrame) -> DataFrame:
+    """Rank origins by the destinations they lose at weekends. A seven-day link counts on both sides."""
+    origins = (
+        summary.groupBy(*CODES)
+        .agg(
+            F.expr("bool_or(weekday = 1) AS on_weekday"),
+            F.expr("bool_or(weekend = 1) AS on_weekend"),
+            F.expr("sum(weekday * number_of_trips_per_day) AS weekday_trips"),
+            F.expr("sum(weekend * number_of_trips_per_day) AS weekend_trips"),
+        )
+        .groupBy("from_loc_code")
+        .agg(
+            F.expr("count_if(on_weekday) AS weekday_destinations"),
+            F.expr("count_if(on_weekend) AS weekend_destinations"),
+            F.expr("count_if(on_weekday AND NOT on_weekend) AS lost_destinations"),
+            F.expr("sum(weekday_trips) AS weekday_trips"),
+            F.expr("sum(weekend_trips) AS weekend_trips"),
+        )
+    )
+    return rank_descending(origins, "lost_destinations", "loss_rank")
+
+
+def mode_gap(summary: DataFrame) -> DataFrame:
+    """Bus against rail on every ordered pair of codes that has both, with the gap's place among all gaps."""
+    return cumulative_rank(bus_rail_gap(inbound_links(summary, None), CODES), CODES)
+
+
+def top_destinations(summary: DataFrame, places: int) -> DataFrame:
+    """Each origin's best-served weekday destinations, with their share of all its weekday trips."""
+    service = weekday_service(summary)
+    best_first = Window.partitionBy("from_loc_code").orderBy(F.desc("weekday_trips"), "fastest_minutes", "to_loc_code")
+    # A filter directly on the row number lets Spark keep only the leaders of each task before it shuffles.
+    leaders = service.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    totals = on_weekdays(summary).groupBy("from_loc_code").agg(F.sum("number_of_trips_per_day").alias("all_trips"))
+    return leaders.join(totals, "from_loc_code").selectExpr(
+        "from_loc_code",
+        "place",
+        "to_loc_code",
+        "weekday_trips",
+        "fastest_minutes",
+        "weekday_trips / all_trips AS trip_share",
+    )
+
+
+def link_asymmetry(summary: DataFrame) -> DataFrame:
+    """Weekday trips and least times in both directions of each pair of codes, per route type."""
+    return (
+        on_weekdays(summary)
+        .withColumn("forward", F.expr("from_loc_code < to_loc_code"))
+        .groupBy("route_type", F.least(*CODES).alias("code_a"), F.greatest(*CODES).alias("code_b"))
+        .agg(
+            F.expr("sum(if(forward, number_of_trips_per_day, 0)) AS trips_ab"),
+            F.expr("sum(if(forward, 0, number_of_trips_per_day)) AS trips_ba"),
+            F.expr("min(if(forward, travel_time_median, NULL)) AS minutes_ab"),
+            F.expr("min(if(forward, NULL, travel_time_median)) AS minutes_ba"),
+            F.expr("min(forward) = max(forward) AS one_way"),
+        )
+    )
+
+
+def neighbour_links(neighbours: DataFrame, summary: DataFrame) -> DataFrame:
+    """The direct weekday service between adjoining codes; 0 trips and no time where there is none."""
+    return neighbours.join(weekday_service(summary), list(CODES), "left").fillna({"weekday_trips": 0})
+
+
+def weekday_rides(summary: DataFrame) -> DataFrame:
+    """:func:`weekday_service` as graph edges: ``src``, ``dst``, trips as ``weight``, and ``minutes``."""
+    return weekday_service(summary).toDF("src", "dst", "weight", "minutes")
+
+
+def _paths_to_hub(summary: DataFrame, hub: str, ride_cost: str) -> DataFrame:
+    nodes = locality_nodes(summary, hub)
+    backwards = weekday_rides(summary).selectExpr("dst AS src", "src AS dst", f"{ride_cost} AS cost")
+    return shortest_paths(nodes, backwards, nodes.where("is_hub"))
+
+
+def fewest_rides_to_hub(summary: DataFrame, hub: str) -> DataFrame:
+    """The fewest weekday rides from each code to any of the hub's codes; null if there is no way."""
+    return _paths_to_hub(summary, hub, "1").selectExpr("node AS loc_code", "hops AS rides")
+
+
+def fastest_path_to_hub(summary: DataFrame, hub: str, change_minutes: int) -> DataFrame:
+    """The least weekday minutes from each code to the hub, changes included, and the fewest rides for that."""
+    # Every ride is charged for a change, and the first is then refunded.
+    return _paths_to_hub(summary, hub, f"minutes + {change_minutes:d}").selectExpr(
+        "node AS loc_code", f"cost - if(hops > 0, {change_minutes:d}, 0) AS minutes", "hops AS rides"
+    )
+
+
+def separate_networks(summary: DataFrame, hub: str) -> DataFrame:
+    """The connected part of the network that each code belongs to, and whether the hub is in it."""
+    nodes = locality_nodes(summary, hub)
+    parts = connected_components(nodes, summary.select(*CODES).toDF("src", "dst")).join(nodes, "node")
+    return with_totals(parts, ["component"], has_hub=F.bool_or("is_hub")).selectExpr(
+        "node AS loc_code", "component", "component_size", "has_hub"
+    )
+
+
+def travel_regions(summary: DataFrame) -> DataFrame:
+    """Communities by direct trips of all days, with each code's trips and the share that stay in its region."""
+    links = summary.select(*CODES, "number_of_trips_per_day").toDF("src", "dst", "weight")
+    regions = checkpoint(communities(locality_nodes(summary), links))
+    return (
+        links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
+        .join(regions.selectExpr("node AS other", "community AS other_community"), "other")
+        .join(regions, "node")
+        .groupBy(F.col("node").alias("loc_code"), "community", "community_size")
+        .agg(
+            F.expr("sum(weight) AS trips"),
+            F.expr("sum(if(community = other_community, weight, 0)) / sum(weight) AS internal_share"),
+        )
+    )

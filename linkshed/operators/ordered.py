@@ -1,0 +1,189 @@
+"""Window calculations over ordered groups that stay parallel however large one group is.
+
+A Spark window sorts each group in a single task. That is right for a trip of forty calls, and fatal when a
+faulty export files a third of a feed under one trip id. :class:`OrderedGroups` measures the groups first.
+Ordinary groups get plain windows. Oversized ones are range-partitioned into pieces; each piece is windowed on
+its own and then corrected by a summary of the pieces before it, which gives exactly the same answer.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from linkshed.operators.joins import join_null_safe
+from linkshed.workspace import checkpoint
+
+GROUP_LIMIT_SETTING = "spark.linkshed.maxGroupRows"
+DEFAULT_GROUP_LIMIT = 100_000
+PIECE, ROW, COPY = "_piece", "_row", "_copy"
+
+
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate that can be taken piece by piece. All folds skip nulls and are null over no rows."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    follows_order: bool = False
+
+    def of_piece(self) -> Column:
+        if self.follows_order:
+            return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(ROW)))
+        return self.aggregate(self.value)
+
+
+def total(expression: str) -> Fold:
+    """The sum of a SQL expression."""
+    return Fold(F.expr(expression), F.sum, lambda near, far: F.coalesce(near + far, near, far))
+
+
+def least(expression: str) -> Fold:
+    """The minimum of a SQL expression."""
+    return Fold(F.expr(expression), F.min, F.least)
+
+
+def greatest(expression: str) -> Fold:
+    """The maximum of a SQL expression."""
+    return Fold(F.expr(expression), F.max, F.greatest)
+
+
+def nearest(expression: str) -> Fold:
+    """The non-null value of a SQL expression that is closest to the current row."""
+    return Fold(F.expr(expression), lambda value: F.last(value, True), F.coalesce, follows_order=True)
+
+
+def group_limit(rows: DataFrame) -> int:
+    """The most rows of one group that a single task is asked to handle."""
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls last."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    ordinary: DataFrame
+    oversized: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        limit: int | None = None,
+        sized_by: DataFrame | None = None,
+    ) -> "OrderedGroups":
+        """Set aside the groups of more than ``limit`` rows.
+
+        This runs one counting job over the key columns. ``sized_by`` names a table that is cheaper to count
+        and whose groups are at least as large, such as the input of a filter or join.
+        """
+        limit = min(limit or group_limit(rows), group_limit(rows))
+        counted = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+        large = counted.where(f"count > {limit}").drop("count")
+        if large.isEmpty():
+            return cls(tuple(keys), tuple(order), rows)
+        large = checkpoint(large)
+        ordinary, oversized = (join_null_safe(rows, large, keys, how) for how in ("left_anti", "left_semi"))
+        return cls(tuple(keys), tuple(order), ordinary, oversized)
+
+    def rows(self) -> DataFrame:
+        """All rows as one DataFrame."""
+        return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        """Apply a transformation that never combines rows of different groups."""
+        return self._apply(step, step)
+
+    def regroup(self, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Group and order the rows differently. ``keys`` must include those that were measured."""
+        return replace(self, keys=tuple(keys), order=tuple(order))
+
+    def numbered(self, name: str) -> "OrderedGroups":
+        """Number each group's rows from 1. Rows that tie get different numbers."""
+        number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*_ascending(self.order)))
+
+        def in_pieces(rows: DataFrame) -> DataFrame:
+            # Copies can only be spread over pieces by a tie-break, which must be saved to survive a retry.
+            distinguished = checkpoint(rows.withColumn(COPY, F.monotonically_increasing_id()))
+            return number_rows(distinguished, [*self.order, COPY], name, self.keys).drop(COPY)
+
+        return self._apply(lambda rows: rows.withColumn(name, number.cast("bigint")), in_pieces)
+
+    def before(self, **folds: Fold) -> "OrderedGroups":
+        """Add columns folded over the earlier rows of the group."""
+        return self._scan(_ascending(self.order), folds)
+
+    def after(self, **folds: Fold) -> "OrderedGroups":
+        """Add columns folded over the later rows of the group, in linear time by scanning backwards."""
+        return self._scan([F.desc_nulls_first(name) for name in self.order], folds)
+
+    def overall(self, **folds: Fold) -> "OrderedGroups":
+        """Add columns folded over the whole group."""
+        group = Window.partitionBy(*self.keys)
+        values = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
+
+        def by_join(rows: DataFrame) -> DataFrame:
+            totals = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in values.items()])
+            return join_null_safe(rows, totals, self.keys)
+
+        windowed = {name: value.over(group) for name, value in values.items()}
+        return self._apply(lambda rows: rows.withColumns(windowed), by_join)
+
+    def _scan(self, order: list[Column], folds: Mapping[str, Fold]) -> "OrderedGroups":
+        earlier = _earlier_rows(self.keys, order)
+        windowed = {name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()}
+        return self._apply(
+            lambda rows: rows.withColumns(windowed),
+            lambda rows: _scan_in_pieces(rows, self.keys, order, folds),
+        )
+
+    def _apply(
+        self, plain: Callable[[DataFrame], DataFrame], spread: Callable[[DataFrame], DataFrame]
+    ) -> "OrderedGroups":
+        oversized = None if self.oversized is None else spread(self.oversized)
+        return replace(self, ordinary=plain(self.ordinary), oversized=oversized)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Number a whole table, or each of a few huge groups, from 1 without sorting it in one task."""
+    counted = _scan_in_pieces(rows, keys, _ascending(order), {name: total("1")})
+    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
+
+
+def _ascending(order: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in order]
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _scan_in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: list[Column], folds: Mapping[str, Fold]
+) -> DataFrame:
+    # Range bounds come from a sample, so the pieces are saved before two plans rely on them.
+    pieces = checkpoint(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({PIECE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
+    )
+    # One row per piece, so this window is as small as the number of partitions.
+    summaries = pieces.groupBy(*keys, PIECE).agg(*[fold.of_piece().alias(name) for name, fold in folds.items()])
+    earlier_pieces, earlier_rows = _earlier_rows(keys, [PIECE]), _earlier_rows([*keys, PIECE], [ROW])
+    carried = summaries.select(
+        *keys,
+        PIECE,
+        *[fold.aggregate(F.col(name)).over(earlier_pieces).alias(f"_far_{name}") for name, fold in folds.items()],
+    )
+    near = pieces.withColumns({name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()})
+    return (
+        join_null_safe(near, carried, [*keys, PIECE])
+        .withColumns({name: fold.merge(F.col(name), F.col(f"_far_{name}")) for name, fold in folds.items()})
+        .drop(PIECE, ROW, *[f"_far_{name}" for name in folds])
+    )

@@ -1,0 +1,58 @@
+"""Routes that largely serve the same stops: an exact set-similarity join by prefix filtering."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.joins import prefixed
+from linkshed.operators.ordered import OrderedGroups, total
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import checkpoint, stash
+
+# Keeps float error in a bound from excluding a pair that is exactly on the threshold.
+BOUND_SLACK = 1e-9
+
+
+def overlapping_routes(timetable: DataFrame, min_similarity: float) -> DataFrame:
+    """Every pair of route names whose sets of stops have at least this Jaccard similarity.
+
+    Joining routes on every stop would pair all routes through the hub. Instead each route's stops are ranked
+    rarest first. Two similar routes must share a stop that still has enough stops after it on both routes to
+    make up the required overlap, so busy stops, which come last, propose next to nothing. All stops count
+    when the proposed pairs are then measured.
+    """
+    served = checkpoint(timetable.selectExpr("route_short_name AS route", "stop_id").dropna().distinct())
+    popularity = with_totals(served, ["stop_id"], routes=F.count("*"))
+    ranked = stash(
+        OrderedGroups.of(popularity, ["route"], ["routes", "stop_id"], sized_by=served)
+        .numbered("rank")
+        .overall(size=total("1"))
+        .rows()
+        .selectExpr("route", "stop_id", "size", "size - rank + 1 AS remaining")
+    )
+
+    # Sets of sizes a <= b need an overlap of share * (a + b), which is at least 2 * share * a and threshold * b.
+    threshold = min_similarity - BOUND_SLACK
+    share = threshold / (1 + threshold)
+    smaller = prefixed(ranked.where(f"remaining >= {2 * share!r}D * size"), "small_")
+    larger = prefixed(ranked.where(f"remaining >= {threshold!r}D * size"), "large_")
+    pair = ("small_route", "small_size", "large_route", "large_size")
+    proposed = (
+        smaller.join(larger, F.expr("small_stop_id = large_stop_id"))
+        .where("small_size < large_size OR (small_size = large_size AND small_route < large_route)")
+        .where(f"least(small_remaining, large_remaining) >= {share!r}D * (small_size + large_size)")
+        .select(*pair)
+        .distinct()
+    )
+    return (
+        proposed.join(ranked.selectExpr("route AS small_route", "stop_id"), "small_route")
+        .join(ranked.selectExpr("route AS large_route", "stop_id"), ["large_route", "stop_id"])
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared_stops"))
+        .selectExpr(
+            "least(small_route, large_route) AS route_a",
+            "greatest(small_route, large_route) AS route_b",
+            "shared_stops",
+            "shared_stops / (small_size + large_size - shared_stops) AS similarity",
+        )
+        .where(F.col("similarity") >= min_similarity)
+    )

@@ -1,0 +1,55 @@
+"""Pair each row of an ordered group with itself and the rows after it."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.joins import join_null_safe
+from linkshed.operators.ordered import OrderedGroups, group_limit
+from linkshed.operators.statistics import with_totals
+
+# Groups to be paired are measured against this limit, so one packed group yields at most half a million pairs.
+MAX_PAIRED_ROWS = 1000
+TILE_ROWS = 256
+
+
+def ordered_pairs(
+    groups: OrderedGroups,
+    position: str,
+    fields: Sequence[str],
+    shared: Sequence[str] = (),
+    while_packed: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The group keys, the ``shared`` columns, and an ``origin`` and a ``destination`` struct of ``fields``.
+
+    The origin's ``position`` is at most the destination's. An ordinary group is packed into one array and
+    unfolded in generated code, so its pairs are never shuffled; ``while_packed`` may move or merge groups
+    while they are still that small. An oversized group is cut into square tiles that spread over the cluster.
+    """
+    member = F.struct(position, *fields)
+    packed = groups.ordinary.groupBy(*groups.keys, *shared).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    onward = f"slice(members, array_position(positions, origin.{position}), size(members))"
+    pairs = (
+        (while_packed(packed) if while_packed else packed)
+        .selectExpr("*", f"members.{position} AS positions")
+        .selectExpr("*", "explode(members) AS origin")
+        .selectExpr("* EXCEPT (members, positions)", f"explode({onward}) AS destination")
+    )
+    if groups.oversized is None:
+        return pairs
+
+    tile_rows = min(TILE_ROWS, group_limit(groups.oversized))
+    tiled = groups.oversized.withColumns({"member": member, "tile": F.expr(f"{position} div {tile_rows}")})
+    origins = with_totals(tiled, groups.keys, last_tile=F.max("tile")).selectExpr(
+        *groups.keys, *shared, "member AS origin", "tile AS from_tile", "explode(sequence(tile, last_tile)) AS to_tile"
+    )
+    destinations = tiled.selectExpr(
+        *groups.keys, "member AS destination", "tile AS to_tile", "explode(sequence(0, tile)) AS from_tile"
+    )
+    tile_pairs = (
+        join_null_safe(origins, destinations.hint("merge"), [*groups.keys, "from_tile", "to_tile"])
+        .where(f"origin.{position} <= destination.{position}")
+        .drop("from_tile", "to_tile")
+    )
+    return pairs.unionByName(tile_pairs, allowMissingColumns=True)

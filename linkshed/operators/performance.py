@@ -1,0 +1,118 @@
+"""How often and how fast the timetable runs, stop by stop."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.days import DAY_TYPES, WEEKDAYS, WEEKEND_DAYS, day_count
+from linkshed.functions.sphere import distance_m
+from linkshed.operators.calls import MAY_BOARD, TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.geometry import located_stops
+from linkshed.operators.joins import prefixed
+from linkshed.operators.ordered import nearest
+from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.operators.service import named
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Sketches have 2 ** 12 registers, for a standard error of about 1.6 percent.
+SKETCH_PRECISION = 12
+
+
+def departures(timetable: DataFrame, *keep: str) -> DataFrame:
+    """The distinct timed departures (stop, trip and second) that passengers may board. Also works on a stream."""
+    identity = ["stop_id", "trip_id", "departure_time_secs"]
+    boardable = timetable.where(f"stop_id IS NOT NULL AND departure_time_secs IS NOT NULL AND {MAY_BOARD}")
+    return boardable.select(*identity, *keep).dropDuplicates()
+
+
+def hourly_departures(timetable: DataFrame) -> DataFrame:
+    """The week's weekday and weekend departures per stop and hour of the service day. Also works on a stream."""
+    counted = timetable.withColumns({"weekdays": day_count(WEEKDAYS), "weekend_days": day_count(WEEKEND_DAYS)})
+    return (
+        departures(counted, "weekdays", "weekend_days")
+        .groupBy("stop_id", F.expr("int(departure_time_secs div 3600) AS departure_hour"))
+        .agg(F.sum("weekdays").alias("weekday_departures"), F.sum("weekend_days").alias("weekend_departures"))
+    )
+
+
+def stop_headways(timetable: DataFrame) -> DataFrame:
+    """Per stop, for one day's timetable: span of service, gaps between departures and a random arrival's wait.
+
+    Departures are first counted per second, so the clock bounds the rows that even the busiest stop sorts.
+    """
+    step = "secs - lag(secs) OVER (PARTITION BY stop_id ORDER BY secs)"
+    return (
+        departures(timetable)
+        .groupBy("stop_id", F.col("departure_time_secs").alias("secs"))
+        .agg(F.count("*").alias("together"))
+        .withColumn("step", F.expr(step))
+        # The first departure of a second follows a real gap; the others follow gaps of 0.
+        .selectExpr("stop_id", "secs", "stack(2, step, 1L, 0, together - 1) AS (gap, times)")
+        .where("times > 0")
+        .groupBy("stop_id")
+        .agg(
+            F.expr("sum(times) AS departures"),
+            F.expr("min(secs) AS first_secs"),
+            F.expr("max(secs) AS last_secs"),
+            F.expr("percentile(gap, 0.5, times) AS median_gap_secs"),
+            F.expr("max(gap) AS max_gap_secs"),
+            F.expr("try_divide(sum(bigint(gap) * gap), 2 * sum(gap)) AS expected_wait_secs"),
+        )
+    )
+
+
+def segment_speeds(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Runs, distance, median running time and mean speed between consecutive stops, per route type."""
+    calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).join(trips.select("trip_id", "route_type"), "trip_id")
+    segments = (
+        in_call_order(calls, stop_times)
+        .before(previous=nearest("struct(stop_id, departure_time_secs)"))
+        .rows()
+        .withColumn("secs", F.expr("arrival_time_secs - previous.departure_time_secs"))
+        .where("secs >= 0 AND previous.stop_id != stop_id")
+        .groupBy("route_type", F.expr("previous.stop_id AS from_stop_id"), F.expr("stop_id AS to_stop_id"))
+        .agg(F.count("*").alias("run_count"), F.median("secs").alias("median_secs"), F.sum("secs").alias("total_secs"))
+    )
+    for end in ("from_", "to_"):
+        segments = segments.join(prefixed(located_stops(stops), end), f"{end}stop_id")
+    return segments.withColumn("distance_m", distance_m("from_lon", "from_lat", "to_lon", "to_lat")).selectExpr(
+        "route_type",
+        "from_stop_id",
+        "to_stop_id",
+        "run_count",
+        "distance_m",
+        "median_secs",
+        "try_divide(3.6D * run_count * distance_m, total_secs) AS speed_kmh",
+    )
+
+
+def travel_time_quantiles(pairs: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """Quantiles of stop-to-stop travel time per route type and day types.
+
+    Times are whole seconds, so a histogram is a lossless sketch of bounded size. It is built in the tasks
+    that expand the pairs, and only its bins are shuffled.
+    """
+    group = ("route_type", *DAY_TYPES)
+    measures = [F.percentile("travel_time", share, F.col("count")).alias(name) for name, share in quantiles.items()]
+    histogram = pairs.where("travel_time IS NOT NULL").groupBy(*group, "travel_time").count()
+    return histogram.groupBy(*group).agg(F.sum("count").alias("pair_count"), *measures)
+
+
+def stop_reach(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per stop, its journeys to other stops, and an estimate of how many different stops they lead to.
+
+    Trips with the same list of stops are expanded once and weighted.
+    """
+    calls = stop_times.select("trip_id", "stop_sequence", "arrival_time_secs", "stop_id").where("stop_id IS NOT NULL")
+    ordered = in_call_order(calls.join(named(trips), "trip_id", "left_semi"), stop_times, MAX_PAIRED_ROWS)
+    reached = F.hll_sketch_agg(F.xxhash64("to_stop_id"), SKETCH_PRECISION)
+    return (
+        ordered_pairs(
+            ordered.numbered("position"), "position", ["stop_id"], while_packed=lambda rows: rows.groupBy("members").count()
+        )
+        .where("origin.stop_id != destination.stop_id")
+        .selectExpr("origin.stop_id AS from_stop_id", "destination.stop_id AS to_stop_id", "coalesce(count, 1) AS trips")
+        .groupBy("from_stop_id")
+        .agg(F.sum("trips").alias("pair_count"), F.hll_sketch_estimate(reached).alias("reachable_stops"))
+    )

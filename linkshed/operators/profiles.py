@@ -1,0 +1,50 @@
+"""Service profiles of localities, learnt by k-means in place of fixed quadrants."""
+
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import checkpoint, measured, run_together
+
+MEASURES = ("destinations", "trips", "mean_minutes", "weekend_share")
+AXES = ("ln(destinations)", "ln(trips)", "ln(mean_minutes)", "weekend_share")
+# A few very busy localities give k-means poor local optima, so the best of several starts is kept.
+STARTS = 6
+
+
+def service_measures(summary: DataFrame) -> DataFrame:
+    """Reach, frequency, speed and weekend share of each origin code."""
+    return summary.groupBy(F.col("from_loc_code").alias("loc_code")).agg(
+        F.expr("count(DISTINCT to_loc_code) AS destinations"),
+        F.expr("sum(number_of_trips_per_day) AS trips"),
+        F.expr("avg(travel_time_median) AS mean_minutes"),
+        F.expr("sum(weekend * number_of_trips_per_day) / sum(number_of_trips_per_day) AS weekend_share"),
+    )
+
+
+def cluster_profiles(measures: DataFrame, clusters: int) -> DataFrame:
+    """Add the ``cluster`` of each row of :func:`service_measures`, by its standardised :data:`AXES`."""
+    moments, standardised = {}, []
+    for index, axis in enumerate(AXES):
+        moments[f"mean_{index}"] = F.expr(f"avg({axis})")
+        moments[f"deviation_{index}"] = F.expr(f"if(min({axis}) < max({axis}), stddev_pop({axis}), NULL)")
+        standardised.append(F.expr(f"coalesce(({axis} - mean_{index}) / deviation_{index}, 0)"))
+    points = with_totals(measures, [], **moments).withColumn("features", array_to_vector(F.array(*standardised)))
+    points, count = measured(checkpoint, points.drop(*moments), "count(*)")
+    if not count:
+        return measures.withColumn("cluster", F.lit(0))
+
+    starts = [KMeans(k=clusters, seed=seed, initSteps=3, tol=0.01, predictionCol="cluster") for seed in range(STARTS)]
+    models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+
+def cluster_centres(profiles: DataFrame) -> DataFrame:
+    """Each cluster's size and centre in the original units, which is a geometric mean on the logarithmic axes."""
+    centres = [f"avg({axis})" if axis == name else f"exp(avg({axis}))" for name, axis in zip(MEASURES, AXES)]
+    named = [F.expr(centre).alias(name) for name, centre in zip(MEASURES, centres)]
+    return profiles.groupBy("cluster").agg(F.count("*").alias("size"), *named)

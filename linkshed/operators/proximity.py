@@ -1,0 +1,137 @@
+"""What lies near what: walking pairs, interchanges, and the locality nearest to an unplaced stop."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.sphere import EARTH_RADIUS_M, distance_m, earth_centred
+from linkshed.operators.components import connected_components
+from linkshed.operators.containment import points_in_features
+from linkshed.operators.geometry import cells_along, located_stops, polygon_edges, polygons
+from linkshed.operators.joins import prefixed
+from linkshed.operators.statistics import with_totals
+from linkshed.workspace import checkpoint
+
+AXES = ("x", "y", "z")
+# Planar distances that differ by less than this many degrees are float noise.
+DISTANCE_NOISE = 1e-11
+
+
+def _chord(metres: float) -> float:
+    """The straight-line distance through the Earth between two points that are ``metres`` apart on it."""
+    return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
+
+
+def _gap(a: str, b: str) -> str:
+    return "sqrt(" + " + ".join(f"({a}{axis} - {b}{axis}) * ({a}{axis} - {b}{axis})" for axis in AXES) + ")"
+
+
+def within_distance(many: DataFrame, few: DataFrame, metres: float) -> DataFrame:
+    """Join two tables of ``lon`` and ``lat`` on great-circle distance; columns get the prefixes a_ and b_.
+
+    Points are filed in Earth-centred cubes, so poles and the antimeridian need no special care. A cube is
+    twice the distance wide, so each row of ``few`` is copied to at most eight of them.
+    """
+    reach, width = f"{_chord(metres)!r}D", f"{2 * _chord(metres)!r}D"
+    cubes = [f"cube_{axis}" for axis in AXES]
+    left = prefixed(many.withColumns(earth_centred("lon", "lat")), "a_")
+    left = left.selectExpr("*", *[f"floor(a_{axis} / {width}) AS cube_{axis}" for axis in AXES])
+    right = prefixed(few.withColumns(earth_centred("lon", "lat")), "b_")
+    for axis in AXES:
+        span = f"sequence(floor((b_{axis} - {reach}) / {width}), floor((b_{axis} + {reach}) / {width}))"
+        right = right.selectExpr("*", f"explode({span}) AS cube_{axis}")
+    return left.join(right.hint("merge"), cubes).where(f"{_gap('a_', 'b_')} <= {reach}").drop(*cubes)
+
+
+def walk_transfers(stops: DataFrame, metres: float) -> DataFrame:
+    """Every unordered pair of stops at most ``metres`` apart, with its great-circle distance."""
+    points = located_stops(stops)
+    return (
+        within_distance(points, points, metres)
+        .where("a_stop_id < b_stop_id")
+        .withColumn("distance_m", distance_m("a_lon", "a_lat", "b_lon", "b_lat"))
+        .selectExpr("a_stop_id AS stop_a", "b_stop_id AS stop_b", "distance_m")
+    )
+
+
+def stop_clusters(stops: DataFrame, metres: float) -> DataFrame:
+    """Chain stops into interchanges through parent stations and gaps of at most ``metres``."""
+    nodes = stops.selectExpr("stop_id AS node")
+    to_parent = stops.selectExpr("stop_id AS src", "parent_station AS dst").join(nodes.toDF("dst"), "dst", "left_semi")
+    clusters = connected_components(nodes, _proximity_links(located_stops(stops), metres).unionByName(to_parent))
+    return clusters.toDF("stop_id", "cluster_id", "cluster_size")
+
+
+def _proximity_links(points: DataFrame, metres: float) -> DataFrame:
+    """A few links per stop that connect the same stops as all pairs within ``metres`` would.
+
+    Stops in one small cube are all within reach of each other, so each is linked to the cube's leader alone.
+    Two cubes are linked if any two of their stops are in reach, which their leaders usually settle. A crowd
+    of stops therefore never produces its pairs.
+    """
+    reach = _chord(metres)
+    cube = F.expr("struct(" + ", ".join(f"floor({axis} / {reach / math.sqrt(3)!r}D)" for axis in AXES) + ")")
+    placed = points.withColumns(earth_centred("lon", "lat")).withColumn("cube", cube)
+    members = checkpoint(with_totals(placed, ["cube"], leader=F.min("stop_id"), crowd=F.count("*")).drop("cube"))
+
+    leaders = members.where("stop_id = leader").select("leader", "crowd", "lon", "lat")
+    neighbours = checkpoint(
+        within_distance(leaders, leaders, 3 * metres)
+        .withColumn("settled", F.expr(f"{_gap('a_', 'b_')} <= {reach!r}D"))
+        .where("a_leader < b_leader AND (settled OR a_crowd + b_crowd > 2)")
+        .select("a_leader", "b_leader", "settled")
+    )
+
+    # For the other cubes, only the spots within reach of the neighbour's bounding box are looked into.
+    spots = members.select("leader", *AXES).distinct()
+    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
+    nearest_in_box = [f"least(greatest(a_{axis}, min_{axis}), max_{axis}) AS box_{axis}" for axis in AXES]
+    in_reach = F.expr(f"other_leader = b_leader AND {_gap('a_', 'other_')} <= {reach!r}D")
+    confirmed = (
+        neighbours.where("NOT settled")
+        .join(members.groupBy(F.col("leader").alias("b_leader")).agg(*bounds), "b_leader")
+        .join(prefixed(spots, "a_"), "a_leader")
+        .selectExpr("*", *nearest_in_box)
+        .where(f"{_gap('a_', 'box_')} <= {reach!r}D")
+        .join(prefixed(spots, "other_"), in_reach, "left_semi")
+    )
+    return (
+        members.selectExpr("stop_id AS src", "leader AS dst")
+        .union(neighbours.where("settled").select("a_leader", "b_leader"))
+        .union(confirmed.select("a_leader", "b_leader"))
+    )
+
+
+def nearest_locality(stops: DataFrame, localities: DataFrame, max_degrees: float) -> DataFrame:
+    """For each located stop inside no coded feature, the one with the nearest border within ``max_degrees``.
+
+    Ties go to the lowest ``feature_id``. A stop with no such feature keeps a row of nulls.
+    """
+    coded = localities.where("loc_code IS NOT NULL")
+    points = located_stops(stops)
+    lost = checkpoint(points.join(points_in_features(points, coded, ["stop_id"]), "stop_id", "left_anti"))
+
+    size = f"{max_degrees!r}D"
+    probes = lost
+    for coordinate, cell in (("lon", "cell_x"), ("lat", "cell_y")):
+        own = f"floor({coordinate} / {size})"
+        probes = probes.selectExpr("*", f"explode(sequence({own} - 1, {own} + 1)) AS {cell}")
+    edges = cells_along(polygon_edges(polygons(coded, "loc_code"), "feature_id", "loc_code"), max_degrees)
+
+    along = "try_divide((lon - x1) * (x2 - x1) + (lat - y1) * (y2 - y1), pow(x2 - x1, 2) + pow(y2 - y1, 2))"
+    distance = "sqrt(pow(lon - x1 - along * (x2 - x1), 2) + pow(lat - y1 - along * (y2 - y1), 2))"
+    candidates = checkpoint(
+        probes.join(edges.hint("merge"), ["cell_x", "cell_y"])
+        .withColumn("along", F.expr(f"least(greatest({along}, 0), 1)"))
+        .groupBy("stop_id", "feature_id", "loc_code")
+        .agg(F.expr(f"if(min({distance}) < {DISTANCE_NOISE}, 0, min({distance})) AS distance_deg"))
+        .where(f"distance_deg <= {size}")
+    )
+    winners = (
+        with_totals(candidates, ["stop_id"], closest=F.min("distance_deg"))
+        .where(f"distance_deg <= closest + {DISTANCE_NOISE}")
+        .groupBy("stop_id")
+        .agg(F.expr("min(struct(feature_id, loc_code, distance_deg)) AS winner"))
+    )
+    return lost.join(winners, "stop_id", "left").select("stop_id", "winner.*")

@@ -1,0 +1,108 @@
+"""Checks that find broken links between tables, unusable values and unsound trips."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.sphere import valid_position
+from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.joins import union_all
+from linkshed.operators.ordered import nearest
+from linkshed.sources.schemas import SCHEMAS, typed, with_known_columns
+
+TRIP_FAULTS = {
+    "repeated_sequences": "stop_sequence = previous_sequence",
+    "unreadable_calls": "unreadable",
+    "negative_dwells": "departure_time_secs < arrival_time_secs",
+    "backward_steps": "arrival_time_secs < previous_departure",
+}
+
+
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table, as one lazy query."""
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+
+
+def typed_beside_text(text: DataFrame, table: str) -> DataFrame:
+    """The typed rows of a known table, keeping what each date said in a column ``<name>_text``."""
+    originals = {f"{name}_text": F.col(name) for name in SCHEMAS[table].dates}
+    return typed(with_known_columns(text, table).withColumns(originals), table)
+
+
+def with_unreadable_count(text: DataFrame, table: str) -> DataFrame:
+    """The typed rows of a known table, with the number of their times and dates that could not be read."""
+    clocks = {name: f"{name}_secs" for name in SCHEMAS[table].clocks}
+    dates = {f"{name}_text": name for name in SCHEMAS[table].dates}
+    lost = [f"int({before} IS NOT NULL AND {after} IS NULL)" for before, after in {**clocks, **dates}.items()]
+    return typed_beside_text(text, table).withColumn("unreadable_values", F.expr(" + ".join(lost) or "0")).drop(*dates)
+
+
+def integrity_checks(feed: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
+    """Per checked table of a typed feed: its rows with what was looked up for them, and each check's failure."""
+    stop_times, trips, stops = feed["stop_times"], feed["trips"], feed["stops"]
+    services = feed["calendar"].select("service_id").union(feed["calendar_dates"].select("service_id"))
+
+    calls = _look_up(stop_times, "trip_id", trips.select("trip_id"), "known_trip")
+    calls = _look_up(calls, "stop_id", stops.select("stop_id"), "known_stop")
+    runs = _look_up(trips, "route_id", feed["routes"].select("route_id"), "known_route")
+    runs = _look_up(runs, "service_id", services.distinct(), "known_service")
+    runs = _look_up(runs, "shape_id", feed["shapes"].select("shape_id").distinct(), "known_shape")
+    runs = _look_up(runs, "trip_id", stop_times.groupBy("trip_id").count().where("count > 1").drop("count"), "ridable")
+    places = _look_up(stops, "parent_station", stops.select("stop_id"), "known_parent")
+
+    call_checks = {
+        "call_unknown_trip": F.isnull("known_trip"),
+        "call_unknown_stop": F.isnull("known_stop"),
+        "call_untimed": F.expr("arrival_time_secs IS NULL OR departure_time_secs IS NULL"),
+    }
+    trip_checks = {
+        "trip_unknown_route": F.isnull("known_route"),
+        "trip_unknown_service": F.isnull("known_service"),
+        "trip_unknown_shape": F.expr("shape_id IS NOT NULL AND known_shape IS NULL"),
+        "trip_too_short": F.isnull("ridable"),
+    }
+    stop_checks = {
+        "stop_bad_position": ~valid_position("stop_lon", "stop_lat"),
+        "stop_unknown_parent": F.expr("parent_station IS NOT NULL AND known_parent IS NULL"),
+    }
+    return {
+        "stop_times": (calls, call_checks),
+        "trips": (runs, trip_checks),
+        "routes": (feed["routes"], {"route_unnamed": F.isnull("route_short_name")}),
+        "stops": (places, stop_checks),
+        "calendar": (feed["calendar"], {"service_bad_dates": F.expr("(start_date <= end_date) IS NOT TRUE")}),
+    }
+
+
+def _look_up(rows: DataFrame, column: str, known: DataFrame, found: str) -> DataFrame:
+    """Add ``found``: the value of ``column`` if it is among the distinct ``known`` ones, else null."""
+    return rows.join(known.toDF(found), F.col(column) == F.col(found), "left")
+
+
+def failing_rows(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Each row once per check that it fails, with that ``check_name``."""
+    failed = F.array(*[F.when(fails, name) for name, fails in checks.items()])
+    return rows.withColumn("check_name", F.explode(failed)).where("check_name IS NOT NULL")
+
+
+def count_failures(failures: DataFrame, checked: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """``bad_rows`` and ``checked_rows`` for every check, including those that nothing fails."""
+    counts = failures.agg(*[F.count_if(F.col("check_name") == name).alias(name) for name in checks])
+    all_rows = checked.agg(F.count("*")).scalar()
+    return counts.unpivot([], list(checks), "check_name", "bad_rows").withColumn("checked_rows", all_rows)
+
+
+def faulty_trips(stop_times: DataFrame) -> DataFrame:
+    """The trips with repeated, unreadable or backward calls, and how many they have of each."""
+    unreadable = " OR ".join(f"({clock} IS NOT NULL AND {clock}_secs IS NULL)" for clock in SCHEMAS["stop_times"].clocks)
+    return (
+        in_call_order(stop_times.selectExpr("trip_id", *TIMED_CALL_ORDER, f"{unreadable} AS unreadable"))
+        .before(previous_sequence=nearest("stop_sequence"), previous_departure=nearest("departure_time_secs"))
+        .rows()
+        .groupBy("trip_id")
+        .agg(F.count("*").alias("call_count"), *[F.expr(f"count_if({test}) AS {name}") for name, test in TRIP_FAULTS.items()])
+        .where(" + ".join(TRIP_FAULTS) + " > 0")
+    )

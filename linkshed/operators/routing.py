@@ -1,0 +1,133 @@
+"""Journeys with changes, on the clock of one service day.
+
+A ride leads from a call to a later call of the same trip that arrives no earlier than the first departs.
+Rides are never listed; running minima along each trip stand in for them.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.joins import union_all
+from linkshed.operators.ordered import OrderedGroups, greatest, least
+from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.operators.service import named
+from linkshed.workspace import checkpoint, measured, stash
+
+
+def _ride_calls(stop_times: DataFrame, trips: DataFrame, limit: int | None = None) -> OrderedGroups:
+    """The calls at a stop of named routes' trips: ``position``, ``stop_id``, ``arrives`` and ``departs``."""
+    calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).where("stop_id IS NOT NULL")
+    columns = ("trip_id", "position", "stop_id", "arrival_time_secs AS arrives", "departure_time_secs AS departs")
+    return (
+        in_call_order(calls.join(named(trips), "trip_id", "left_semi"), stop_times, limit)
+        .numbered("position")
+        .map(lambda rows: rows.selectExpr(*columns))
+        .regroup(["trip_id"], ["position"])
+    )
+
+
+def earliest_arrival(stop_times: DataFrame, trips: DataFrame, start_stop: str, start_secs: int) -> DataFrame:
+    """The earliest second at which each stop can be reached from ``start_stop``, with any number of rides.
+
+    Each step takes one more ride. A departure is struck out once boarded, and an arrival once its stop is
+    reached as early, so the timetable shrinks from step to step and whatever is reached is an improvement.
+    """
+    start = F.lit(start_stop).alias("stop_id"), F.lit(start_secs).alias("arrival_secs")
+    frontiers = [stop_times.sparkSession.range(1, numPartitions=1).select(*start)]
+
+    def board(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(frontiers[-1], "stop_id", "left")
+            .selectExpr(
+                "trip_id",
+                "position",
+                "stop_id",
+                f"if(arrives < {start_secs:d} OR arrives >= arrival_secs, NULL, arrives) AS arrives",
+                f"if(departs < {start_secs:d} OR departs >= arrival_secs, NULL, departs) AS departs",
+                "if(departs >= arrival_secs, departs, NULL) AS boards",
+            )
+            .where("coalesce(arrives, departs, boards) IS NOT NULL")
+        )
+
+    calls, improved = _ride_calls(stop_times, trips), 1
+    while improved:
+        calls = calls.map(board).before(boarded=least("boards"))
+        calls = calls.map(lambda rows: stash(rows.where("coalesce(arrives, departs) IS NOT NULL").drop("boards")))
+        reached = calls.rows().where("arrives >= boarded").groupBy("stop_id").agg(F.min("arrives").alias("arrival_secs"))
+        frontier, improved = measured(checkpoint, reached, "count(*)")
+        frontiers.append(frontier)
+    return union_all(frontiers).groupBy("stop_id").agg(F.min("arrival_secs").alias("arrival_secs"))
+
+
+def one_transfer_to_hub(
+    stop_times: DataFrame, trips: DataFrame, hub_stop: str, min_wait_secs: int, max_wait_secs: int
+) -> DataFrame:
+    """Per stop, the shortest journey to ``hub_stop`` by one ride, and by at most two with a timed change."""
+    calls = (
+        _ride_calls(stop_times, trips, MAX_PAIRED_ROWS)
+        .before(latest_departure=greatest("departs"))
+        .overall(runs_backwards=greatest("arrives < latest_departure"))
+        .map(lambda rows: stash(rows.drop("latest_departure")))
+    )
+    away_from_hub = F.col("stop_id") != hub_stop
+
+    # Working backwards: the last rides, the arrivals that can change to one, and the rides to those arrivals.
+    at_hub = calls.map(lambda rows: rows.withColumn("finish", F.when(~away_from_hub, F.col("arrives"))))
+    last_rides = stash(_earliest_finish(at_hub).where(away_from_hub))
+
+    def with_change(rows: DataFrame) -> DataFrame:
+        changes = _best_change(rows.where(away_from_hub), last_rides, min_wait_secs, max_wait_secs)
+        return stash(rows.join(changes, ["trip_id", "position"], "left"))
+
+    first_rides = _earliest_finish(calls.map(with_change)).where(away_from_hub)
+    return (
+        last_rides.withColumn("direct", F.lit(True))
+        .unionByName(first_rides.withColumn("direct", F.lit(False)))
+        .groupBy("stop_id")
+        .agg(
+            F.expr("min(if(direct, finish - departs, NULL)) AS direct_secs"),
+            F.expr("min(finish - departs) AS best_secs"),
+        )
+    )
+
+
+def _earliest_finish(calls: OrderedGroups) -> DataFrame:
+    """For each departure, the least ``finish`` among the calls that can be ridden to from it.
+
+    Where a trip's clock only runs forwards, those are all its later calls, and a running minimum finds it.
+    The few other trips have each ride checked.
+    """
+    forwards = calls.map(lambda rows: rows.where("runs_backwards IS NOT TRUE")).after(onward=least("finish")).rows()
+    faulty = calls.map(lambda rows: rows.where("runs_backwards"))
+    checked = (
+        ordered_pairs(faulty, "position", ["stop_id", "arrives", "departs", "finish"])
+        .where("origin.position < destination.position AND origin.departs <= destination.arrives")
+        .groupBy("trip_id", "origin.stop_id", "origin.departs")
+        .agg(F.min("destination.finish"))
+    )
+    rides = forwards.selectExpr("trip_id", "stop_id", "departs", "onward AS finish").union(checked)
+    return rides.where("departs IS NOT NULL AND finish IS NOT NULL")
+
+
+def _best_change(arrivals: DataFrame, rides: DataFrame, min_wait_secs: int, max_wait_secs: int) -> DataFrame:
+    """For each arriving call, the least ``finish`` among the ``rides`` of other trips that it can change to.
+
+    Of the rides leaving a stop in one second, only the best two trips can ever be chosen. Time is cut into
+    slots as long as the waiting range, so an arrival meets a bounded number of rides even at the busiest stop.
+    """
+    slot_secs = max_wait_secs - min_wait_secs + 1
+    offers = (
+        rides.groupBy("stop_id", F.col("departs").alias("leaves"), F.col("trip_id").alias("next_trip"))
+        .agg(F.min("finish").alias("finish"))
+        .withColumn("choice", F.expr("row_number() OVER (PARTITION BY stop_id, leaves ORDER BY finish, next_trip)"))
+        .where("choice <= 2")
+        .selectExpr("*", f"explode(array(leaves div {slot_secs} - 1, leaves div {slot_secs})) AS slot")
+    )
+    return (
+        arrivals.selectExpr("*", f"(arrives + {min_wait_secs:d}) div {slot_secs} AS slot")
+        .join(offers.hint("merge"), ["stop_id", "slot"])
+        .where(f"leaves - arrives BETWEEN {min_wait_secs:d} AND {max_wait_secs:d} AND next_trip != trip_id")
+        .groupBy("trip_id", "position")
+        .agg(F.min("finish").alias("finish"))
+    )

@@ -1,0 +1,107 @@
+"""Which services, trips and routes run in a week, and on which dates."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, full_coverage_flags, pack_days, service_week
+
+SERVICE_ADDED, SERVICE_REMOVED = 1, 2
+
+
+def active_services(calendar: DataFrame, as_of: date) -> DataFrame:
+    """Services whose validity overlaps the coming week. One shared day is enough to keep all seven flags."""
+    monday, sunday = map(F.lit, service_week(as_of))
+    return (
+        calendar.where((F.col("start_date") <= sunday) & (F.col("end_date") >= monday))
+        .select("service_id", monday.alias("week_start"), sunday.alias("week_end"), *DAYS)
+        .withColumns(day_type_flags())
+    )
+
+
+def active_trips(trips: DataFrame, services: DataFrame) -> DataFrame:
+    """The trips of the given services, with their day flags."""
+    return trips.join(services, "service_id").select(
+        "trip_id", "route_id", "service_id", "direction_id", "shape_id", *DAYS, *DAY_TYPES
+    )
+
+
+def route_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """The trips whose route is known, with its name and type."""
+    return trips.join(routes.select("route_id", "route_short_name", "route_type"), "route_id")
+
+
+def named(trips: DataFrame) -> DataFrame:
+    """The trips of routes that have a short name, which is what identifies a route to passengers."""
+    return trips.where("route_short_name IS NOT NULL")
+
+
+def running_on(trips: DataFrame, day: str) -> DataFrame:
+    """The trips flagged for one day of the week."""
+    if day not in DAYS:
+        raise ValueError(f"Day must be one of {', '.join(DAYS)}, not {day!r}")
+    return trips.where(F.col(day) == 1)
+
+
+def route_service_days(trips: DataFrame) -> DataFrame:
+    """Per route name, the days on which any of its trips runs."""
+    return named(trips).groupBy("route_short_name").agg(*[F.max(day).alias(day) for day in DAYS])
+
+
+def route_full_coverage(trips: DataFrame) -> DataFrame:
+    """Routes that run on all five weekdays or on both weekend days, flagged for each."""
+    return (
+        route_service_days(trips)
+        .withColumns(full_coverage_flags())
+        .where("weekday = 1 OR weekend = 1")
+        .select("route_short_name", *DAY_TYPES)
+    )
+
+
+def trip_route_status(trips: DataFrame) -> DataFrame:
+    """Each trip's own day types beside its route's full coverage, which is null if the route has none."""
+    coverage = route_full_coverage(trips).toDF("route_short_name", "route_weekday", "route_weekend")
+    return trips.join(coverage, "route_short_name", "left").select(
+        "trip_id", "route_id", "route_short_name", "route_type", *DAY_TYPES, "route_weekday", "route_weekend"
+    )
+
+
+def service_dates(
+    calendar: DataFrame, calendar_dates: DataFrame, period: tuple[date, date] | None = None
+) -> DataFrame:
+    """The dates on which each service really runs: its weekly pattern, plus additions, less removals.
+
+    ``added`` marks dates that the pattern alone would not give. With a ``period``, validity ranges are
+    clipped before they are expanded, so an open-ended service costs no more than any other.
+    """
+    first, last = F.col("start_date"), F.col("end_date")
+    calendar = calendar.where(first <= last)
+    exceptions = calendar_dates.where("exception_date IS NOT NULL")
+    if period:
+        first, last = F.greatest(first, F.lit(period[0])), F.least(last, F.lit(period[1]))
+        calendar = calendar.where(first <= last)
+        exceptions = exceptions.where(F.col("exception_date").between(*period))
+
+    regular = (
+        calendar.select(
+            "service_id",
+            pack_days().alias("day_pattern"),
+            first.alias("first_date"),
+            F.explode(F.sequence(F.lit(0), F.datediff(last, first))).alias("days_in"),
+        )
+        .withColumn("service_date", F.date_add("first_date", "days_in"))
+        .where("getbit(day_pattern, weekday(service_date)) = 1")
+        .selectExpr("service_id", "service_date", "true AS regular", "false AS removed")
+    )
+    kind = F.col("exception_type")
+    changes = exceptions.where(kind.isin(SERVICE_ADDED, SERVICE_REMOVED)).select(
+        "service_id", "exception_date", F.lit(False), kind == SERVICE_REMOVED
+    )
+    return (
+        regular.union(changes)
+        .groupBy("service_id", "service_date")
+        .agg((~F.bool_or("regular")).alias("added"), F.bool_or("removed").alias("removed"))
+        .where("NOT removed")
+        .drop("removed")
+    )

@@ -1,0 +1,81 @@
+"""Douglas-Peucker thinning of boundary rings.
+
+The method is iterative within a ring, which no column expression can state, so it runs as a vectorised Arrow
+function over all rings of a batch at once. Features are independent, so there is no shuffle.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.sources.schemas import GEOMETRY
+from linkshed.workspace import send_with_tasks
+
+MIN_RING_VERTICES = 4
+VERTEX_COUNT = "size(flatten(flatten(geom)))"
+
+send_with_tasks(__name__)
+
+
+def simplified_boundaries(localities: DataFrame, tolerance: float) -> DataFrame:
+    """Drop vertices while each dropped one stays within ``tolerance`` degrees of its ring."""
+
+    @F.arrow_udf(GEOMETRY)
+    def simplify(geometries: pa.Array) -> pa.Array:
+        return _simplify_batch(geometries, tolerance)
+
+    return (
+        localities.where("geom IS NOT NULL")
+        .select("feature_id", F.expr(f"{VERTEX_COUNT} AS vertices_before"), simplify("geom").alias("geom"))
+        .selectExpr("feature_id", "vertices_before", f"{VERTEX_COUNT} AS vertices_after", "geom")
+    )
+
+
+def _simplify_batch(geometries: pa.ListArray, tolerance: float) -> pa.ListArray:
+    parts = geometries.flatten()
+    rings = parts.flatten()
+    vertices = rings.flatten()
+    ring_offsets = _offsets(rings)
+    keep = _vertices_to_keep(vertices.flatten().to_numpy().reshape(-1, 2), ring_offsets, tolerance)
+    nested = vertices.filter(pa.array(keep))
+    for offsets in (np.append(0, np.cumsum(keep))[ring_offsets], _offsets(parts), _offsets(geometries)):
+        nested = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nested)
+    return nested
+
+
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
+
+
+def _vertices_to_keep(points: np.ndarray, ring_offsets: np.ndarray, tolerance: float) -> np.ndarray:
+    """Start from the ends of each ring; in each pass, split every span at its farthest vertex if need be."""
+    ring = np.repeat(np.arange(len(ring_offsets) - 1), np.diff(ring_offsets))
+    keep = np.zeros(len(points), bool)
+    keep[ring_offsets[:-1]] = keep[ring_offsets[1:] - 1] = True
+    undecided = np.flatnonzero(~keep)
+    while len(undecided):
+        kept = np.flatnonzero(keep)
+        span = np.searchsorted(kept, undecided)
+        distance = _distance_to_segment(points[undecided], points[kept[span - 1]], points[kept[span]])
+        splits = _farthest(distance, span)
+        splits = splits[distance[splits] > tolerance]
+
+        too_short = (np.bincount(ring[kept]) < MIN_RING_VERTICES)[ring[undecided]]
+        forced = _farthest(distance, ring[undecided])
+        keep[undecided[splits]] = keep[undecided[forced[too_short[forced]]]] = True
+        undecided = undecided[(np.isin(span, span[splits]) | too_short) & ~keep[undecided]]
+    return keep
+
+
+def _farthest(distance: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The index of the greatest distance in each group; ``group`` is sorted."""
+    return np.lexsort((-distance, group))[np.diff(group, prepend=-1) != 0]
+
+
+def _distance_to_segment(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    direction, offset = ends - starts, points - starts
+    squared_length = np.maximum((direction**2).sum(axis=1), np.finfo(float).tiny)
+    along = np.clip((offset * direction).sum(axis=1) / squared_length, 0, 1)
+    return np.linalg.norm(offset - along[:, None] * direction, axis=1)

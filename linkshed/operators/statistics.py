@@ -1,0 +1,58 @@
+"""Group totals, ranks and medians that do not gather a group's rows in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkshed.operators.joins import join_null_safe
+from linkshed.operators.ordered import OrderedGroups, total
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Repeat aggregates of each group, or of the whole table if ``keys`` is empty, on its rows.
+
+    Unlike a window, this pre-aggregates before it shuffles, so the size of a group does not matter.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    if keys:
+        return join_null_safe(rows, rows.groupBy(*keys).agg(*named), keys)
+    return rows.withColumn("_totals", rows.agg(F.struct(*named)).scalar()).select(*rows.columns, "_totals.*")
+
+
+def pivot_measure(
+    rows: DataFrame, keys: Sequence[str], column: str, names: Mapping[str, str], measure: Column
+) -> DataFrame:
+    """One column of ``measure`` per value of ``column`` listed in ``names``; null where a value has no rows."""
+    return rows.groupBy(*keys).pivot(column, list(names)).agg(measure).withColumnsRenamed(dict(names))
+
+
+def rank_descending(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``count``. Only the few distinct counts are sorted."""
+    greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        rows.groupBy(count)
+        .agg(F.count("*").alias("ties"))
+        .select(count, (F.coalesce(F.sum("ties").over(greater), F.lit(0)) + 1).alias(name))
+    )
+    return rows.join(ranks, count).select(*rows.columns, name)
+
+
+def category_codes(rows: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
+    """Number the handful of labels that occur in each group alphabetically from 0."""
+    return (
+        with_totals(rows, keys, _labels=F.sort_array(F.collect_set(label)))
+        .withColumn(name, F.expr(f"int(array_position(_labels, {label}) - 1)"))
+        .drop("_labels")
+    )
+
+
+def median_by_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact median of a non-null continuous ``value`` per group.
+
+    Spark's ``median`` holds a group's distinct values in memory. That suits whole minutes or seconds, but
+    not values that are nearly all different.
+    """
+    groups = OrderedGroups.of(rows.select(*keys, value), keys, [value])
+    ranked = groups.numbered("place").overall(places=total("1")).rows()
+    return ranked.where("2 * place BETWEEN places AND places + 2").groupBy(*keys).agg(F.avg(value).alias(value))

@@ -1,0 +1,55 @@
+"""Which localities each stop lies in."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.containment import points_in_features
+from linkshed.operators.geometry import normalize_boundaries, stop_points
+from linkshed.operators.joins import prefixed
+from linkshed.workspace import stash
+
+
+def stops_in_localities(stops: DataFrame, localities: DataFrame) -> DataFrame:
+    """One row per stop and feature that strictly contains it; one row of nulls for a stop in none."""
+    inside = points_in_features(stop_points(stops), localities, ["stop_id"])
+    described = inside.join(normalize_boundaries(localities).drop("geom"), "feature_id")
+    return stops.select("stop_id").join(described, "stop_id", "left")
+
+
+@dataclass(frozen=True)
+class Zoning:
+    """Stops placed in numbered zones, so that calls carry a number instead of a code and a name.
+
+    ``stops`` has ``stop_id`` and ``zones``: each zone that the stop lies in, with the number of that zone's
+    features that contain it (``matches``). ``labels`` has ``zone`` and the columns that define a zone.
+    """
+
+    stops: DataFrame
+    labels: DataFrame
+
+    @classmethod
+    def of(cls, stops: DataFrame, localities: DataFrame, by: Sequence[str] = ("loc_code", "locality")) -> "Zoning":
+        """Features that agree on ``by`` form one zone; those without a code form none.
+
+        The placed stops are stored, so the join to the calls is planned from their real size.
+        """
+        features = normalize_boundaries(localities).where("loc_code IS NOT NULL")
+        labels = features.groupBy(*by).agg(F.min("feature_id").alias("zone"))
+        placed = (
+            points_in_features(stop_points(stops), features, ["stop_id"])
+            .join(features.join(labels, list(by)).select("feature_id", "zone"), "feature_id")
+            .groupBy("stop_id", "zone")
+            .agg(F.count("*").alias("matches"))
+            .groupBy("stop_id")
+            .agg(F.expr("sort_array(collect_list(struct(zone, matches))) AS zones"))
+        )
+        return cls(stash(placed), labels)
+
+    def label_ends(self, rows: DataFrame) -> DataFrame:
+        """Replace ``from_zone`` and ``to_zone`` by the labels of those zones, prefixed likewise."""
+        for end in ("from_", "to_"):
+            rows = rows.join(prefixed(self.labels, end), f"{end}zone").drop(f"{end}zone")
+        return rows
