@@ -4,6 +4,7 @@ The package turns GTFS timetables and locality boundaries into a table of direct
 accessibility questions from that table.
 
 * ``functions``: column expressions.
+* ``toolkit``: general building blocks for skewed data and working storage.
 * ``sources``: readers and writers.
 * ``operators``: transformations from DataFrames to DataFrames.
 * ``plans``: queries and jobs that run the operators on a folder of tables.

@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
             reading = _reading(parameter.annotation)
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
-        command.add_argument("--save", metavar="PATH", help="new folder for the result: CSV if it ends in .csv, else Parquet")
+        command.add_argument("--save", metavar="PATH", help="new folder for the result: CSV if *.csv, else Parquet")
     return parser
 
 
@@ -44,7 +44,7 @@ def _reading(annotation: Any) -> dict[str, Any]:
         return {"nargs": "+", **_reading(get_args(annotation)[0])}
     if get_origin(annotation) is Mapping:
         key_type = get_args(annotation)[0]
-        return {"type": lambda text: {key_type(key): value for key, value in json.loads(text).items()}, "metavar": "JSON"}
+        return {"type": lambda text: {key_type(k): v for k, v in json.loads(text).items()}, "metavar": "JSON"}
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 

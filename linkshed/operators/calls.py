@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, pack_days, unpack_days
 from linkshed.functions.measures import not_below_zero, travel_minutes
-from linkshed.operators.ordered import OrderedGroups, nearest
-from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.operators.service import named
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.ordered import OrderedGroups, nearest
+from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import checkpoint
 
 # Sequence numbers repeat in real feeds, so every other column breaks ties.
 TIMED_CALL_ORDER = ("stop_sequence", "arrival_time_secs", "stop_id", "departure_time_secs")
@@ -52,16 +52,22 @@ def order_trip_calls(stop_times: DataFrame) -> DataFrame:
     return numbered.withColumn("call_number", F.col("call_number").cast("int"))
 
 
-def stop_pairs(stop_times: DataFrame, trips: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def stop_pairs(
+    stop_times: DataFrame, trips: DataFrame, cluster_by: Sequence[str] = (), stop_details: DataFrame | None = None
+) -> DataFrame:
     """One row per call of a named route's trip and each later call of that trip, with the travel time.
 
-    ``cluster_by`` names extra columns of ``trips`` to carry along. Trips are brought together by them before
-    they are expanded, so a partitioned write needs no shuffle of the far more numerous pairs.
+    Both options act before the expansion, to spare a shuffle of the far more numerous pairs. ``cluster_by``
+    names extra columns of ``trips`` to carry along and bring trips together by, as a partitioned write needs.
+    ``stop_details`` has one row per ``stop_id``; its other columns are added for both ends.
     """
     shared = ["route_short_name", "route_type", "day_pattern", *cluster_by]
     trips = named(trips).withColumn("day_pattern", pack_days()).select("trip_id", *shared)
-    calls = in_call_order(trip_stop_times(stop_times, trips), stop_times, MAX_PAIRED_ROWS).numbered("position")
-    fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES]
+    calls, details = stop_times.select(*CALL_COLUMNS), []
+    if stop_details is not None:
+        calls, details = calls.join(stop_details, "stop_id", "left"), stop_details.drop("stop_id").columns
+    calls = in_call_order(calls.join(trips, "trip_id"), stop_times, MAX_PAIRED_ROWS).numbered("position")
+    fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES, *details]
     cluster = (lambda packed: packed.hint("rebalance", *cluster_by)) if cluster_by else None
     minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
     return (
@@ -81,6 +87,8 @@ def stop_pairs(stop_times: DataFrame, trips: DataFrame, cluster_by: Sequence[str
             *DAYS,
             *DAY_TYPES,
             *cluster_by,
+            *[f"origin.{name} AS from_{name}" for name in details],
+            *[f"destination.{name} AS to_{name}" for name in details],
         )
     )
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from linkshed.operators.components import follow_merges, relabel
 from linkshed.operators.graph import Graph
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import checkpoint, stash
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import checkpoint, stash
 
 log = logging.getLogger(__name__)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import checkpoint, measured, stash
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import checkpoint, measured, stash
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

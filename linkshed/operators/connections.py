@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, pack_days, unpack_days
 from linkshed.functions.measures import whole_minutes
 from linkshed.operators import service
+from linkshed.operators.calls import stop_pairs
 from linkshed.operators.journeys import (
     ADDITIVE_TOTALS,
     TIMED,
@@ -22,7 +23,7 @@ from linkshed.operators.journeys import (
     journey_totals,
 )
 from linkshed.operators.zoning import Zoning
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.workspace import checkpoint, stash
 
 CODES = ("from_loc_code", "to_loc_code")
 ENDS = (*CODES, "from_locality", "to_locality")
@@ -34,6 +35,15 @@ SUMMARY_MEASURES = ("number_of_routes", "number_of_trips_per_day", *TIME_MEASURE
 MEAN_MINUTES = "hundredths / (100 * journeys)"
 
 
+def pair_localities(stop_times: DataFrame, trips: DataFrame, placed_stops: DataFrame) -> DataFrame:
+    """Every stop pair once per locality match of either stop, with nulls for a stop that lies in none."""
+    places = placed_stops.groupBy("stop_id").agg(F.expr("collect_list(struct(loc_code, locality)) AS places"))
+    pairs = stop_pairs(stop_times, trips, stop_details=stash(places))
+    for end in ("from", "to"):
+        pairs = pairs.selectExpr("*", f"inline_outer({end}_places) AS ({end}_loc_code, {end}_locality)")
+    return pairs.drop("from_places", "to_places")
+
+
 def pattern_totals(
     stop_times: DataFrame, trips: DataFrame, zoning: Zoning, rules: JourneyRules = TIMED, by: Sequence[str] = ()
 ) -> DataFrame:

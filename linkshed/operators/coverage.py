@@ -8,7 +8,7 @@ from linkshed.functions.sphere import EARTH_RADIUS_M, METRES_PER_DEGREE
 from linkshed.operators.geometry import area_moments, polygon_edges, polygons
 from linkshed.operators.proximity import within_distance
 from linkshed.operators.zoning import Zoning
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.workspace import checkpoint
 
 # Scan lines across a polygon's mean north-south thickness, and the most that thinness alone may ask for.
 LINES_PER_THICKNESS = 24

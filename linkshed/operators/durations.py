@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from linkshed.functions.sphere import distance_sql
 from linkshed.operators.calls import TIMED_CALL_ORDER, end_calls, in_call_order, span_columns
 from linkshed.operators.geometry import located_stops
-from linkshed.operators.joins import union_all
-from linkshed.operators.ordered import nearest
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.ordered import nearest
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import run_together, stash
 
 # A longer hop between two stops is taken for a wrong coordinate and adds no length.
 MAX_HOP_KM = 300
@@ -76,7 +76,8 @@ def fit_duration_model(features: DataFrame) -> PipelineModel:
     It is solved from normal equations, so fitting is a single aggregation over the trips.
     """
     if features.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {NOMINAL_MINUTES} AS predicted_minutes FROM __THIS__")])
+        nominal = SQLTransformer(statement=f"SELECT *, {NOMINAL_MINUTES} AS predicted_minutes FROM __THIS__")
+        return PipelineModel([nominal])
     terms = ", ".join(f"{expression} AS {name}" for name, expression in TERMS.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
@@ -91,8 +92,9 @@ def predict_unseen_routes(features: DataFrame) -> DataFrame:
     """Predict each trip with a model that saw no trip of its route, by cross-validation over routes."""
     fold = F.pmod(F.xxhash64("route_id"), F.lit(FOLDS))
     fits = [partial(fit_duration_model, features.where(fold != held_out)) for held_out in range(FOLDS)]
+    columns = ("trip_id", "route_id", "actual_minutes", "predicted_minutes")
     return union_all(
-        model.transform(features.where(fold == held_out)).select("trip_id", "route_id", "actual_minutes", "predicted_minutes")
+        model.transform(features.where(fold == held_out)).select(*columns)
         for held_out, model in enumerate(run_together(features.sparkSession, *fits))
     )
 

@@ -1,0 +1,56 @@
+"""What the timetable asks of the vehicles that run it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.service import named
+from linkshed.toolkit.ordered import OrderedGroups, greatest
+
+
+def timed_trips(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """The ``trips`` that take time, with their earliest departure and latest arrival in seconds."""
+    spans = stop_times.groupBy("trip_id").agg(
+        F.min("departure_time_secs").alias("start_secs"), F.max("arrival_time_secs").alias("end_secs")
+    )
+    return trips.join(spans.where("start_secs < end_secs"), "trip_id")
+
+
+def peak_vehicles(trips: DataFrame) -> DataFrame:
+    """Per route name, for one day's :func:`timed_trips`: the most under way at once, when, and total hours.
+
+    Starts and ends are netted per second first, so the clock bounds what even the busiest route sorts, and a
+    vehicle that arrives is free for a trip that leaves in the same second.
+    """
+    return (
+        named(trips)
+        .selectExpr("route_short_name", "stack(2, start_secs, 1, end_secs, -1) AS (secs, change)")
+        .groupBy("route_short_name", "secs")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("running", F.expr("sum(change) OVER (PARTITION BY route_short_name ORDER BY secs)"))
+        .groupBy("route_short_name")
+        .agg(
+            F.expr("max(running) AS peak_vehicles"),
+            F.expr("max_by(secs, struct(running, -secs)) AS first_peak_secs"),
+            F.expr("-sum(change * secs) / 3600 AS vehicle_hours"),
+        )
+    )
+
+
+def block_conflicts(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips that start while an earlier trip of the same block and service is under way.
+
+    Each is reported once, against the earlier trip that ends last.
+    """
+    assigned, duty = trips.where("block_id IS NOT NULL"), ["block_id", "service_id"]
+    return (
+        OrderedGroups.of(timed_trips(stop_times, assigned), duty, ["start_secs", "trip_id"], sized_by=assigned)
+        .before(busy=greatest("struct(end_secs, trip_id)"))
+        .rows()
+        .where("start_secs < busy.end_secs")
+        .selectExpr(
+            *duty,
+            "trip_id",
+            "busy.trip_id AS earlier_trip_id",
+            "least(end_secs, busy.end_secs) - start_secs AS overlap_secs",
+        )
+    )

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.ordered import group_limit
-from linkshed.workspace import checkpoint, measured, stash
+from linkshed.toolkit.ordered import group_limit
+from linkshed.toolkit.workspace import checkpoint, measured, stash
 
 HOPS_PER_CHECKPOINT = 4
 PAGERANK_STEPS_PER_CYCLE = 10
@@ -26,7 +26,8 @@ class Graph:
     def __init__(self, nodes: DataFrame, edges: DataFrame) -> None:
         loops = nodes.selectExpr("node AS src", "node AS dst", "true AS own")
         edges = checkpoint(edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True))
-        crowded = edges.groupBy("src").agg(F.expr(f"ceil(count(*) / {group_limit(edges)}) AS shards")).where("shards > 1")
+        shards = F.expr(f"ceil(count(*) / {group_limit(edges)}) AS shards")
+        crowded = edges.groupBy("src").agg(shards).where("shards > 1")
         self._crowded = None if crowded.isEmpty() else stash(crowded)
         self._sender = ["src"] if self._crowded is None else ["src", "shard"]
         edges = self._with_shard(edges, "pmod(xxhash64(dst), shards)")
@@ -124,11 +125,10 @@ def neighbourhood_sizes(nodes: DataFrame, edges: DataFrame, max_hops: int) -> Da
     state = nodes.groupBy("node").agg(
         F.hll_sketch_agg(F.xxhash64("node"), SKETCH_PRECISION).alias("sketch"), F.expr("array(1L) AS sizes")
     )
+    merged = F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(if(own, sizes, NULL)) AS sizes")
     grown = "array_append(sizes, greatest(hll_sketch_estimate(sketch), array_max(sizes))) AS sizes"
     with Graph(nodes, edges.selectExpr("dst AS src", "src AS dst")) as graph:
         for _ in range(max_hops):
             # The planner takes a sketch for a few bytes, and would broadcast a table of them.
-            received = graph.send(state.hint("merge")).groupBy("node")
-            merged = received.agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(if(own, sizes, NULL)) AS sizes"))
-            state = merged.selectExpr("node", "sketch", grown)
+            state = graph.send(state.hint("merge")).groupBy("node").agg(*merged).selectExpr("node", "sketch", grown)
         return checkpoint(state.selectExpr("node", "posexplode(sizes) AS (hops, size)").where("hops > 0"))

@@ -23,9 +23,9 @@ from linkshed.functions.labels import (
     quadrant_label,
 )
 from linkshed.functions.measures import minmax_scale, not_below_zero, percent_drop, rounded_percent_drop
-from linkshed.operators.ordered import number_rows
-from linkshed.operators.statistics import category_codes, pivot_measure, with_totals
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.ordered import number_rows
+from linkshed.toolkit.statistics import category_codes, pivot_measure, with_totals
+from linkshed.toolkit.workspace import checkpoint
 
 ORIGIN = ("locality", "locality_code")
 TIME_BUDGETS = tuple(range(0, 61, 5))
@@ -71,6 +71,19 @@ def with_mode(links: DataFrame) -> DataFrame:
     return links.where("mode IS NOT NULL")
 
 
+def slice_links(links: DataFrame, day: str | None = None, modes: Sequence[str] | None = None) -> DataFrame:
+    """The links with one day label and one of some modes. None accepts any."""
+    links = links if day is None else links.where(F.col("day") == day)
+    return links if modes is None else links.where(F.col("mode").isin(*modes))
+
+
+def served_by_all(links: DataFrame, modes: Sequence[str]) -> DataFrame:
+    """The links of the given modes from origin names that have every one of those modes."""
+    chosen = slice_links(links, modes=modes)
+    names = chosen.groupBy("locality").agg(F.count_distinct("mode").alias("modes"))
+    return chosen.join(names.where(F.col("modes") == len(set(modes))), "locality", "left_semi")
+
+
 def direct_connections(links: DataFrame) -> DataFrame:
     """Weekday routes per origin code and name. A route with two kinds of weekday service counts twice."""
     routes = F.sum("number_of_routes").alias("number_of_routes")
@@ -181,8 +194,7 @@ def bus_rail_gap(links: DataFrame, keys: Sequence[str] = ORIGIN) -> DataFrame:
         return F.median(F.when(F.col("mode") == mode, F.col("travel_time_median")))
 
     return (
-        on_weekdays(links)
-        .where(F.col("mode").isin(BUS, RAIL))
+        slice_links(on_weekdays(links), modes=[BUS, RAIL])
         .groupBy(*keys)
         .agg(minutes_by(BUS).alias("bus_minutes"), minutes_by(RAIL).alias("rail_minutes"))
         .withColumn("bus_minus_rail", F.expr("bus_minutes - rail_minutes"))
@@ -245,7 +257,7 @@ def reachability_share(links: DataFrame, minutes: int) -> DataFrame:
 def reachable_split(links: DataFrame, minutes: int, modes: Sequence[str] = (BUS, RAIL)) -> DataFrame:
     """Each weekday link of the given modes, marked ``reachable`` if it takes at most ``minutes``."""
     reachable = (F.col("travel_time_median") <= minutes).alias("reachable")
-    chosen = on_weekdays(links).where(F.col("mode").isin(*modes))
+    chosen = slice_links(on_weekdays(links), modes=modes)
     return chosen.select("mode", *ORIGIN, "weekend", "travel_time_median", reachable)
 
 
@@ -283,7 +295,8 @@ def accessibility_quadrants(links: DataFrame) -> DataFrame:
     """Class each origin name as fast or slow and frequent or infrequent against its hub's two medians."""
     access = checkpoint(weekday_access(links))
     measures = ("fastest_travel_time", "total_weekday_trips", "time_threshold", "trips_threshold")
-    classed = access.join(access_thresholds(access), "hub").withColumn("quadrant", quadrant_label(*map(F.col, measures)))
+    quadrant = quadrant_label(*map(F.col, measures))
+    classed = access.join(access_thresholds(access), "hub").withColumn("quadrant", quadrant)
     return category_codes(classed, ["hub"], "quadrant", "quadrant_code")
 
 

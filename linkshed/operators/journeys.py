@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.measures import hundredths_of_minutes
 from linkshed.operators.calls import BOARDING_RULES, MAY_ALIGHT, MAY_BOARD, TIMED_CALL_ORDER, in_call_order
-from linkshed.operators.ordered import Fold, OrderedGroups, greatest, least, nearest, total
-from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.operators.zoning import Zoning
+from linkshed.toolkit.ordered import Fold, OrderedGroups, greatest, least, nearest, total
+from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
 REMAINDERS = range(3)

@@ -7,7 +7,7 @@ from linkshed.functions.days import day_count
 from linkshed.functions.sphere import distance_m, distance_sql, valid_position
 from linkshed.operators.containment import points_in_features
 from linkshed.operators.geometry import SEGMENT, cells_along, polygon_edges, polygons, undirected
-from linkshed.operators.ordered import OrderedGroups, nearest
+from linkshed.toolkit.ordered import OrderedGroups, nearest
 
 # About 200 metres: few enough borders per cell, and few enough cells per street-length segment.
 CROSSING_CELL_DEGREES = 2.0**-9
@@ -18,7 +18,7 @@ BORDER_MARGIN_DEGREES = 1e-13
 
 
 def _shape_points(shapes: DataFrame) -> DataFrame:
-    points = shapes.selectExpr("shape_id", "shape_pt_sequence AS sequence", "shape_pt_lat AS lat", "shape_pt_lon AS lon")
+    points = shapes.selectExpr("shape_id", *[f"shape_pt_{name} AS {name}" for name in ("sequence", "lat", "lon")])
     return points.where(valid_position("lon", "lat"))
 
 

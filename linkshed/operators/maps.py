@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.operators.geometry import area_moments, locality_centroids, polygons
-from linkshed.operators.statistics import median_by_rank, pivot_measure
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.statistics import median_by_rank, pivot_measure
+from linkshed.toolkit.workspace import checkpoint
 
 GAP_MAP = "mode_gap"
 MAP_NAMES = (GAP_MAP, "reachable_bus", "reachable_rail")

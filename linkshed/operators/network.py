@@ -8,8 +8,9 @@ from linkshed.operators.components import connected_components
 from linkshed.operators.connections import CODES
 from linkshed.operators.graph import shortest_paths
 from linkshed.operators.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
-from linkshed.operators.statistics import rank_descending, with_totals
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.statistics import rank_descending, with_totals
+from linkshed.toolkit.workspace import checkpoint
 
 
 def locality_nodes(summary: DataFrame, hub: str | None = None) -> DataFrame:
@@ -95,6 +96,31 @@ def neighbour_links(neighbours: DataFrame, summary: DataFrame) -> DataFrame:
     return neighbours.join(weekday_service(summary), list(CODES), "left").fillna({"weekday_trips": 0})
 
 
+def council_links(summary: DataFrame, localities: DataFrame) -> DataFrame:
+    """Per ordered pair of councils: the pairs of codes linked on weekdays, the origins served and the best link.
+
+    A code belongs to the council of its first feature that names one. Trips are not added up, because one trip
+    links many pairs of localities.
+    """
+    councils = (
+        localities.where("council IS NOT NULL")
+        .groupBy("loc_code")
+        .agg(F.min_by("council", "feature_id").alias("council"))
+    )
+    return (
+        weekday_service(summary)
+        .join(prefixed(councils, "from_"), "from_loc_code")
+        .join(prefixed(councils, "to_"), "to_loc_code")
+        .groupBy("from_council", "to_council")
+        .agg(
+            F.count("*").alias("connections"),
+            F.count_distinct("from_loc_code").alias("origins"),
+            F.max("weekday_trips").alias("most_trips"),
+            F.min("fastest_minutes").alias("fastest_minutes"),
+        )
+    )
+
+
 def weekday_rides(summary: DataFrame) -> DataFrame:
     """:func:`weekday_service` as graph edges: ``src``, ``dst``, trips as ``weight``, and ``minutes``."""
     return weekday_service(summary).toDF("src", "dst", "weight", "minutes")

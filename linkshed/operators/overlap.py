@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.joins import prefixed
-from linkshed.operators.ordered import OrderedGroups, total
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import checkpoint, stash
+from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.ordered import OrderedGroups, total
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import checkpoint, stash
 
 # Keeps float error in a bound from excluding a pair that is exactly on the threshold.
 BOUND_SLACK = 1e-9

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAY_TYPES, WEEKDAYS, WEEKEND_DAYS, day_count
 from linkshed.functions.sphere import distance_m
 from linkshed.operators.calls import MAY_BOARD, TIMED_CALL_ORDER, in_call_order
 from linkshed.operators.geometry import located_stops
-from linkshed.operators.joins import prefixed
-from linkshed.operators.ordered import nearest
-from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.operators.service import named
+from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.ordered import nearest
+from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Sketches have 2 ** 12 registers, for a standard error of about 1.6 percent.
@@ -93,10 +93,18 @@ def travel_time_quantiles(pairs: DataFrame, quantiles: Mapping[str, float] = QUA
     Times are whole seconds, so a histogram is a lossless sketch of bounded size. It is built in the tasks
     that expand the pairs, and only its bins are shuffled.
     """
-    group = ("route_type", *DAY_TYPES)
-    measures = [F.percentile("travel_time", share, F.col("count")).alias(name) for name, share in quantiles.items()]
-    histogram = pairs.where("travel_time IS NOT NULL").groupBy(*group, "travel_time").count()
-    return histogram.groupBy(*group).agg(F.sum("count").alias("pair_count"), *measures)
+    keys = ("route_type", *DAY_TYPES)
+    group = Window.partitionBy(*keys)
+    no_slower = F.sum("count").over(group.orderBy("travel_time")) / F.sum("count").over(group)
+    measures = [F.expr(f"min(if(no_slower >= {q}, travel_time, NULL)) AS {name}") for name, q in quantiles.items()]
+    return (
+        pairs.groupBy(*keys, "travel_time")
+        .count()
+        .where("travel_time IS NOT NULL")
+        .withColumn("no_slower", no_slower)
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("pair_count"), *measures)
+    )
 
 
 def stop_reach(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -106,13 +114,14 @@ def stop_reach(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """
     calls = stop_times.select("trip_id", "stop_sequence", "arrival_time_secs", "stop_id").where("stop_id IS NOT NULL")
     ordered = in_call_order(calls.join(named(trips), "trip_id", "left_semi"), stop_times, MAX_PAIRED_ROWS)
-    reached = F.hll_sketch_agg(F.xxhash64("to_stop_id"), SKETCH_PRECISION)
+
+    def merge_equal(packed: DataFrame) -> DataFrame:
+        return packed.groupBy("members").agg(F.count("*").alias("copies"))
+
+    reached = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("destination.stop_id"), SKETCH_PRECISION))
     return (
-        ordered_pairs(
-            ordered.numbered("position"), "position", ["stop_id"], while_packed=lambda rows: rows.groupBy("members").count()
-        )
+        ordered_pairs(ordered.numbered("position"), "position", ["stop_id"], while_packed=merge_equal)
         .where("origin.stop_id != destination.stop_id")
-        .selectExpr("origin.stop_id AS from_stop_id", "destination.stop_id AS to_stop_id", "coalesce(count, 1) AS trips")
-        .groupBy("from_stop_id")
-        .agg(F.sum("trips").alias("pair_count"), F.hll_sketch_estimate(reached).alias("reachable_stops"))
+        .groupBy(F.col("origin.stop_id").alias("from_stop_id"))
+        .agg(F.expr("sum(coalesce(copies, 1)) AS pair_count"), reached.alias("reachable_stops"))
     )

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import checkpoint, measured, run_together
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import checkpoint, measured, run_together
 
 MEASURES = ("destinations", "trips", "mean_minutes", "weekend_share")
 AXES = ("ln(destinations)", "ln(trips)", "ln(mean_minutes)", "weekend_share")

@@ -9,9 +9,9 @@ from linkshed.functions.sphere import EARTH_RADIUS_M, distance_m, earth_centred
 from linkshed.operators.components import connected_components
 from linkshed.operators.containment import points_in_features
 from linkshed.operators.geometry import cells_along, located_stops, polygon_edges, polygons
-from linkshed.operators.joins import prefixed
-from linkshed.operators.statistics import with_totals
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.statistics import with_totals
+from linkshed.toolkit.workspace import checkpoint
 
 AXES = ("x", "y", "z")
 # Planar distances that differ by less than this many degrees are float noise.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.sphere import valid_position
 from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
-from linkshed.operators.joins import union_all
-from linkshed.operators.ordered import nearest
 from linkshed.sources.schemas import SCHEMAS, typed, with_known_columns
+from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.ordered import nearest
 
 TRIP_FAULTS = {
     "repeated_sequences": "stop_sequence = previous_sequence",
@@ -97,12 +97,14 @@ def count_failures(failures: DataFrame, checked: DataFrame, checks: Mapping[str,
 
 def faulty_trips(stop_times: DataFrame) -> DataFrame:
     """The trips with repeated, unreadable or backward calls, and how many they have of each."""
-    unreadable = " OR ".join(f"({clock} IS NOT NULL AND {clock}_secs IS NULL)" for clock in SCHEMAS["stop_times"].clocks)
+    clocks = SCHEMAS["stop_times"].clocks
+    unreadable = " OR ".join(f"({clock} IS NOT NULL AND {clock}_secs IS NULL)" for clock in clocks)
+    faults = [F.expr(f"count_if({test}) AS {name}") for name, test in TRIP_FAULTS.items()]
     return (
         in_call_order(stop_times.selectExpr("trip_id", *TIMED_CALL_ORDER, f"{unreadable} AS unreadable"))
         .before(previous_sequence=nearest("stop_sequence"), previous_departure=nearest("departure_time_secs"))
         .rows()
         .groupBy("trip_id")
-        .agg(F.count("*").alias("call_count"), *[F.expr(f"count_if({test}) AS {name}") for name, test in TRIP_FAULTS.items()])
+        .agg(F.count("*").alias("call_count"), *faults)
         .where(" + ".join(TRIP_FAULTS) + " > 0")
     )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
-from linkshed.operators.joins import union_all
-from linkshed.operators.ordered import OrderedGroups, greatest, least
-from linkshed.operators.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.operators.service import named
-from linkshed.workspace import checkpoint, measured, stash
+from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.ordered import OrderedGroups, greatest, least
+from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.toolkit.workspace import checkpoint, measured, stash
 
 
 def _ride_calls(stop_times: DataFrame, trips: DataFrame, limit: int | None = None) -> OrderedGroups:
@@ -54,7 +54,8 @@ def earliest_arrival(stop_times: DataFrame, trips: DataFrame, start_stop: str, s
     while improved:
         calls = calls.map(board).before(boarded=least("boards"))
         calls = calls.map(lambda rows: stash(rows.where("coalesce(arrives, departs) IS NOT NULL").drop("boards")))
-        reached = calls.rows().where("arrives >= boarded").groupBy("stop_id").agg(F.min("arrives").alias("arrival_secs"))
+        alighting = calls.rows().where("arrives >= boarded")
+        reached = alighting.groupBy("stop_id").agg(F.min("arrives").alias("arrival_secs"))
         frontier, improved = measured(checkpoint, reached, "count(*)")
         frontiers.append(frontier)
     return union_all(frontiers).groupBy("stop_id").agg(F.min("arrival_secs").alias("arrival_secs"))

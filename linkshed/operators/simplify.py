@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.sources.schemas import GEOMETRY
-from linkshed.workspace import send_with_tasks
+from linkshed.toolkit.workspace import send_with_tasks
 
 MIN_RING_VERTICES = 4
 VERTEX_COUNT = "size(flatten(flatten(geom)))"

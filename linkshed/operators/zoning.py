@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from linkshed.operators.containment import points_in_features
 from linkshed.operators.geometry import normalize_boundaries, stop_points
-from linkshed.operators.joins import prefixed
-from linkshed.workspace import stash
+from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.workspace import stash
 
 
 def stops_in_localities(stops: DataFrame, localities: DataFrame) -> DataFrame:

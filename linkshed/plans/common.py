@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.operators import service
 from linkshed.sources.tables import Tables
-from linkshed.workspace import new_folder
+from linkshed.toolkit.workspace import new_folder
 
 
 def scheduled_trips(tables: Tables, as_of: date) -> DataFrame:

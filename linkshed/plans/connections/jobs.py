@@ -12,17 +12,17 @@ from linkshed.functions.days import service_week
 from linkshed.operators import connections, service
 from linkshed.operators.geometry import normalize_boundaries
 from linkshed.operators.hub import accessibility_quadrants, inbound_links
-from linkshed.operators.joins import union_all
 from linkshed.operators.quality import table_row_counts
 from linkshed.operators.zoning import Zoning
 from linkshed.plans.common import output_folder, week_trips
 from linkshed.plans.connections.queries import week_totals
 from linkshed.sources.delimited import write_summary_csv
-from linkshed.sources.files import finished_folders, literal_pattern, replace_table
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
 from linkshed.sources.tables import Tables
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import finished_folders, literal_pattern, replace_table
+from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.workspace import discarding_stashes, run_together, stash
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ SUMMARY_INPUTS = ("calendar", "trips", "routes", "stop_times", "stops", "localit
 WEEK = timedelta(weeks=1)
 
 
+@discarding_stashes()
 def transit_summary(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +64,12 @@ def _report_run(inputs: dict[str, DataFrame], as_of: date, path: str) -> None:
     log.info("Week %s to %s; input rows: %s", monday, sunday, counts)
 
 
+def summary_csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export ``published_links`` as ``transit_summary.csv`` for tools that cannot read Parquet."""
+    summary = Tables(spark, data_dir)["published_links"]
+    return write_summary_csv(summary, f"{output_folder(spark, output_dir, 'summary_csv_sink')}/transit_summary.csv")
+
+
 def feed_to_hub_quadrants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, hub: str = HUB
 ) -> DataFrame:
@@ -71,6 +78,7 @@ def feed_to_hub_quadrants(
     return accessibility_quadrants(inbound_links(published, hub)).drop("hub")
 
 
+@discarding_stashes()
 def weekly_summary_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +116,7 @@ def weekly_summary_backfill(
     return weeks.select("week_start", *SUMMARY_SCHEMA.types)
 
 
+@discarding_stashes()
 def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Merge the coming week's summary into the keyed table ``links``, and report what happened to every link.
 

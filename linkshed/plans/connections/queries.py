@@ -8,7 +8,7 @@ from linkshed.defaults import AS_OF, HUB, TYPICAL_DAY
 from linkshed.functions.days import service_week
 from linkshed.operators import connections, service
 from linkshed.operators.journeys import BOARDABLE, TIMED, JourneyRules
-from linkshed.operators.zoning import Zoning
+from linkshed.operators.zoning import Zoning, stops_in_localities
 from linkshed.plans.common import week_trips
 from linkshed.sources.tables import Tables
 
@@ -19,6 +19,13 @@ def week_totals(tables: Tables, as_of: date, rules: JourneyRules = TIMED) -> Dat
     return connections.pattern_totals(tables["stop_times"], week_trips(tables, as_of), zoning, rules)
 
 
+def pair_localities(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every stop-to-stop journey with the localities at its ends, for tracing a summary row to its trips."""
+    tables = Tables(spark, data_dir)
+    placed = stops_in_localities(tables["stops"], tables["localities"])
+    return connections.pair_localities(tables["stop_times"], week_trips(tables, as_of), placed)
+
+
 def od_by_day_pattern(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Trips and mean travel time between localities, for each route and pattern of service days."""
     return connections.od_by_day_pattern(week_totals(Tables(spark, data_dir), as_of))

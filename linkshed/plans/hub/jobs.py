@@ -9,14 +9,15 @@ from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
 from linkshed.operators import hub as analyses
 from linkshed.operators.maps import attach_geometry, hub_geometry
 from linkshed.plans.common import output_folder
-from linkshed.sources.files import literal_pattern, replace_table
 from linkshed.sources.geojson import geojson_feature, write_features
 from linkshed.sources.tables import Tables
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import literal_pattern, replace_table
+from linkshed.toolkit.workspace import discarding_stashes, run_together, stash
 
 MAPPED = ("direct_connections", "faster_mode", "reachable_split", "weekend_service_drop", "accessibility_quadrants")
 
 
+@discarding_stashes()
 def hub_access_report(
     spark: SparkSession,
     data_dir: str,

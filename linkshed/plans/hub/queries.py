@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
-from linkshed.functions.labels import BUS, MODES, RAIL
+from linkshed.functions.labels import BUS, MODES, RAIL, WEEKDAY
 from linkshed.operators import hub as analyses
 from linkshed.operators import maps
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.statistics import rank_descending
 
 
 def _inbound(spark: SparkSession, data_dir: str, hub: str | None) -> DataFrame:
@@ -20,11 +21,36 @@ def hub_view(spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Map
     return analyses.hub_view(Tables(spark, data_dir)["published_links"], hub, mode_names)
 
 
+def inbound_slice(
+    spark: SparkSession, data_dir: str, hub: str = HUB, day: str = WEEKDAY, modes: Sequence[str] | None = None
+) -> DataFrame:
+    """The labelled links into the hub on one day type, optionally of some modes only."""
+    return analyses.slice_links(_inbound(spark, data_dir, hub), day, modes).drop("hub")
+
+
+def distinct_localities(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+    """The names of all localities with any direct link to the hub."""
+    return _inbound(spark, data_dir, hub).select("locality").distinct()
+
+
+def served_by_both_modes(
+    spark: SparkSession, data_dir: str, hub: str = HUB, modes: Sequence[str] = (BUS, RAIL)
+) -> DataFrame:
+    """The weekday links to the hub from localities that have a choice between the given modes."""
+    return analyses.served_by_all(inbound_slice(spark, data_dir, hub), modes)
+
+
 def direct_connections(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """The localities with a direct weekday connection to the hub, and their number of routes."""
     return analyses.direct_connections(_inbound(spark, data_dir, hub))
 
 
+def ranked_connections(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+    """The directly connected localities as a sorted league table, most routes first."""
+    ranked = rank_descending(direct_connections(spark, data_dir, hub), "number_of_routes", "route_rank")
+    return ranked.orderBy("route_rank", "locality", "locality_code")
+
+
 def connections_by_mode(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """How many localities are connected to the hub overall, by mode, by day type and by both."""
     return analyses.connections_by_mode(_inbound(spark, data_dir, hub))
@@ -108,6 +134,16 @@ def locality_mode_stats(spark: SparkSession, data_dir: str, hub: str = HUB) -> D
     return analyses.locality_mode_stats(_inbound(spark, data_dir, hub)).drop("hub")
 
 
+def weekday_access(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+    """One row per locality name: its weekday trips to the hub by all modes, and its fastest mode's time."""
+    return analyses.weekday_access(_inbound(spark, data_dir, hub)).drop("hub")
+
+
+def access_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hub, the median time and trips of its origins, which divide the accessibility quadrants."""
+    return analyses.access_thresholds(analyses.weekday_access(_inbound(spark, data_dir, None)))
+
+
 def accessibility_quadrants(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """Each locality's weekday access to the hub, classed as fast or slow and frequent or infrequent."""
     return analyses.accessibility_quadrants(_inbound(spark, data_dir, hub)).drop("hub")
@@ -134,6 +170,11 @@ def all_hubs_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.reachability_curve(_inbound(spark, data_dir, None))
 
 
+def quadrant_boundaries(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+    """The accessibility quadrants with each locality's boundaries attached, ready for a map."""
+    return maps.attach_geometry(accessibility_quadrants(spark, data_dir, hub), Tables(spark, data_dir)["localities"])
+
+
 def hub_geometry(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """The hub's own boundary and centre, to mark it on maps."""
     return maps.hub_geometry(Tables(spark, data_dir)["localities"], hub)

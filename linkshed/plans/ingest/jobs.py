@@ -12,16 +12,16 @@ from linkshed.defaults import AS_OF
 from linkshed.operators import connections, service
 from linkshed.operators.feeds import feed_status, with_global_ids
 from linkshed.operators.geometry import describe_geometry
-from linkshed.operators.joins import union_all
 from linkshed.operators.quality import with_unreadable_count
 from linkshed.operators.zoning import Zoning
 from linkshed.plans.common import output_folder
 from linkshed.sources import feed_archives, shapefiles
 from linkshed.sources.delimited import write_summary_csv
-from linkshed.sources.files import replace_table
 from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import replace_table
+from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.workspace import discarding_stashes, run_together, stash
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ def _publish(spark: SparkSession, folder: str, outputs: Mapping[str, DataFrame])
     return dict(zip(outputs, run_together(spark, *writes)))
 
 
+@discarding_stashes()
 def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every timetable download into typed tables tagged with its archive, and list what each held.
 
@@ -48,6 +49,7 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return replace_table(manifest, f"{folder}/manifest")
 
 
+@discarding_stashes()
 def boundary_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert zipped shapefiles into one ``boundaries`` table in longitude and latitude, and describe its rows.
 
@@ -63,6 +65,7 @@ def boundary_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return describe_geometry(stored["boundaries"].drop("feature_id"))
 
 
+@discarding_stashes()
 def archives_to_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Queries that look into the downloads in ``feed_archives`` without publishing them."""
+"""Queries that look into the raw downloads without publishing them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.operators.feeds import successive_downloads, version_diff
+from linkshed.sources import shapefiles
 from linkshed.sources.feed_archives import feed_table, manifest, unpack, unpack_once
 from linkshed.sources.tables import Tables
 
@@ -25,3 +26,14 @@ def feed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     unpacked = manifest(records).where("table_name = 'trips'")
     usable = archives.select("archive_id", "feed_id", "fetched_at").join(unpacked, "archive_id", "left_semi")
     return version_diff(successive_downloads(usable), feed_table(records, "trips"), feed_table(records, "stop_times"))
+
+
+def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every readable zipped shapefile as stored, with the name of its coordinate system."""
+    decoded = shapefiles.decode_archives(Tables(spark, data_dir)["boundary_archives"])
+    return decoded.where("record_number IS NOT NULL").drop("problem")
+
+
+def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every usable zipped shapefile, cleaned and in longitude and latitude."""
+    return shapefiles.boundaries(boundary_scan(spark, data_dir))

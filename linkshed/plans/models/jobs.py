@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from linkshed.operators import durations, profiles
 from linkshed.plans.common import output_folder
 from linkshed.plans.models.queries import trip_features
-from linkshed.sources.files import replace_table
 from linkshed.sources.tables import Tables
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import replace_table
+from linkshed.toolkit.workspace import discarding_stashes, run_together, stash
 
 log = logging.getLogger(__name__)
 
 
+@discarding_stashes()
 def trip_duration_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn trip durations from mode, length and start time, and predict each trip as if its route were new.
 

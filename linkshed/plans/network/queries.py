@@ -31,6 +31,12 @@ def link_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.link_asymmetry(_links(spark, data_dir))
 
 
+def council_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday connections rolled up to pairs of councils, for planning across their borders."""
+    tables = Tables(spark, data_dir)
+    return network.council_links(tables["published_links"], tables["localities"])
+
+
 def fewest_rides_to_hub(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """The fewest weekday rides from each locality to the hub."""
     return network.fewest_rides_to_hub(_links(spark, data_dir), hub)

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkshed.operators import quality
-from linkshed.operators.joins import union_all
 from linkshed.plans.common import output_folder
-from linkshed.sources.files import replace_table
 from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
-from linkshed.workspace import run_together
+from linkshed.toolkit.files import replace_table
+from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.workspace import run_together
 
 
 def feed_integrity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.operators import zoning
+from linkshed.operators.geometry import normalize_boundaries
 from linkshed.plans.common import output_folder
-from linkshed.sources.files import replace_table
+from linkshed.sources.geojson import write_features
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.files import replace_table
 
 
 def stops_in_localities(
@@ -15,3 +17,18 @@ def stops_in_localities(
     tables = Tables(spark, data_dir, localities=boundaries)
     placed = zoning.stops_in_localities(tables["stops"], tables["localities"])
     return replace_table(placed, f"{output_folder(spark, output_dir, 'stops_in_localities')}/stop_localities")
+
+
+def boundary_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: str | None = None
+) -> DataFrame:
+    """Export the cleaned boundaries as the table ``boundaries``, for instance to convert a shapefile once."""
+    cleaned = normalize_boundaries(Tables(spark, data_dir, localities=boundaries).raw("localities"))
+    return replace_table(cleaned, f"{output_folder(spark, output_dir, 'boundary_sink')}/boundaries")
+
+
+def geojson_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export all boundaries with their codes and names to ``base_map`` as GeoJSON lines."""
+    cleaned = normalize_boundaries(Tables(spark, data_dir)["localities"])
+    path = f"{output_folder(spark, output_dir, 'geojson_features')}/base_map"
+    return write_features(cleaned, ["feature_id", "loc_code", "locality"], path)

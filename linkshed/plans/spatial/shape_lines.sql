@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT DISTINCT shape_id, shape_pt_sequence AS place, shape_pt_lat AS lat, shape_pt_lon AS lon,
-           [cos(radians(lat)) * cos(radians(lon)), cos(radians(lat)) * sin(radians(lon)), sin(radians(lat))] AS direction
+           [cos(radians(lat)) * cos(radians(lon)), cos(radians(lat)) * sin(radians(lon)),
+            sin(radians(lat))] AS direction
     FROM shapes
     WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND (lat != 0 OR lon != 0)
 ), steps AS (

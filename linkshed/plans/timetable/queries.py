@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import AS_OF, HUB_STOP, TYPICAL_DAY
-from linkshed.operators import calls, overlap, performance, routing, service
+from linkshed.operators import calls, fleet, overlap, performance, routing, service
 from linkshed.plans.common import scheduled_trips, week_trips
 from linkshed.sources.tables import Tables
 
@@ -90,6 +90,13 @@ def segment_speeds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return performance.segment_speeds(tables["stop_times"], week_trips(tables, as_of), tables["stops"])
 
 
+def peak_vehicles(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY) -> DataFrame:
+    """The most trips that each route has under way at once on one day: a lower bound on the fleet it needs."""
+    tables = Tables(spark, data_dir)
+    trips = service.running_on(week_trips(tables, as_of), day)
+    return fleet.peak_vehicles(fleet.timed_trips(tables["stop_times"], trips))
+
+
 def overlapping_routes(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_similarity: float = 0.25
 ) -> DataFrame:

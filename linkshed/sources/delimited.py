@@ -1,10 +1,14 @@
 """CSV files with a header, read and written so that text stays exact."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.sources.files import literal_pattern
 from linkshed.sources.schemas import typed
+from linkshed.toolkit.files import literal_pattern
+from linkshed.toolkit.ordered import OrderedGroups, total
+from linkshed.toolkit.workspace import stash
 
 # Standard quoting doubles a quote, where Spark would use a backslash; and Spark's writer trims by default.
 DIALECT = {
@@ -14,22 +18,60 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+# A line of whole fields that is followed by the start of a quoted one.
+OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or a folder of files with the same header, as text columns. Empty fields are null.
 
-    Spark can only split a file between tasks if no quoted field spans lines. A quick parallel scan for a line
-    with an odd number of quotes settles that, so a huge call table is not left to a single task.
+    Spark's reader only splits a file between tasks if no quoted field spans lines, which a quick parallel scan
+    settles. Otherwise the lines are read in parallel and joined up again. Only a file with stray quotes, whose
+    records cannot be told apart by counting them, is left to one task.
     """
     pattern = literal_pattern(path)
-    odd_quotes = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    spans_lines = not spark.read.text(pattern).where(F.expr(odd_quotes)).isEmpty()
+    lines = spark.read.text(pattern, lineSep="\n")
+    spans_lines = not lines.where(ODD_QUOTES).isEmpty()
+    if spans_lines:
+        lines = _number_records(lines)
+        if lines.where(F.expr(f"starts_record AND {ODD_QUOTES}") & ~F.col("value").rlike(OPENS_QUOTED_FIELD)).isEmpty():
+            return _parse_records(lines, path)
     rows = spark.read.options(**DIALECT, multiLine=spans_lines, enforceSchema=False).csv(pattern)
     return rows.toDF(*[name.removeprefix(BYTE_ORDER_MARK).strip('" ') for name in rows.columns])
 
 
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line its ``record`` in the file. A line starts one if the quotes before it are balanced."""
+    origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    placed = lines.selectExpr("value", *origin, "monotonically_increasing_id() AS line")
+
+    def mark_starts(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("starts_record", F.expr("coalesce(odd_lines, 0) % 2 = 0"))
+        return marked.where(~(F.col("starts_record") & F.col("value").isin("", "\r")))
+
+    return stash(
+        OrderedGroups.of(placed, ["file"], ["block", "line"])
+        .before(odd_lines=total(f"int({ODD_QUOTES})"))
+        .map(mark_starts)
+        .before(earlier_records=total("int(starts_record)"))
+        .rows()
+        .withColumn("record", F.expr("coalesce(earlier_records, 0) + int(starts_record)"))
+    )
+
+
+def _parse_records(lines: DataFrame, path: str) -> DataFrame:
+    joined = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
+    records = lines.groupBy("file", "record").agg(F.rtrim(joined, F.lit("\r")).alias("text"))
+    header, *other_headers = records.where("record = 1").select("text").distinct().take(2)
+    if other_headers:
+        raise ValueError(f"The files in {path} have different headers")
+    names = [name.strip() for name in next(csv.reader([header.text]))]
+    fields = F.from_csv("text", ", ".join(f"field_{n} string" for n in range(len(names))), DIALECT)
+    return records.where("record > 1").select(fields.alias("fields")).select("fields.*").toDF(*names)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier run's."""
     rows.write.options(**DIALECT).csv(path, mode="overwrite")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkshed.sources.files import literal_pattern
-from linkshed.workspace import send_with_tasks
+from linkshed.toolkit.files import literal_pattern
+from linkshed.toolkit.workspace import send_with_tasks
 
 # What the standard library raises for a truncated, corrupt, encrypted or exotic archive.
 ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkshed.sources.downloads import expand_rows, open_zip
 from linkshed.sources.schemas import FEED_SCHEMAS, typed
-from linkshed.workspace import send_with_tasks, stash
+from linkshed.toolkit.workspace import send_with_tasks, stash
 
 OK, UNREADABLE, INCOMPLETE = "ok", "unreadable", "incomplete"
 REQUIRED_TABLES = ("stops", "routes", "trips", "calendar", "stop_times")

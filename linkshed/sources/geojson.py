@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkshed.toolkit.files import literal_pattern
+
 
 def geojson_feature(properties: Sequence[str]) -> Column:
     """A Feature with the given columns as properties, and ``geom`` as a MultiPolygon or an explicit null."""
@@ -13,6 +15,7 @@ def geojson_feature(properties: Sequence[str]) -> Column:
     return F.to_json(feature, {"ignoreNullFields": "false"})
 
 
-def write_features(rows: DataFrame, properties: Sequence[str], path: str) -> None:
-    """Write each row as a line of UTF-8 GeoJSON, in place of an earlier run's output."""
+def write_features(rows: DataFrame, properties: Sequence[str], path: str) -> DataFrame:
+    """Write each row as a line of UTF-8 GeoJSON in place of an earlier run's, and return each stored ``feature``."""
     rows.select(geojson_feature(properties)).write.mode("overwrite").text(path)
+    return rows.sparkSession.read.text(literal_pattern(path)).toDF("feature")

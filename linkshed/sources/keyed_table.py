@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkshed.operators.joins import join_null_safe
-from linkshed.sources.files import finished_folders, literal_pattern, replace_table
+from linkshed.toolkit.files import finished_folders, literal_pattern, replace_table
+from linkshed.toolkit.joins import join_null_safe
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 VERSION, DELETED = "_version", "_deleted"

@@ -8,7 +8,7 @@ are empty, look like numbers or differ only in case.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.sources.files import literal_pattern, replace_table
+from linkshed.toolkit.files import literal_pattern, replace_table
 
 BUCKET = "route_bucket"
 BUCKETS = 64

@@ -113,6 +113,7 @@ SCHEMAS = {
     **FEED_SCHEMAS,
     "localities": TableSchema(
         required={"feature_id": "bigint", **_text("loc_code", "locality"), "geom": GEOMETRY},
+        optional=_text("council"),
     ),
     "stop_localities": TableSchema(
         required=_text("stop_id", "loc_code"),

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from linkshed.functions.labels import UNNAMED_LOCALITY
 from linkshed.functions.projections import is_supported, to_lon_lat
 from linkshed.sources.downloads import expand_rows, open_zip
-from linkshed.sources.files import literal_pattern
 from linkshed.sources.schemas import GEOMETRY
-from linkshed.workspace import send_with_tasks, stash
+from linkshed.toolkit.files import literal_pattern
+from linkshed.toolkit.workspace import send_with_tasks
 
 REQUIRED_PARTS = (".shp", ".dbf", ".prj")
 PARTS = (*REQUIRED_PARTS, ".cpg")
@@ -31,7 +31,8 @@ SHP_HEADER_BYTES = 100
 DBF_FIELD_BYTES = 32
 
 RECORD_SCHEMA = (
-    f"archive_id bigint, problem string, crs string, record_number int, loc_code string, locality string, geom {GEOMETRY}"
+    "archive_id bigint, problem string, crs string, "
+    f"record_number int, loc_code string, locality string, geom {GEOMETRY}"
 )
 FEATURES_PER_BATCH = 256
 
@@ -160,7 +161,8 @@ def _assemble(rings: list[np.ndarray]) -> list | None:
     polygons = {index: [rings[index]] for index, area in enumerate(areas) if area > 0}
     tightest_first = sorted(polygons, key=areas.__getitem__)
     for index in (index for index, area in enumerate(areas) if area <= 0):
-        hosts = (host for host in tightest_first if areas[host] > -areas[index] and _encloses(rings[host], rings[index]))
+        larger = (host for host in tightest_first if areas[host] > -areas[index])
+        hosts = (host for host in larger if _encloses(rings[host], rings[index]))
         # A hole in nothing is an outline that was wound the wrong way.
         polygons.setdefault(next(hosts, index), []).append(rings[index])
     return [[ring.tolist() for ring in polygon] for polygon in polygons.values()] or None

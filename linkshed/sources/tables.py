@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkshed.sources import shapefiles
 from linkshed.sources.delimited import read_csv, read_summary_csv
 from linkshed.sources.downloads import read_zip_files
-from linkshed.sources.files import find, literal_pattern
 from linkshed.sources.schemas import typed
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import find, literal_pattern
+from linkshed.toolkit.workspace import run_together, stash
 
 PARQUET = ".parquet"
 CSV_ENDINGS = (".txt", ".csv")

@@ -12,12 +12,12 @@ from linkshed.operators.journeys import ADDITIVE_TOTALS
 from linkshed.operators.performance import hourly_departures
 from linkshed.operators.zoning import Zoning
 from linkshed.plans.common import output_folder, week_trips
-from linkshed.sources.files import literal_pattern, replace_table
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
 from linkshed.sources.tables import Tables
 from linkshed.streaming.runner import keep_current, run_batches, stream_table
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import literal_pattern, replace_table
+from linkshed.toolkit.workspace import run_together, stash
 
 
 def stream_stop_departures(

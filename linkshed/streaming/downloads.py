@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.operators.feeds import download_health, feed_status
-from linkshed.operators.statistics import pivot_measure
 from linkshed.plans.common import output_folder
 from linkshed.sources.feed_archives import OK, feed_table, manifest, unpack_once, with_status
-from linkshed.sources.files import replace_table
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.tables import Tables
 from linkshed.streaming.runner import keep_current, run_batches, stream_table
-from linkshed.workspace import run_together, stash
+from linkshed.toolkit.files import replace_table
+from linkshed.toolkit.statistics import pivot_measure
+from linkshed.toolkit.workspace import run_together, stash
 
 ROW_COUNTS = {"trips": "trip_rows", "stop_times": "call_rows"}
 FEED_STATE = (
@@ -83,5 +83,5 @@ def _next_state(known: DataFrame, arrived: DataFrame, replaced: DataFrame) -> Da
         .select("feed_id", "downloads", "rejected", current)
         .unionByName(known)
         .groupBy("feed_id")
-        .agg(F.sum("downloads").alias("downloads"), F.sum("rejected").alias("rejected"), F.max("current").alias("current"))
+        .agg(*[F.sum(count).alias(count) for count in ("downloads", "rejected")], F.max("current").alias("current"))
     )

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Whatever the cluster's defaults, a write replaces stale partitions too and leaves a mark when it is complete.
@@ -13,10 +14,16 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, in order."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_pattern(folder)}/{pattern}")
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+    file_system, glob = locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    matches = file_system.globStatus(glob) or []
     return sorted(matches[index].getPath().toString() for index in range(len(matches)))
 
 

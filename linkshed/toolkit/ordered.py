@@ -12,8 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkshed.operators.joins import join_null_safe
-from linkshed.workspace import checkpoint
+from linkshed.toolkit.joins import join_null_safe
+from linkshed.toolkit.workspace import checkpoint
 
 GROUP_LIMIT_SETTING = "spark.linkshed.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.joins import join_null_safe
-from linkshed.operators.ordered import OrderedGroups, group_limit
-from linkshed.operators.statistics import with_totals
+from linkshed.toolkit.joins import join_null_safe
+from linkshed.toolkit.ordered import OrderedGroups, group_limit
+from linkshed.toolkit.statistics import with_totals
 
 # Groups to be paired are measured against this limit, so one packed group yields at most half a million pairs.
 MAX_PAIRED_ROWS = 1000

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkshed.operators.joins import join_null_safe
-from linkshed.operators.ordered import OrderedGroups, total
+from linkshed.toolkit.joins import join_null_safe
+from linkshed.toolkit.ordered import OrderedGroups, total
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -6,19 +6,24 @@ All working storage is written below the shared folder named by ``spark.checkpoi
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.sources.files import replace_table
+from linkshed.toolkit.files import locate, replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
+_stashed: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("stashed")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may fall back to a temporary one."""
@@ -47,7 +52,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, so that later steps prune it and know its real size."""
-    return replace_table(rows, new_folder(rows.sparkSession, "stash"), *partition_by)
+    path = new_folder(rows.sparkSession, "stash")
+    _stashed.get([]).append((rows.sparkSession, path))
+    return replace_table(rows, path, *partition_by)
+
+
+@contextmanager
+def discarding_stashes() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`stash` created inside. For work whose results are stored by then."""
+    created = []
+    token = _stashed.set(created)
+    try:
+        yield
+    finally:
+        _stashed.reset(token)
+        for spark, path in created:
+            file_system, located = locate(spark, path)
+            file_system.delete(located, True)
 
 
 def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -60,7 +81,7 @@ def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

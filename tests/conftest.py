@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from linkshed.operators.ordered import GROUP_LIMIT_SETTING
 from linkshed.session import build_session
+from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from tests.support.messy_region import messy_region
 from tests.support.tables import write_tables
 

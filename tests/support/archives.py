@@ -66,5 +66,6 @@ def shapefile(records, crs="GCS_WGS_1984", encoding="UTF-8", stem="areas"):
     for code, name, _ in records:
         dbf += b" " + (name or "").encode(encoding or "latin-1").ljust(40) + (code or "").encode().ljust(10)
 
-    files = {"shp": shp, "dbf": dbf, "prj": f'PROJCS["{crs}",UNIT["Meter",1.0]]'.encode(), "cpg": (encoding or "").encode()}
+    prj = f'PROJCS["{crs}",UNIT["Meter",1.0]]'.encode()
+    files = {"shp": shp, "dbf": dbf, "prj": prj, "cpg": (encoding or "").encode()}
     return {f"{stem}.{ending}": content for ending, content in files.items() if content}

@@ -26,8 +26,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = (pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value for value in wanted)
-            assert got == tuple(close)
+            assert got == tuple(map(_tolerant, wanted))
+
+
+def _tolerant(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 
 
 def defined(name, folder):

@@ -16,14 +16,17 @@ ROUTE_NAMES = ["007", "7", "7", "r1", "R1", "R1 ", "a/b", "Öv 2", "", None, "7"
 DATES = ["20251201", "20260111", "20260112", "20260118", "20260119", "20260331"]
 BAD_DATES = [None, "", "20260230", "2026-01-12", "2026011", " 20260112", "20260112\n"]
 BAD_TIMES = [None, None, "", "TBA", "08:15", "-1:00:00", "08:00:00\n", "1000:00:00"]
+# On a corner, two borders, in a hole, three times in an overlap, in a feature without a code, and far away.
+AWKWARD_SPOTS = [(8, 8), (8, 3), (16, 6), (4, 20), (6, 6), (6, 6), (5, 5), (36, 8), (90, 90)]
 
 
 def messy_region(seed=1):
     draw = random.Random(seed)
     stops = _stops(draw)
     routes = [(f"r{n}", name, draw.choice([0, 1, 2, 3, 3, 3, 712])) for n, name in enumerate(ROUTE_NAMES)]
+    shapes, blocks = [None, "lost", "p0", "p1", "p2"], [None, "b1", "b1", "b1", "b2"]
     trips = [
-        (f"t{n}", f"r{draw.randrange(12)}", f"s{draw.randrange(19)}", draw.choice([None, "lost", "p0", "p1", "p2"]))
+        (f"t{n}", f"r{draw.randrange(12)}", f"s{draw.randrange(19)}", draw.choice(shapes), blocks[n % 5])
         for n in range(160)
     ]
     exceptions = [(f"s{draw.randrange(21)}", draw.choice(DATES + BAD_DATES), draw.randint(1, 3)) for _ in range(80)]
@@ -56,15 +59,17 @@ def _localities():
         (None, "No code", [[box(34, 6, 38, 12)]]),
         ("nowhere", "Nowhere", None),
     ]
-    return [
-        (10 + n, code, name, shape and [[[list(_at(*vertex)) for vertex in loop] for loop in part] for part in shape])
-        for n, (code, name, shape) in enumerate(features)
-    ]
+    councils = ["North", "South", "South", "Coast", None]
+    return [(10 + n, code, name, _on_map(shape), councils[n % 5]) for n, (code, name, shape) in enumerate(features)]
+
+
+def _on_map(shape):
+    return shape and [[[list(_at(*vertex)) for vertex in loop] for loop in part] for part in shape]
 
 
 def _stops(draw):
     positions = [_at(draw.randrange(78) / 2, draw.randrange(50) / 2) for _ in range(40)]
-    positions += [_at(8, 8), _at(8, 3), _at(16, 6), _at(4, 20), _at(6, 6), _at(6, 6), _at(5, 5), _at(36, 8), _at(90, 90)]
+    positions += [_at(*spot) for spot in AWKWARD_SPOTS]
     positions += [(None, None), (150.0, None), (0.0, 0.0), (-30.0, 150.0)]
     parents = [None] * 12 + ["unknown", "x1", "x2", "x49"]
     return [(HUB_STOP, *_at(2, 2))] + [(f"x{n}", *place, draw.choice(parents)) for n, place in enumerate(positions)]
@@ -88,7 +93,7 @@ def _calls(draw, stop_ids):
             seconds += draw.randrange(-700 if goes_back else 0, 400)
             leaves = seconds + draw.choice([0, 0, 7, 20, -5 * goes_back])
             times = [
-                draw.choice(BAD_TIMES) if draw.random() < 0.1 else draw.choice([text, text, f" {text} ", text.lstrip("0")])
+                draw.choice(BAD_TIMES if draw.random() < 0.1 else [text, text, f" {text} ", text.lstrip("0")])
                 for text in (clock(seconds), clock(leaves))
             ]
             if draw.random() < 0.1:

@@ -9,7 +9,14 @@ TABLES = {
         (3, "H", "Hub", [[box(2, 0, 3, 1)]]),
         (4, "C", "Cedar", [[box(0, 1, 1, 2)]]),
     ],
-    "stops": [("a1", 0.25, 0.5), ("a2", 0.75, 0.5), ("edge", 1, 0.5), ("b1", 1.5, 0.5), ("h1", 2.5, 0.5), ("c1", 0.1, 1.1)],
+    "stops": [
+        ("a1", 0.25, 0.5),
+        ("a2", 0.75, 0.5),
+        ("edge", 1.0, 0.5),
+        ("b1", 1.5, 0.5),
+        ("h1", 2.5, 0.5),
+        ("c1", 0.1, 1.1),
+    ],
     "routes": [("r1", "100", 3), ("r1b", "100", 3), ("r2", "RL", 2), ("r3", "F1", 4)],
     "calendar": [
         ("MT", 1, 1, 1, 1, 0, 0, 0, "20260101", "20261231"),

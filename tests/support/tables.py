@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from linkshed.functions.days import DAYS
 
-TEXT, INT, BIGINT, DOUBLE = pa.string(), pa.int32(), pa.int64(), pa.float64()
+TEXT, INT, BIGINT, DOUBLE, BYTES = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.binary()
 
 
 def columns(kind, names):
@@ -17,7 +17,7 @@ def columns(kind, names):
 LAYOUTS = {
     "stops": {"stop_id": TEXT, **columns(DOUBLE, "stop_lon stop_lat"), "parent_station": TEXT},
     "routes": {**columns(TEXT, "route_id route_short_name"), "route_type": INT},
-    "trips": {**columns(TEXT, "trip_id route_id service_id shape_id"), "direction_id": INT},
+    "trips": {**columns(TEXT, "trip_id route_id service_id shape_id block_id"), "direction_id": INT},
     "calendar": {"service_id": TEXT, **dict.fromkeys(DAYS, INT), **columns(TEXT, "start_date end_date")},
     "calendar_dates": {**columns(TEXT, "service_id exception_date"), "exception_type": INT},
     "stop_times": {
@@ -31,6 +31,7 @@ LAYOUTS = {
         "feature_id": BIGINT,
         **columns(TEXT, "loc_code locality"),
         "geom": pa.list_(pa.list_(pa.list_(pa.list_(DOUBLE)))),
+        "council": TEXT,
     },
     "published_links": {
         "route_type": INT,
@@ -39,8 +40,8 @@ LAYOUTS = {
         **columns(BIGINT, "number_of_routes number_of_trips_per_day"),
         **columns(BIGINT, "travel_time_min travel_time_max travel_time_median"),
     },
-    "feed_archives": {"archive_id": BIGINT, "feed_id": TEXT, "fetched_at": pa.timestamp("us"), "zip_bytes": pa.binary()},
-    "boundary_archives": {"archive_id": BIGINT, "zip_bytes": pa.binary()},
+    "feed_archives": {"archive_id": BIGINT, "feed_id": TEXT, "fetched_at": pa.timestamp("us"), "zip_bytes": BYTES},
+    "boundary_archives": {"archive_id": BIGINT, "zip_bytes": BYTES},
 }
 
 

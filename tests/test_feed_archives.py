@@ -6,7 +6,7 @@ import pytest
 
 from linkshed.plans.ingest import jobs, queries
 from tests.support import small_town
-from tests.support.archives import FEED_TABLES, feed_files, shapefile, wound_rings, zipped
+from tests.support.archives import feed_files, shapefile, wound_rings, zipped
 from tests.support.compare import assert_same_rows
 from tests.support.tables import write_tables
 
@@ -43,7 +43,8 @@ def downloads(tmp_path):
         zipped({name.capitalize(): text for name, text in ODD_FEED.items()}),
         zipped({f"feed/{name}": text for name, text in ODD_FEED.items()}),
     ]
-    return write_tables(tmp_path / "in", feed_archives=[(n, "f", day(1), content) for n, content in enumerate(contents)])
+    archives = [(n, "f", day(1), content) for n, content in enumerate(contents)]
+    return write_tables(tmp_path / "in", feed_archives=archives)
 
 
 def test_ingest_types_known_tables_keeps_the_rest_and_quarantines_broken_downloads(spark, downloads, tmp_path):

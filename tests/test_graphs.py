@@ -20,11 +20,13 @@ def test_pagerank_solves_the_linear_system_with_islands_and_dead_ends(spark, mes
     codes = codes_in(links)
     weights = np.zeros((len(codes), len(codes)))
     for row in links:
-        weights[codes.index(row["from_loc_code"]), codes.index(row["to_loc_code"])] += row["weekday"] * row["number_of_trips_per_day"]
+        cell = codes.index(row["from_loc_code"]), codes.index(row["to_loc_code"])
+        weights[cell] += row["weekday"] * row["number_of_trips_per_day"]
     weights[weights.sum(axis=1) == 0] = 1
     passed_on = 0.85 * (weights / weights.sum(axis=1, keepdims=True)).T
     exact = np.linalg.solve(np.eye(len(codes)) - passed_on, np.full(len(codes), 0.15 / len(codes)))
-    assert dict(queries.locality_pagerank(spark, messy_dir).collect()) == pytest.approx(dict(zip(codes, exact)), rel=1e-8)
+    scores = dict(queries.locality_pagerank(spark, messy_dir).collect())
+    assert scores == pytest.approx(dict(zip(codes, exact)), rel=1e-8)
 
 
 def test_a_long_chain_is_one_component(spark, tmp_path):
@@ -72,5 +74,5 @@ def test_planted_regions_are_found_despite_a_hub_that_touches_all(spark, tmp_pat
     for row in rows:
         found[row.community].append(row.loc_code)
     assert sorted(sorted(set(members) - {HUB}) for members in found.values()) == regions + [["isle1", "isle2"]]
-    assert all((row.community, row.community_size) == (min(found[row.community]), len(found[row.community])) for row in rows)
+    assert {row.community: row.community_size for row in rows} == {min(codes): len(codes) for codes in found.values()}
     assert all(row.internal_share > 0.8 for row in rows if row.loc_code != HUB)

@@ -16,7 +16,8 @@ def timetable(folder, minutes_by_trip):
     calls = []
     for (route, hour, run), minutes in minutes_by_trip.items():
         start, end = clock(3600 * hour + run), clock(3600 * hour + run + int(60 * minutes))
-        calls += [(f"{route}/{hour}/{run}", "depot", 1, start, start), (f"{route}/{hour}/{run}", f"end{route}", 2, end, end)]
+        trip = f"{route}/{hour}/{run}"
+        calls += [(trip, "depot", 1, start, start), (trip, f"end{route}", 2, end, end)]
     return write_tables(
         folder,
         stop_times=calls,
@@ -34,7 +35,8 @@ def test_durations_of_unseen_routes_beat_a_constant_and_the_model_reloads(spark,
     reported = spark.read.parquet(str(tmp_path / "errors")).first()
     assert (reported.model_error, reported.constant_error) == pytest.approx((error, constant_error), rel=0.02)
 
-    new_trips = queries.trip_features(spark, larger_sample_dir).select("route_type", "call_count", "length_km", "start_hour")
+    known_in_advance = ("route_type", "call_count", "length_km", "start_hour")
+    new_trips = queries.trip_features(spark, larger_sample_dir).select(*known_in_advance)
     scored = PipelineModel.load(str(tmp_path / "model")).transform(new_trips)
     assert scored.where("predicted_minutes BETWEEN 0.001 AND 10000").count() == new_trips.count()
 
@@ -71,7 +73,8 @@ def test_planted_mistakes_stand_out_but_slow_routes_and_peak_hours_do_not(spark,
     minutes[3, 6, 5] = -30
     rows = queries.unusual_trips(spark, timetable(tmp_path, minutes)).collect()
     assert len(rows) == len(minutes)
-    assert {row.trip_id: row.excess_minutes > 0 for row in rows if row.unusual} == {"1/11/2": True, "2/8/0": False, "3/6/5": False}
+    too_slow = {row.trip_id: row.excess_minutes > 0 for row in rows if row.unusual}
+    assert too_slow == {"1/11/2": True, "2/8/0": False, "3/6/5": False}
 
 
 def spread(points, labels):
@@ -88,7 +91,8 @@ def test_service_clusters_are_nearly_as_tight_as_the_best_of_many_local_runs(spa
     links = pd.DataFrame(read_rows(larger_sample_dir, "published_links"))
     origins = links.assign(at_weekend=links.weekend * links.number_of_trips_per_day).groupby("from_loc_code")
     trips = origins.number_of_trips_per_day.sum()
-    measures = np.c_[origins.to_loc_code.nunique(), trips, origins.travel_time_median.mean(), origins.at_weekend.sum() / trips]
+    weekend_share = origins.at_weekend.sum() / trips
+    measures = np.c_[origins.to_loc_code.nunique(), trips, origins.travel_time_median.mean(), weekend_share]
     points = np.c_[np.log(measures[:, :3]), measures[:, 3]]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 

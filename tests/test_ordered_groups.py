@@ -4,8 +4,8 @@ from itertools import combinations_with_replacement
 import pytest
 from pyspark.sql import functions as F
 
-from linkshed.operators.ordered import OrderedGroups, greatest, least, nearest, number_rows, total
-from linkshed.operators.pairs import ordered_pairs
+from linkshed.toolkit.ordered import OrderedGroups, greatest, least, nearest, number_rows, total
+from linkshed.toolkit.pairs import ordered_pairs
 from tests.support.compare import assert_same_rows
 
 
@@ -14,7 +14,7 @@ def groups():
     """Values by key, in order. Long stretches of nulls make folds carry across several pieces."""
     draw = random.Random(3)
     sizes = {"hot": 60, None: 25, "small": 4, "single": 1}
-    return {key: [draw.randrange(100) if draw.random() < 0.1 else None for _ in range(size)] for key, size in sizes.items()}
+    return {key: [draw.randrange(100) if draw.random() < 0.1 else None for _ in range(n)] for key, n in sizes.items()}
 
 
 @pytest.fixture
@@ -51,7 +51,9 @@ def test_folds_over_pieces_equal_folds_over_whole_groups(ordered, groups):
 def test_tiles_give_every_pair_once(ordered, groups):
     pairs = ordered_pairs(ordered.numbered("number"), "number", []).select("key", "origin.number", "destination.number")
     expected = [
-        (key, *pair) for key, values in groups.items() for pair in combinations_with_replacement(range(1, len(values) + 1), 2)
+        (key, *pair)
+        for key, values in groups.items()
+        for pair in combinations_with_replacement(range(1, len(values) + 1), 2)
     ]
     assert_same_rows(pairs, expected)
 

@@ -1,12 +1,14 @@
 """Properties of the physical plans, and behaviour that all queries share."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from linkshed.catalog import catalog
 from linkshed.cli import build_parser, main
-from linkshed.workspace import SHARED_FOLDER_SETTING, shared_folder, stash
+from linkshed.toolkit.workspace import SHARED_FOLDER_SETTING, discarding_stashes, run_together, shared_folder, stash
 from tests.support import small_town
 from tests.support.compare import assert_same_rows
 from tests.support.tables import LAYOUTS, write_tables
@@ -69,6 +71,13 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(folder.removeprefix("file:") in path for path in stash(spark.range(3)).inputFiles())
 
 
+def test_only_the_working_tables_made_inside_a_block_are_discarded(spark):
+    kept = stash(spark.range(3))
+    with discarding_stashes():
+        (discarded,) = run_together(spark, lambda: stash(kept))
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (kept, discarded)] == [True, False]
+
+
 def test_the_command_line_passes_typed_options_and_saves_the_result(spark, tmp_path):
     folder = write_tables(tmp_path / "in", published_links=small_town.SUMMARY, **small_town.TABLES)
     main(["reachable_split", folder, "--hub", "Hub", "--minutes", "45", "--modes", "Ferry", "--save", f"{tmp_path}/a"])

@@ -71,7 +71,7 @@ def test_ingest_assembles_rings_decodes_text_and_quarantines_the_unusable(spark,
     stored = read_table(spark, str(tmp_path / "boundaries"), "localities").where("record_number = 1")
     assert [row.geom for row in stored.collect()] == [[[shore, lake], [island, pond]]] * 2
     reasons = spark.read.parquet(str(tmp_path / "quarantine")).selectExpr("archive_id", "split(reason, ':')[0]")
-    why = ["not a readable ZIP", "not a readable ZIP", "no .prj file", "unsupported coordinate system", "malformed shapefile"]
+    why = ["not a readable ZIP"] * 2 + ["no .prj file", "unsupported coordinate system", "malformed shapefile"]
     assert_same_rows(reasons, enumerate(why, 2))
 
 

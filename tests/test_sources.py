@@ -10,10 +10,12 @@ from linkshed.sources.delimited import read_csv, write_csv
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import MissingColumnsError
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from tests.support.archives import csv_text
 from tests.support.compare import assert_same_rows
 
-TEXTS = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "NA", "null", "#hash", "Öv", "two\nlines", "a\r\nb", None]
+SINGLE_LINES = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "NA", "null", "#hash", "Öv", None]
+TEXTS = [*SINGLE_LINES, "two\nlines", "a\r\nb", '\n\n"gap",\n']
 
 
 def test_text_survives_being_written_and_read(spark, tmp_path):
@@ -23,17 +25,24 @@ def test_text_survives_being_written_and_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("quirky", [False, True])
-@pytest.mark.parametrize("names", [TEXTS[:10], TEXTS], ids=["single lines", "line breaks"])
+@pytest.mark.parametrize("names", [SINGLE_LINES, TEXTS], ids=["single lines", "line breaks"])
 def test_a_large_file_is_read_exactly_and_by_several_tasks(spark, tmp_path, quirky, names):
     routes = [(f"r{n}", names[n % len(names)], 3) for n in range(3000)]
     (tmp_path / "routes.txt").write_bytes(csv_text("routes", routes, quirky))
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    for size in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"):
+        session.conf.set(size, "8k")
+    session.conf.set(GROUP_LIMIT_SETTING, "500")
     rows = Tables(session, tmp_path)["routes"].select("route_id", "route_short_name", "route_type")
     assert_same_rows(rows, routes)
     assert rows.rdd.getNumPartitions() > 1
 
 
+def test_stray_quotes_do_not_join_records(spark, tmp_path):
+    (tmp_path / "signs.txt").write_text('id,size\n1,5" wide\n2,plain\n3,9"\n')
+    assert_same_rows(read_csv(spark, str(tmp_path / "signs.txt")), [("1", '5" wide'), ("2", "plain"), ("3", '9"')])
+
+
 def test_a_feed_folder_is_typed_counted_and_usable_as_input(spark, tmp_path):
     calls = "stop_sequence,note,departure_time,arrival_time,stop_id,trip_id\n1,x,24:00:01,,007,07\n2,,TBA,8:15,7,7\n"
     (tmp_path / "stop_times.txt").write_text(calls)
@@ -63,8 +72,9 @@ def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_snapshots(
     table = KeyedTable(spark, str(tmp_path / "table"), ["key"], schema)
     assert table.read().isEmpty()
 
+    updates = [{"a": [1, 2], None: [3]}, {"a": [4], "b": [5]}, {None: []}, {"b": [], "c": [6, 6]}, {}]
     state, history = {}, []
-    for version, changes in enumerate([{"a": [1, 2], None: [3]}, {"a": [4], "b": [5]}, {None: []}, {"b": [], "c": [6, 6]}, {}]):
+    for version, changes in enumerate(updates):
         rows = spark.createDataFrame([(key, value) for key, values in changes.items() for value in values], schema)
         table.upsert(version, rows, cleared=spark.createDataFrame([(key,) for key in changes], "key string"))
         table.upsert(version, spark.createDataFrame([("replayed", 0)], schema))

@@ -21,19 +21,20 @@ def star(draw, lon, lat, radius, corners):
     """A simple, usually concave ring."""
     angles = [2 * math.pi * corner / corners for corner in range(corners)]
     reaches = [radius * draw.uniform(0.4, 1) for _ in angles]
-    return ring(*[(lon + reach * math.cos(angle), lat + reach * math.sin(angle)) for angle, reach in zip(angles, reaches)])
+    return ring(*[(lon + r * math.cos(angle), lat + r * math.sin(angle)) for angle, r in zip(angles, reaches)])
 
 
 def test_points_are_placed_in_polygons_of_every_size(spark, tmp_path):
     draw = random.Random(5)
     radii = [0.0002, 0.003, 0.05, 0.9, 7, 80]
-    localities = [(n, f"0{n}", None, [[star(draw, 0, 0, r, 40), star(draw, 0, 0, r / 4, 7)]]) for n, r in enumerate(radii)]
+    shapes = [[[star(draw, 0, 0, r, 40), star(draw, 0, 0, r / 4, 7)]] for r in radii]
+    localities = [(n, f"0{n}", None, geom) for n, geom in enumerate(shapes)]
     stops = [(f"{r}/{n}", draw.uniform(-r, r), draw.uniform(-r, r)) for r in radii for n in range(150)]
     stops += [(f"corner {n}", *geom[0][0][3]) for n, _, _, geom in localities]
     expected = []
     for stop_id, lon, lat in stops:
-        hosts = [(n, code) for n, code, _, geom in localities if brute_force.strictly_inside(lon, lat, brute_force.edges(geom))]
-        expected += [(stop_id, *host, "not found") for host in hosts] or [(stop_id, None, None, None)]
+        hosts = [n for n, geom in enumerate(shapes) if brute_force.strictly_inside(lon, lat, brute_force.edges(geom))]
+        expected += [(stop_id, n, f"0{n}", "not found") for n in hosts] or [(stop_id, None, None, None)]
 
     jobs.stops_in_localities(spark, write_tables(tmp_path, stops=stops, localities=localities), str(tmp_path / "out"))
     assert_same_rows(Tables(spark, tmp_path / "out")["stop_localities"], expected)
@@ -71,15 +72,14 @@ def test_vehicle_kilometres_match_exact_clipping(spark, messy_dir):
     for trip in defined_rows("active_trips", messy_dir):
         runs[trip["shape_id"]] += sum(trip[day] for day in DAYS)
     segments = [
-        (runs[shape["shape_id"]], (*start, *end))
+        (runs[shape["shape_id"]] * float(brute_force.metres(*start, *end)) / 1000, (*start, *end))
         for shape in defined_rows("shape_lines", messy_dir)
         for start, end in zip(shape["line"], shape["line"][1:])
     ]
-
-    def kilometres(geom):
-        return sum(count * brute_force.metres(*ends) / 1000 * brute_force.share_inside(ends, geom) for count, ends in segments)
-
-    expected = [(row["feature_id"], row["loc_code"], float(kilometres(row["geom"]))) for row in read_rows(messy_dir, "localities")]
+    expected = [
+        (feature_id, code, sum(km * brute_force.share_inside(ends, geom) for km, ends in segments))
+        for feature_id, code, _, geom, _ in map(dict.values, read_rows(messy_dir, "localities"))
+    ]
     assert_same_rows(queries.service_km_by_locality(spark, messy_dir), expected)
 
 
@@ -93,7 +93,8 @@ def sampled_coverage(geom, places):
 
 def test_walk_coverage_matches_random_sampling(spark, messy_dir):
     served = {call["stop_id"] for call in defined_rows("weekly_timetable", messy_dir)}
-    places = [(stop["lon"], stop["lat"]) for stop in defined_rows("located_stops", messy_dir) if stop["stop_id"] in served]
+    stops = defined_rows("located_stops", messy_dir)
+    places = [(stop["lon"], stop["lat"]) for stop in stops if stop["stop_id"] in served]
     features = [row for row in read_rows(messy_dir, "localities") if row["geom"]]
     expected = {row["feature_id"]: sampled_coverage(row["geom"], places) for row in features}
     shares = {row.feature_id: row.covered_share for row in queries.walk_coverage(spark, messy_dir).collect()}
@@ -110,7 +111,8 @@ def test_walk_coverage_of_thin_tiny_remote_and_flat_shapes(spark, tmp_path):
     }
     flat = (5, "flat", None, [[ring((20, 60), (21, 60), (22, 60))]])
     folder = write_tables(tmp_path, localities=[(n, str(n), None, geom) for n, geom in shapes.items()] + [flat])
-    result = coverage.walk_coverage(spark.createDataFrame(places, ["lon", "lat"]), Tables(spark, folder)["localities"], 400.0)
+    points = spark.createDataFrame(places, ["lon", "lat"])
+    result = coverage.walk_coverage(points, Tables(spark, folder)["localities"], 400.0)
     shares = {row.feature_id: row.covered_share for row in result.collect()}
     assert shares == pytest.approx({n: sampled_coverage(geom, places) for n, geom in shapes.items()}, abs=0.03)
     assert shares[4] == 0

@@ -9,6 +9,7 @@ from tests.support.compare import assert_matches_definition
 QUERIES = catalog()
 DEFINED = sorted(set(QUERIES) & set(defined_names()))
 SPLITS_LARGE_GROUPS = [
+    "block_conflicts",
     "earliest_arrival",
     "fastest_path_to_hub",
     "fill_missing_times",

@@ -41,14 +41,13 @@ def run_in_two_sittings(job, spark, folder, table, batches):
         stop_before_commit(folder / "out")
 
 
-@pytest.mark.parametrize(
-    "job", [calls.stream_stop_departures, calls.stream_trip_spans, calls.stream_transit_summary], ids=lambda job: job.__name__
-)
+@pytest.mark.parametrize("job", [calls.stream_stop_departures, calls.stream_trip_spans, calls.stream_transit_summary])
 def test_call_streams_equal_the_batch_result_over_the_calls_so_far(spark, tmp_path, job):
     region = messy_region(seed=2)
     shuffled = region.pop("stop_times")
     folder = write_tables(tmp_path / "in", **region)
-    for result in run_in_two_sittings(job, spark, tmp_path, "stop_times", [shuffled[40::2], shuffled[41::2], shuffled[:40]]):
+    batches = [shuffled[40::2], shuffled[41::2], shuffled[:40]]
+    for result in run_in_two_sittings(job, spark, tmp_path, "stop_times", batches):
         assert_matches_definition(result, job.__name__, folder)
 
 

@@ -104,9 +104,10 @@ def test_refresh_rewrites_only_changed_routes_and_can_be_repeated(spark, tmp_pat
     extra = {
         "routes": [("gone", "Gone", 3), ("new", "New", 3)],
         "trips": [("t8", "gone", "OLD"), ("t9", "new", "ALL")],
-        "stop_times": [(trip, stop, n, f"9:0{n}:00", f"9:0{n}:00") for trip in ("t8", "t9") for n, stop in enumerate(["a1", "h1"])],
+        "stop_times": [(trip, *call[1:]) for trip in ("t8", "t9") for call in small_town.TABLES["stop_times"][-2:]],
     }
-    folder = write_tables(tmp_path / "in", **{name: rows + extra.get(name, []) for name, rows in small_town.TABLES.items()})
+    tables = {name: rows + extra.get(name, []) for name, rows in small_town.TABLES.items()}
+    folder = write_tables(tmp_path / "in", **tables)
     outcomes = {"100": "kept", "F1": "kept", "RL": "rebuilt", "Gone": "removed", "New": "added"}
 
     jobs.incremental_route_refresh(spark, folder, str(tmp_path))
