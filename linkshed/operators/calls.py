@@ -58,7 +58,7 @@ def stop_pairs(
     """One row per call of a named route's trip and each later call of that trip, with the travel time.
 
     Both options act before the expansion, to spare a shuffle of the far more numerous pairs. ``cluster_by``
-    names extra columns of ``trips`` to carry along and bring trips together by, as a partitioned write needs.
+    names extra columns of ``trips`` to carry along and to partition by, with the routes in order.
     ``stop_details`` has one row per ``stop_id``; its other columns are added for both ends.
     """
     shared = ["route_short_name", "route_type", "day_pattern", *cluster_by]
@@ -68,7 +68,10 @@ def stop_pairs(
         calls, details = calls.join(stop_details, "stop_id", "left"), stop_details.drop("stop_id").columns
     calls = in_call_order(calls.join(trips, "trip_id"), stop_times, MAX_PAIRED_ROWS).numbered("position")
     fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES, *details]
-    cluster = (lambda packed: packed.hint("rebalance", *cluster_by)) if cluster_by else None
+
+    def cluster(packed: DataFrame) -> DataFrame:
+        return packed.repartition(*cluster_by).sortWithinPartitions("route_short_name") if cluster_by else packed
+
     minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
     return (
         ordered_pairs(calls, "position", fields, shared, cluster)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
 from linkshed.operators.service import named
-from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.joins import join_null_safe, union_all
 from linkshed.toolkit.ordered import OrderedGroups, greatest, least
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.workspace import checkpoint, measured, stash
@@ -76,12 +76,8 @@ def one_transfer_to_hub(
     # Working backwards: the last rides, the arrivals that can change to one, and the rides to those arrivals.
     at_hub = calls.map(lambda rows: rows.withColumn("finish", F.when(~away_from_hub, F.col("arrives"))))
     last_rides = stash(_earliest_finish(at_hub).where(away_from_hub))
-
-    def with_change(rows: DataFrame) -> DataFrame:
-        changes = _best_change(rows.where(away_from_hub), last_rides, min_wait_secs, max_wait_secs)
-        return stash(rows.join(changes, ["trip_id", "position"], "left"))
-
-    first_rides = _earliest_finish(calls.map(with_change)).where(away_from_hub)
+    changing = calls.map(lambda rows: stash(_with_best_change(rows, last_rides, min_wait_secs, max_wait_secs)))
+    first_rides = _earliest_finish(changing).where(away_from_hub)
     return (
         last_rides.withColumn("direct", F.lit(True))
         .unionByName(first_rides.withColumn("direct", F.lit(False)))
@@ -111,11 +107,13 @@ def _earliest_finish(calls: OrderedGroups) -> DataFrame:
     return rides.where("departs IS NOT NULL AND finish IS NOT NULL")
 
 
-def _best_change(arrivals: DataFrame, rides: DataFrame, min_wait_secs: int, max_wait_secs: int) -> DataFrame:
-    """For each arriving call, the least ``finish`` among the ``rides`` of other trips that it can change to.
+def _with_best_change(calls: DataFrame, rides: DataFrame, min_wait_secs: int, max_wait_secs: int) -> DataFrame:
+    """Add to each call the least ``finish`` among the ``rides`` that someone arriving there can change to.
 
-    Of the rides leaving a stop in one second, only the best two trips can ever be chosen. Time is cut into
-    slots as long as the waiting range, so an arrival meets a bounded number of rides even at the busiest stop.
+    Changing to the same trip is barred, but only a trip whose clock runs backwards could gain by it; on any
+    other it equals staying aboard. So arrivals in the same second share one answer, and of the rides leaving in
+    one second only the best two trips matter. With time cut into slots as long as the waiting range, the clock
+    then bounds the work at even the busiest stop.
     """
     slot_secs = max_wait_secs - min_wait_secs + 1
     offers = (
@@ -125,10 +123,15 @@ def _best_change(arrivals: DataFrame, rides: DataFrame, min_wait_secs: int, max_
         .where("choice <= 2")
         .selectExpr("*", f"explode(array(leaves div {slot_secs} - 1, leaves div {slot_secs})) AS slot")
     )
-    return (
-        arrivals.selectExpr("*", f"(arrives + {min_wait_secs:d}) div {slot_secs} AS slot")
+    arrival = ["stop_id", "arrives", "barred_trip"]
+    calls = calls.withColumn("barred_trip", F.expr("if(runs_backwards, trip_id, NULL)"))
+    best = (
+        calls.select(*arrival)
+        .distinct()
+        .withColumn("slot", F.expr(f"(arrives + {min_wait_secs:d}) div {slot_secs}"))
         .join(offers.hint("merge"), ["stop_id", "slot"])
-        .where(f"leaves - arrives BETWEEN {min_wait_secs:d} AND {max_wait_secs:d} AND next_trip != trip_id")
-        .groupBy("trip_id", "position")
+        .where(f"leaves - arrives BETWEEN {min_wait_secs:d} AND {max_wait_secs:d} AND NOT next_trip <=> barred_trip")
+        .groupBy(*arrival)
         .agg(F.min("finish").alias("finish"))
     )
+    return join_null_safe(calls, best, arrival, "left").drop("barred_trip")

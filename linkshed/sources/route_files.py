@@ -1,6 +1,6 @@
 """Stop pairs stored so that one route can be read without the others.
 
-Files are partitioned by a hash of the route name and sorted by the name. Reading a route opens one folder and
+Files are partitioned by a hash of the route name and clustered by the name. Reading a route opens one folder and
 skips to its row groups. A folder per name would mean millions of small files, and would confuse names that
 are empty, look like numbers or differ only in case.
 """
@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 
 from linkshed.toolkit.files import literal_pattern, replace_table
 
-BUCKET = "route_bucket"
+BUCKET, SHARD = "route_bucket", "route_shard"
 BUCKETS = 64
+TRIPS_PER_SHARD = 20_000
 
 
 def _bucket(name: Column) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(BUCKETS)).cast("int")
 
 
-def with_route_bucket(rows: DataFrame) -> DataFrame:
-    """Add the partition that each row's route is stored in."""
-    return rows.withColumn(BUCKET, _bucket(F.col("route_short_name")))
+def assign_files(trips: DataFrame) -> DataFrame:
+    """Add the bucket of each trip's route, and a shard that shares a busy bucket out between writing tasks."""
+    bucketed = trips.withColumn(BUCKET, _bucket(F.col("route_short_name")))
+    sized = with_totals(bucketed, [BUCKET], shards=F.ceil(F.count("*") / TRIPS_PER_SHARD))
+    return sized.withColumn(SHARD, F.expr("pmod(xxhash64(trip_id), shards)")).drop("shards")
 
 
 def write_route_files(pairs: DataFrame, path: str) -> DataFrame:
     """Store pairs that carry their route's bucket in place of an earlier run's, and return the stored rows."""
-    return replace_table(pairs.sortWithinPartitions(BUCKET, "route_short_name"), path, BUCKET).drop(BUCKET)
+    return replace_table(pairs.drop(SHARD), path, BUCKET).drop(BUCKET)
 
 
 def read_route(spark: SparkSession, path: str, name: str) -> DataFrame:

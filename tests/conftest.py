@@ -10,6 +10,7 @@ from tests.support.tables import write_tables
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
     "spark.buffer.pageSize": "1m",
 }
 
