@@ -10,6 +10,20 @@ LON_LAT = ("GCS_WGS_1984", "WGS 84")
 WEB_MERCATOR = ("WGS_1984_Web_Mercator_Auxiliary_Sphere", "WGS 84 / Pseudo-Mercator")
 UTM_ZONE = "^(?:WGS_1984_UTM_Zone_|WGS 84 / UTM zone )(0?[1-9]|[1-5][0-9]|60)[NS]$"
 
+# National datums that lie within about two metres of WGS 84, in both spellings.
+ALIGNED_DATUMS = (
+    "GDA94",
+    "GDA_1994",
+    "GDA2020",
+    "ETRS89",
+    "ETRS_1989",
+    "NAD83",
+    "NAD_1983",
+    "North_American_1983",
+    "NZGD2000",
+    "NZGD_2000",
+)
+
 # The WGS 84 ellipsoid and the UTM grid.
 SEMI_MAJOR_AXIS_M = 6378137.0
 FLATTENING = 1 / 298.257223563
@@ -40,6 +54,22 @@ def is_supported(crs: str) -> Column:
     return F.col(crs).isin(*LON_LAT, *WEB_MERCATOR) | F.col(crs).rlike(UTM_ZONE)
 
 
+def wgs84_twin(crs: Column) -> Column:
+    """The WGS 84 system with the same grid as a system on one of the aligned datums. Other names are unchanged.
+
+    The zones of the Map Grid of Australia (MGA) are the southern UTM zones.
+    """
+    datum = f"(?i)^(?:GCS_)?(?:{'|'.join(ALIGNED_DATUMS)})"
+    twins = {
+        f"{datum}$": "GCS_WGS_1984",
+        f"{datum}(?:_| / )UTM[_ ]Zone[_ ]([0-9]+[NS])$": "WGS_1984_UTM_Zone_$1",
+        f"{datum}(?:_| / )MGA[_ ]Zone[_ ]([0-9]+)$": "WGS_1984_UTM_Zone_$1S",
+    }
+    for pattern, twin in twins.items():
+        crs = F.regexp_replace(crs, pattern, twin)
+    return crs
+
+
 def to_lon_lat(geom: str, crs: str) -> Column:
     """The geometry in column ``geom`` in WGS 84 degrees; null if the system in column ``crs`` is unknown."""
     return (

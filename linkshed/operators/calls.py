@@ -1,6 +1,6 @@
 """The calls of a trip: their order, the journeys between them, and the trip's pattern and span."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from linkshed.operators.service import named
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.statistics import with_totals
-from linkshed.toolkit.workspace import checkpoint
+from linkshed.toolkit.workspace import checkpoint, stash
 
 # Sequence numbers repeat in real feeds, so every other column breaks ties.
 TIMED_CALL_ORDER = ("stop_sequence", "arrival_time_secs", "stop_id", "departure_time_secs")
@@ -25,8 +25,20 @@ MAY_ALIGHT = "NOT drop_off_type <=> 1"
 
 
 def trip_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """The calls of the given trips, each with all columns of its trip."""
-    return stop_times.select(*CALL_COLUMNS).join(trips, "trip_id")
+    """The calls of the given trips, each with all columns of its trip.
+
+    Spark sizes a join as the product of its sides, so it would take the week's trips for larger than the calls.
+    Stored, they have a real size, and are broadcast only if that is within the session's threshold.
+    """
+    return stop_times.select(*CALL_COLUMNS).join(stash(trips), "trip_id")
+
+
+def by_trip(calls: DataFrame, trips: DataFrame, *carry: str) -> DataFrame:
+    """The ``calls`` of the given trips with the ``carry`` columns of each, for work that goes on trip by trip.
+
+    The calls are shuffled once, while they are still narrow, and that work reuses the partitioning.
+    """
+    return calls.join(trips.select("trip_id", *carry).hint("shuffle_hash"), "trip_id")
 
 
 def weekly_timetable(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -53,28 +65,27 @@ def order_trip_calls(stop_times: DataFrame) -> DataFrame:
 
 
 def stop_pairs(
-    stop_times: DataFrame, trips: DataFrame, cluster_by: Sequence[str] = (), stop_details: DataFrame | None = None
+    stop_times: DataFrame,
+    trips: DataFrame,
+    stop_details: DataFrame | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per call of a named route's trip and each later call of that trip, with the travel time.
 
-    Both options act before the expansion, to spare a shuffle of the far more numerous pairs. ``cluster_by``
-    names extra columns of ``trips`` to carry along and to partition by, with the routes in order.
-    ``stop_details`` has one row per ``stop_id``; its other columns are added for both ends.
+    Both options act before the expansion, to spare a shuffle of the far more numerous pairs. ``stop_details``
+    has one row per ``stop_id``; its other columns are added for both ends. ``arrange`` partitions or sorts by
+    route while each trip is still one row.
     """
-    shared = ["route_short_name", "route_type", "day_pattern", *cluster_by]
-    trips = named(trips).withColumn("day_pattern", pack_days()).select("trip_id", *shared)
+    shared = ["route_short_name", "route_type", "day_pattern"]
     calls, details = stop_times.select(*CALL_COLUMNS), []
     if stop_details is not None:
         calls, details = calls.join(stop_details, "stop_id", "left"), stop_details.drop("stop_id").columns
-    calls = in_call_order(calls.join(trips, "trip_id"), stop_times, MAX_PAIRED_ROWS).numbered("position")
+    calls = by_trip(calls, named(trips).withColumn("day_pattern", pack_days()), *shared)
+    numbered = in_call_order(calls, stop_times, MAX_PAIRED_ROWS).numbered("position")
     fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES, *details]
-
-    def cluster(packed: DataFrame) -> DataFrame:
-        return packed.repartition(*cluster_by).sortWithinPartitions("route_short_name") if cluster_by else packed
-
     minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
     return (
-        ordered_pairs(calls, "position", fields, shared, cluster)
+        ordered_pairs(numbered, "position", fields, shared, arrange)
         .where("origin.position < destination.position")
         .withColumns({"travel_time": minutes, **unpack_days("day_pattern")})
         .withColumns(day_type_flags())
@@ -89,7 +100,6 @@ def stop_pairs(
             "travel_time",
             *DAYS,
             *DAY_TYPES,
-            *cluster_by,
             *[f"origin.{name} AS from_{name}" for name in details],
             *[f"destination.{name} AS to_{name}" for name in details],
         )

@@ -23,6 +23,7 @@ from linkshed.operators.journeys import (
     journey_totals,
 )
 from linkshed.operators.zoning import Zoning
+from linkshed.toolkit.statistics import middle_values
 from linkshed.toolkit.workspace import checkpoint, stash
 
 CODES = ("from_loc_code", "to_loc_code")
@@ -30,6 +31,8 @@ ENDS = (*CODES, "from_locality", "to_locality")
 ROUTE = ("route_type", "route_short_name")
 PATTERN_KEY = (*ROUTE, *ENDS, "day_pattern")
 SUMMARY_KEY = ("route_type", *ENDS, *DAY_TYPES)
+# The same key with its most selective column first, which is the only one that Spark compares cheaply.
+SORT_KEY = (*ENDS, "route_type", *DAY_TYPES)
 TIME_MEASURES = ("travel_time_min", "travel_time_max", "travel_time_median")
 SUMMARY_MEASURES = ("number_of_routes", "number_of_trips_per_day", *TIME_MEASURES)
 MEAN_MINUTES = "hundredths / (100 * journeys)"
@@ -69,19 +72,25 @@ def od_by_day_pattern(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def od_by_route(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stage two: the median trips and unweighted mean time over a route's patterns of the same day types."""
-    return patterns.groupBy(*by, *ROUTE, *ENDS, *DAY_TYPES).agg(
-        F.median("number_of_trips").alias("number_of_trips"), F.avg("travel_time").alias("travel_time")
+    return (
+        patterns.withColumn("middle", middle_values([*SORT_KEY, *by, "route_short_name"], "number_of_trips"))
+        .groupBy(*by, *ROUTE, *ENDS, *DAY_TYPES)
+        .agg(F.avg("middle").alias("number_of_trips"), F.avg("travel_time").alias("travel_time"))
     )
 
 
 def od_by_mode(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stage three: routes, summed trips and the spread of the routes' times per route type, unrounded."""
-    return routes.groupBy(*by, *SUMMARY_KEY).agg(
-        F.count("*").alias("number_of_routes"),
-        F.sum("number_of_trips").alias("number_of_trips_per_day"),
-        F.min("travel_time").alias("travel_time_min"),
-        F.max("travel_time").alias("travel_time_max"),
-        F.median("travel_time").alias("travel_time_median"),
+    return (
+        routes.withColumn("middle", middle_values([*SORT_KEY, *by], "travel_time"))
+        .groupBy(*by, *SUMMARY_KEY)
+        .agg(
+            F.count("*").alias("number_of_routes"),
+            F.sum("number_of_trips").alias("number_of_trips_per_day"),
+            F.min("travel_time").alias("travel_time_min"),
+            F.max("travel_time").alias("travel_time_max"),
+            F.avg("middle").alias("travel_time_median"),
+        )
     )
 
 
@@ -98,7 +107,8 @@ def between_localities(rows: DataFrame) -> DataFrame:
 
 def summarize(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The connection summary for rows of :func:`pattern_totals`."""
-    patterns = od_by_day_pattern(between_localities(totals), by)
+    # The rows are already one per route and day pattern, so both remaining stages share one shuffle.
+    patterns = od_by_day_pattern(between_localities(totals).repartition(*by, "route_type", *CODES), by)
     return finalize_measures(od_by_mode(od_by_route(patterns, by), by))
 
 

@@ -1,15 +1,11 @@
-"""Exact totals of the stop-to-stop journeys between zones, without listing those journeys.
+"""Exact totals of the stop-to-stop journeys between zones.
 
-A trip of n calls offers n(n-1)/2 journeys. Consecutive calls in the same zone are first merged into a *visit*,
-which keeps only a few sums of its times. The journeys from one visit to a later one then follow from those
-sums in closed form, so the work grows with the zones that a trip links and not with its pairs of calls.
+A trip of n calls offers n(n-1)/2 journeys, so they are never stored or shuffled. An ordinary trip is packed into
+one row of arrays, and its journeys are unfolded in generated code straight into a partial aggregate. A trip too
+long for that is totalled in closed form by :mod:`linkshed.operators.visits`.
 
-Two rules apply to each single journey, and both survive the merge exactly:
-
-* Its time is taken to the nearest hundredth of a minute. The error of that step depends only on the seconds
-  modulo 3, so a visit counts its times by that remainder.
-* Its time is at least 0. That only matters if the trip's clock runs backwards somewhere, and in such a trip
-  only calls with equal times are merged.
+If a trip links two zones at all, it links its first departure in one to its last arrival in the other. Counting
+only that journey counts distinct trips without a distinct aggregate.
 
 The sums are whole numbers held as doubles: exact in any order of addition, yet unable to overflow.
 """
@@ -21,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.functions.measures import hundredths_of_minutes
-from linkshed.operators.calls import BOARDING_RULES, MAY_ALIGHT, MAY_BOARD, TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.calls import BOARDING_RULES, MAY_ALIGHT, MAY_BOARD, TIMED_CALL_ORDER, by_trip, in_call_order
+from linkshed.operators.visits import visit_journeys
 from linkshed.operators.zoning import Zoning
-from linkshed.toolkit.ordered import Fold, OrderedGroups, greatest, least, nearest, total
-from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.toolkit.pairs import MAX_PAIRED_ROWS
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
-REMAINDERS = range(3)
 
 
 @dataclass(frozen=True)
@@ -63,123 +58,78 @@ def journey_totals(
     ``hundredths`` sums their times in hundredths of a minute, and ``fastest_minutes`` is the least time.
     The first three can be added up over disjoint sets of trips.
     """
-    # The join on trips comes last, so that the windows can reuse its partitioning.
-    calls = (
-        stop_times.select("trip_id", *TIMED_CALL_ORDER, *rules.reads)
-        .join(zoning.stops, "stop_id")
-        .join(trips.select("trip_id", *by), "trip_id")
-        .selectExpr("*", f"{rules.departs} AS departs", f"{rules.arrives} AS arrives", f"{rules.period} AS period")
+    placed = stop_times.select("trip_id", *TIMED_CALL_ORDER, *rules.reads).join(zoning.stops, "stop_id")
+    calls = by_trip(placed, trips, *by).withColumns(
+        {"departs": F.expr(rules.departs), "arrives": F.expr(rules.arrives), "period": F.expr(rules.period)}
+    )
+    ordered = in_call_order(calls, stop_times, MAX_PAIRED_ROWS)
+    journeys = _unfold(_pack(ordered.only_ordinary().numbered("position").rows(), by), by)
+    if ordered.oversized is not None:
+        journeys = journeys.unionByName(visit_journeys(ordered.oversized, by))
+
+    totals = journeys.groupBy(*by, "from_zone", "to_zone", "period").agg(
+        F.count_if("counts_trip").alias("trips"),
+        F.sum(F.col("matches") * F.col("journeys")).alias("journeys"),
+        F.sum(F.col("matches") * F.col("hundredths")).alias("hundredths"),
+        (hundredths_of_minutes(F.min("fastest_secs")) / 100).alias("fastest_minutes"),
     )
-    visits = _merge_visits(_mark_visits(in_call_order(calls, stop_times, MAX_PAIRED_ROWS)), by)
-    fields = [name for name in visits.ordinary.columns if name not in ("trip_id", "visit", *by)]
+    return zoning.label_ends(totals)
 
-    def measure(name: str) -> str:
-        between = _journeys("origin.out", "destination.in")[name]
-        return f"greatest(if(origin.visit = destination.visit, origin.inner_{name}, {between}), 0) AS {name}"
 
-    totals = (
-        ordered_pairs(visits, "visit", fields, by)
+def _pack(calls: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per trip, whose arrays have an entry for each call and zone of its stop.
+
+    Trips through the same zones are then brought together, so that their journeys collapse within one task.
+    Spark splits that shuffle wherever too many trips are alike.
+    """
+    call = F.struct(
+        "position",
+        "matches",
+        "departs",
+        "arrives",
+        F.when(F.isnotnull("departs"), F.struct("zone", "period")).alias("origin"),
+        F.when(F.isnotnull("arrives"), F.col("zone")).alias("destination"),
+    )
+    return (
+        calls.select("*", F.inline("zones"))
+        .groupBy("trip_id", *by)
+        .agg(F.sort_array(F.collect_list(call)).alias("calls"), F.xxhash64(F.min("zone"), F.max("zone")).alias("area"))
         .selectExpr(
             *by,
-            "origin.zone AS from_zone",
-            "destination.zone AS to_zone",
-            "origin.period AS period",
-            "origin.matches * destination.matches AS matches",
-            # If a trip links two zones at all, it links the first visit of one to the last of the other.
-            # Counting only that pair counts distinct trips without a distinct aggregate.
-            "origin.is_first AND destination.is_last AS counts_trip",
-            *map(measure, ("journeys", "hundredths", "fastest_secs")),
-        )
-        .where("journeys > 0")
-        .groupBy(*by, "from_zone", "to_zone", "period")
-        .agg(
-            F.expr("count_if(counts_trip) AS trips"),
-            F.expr("sum(matches * journeys) AS journeys"),
-            F.expr("sum(matches * hundredths) AS hundredths"),
-            (hundredths_of_minutes(F.min("fastest_secs")) / 100).alias("fastest_minutes"),
+            "area",
+            "calls.position AS positions",
+            "calls.matches AS matches",
+            "calls.departs AS departures",
+            "calls.arrives AS arrivals",
+            "calls.origin AS origins",
+            "calls.destination AS destinations",
+            "reverse(calls.destination) AS backwards",
         )
+        .hint("rebalance", *by, "area")
     )
-    return zoning.label_ends(totals)
 
 
-def _mark_visits(calls: OrderedGroups) -> OrderedGroups:
-    """Give each call the number of its ``visit`` within the trip."""
-    same_place = "previous.zones = zones AND previous.period <=> period"
-    same_times = "previous.departs <=> departs AND previous.arrives <=> arrives"
-    opens_visit = f"if({same_place} AND (runs_backwards IS NOT TRUE OR {same_times}), 0, 1)"
+def _unfold(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per journey of the packed trips, from the call at index ``i`` to the call at index ``j``."""
+    is_first = "array_position(origins, origin) = i + 1"
+    is_last = "array_position(backwards, to_zone) = size(backwards) - j"
+    seconds = F.expr("greatest(arrivals[j] - departures[i], 0)")
     return (
-        calls.numbered("position")
-        .regroup(["trip_id"], ["position"])
-        .before(previous=nearest("struct(zones, period, departs, arrives)"), latest_departure=greatest("departs"))
-        .overall(runs_backwards=greatest("arrives < latest_departure"))
-        .map(lambda rows: rows.withColumn("opens_visit", F.expr(opens_visit)))
-        .before(earlier_visits=total("opens_visit"))
-        .map(lambda rows: rows.withColumn("visit", F.expr("coalesce(earlier_visits, 0) + opens_visit")))
-    )
-
-
-def _merge_visits(calls: OrderedGroups, by: Sequence[str]) -> OrderedGroups:
-    """One row per visit and zone: sums of its ``out`` and ``in`` times, and totals of its ``inner`` journeys."""
-    inner = _journeys("earlier", "in")
-    sums = {
-        **_time_sums("out", "departs"),
-        **_time_sums("in", "arrives"),
-        "inner_journeys": total(inner["journeys"]),
-        "inner_hundredths": total(inner["hundredths"]),
-        "inner_fastest_secs": least(inner["fastest_secs"]),
-    }
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumns({name: fold.value for name, fold in _time_sums("in", "arrives").items()})
-            .selectExpr("*", "inline(zones)")
-            .groupBy("trip_id", *by, "visit", "period", "zone", "matches")
-            .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in sums.items()])
+        packed.selectExpr("*", "posexplode(origins) AS (i, origin)")
+        .where("origin IS NOT NULL")
+        # A plain column would be evaluated lazily, once per journey instead of once per origin.
+        .selectExpr("*", f"explode(array({is_first})) AS is_first")
+        .selectExpr("*", "posexplode(destinations) AS (j, to_zone)")
+        .where("to_zone IS NOT NULL AND positions[i] < positions[j]")
+        .select(
+            *by,
+            F.col("origin.zone").alias("from_zone"),
+            "to_zone",
+            "origin.period",
+            F.expr("matches[i] * matches[j] AS matches"),
+            F.expr(f"is_first AND {is_last} AS counts_trip"),
+            F.lit(1.0).alias("journeys"),
+            hundredths_of_minutes(seconds).cast("double").alias("hundredths"),
+            seconds.alias("fastest_secs"),
         )
-
-    first_out = least(f"if({_count('out')} > 0, visit, NULL)")
-    last_in = greatest(f"if({_count('in')} > 0, visit, NULL)")
-    flags = ("* EXCEPT (first_out, last_in)", "visit = first_out AS is_first", "visit = last_in AS is_last")
-    return (
-        calls.regroup(["trip_id", "visit"], ["position"])
-        .before(**_time_sums("earlier", "departs"))
-        .map(merge)
-        .regroup(["trip_id", "zone", "period"], ["visit"])
-        .overall(first_out=first_out)
-        .regroup(["trip_id", "zone"], ["visit"])
-        .overall(last_in=last_in)
-        .regroup(["trip_id"], ["visit"])
-        .map(lambda rows: rows.selectExpr(*flags))
-    )
-
-
-def _time_sums(prefix: str, secs: str) -> dict[str, Fold]:
-    """What must be known of a set of times: how many leave each remainder, their sum and their extremes."""
-    return {
-        **{f"{prefix}_{remainder}": total(f"if({secs} % 3 = {remainder}, 1D, 0D)") for remainder in REMAINDERS},
-        f"{prefix}_sum": total(f"coalesce({secs}, 0D)"),
-        f"{prefix}_min": least(secs),
-        f"{prefix}_max": greatest(secs),
-    }
-
-
-def _count(times: str) -> str:
-    return "(" + " + ".join(f"{times}_{remainder}" for remainder in REMAINDERS) + ")"
-
-
-def _journeys(departures: str, arrivals: str) -> dict[str, str]:
-    """SQL for the totals over every combination of one of ``departures`` with one of ``arrivals``.
-
-    s seconds are 5s/3 hundredths of a minute. Taking the nearest whole number adds a third if s leaves
-    remainder 1, and takes off a third if it leaves 2.
-    """
-    seconds = f"{_count(departures)} * {arrivals}_sum - {_count(arrivals)} * {departures}_sum"
-    thirds = " + ".join(
-        f"{departures}_{remainder} * ({arrivals}_{(remainder + 1) % 3} - {arrivals}_{(remainder + 2) % 3})"
-        for remainder in REMAINDERS
     )
-    return {
-        "journeys": f"{_count(departures)} * {_count(arrivals)}",
-        "hundredths": f"(5 * ({seconds}) + {thirds}) / 3",
-        "fastest_secs": f"{arrivals}_min - {departures}_max",
-    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAY_TYPES, WEEKDAYS, WEEKEND_DAYS, day_count
 from linkshed.functions.sphere import distance_m
-from linkshed.operators.calls import MAY_BOARD, TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.calls import MAY_BOARD, TIMED_CALL_ORDER, by_trip, in_call_order
 from linkshed.operators.geometry import located_stops
 from linkshed.operators.service import named
 from linkshed.toolkit.joins import prefixed
@@ -64,7 +64,7 @@ def stop_headways(timetable: DataFrame) -> DataFrame:
 
 def segment_speeds(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Runs, distance, median running time and mean speed between consecutive stops, per route type."""
-    calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).join(trips.select("trip_id", "route_type"), "trip_id")
+    calls = by_trip(stop_times.select("trip_id", *TIMED_CALL_ORDER), trips, "route_type")
     segments = (
         in_call_order(calls, stop_times)
         .before(previous=nearest("struct(stop_id, departure_time_secs)"))
@@ -113,10 +113,10 @@ def stop_reach(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     Trips with the same list of stops are expanded once and weighted.
     """
     calls = stop_times.select("trip_id", "stop_sequence", "arrival_time_secs", "stop_id").where("stop_id IS NOT NULL")
-    ordered = in_call_order(calls.join(named(trips), "trip_id", "left_semi"), stop_times, MAX_PAIRED_ROWS)
+    ordered = in_call_order(by_trip(calls, named(trips)), stop_times, MAX_PAIRED_ROWS)
 
     def merge_equal(packed: DataFrame) -> DataFrame:
-        return packed.groupBy("members").agg(F.count("*").alias("copies"))
+        return packed.groupBy(F.sort_array("members").alias("members")).agg(F.count("*").alias("copies"))
 
     reached = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("destination.stop_id"), SKETCH_PRECISION))
     return (

@@ -7,7 +7,7 @@ Rides are never listed; running minima along each trip stand in for them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.calls import TIMED_CALL_ORDER, by_trip, in_call_order
 from linkshed.operators.service import named
 from linkshed.toolkit.joins import join_null_safe, union_all
 from linkshed.toolkit.ordered import OrderedGroups, greatest, least
@@ -20,7 +20,7 @@ def _ride_calls(stop_times: DataFrame, trips: DataFrame, limit: int | None = Non
     calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).where("stop_id IS NOT NULL")
     columns = ("trip_id", "position", "stop_id", "arrival_time_secs AS arrives", "departure_time_secs AS departs")
     return (
-        in_call_order(calls.join(named(trips), "trip_id", "left_semi"), stop_times, limit)
+        in_call_order(by_trip(calls, named(trips)), stop_times, limit)
         .numbered("position")
         .map(lambda rows: rows.selectExpr(*columns))
         .regroup(["trip_id"], ["position"])

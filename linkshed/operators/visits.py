@@ -1,0 +1,134 @@
+"""Exact totals of a very long trip's journeys between zones, without listing those journeys.
+
+A trip of n calls offers n(n-1)/2 journeys. Consecutive calls in the same zone are first merged into a *visit*,
+which keeps only a few sums of its times. The journeys from one visit to a later one then follow from those
+sums in closed form, so the work grows with the zones that a trip links and not with its pairs of calls.
+
+Two rules apply to each single journey, and both survive the merge exactly:
+
+* Its time is taken to the nearest hundredth of a minute. The error of that step depends only on the seconds
+  modulo 3, so a visit counts its times by that remainder.
+* Its time is at least 0. That only matters if the trip's clock runs backwards somewhere, and in such a trip
+  only calls with equal times are merged.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkshed.operators.calls import in_call_order
+from linkshed.toolkit.ordered import Fold, OrderedGroups, greatest, least, nearest, total
+from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.toolkit.workspace import stash
+
+REMAINDERS = range(3)
+
+
+def visit_journeys(calls: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row of journey totals for each visit of a trip and each visit from that one on.
+
+    ``calls`` have the ``by`` columns, their stop's ``zones``, ``departs``, ``arrives`` and ``period``.
+    """
+    visits = stash(_merge_visits(_mark_visits(in_call_order(stash(calls))), by).rows())
+    fields = [name for name in visits.columns if name not in ("trip_id", "visit", *by)]
+
+    def measure(name: str) -> str:
+        between = _journeys("origin.out", "destination.in")[name]
+        return f"greatest(if(origin.visit = destination.visit, origin.inner_{name}, {between}), 0) AS {name}"
+
+    return (
+        ordered_pairs(OrderedGroups.of(visits, ["trip_id"], ["visit"], MAX_PAIRED_ROWS), "visit", fields, by)
+        .selectExpr(
+            *by,
+            "origin.zone AS from_zone",
+            "destination.zone AS to_zone",
+            "origin.period AS period",
+            "origin.matches * destination.matches AS matches",
+            "origin.is_first AND destination.is_last AS counts_trip",
+            *map(measure, ("journeys", "hundredths", "fastest_secs")),
+        )
+        .where("journeys > 0")
+    )
+
+
+def _mark_visits(calls: OrderedGroups) -> OrderedGroups:
+    """Give each call the number of its ``visit`` within the trip."""
+    same_place = "previous.zones = zones AND previous.period <=> period"
+    same_times = "previous.departs <=> departs AND previous.arrives <=> arrives"
+    opens_visit = f"if({same_place} AND (runs_backwards IS NOT TRUE OR {same_times}), 0, 1)"
+    return (
+        calls.numbered("position")
+        .regroup(["trip_id"], ["position"])
+        .before(previous=nearest("struct(zones, period, departs, arrives)"), latest_departure=greatest("departs"))
+        .overall(runs_backwards=greatest("arrives < latest_departure"))
+        .map(lambda rows: rows.withColumn("opens_visit", F.expr(opens_visit)))
+        .before(earlier_visits=total("opens_visit"))
+        .map(lambda rows: rows.withColumn("visit", F.expr("coalesce(earlier_visits, 0) + opens_visit")))
+    )
+
+
+def _merge_visits(calls: OrderedGroups, by: Sequence[str]) -> OrderedGroups:
+    """One row per visit and zone: sums of its ``out`` and ``in`` times, and totals of its ``inner`` journeys."""
+    inner = _journeys("earlier", "in")
+    sums = {
+        **_time_sums("out", "departs"),
+        **_time_sums("in", "arrives"),
+        "inner_journeys": total(inner["journeys"]),
+        "inner_hundredths": total(inner["hundredths"]),
+        "inner_fastest_secs": least(inner["fastest_secs"]),
+    }
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumns({name: fold.value for name, fold in _time_sums("in", "arrives").items()})
+            .selectExpr("*", "inline(zones)")
+            .groupBy("trip_id", *by, "visit", "period", "zone", "matches")
+            .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in sums.items()])
+        )
+
+    first_out = least(f"if({_count('out')} > 0, visit, NULL)")
+    last_in = greatest(f"if({_count('in')} > 0, visit, NULL)")
+    flags = ("* EXCEPT (first_out, last_in)", "visit = first_out AS is_first", "visit = last_in AS is_last")
+    return (
+        calls.regroup(["trip_id", "visit"], ["position"])
+        .before(**_time_sums("earlier", "departs"))
+        .map(merge)
+        .regroup(["trip_id", "zone", "period"], ["visit"])
+        .overall(first_out=first_out)
+        .regroup(["trip_id", "zone"], ["visit"])
+        .overall(last_in=last_in)
+        .map(lambda rows: rows.selectExpr(*flags))
+    )
+
+
+def _time_sums(prefix: str, secs: str) -> dict[str, Fold]:
+    """What must be known of a set of times: how many leave each remainder, their sum and their extremes."""
+    return {
+        **{f"{prefix}_{remainder}": total(f"if({secs} % 3 = {remainder}, 1D, 0D)") for remainder in REMAINDERS},
+        f"{prefix}_sum": total(f"coalesce({secs}, 0D)"),
+        f"{prefix}_min": least(secs),
+        f"{prefix}_max": greatest(secs),
+    }
+
+
+def _count(times: str) -> str:
+    return "(" + " + ".join(f"{times}_{remainder}" for remainder in REMAINDERS) + ")"
+
+
+def _journeys(departures: str, arrivals: str) -> dict[str, str]:
+    """SQL for the totals over every combination of one of ``departures`` with one of ``arrivals``.
+
+    s seconds are 5s/3 hundredths of a minute. Taking the nearest whole number adds a third if s leaves
+    remainder 1, and takes off a third if it leaves 2.
+    """
+    seconds = f"{_count(departures)} * {arrivals}_sum - {_count(arrivals)} * {departures}_sum"
+    thirds = " + ".join(
+        f"{departures}_{remainder} * ({arrivals}_{(remainder + 1) % 3} - {arrivals}_{(remainder + 2) % 3})"
+        for remainder in REMAINDERS
+    )
+    return {
+        "journeys": f"{_count(departures)} * {_count(arrivals)}",
+        "hundredths": f"(5 * ({seconds}) + {thirds}) / 3",
+        "fastest_secs": f"{arrivals}_min - {departures}_max",
+    }

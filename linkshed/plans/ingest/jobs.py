@@ -21,7 +21,7 @@ from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.files import replace_table
 from linkshed.toolkit.joins import union_all
-from linkshed.toolkit.workspace import discarding_stashes, run_together, stash
+from linkshed.toolkit.workspace import discarding_stashes, run_together, spread, stash
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     archives = Tables(spark, data_dir)["feed_archives"]
     folder = output_folder(spark, output_dir, "feed_archive_ingest")
-    records = feed_archives.unpack_once(archives)
+    records = feed_archives.unpack_once(spread(archives))
     manifest = feed_archives.manifest(records)
     rejected = manifest.where(F.col("status") != feed_archives.OK).select("archive_id", "status")
     outputs = {name: feed_archives.feed_table(records, name) for name in FEED_SCHEMAS}
@@ -50,13 +50,18 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 @discarding_stashes()
-def boundary_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boundary_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, aligned_datums: bool = False
+) -> DataFrame:
     """Convert zipped shapefiles into one ``boundaries`` table in longitude and latitude, and describe its rows.
 
-    Archives that cannot be used go to ``quarantine`` with the reason.
+    Archives that cannot be used go to ``quarantine`` with the reason. Only WGS 84 systems are accepted, unless
+    ``aligned_datums`` also admits national datums within about two metres of it, such as GDA2020 and ETRS89.
     """
     archives = Tables(spark, data_dir)["boundary_archives"]
-    decoded = stash(shapefiles.decode_archives(archives))
+    decoded = stash(shapefiles.decode_archives(spread(archives)))
+    if aligned_datums:
+        decoded = shapefiles.accept_aligned_datums(decoded)
     outputs = {
         "boundaries": shapefiles.with_feature_ids(shapefiles.boundaries(decoded)),
         "quarantine": archives.join(shapefiles.rejections(decoded), "archive_id"),
@@ -96,6 +101,7 @@ def archives_to_summary(
 
 def _current_feeds(archives: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """The tables of every feed's current download, with globally unique ids; and the rejected downloads."""
+    archives = spread(archives)
     statuses = stash(feed_archives.with_status(archives).select("archive_id", "feed_id", "fetched_at", "status"))
     current = archives.join(feed_status(statuses).select("current.archive_id"), "archive_id", "left_semi")
     records = feed_archives.unpack_once(current, feed_archives.REQUIRED_TABLES)
@@ -105,7 +111,7 @@ def _current_feeds(archives: DataFrame) -> tuple[dict[str, DataFrame], DataFrame
 
 def _all_boundaries(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The localities of all accepted downloads; and the rejected downloads."""
-    decoded = stash(shapefiles.decode_archives(archives))
+    decoded = stash(shapefiles.decode_archives(spread(archives)))
     return stash(shapefiles.with_feature_ids(shapefiles.boundaries(decoded))), shapefiles.rejections(decoded)
 
 

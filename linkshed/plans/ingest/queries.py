@@ -6,11 +6,12 @@ from linkshed.operators.feeds import successive_downloads, version_diff
 from linkshed.sources import shapefiles
 from linkshed.sources.feed_archives import feed_table, manifest, unpack, unpack_once
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.workspace import spread
 
 
 def feed_archive_scan(spark: SparkSession, data_dir: str, table: str = "stop_times") -> DataFrame:
     """One GTFS table across all usable downloads, typed, whatever each file's column order and quoting."""
-    return feed_table(unpack(Tables(spark, data_dir)["feed_archives"], [table]), table).drop("extra_columns")
+    return feed_table(unpack(spread(Tables(spark, data_dir)["feed_archives"]), [table]), table).drop("extra_columns")
 
 
 def archive_stops_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def archive_stops_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each usable download adds, removes and changes against its feed's previous one."""
     archives = Tables(spark, data_dir)["feed_archives"]
-    records = unpack_once(archives, ["trips", "stop_times"])
+    records = unpack_once(spread(archives), ["trips", "stop_times"])
     unpacked = manifest(records).where("table_name = 'trips'")
     usable = archives.select("archive_id", "feed_id", "fetched_at").join(unpacked, "archive_id", "left_semi")
     return version_diff(successive_downloads(usable), feed_table(records, "trips"), feed_table(records, "stop_times"))
@@ -30,7 +31,7 @@ def feed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable zipped shapefile as stored, with the name of its coordinate system."""
-    decoded = shapefiles.decode_archives(Tables(spark, data_dir)["boundary_archives"])
+    decoded = shapefiles.decode_archives(spread(Tables(spark, data_dir)["boundary_archives"]))
     return decoded.where("record_number IS NOT NULL").drop("problem")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkshed.defaults import AS_OF
 from linkshed.operators.calls import stop_pairs
 from linkshed.plans.common import output_folder, week_trips
-from linkshed.sources.route_files import BUCKET, SHARD, assign_files, write_route_files
+from linkshed.sources.route_files import arrange_by_route, write_route_files
 from linkshed.sources.tables import Tables
 
 
@@ -17,7 +17,7 @@ def route_pair_files(
 ) -> DataFrame:
     """Store the coming week's stop pairs by route in ``stop_pairs``, and account per route for what was stored."""
     tables = Tables(spark, data_dir)
-    pairs = stop_pairs(tables["stop_times"], assign_files(week_trips(tables, as_of)), cluster_by=[BUCKET, SHARD])
+    pairs = stop_pairs(tables["stop_times"], week_trips(tables, as_of), arrange=arrange_by_route)
     stored = write_route_files(pairs, f"{output_folder(spark, output_dir, 'route_pair_files')}/stop_pairs")
     return stored.groupBy("route_short_name").agg(
         F.count("*").alias("pair_count"),

@@ -43,8 +43,8 @@ def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def expand_rows(rows: DataFrame, decode: Callable[..., Iterable[tuple]], schema: str, batch_rows: int) -> DataFrame:
-    """Replace each row by the tuples that ``decode(*row)`` yields.
+def expand_rows(rows: DataFrame, decode: Callable[..., Iterable[dict]], schema: str, batch_rows: int) -> DataFrame:
+    """Replace each row by the records that ``decode(*row)`` yields. Columns that a record lacks are null.
 
     They stream back in Arrow batches of ``batch_rows``, so a large download is never held decoded in memory.
     """
@@ -54,6 +54,6 @@ def expand_rows(rows: DataFrame, decode: Callable[..., Iterable[tuple]], schema:
         inputs = (row for batch in batches for row in zip(*batch.columns))
         outputs = (output for row in inputs for output in decode(*[value.as_py() for value in row]))
         while chunk := list(islice(outputs, batch_rows)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return rows.mapInArrow(expand, schema)

@@ -5,10 +5,10 @@ import io
 import zipfile
 from collections.abc import Collection, Iterator
 from functools import partial
-from operator import itemgetter
+from itertools import islice, zip_longest
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.sources.downloads import expand_rows, open_zip
@@ -20,11 +20,12 @@ REQUIRED_TABLES = ("stops", "routes", "trips", "calendar", "stop_times")
 ENDING = ".txt"
 # Sections of the unpacked rows, beside one for each known table.
 MANIFEST, OTHER_TABLES = "manifest", "other_tables"
-RECORD_SCHEMA = (
-    "archive_id bigint, feed_id string, status string, table_name string, row_count bigint, "
-    "fields array<string>, extra_columns map<string, string>, section string"
+CHUNK_SCHEMA = (
+    "archive_id bigint, feed_id string, section string, table_name string, status string, row_count bigint, "
+    "extra_names array<string>, records array<array<string>>"
 )
-RECORDS_PER_BATCH = 20_000
+RECORDS_PER_CHUNK = 2000
+CHUNKS_PER_BATCH = 64
 MAX_FIELD_CHARACTERS = 2**31 - 1
 
 send_with_tasks(__name__)
@@ -47,7 +48,8 @@ def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFr
     """
     layouts = {name: (list(schema.types), dict(schema.aliases)) for name, schema in FEED_SCHEMAS.items()}
     decode = partial(_unpack_archive, layouts, tables)
-    return expand_rows(archives.select("archive_id", "feed_id", "zip_bytes"), decode, RECORD_SCHEMA, RECORDS_PER_BATCH)
+    chunks = expand_rows(archives.select("archive_id", "feed_id", "zip_bytes"), decode, CHUNK_SCHEMA, CHUNKS_PER_BATCH)
+    return chunks.withColumn("fields", F.explode_outer("records")).drop("records")
 
 
 def unpack_once(archives: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
@@ -62,13 +64,21 @@ def manifest(records: DataFrame) -> DataFrame:
 
 def feed_table(records: DataFrame, table: str) -> DataFrame:
     """One known table across all archives, typed. Columns it does not know are in ``extra_columns``."""
-    columns = [f"nullif(fields[{index}], '') AS {name}" for index, name in enumerate(FEED_SCHEMAS[table].types)]
-    return typed(_section(records, table).selectExpr("archive_id", "feed_id", *columns, "extra_columns"), table)
+    columns = [F.col("fields")[index].alias(name) for index, name in enumerate(FEED_SCHEMAS[table].types)]
+    text = _section(records, table).select("archive_id", "feed_id", *columns, _extra_fields().alias("extra_columns"))
+    return typed(text, table)
 
 
 def other_tables(records: DataFrame) -> DataFrame:
     """The records of unknown tables, each as a map of text ``fields`` by column name."""
-    return _section(records, OTHER_TABLES).selectExpr("archive_id", "feed_id", "table_name", "extra_columns AS fields")
+    unknown = _section(records, OTHER_TABLES)
+    return unknown.select("archive_id", "feed_id", "table_name", _extra_fields().alias("fields"))
+
+
+def _extra_fields() -> Column:
+    """The fields that follow a record's known ones, by column name."""
+    extras = F.size("extra_names")
+    return F.map_from_arrays("extra_names", F.slice("fields", F.size("fields") - extras + 1, extras))
 
 
 def _section(records: DataFrame, name: str) -> DataFrame:
@@ -87,30 +97,32 @@ def _status(archive: zipfile.ZipFile | None) -> str:
 
 def _unpack_archive(
     layouts: dict, tables: Collection[str] | None, archive_id: int, feed_id: str, content: bytes | None
-) -> Iterator[tuple]:
+) -> Iterator[dict]:
     archive = open_zip(content)
     status = _status(archive)
+    source = {"archive_id": archive_id, "feed_id": feed_id}
     if status != OK:
-        yield archive_id, feed_id, status, None, None, None, None, MANIFEST
+        yield {**source, "section": MANIFEST, "status": status}
         return
     for table in sorted(name for name in _table_names(archive) if tables is None or name in tables):
         section, count = table if table in layouts else OTHER_TABLES, 0
-        for fields, extras in _records(archive, table, *layouts.get(table, ([], {}))):
-            count += 1
-            yield archive_id, feed_id, None, table, None, fields, extras, section
-        yield archive_id, feed_id, status, table, count, None, None, MANIFEST
+        for extra_names, records in _chunks(archive, table, *layouts.get(table, ([], {}))):
+            count += len(records)
+            yield {**source, "section": section, "table_name": table, "extra_names": extra_names, "records": records}
+        yield {**source, "section": MANIFEST, "table_name": table, "status": status, "row_count": count}
 
 
-def _records(archive: zipfile.ZipFile, table: str, known: list[str], aliases: dict[str, str]) -> Iterator[tuple]:
-    """Each record of one file as its ``known`` fields in that order, and its other fields by name."""
+def _chunks(archive: zipfile.ZipFile, table: str, known: list[str], aliases: dict[str, str]) -> Iterator[tuple]:
+    """One file's other column names, and its records with the ``known`` fields first, a chunk at a time.
+
+    A chunk is rearranged column by column. Empty fields, absent columns and the rest of a short record are None.
+    """
     csv.field_size_limit(MAX_FIELD_CHARACTERS)
     with io.TextIOWrapper(archive.open(table + ENDING), "utf-8-sig", errors="replace", newline="") as text:
         records = filter(None, csv.reader(text))
-        header = [name.strip() for name in next(records, [])]
-        places = {aliases.get(name, name): place for place, name in enumerate(header)}
-        # Records are padded past the header, and an absent column reads that padding.
-        pick = itemgetter(*[places.get(name, -1) for name in known]) if known else lambda _: None
-        extras = [(name, place) for name, place in places.items() if name not in known]
-        for record in records:
-            record += [None] * max(len(header) + 1 - len(record), 1)
-            yield pick(record), [(name, record[place] or None) for name, place in extras]
+        header = [aliases.get(name.strip(), name.strip()) for name in next(records, [])]
+        extra_names = [name for name in dict.fromkeys(header) if name not in known]
+        while chunk := list(islice(records, RECORDS_PER_CHUNK)):
+            columns = {name: [field or None for field in column] for name, column in zip(header, zip_longest(*chunk))}
+            absent = [None] * len(chunk)
+            yield extra_names, list(zip(*[columns.get(name, absent) for name in known + extra_names]))

@@ -9,27 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.toolkit.files import literal_pattern, replace_table
-from linkshed.toolkit.statistics import with_totals
 
-BUCKET, SHARD = "route_bucket", "route_shard"
-BUCKETS = 64
-TRIPS_PER_SHARD = 20_000
+BUCKET = "route_bucket"
+BUCKETS = 32
 
 
 def _bucket(name: Column) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(BUCKETS)).cast("int")
 
 
-def assign_files(trips: DataFrame) -> DataFrame:
-    """Add the bucket of each trip's route, and a shard that shares a busy bucket out between writing tasks."""
-    bucketed = trips.withColumn(BUCKET, _bucket(F.col("route_short_name")))
-    sized = with_totals(bucketed, [BUCKET], shards=F.ceil(F.count("*") / TRIPS_PER_SHARD))
-    return sized.withColumn(SHARD, F.expr("pmod(xxhash64(trip_id), shards)")).drop("shards")
+def arrange_by_route(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together with its routes in order. Spark shares a busy bucket out between tasks."""
+    bucketed = rows.withColumn(BUCKET, _bucket(F.col("route_short_name")))
+    return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "route_short_name").drop(BUCKET)
 
 
 def write_route_files(pairs: DataFrame, path: str) -> DataFrame:
-    """Store pairs that carry their route's bucket in place of an earlier run's, and return the stored rows."""
-    return replace_table(pairs.drop(SHARD), path, BUCKET).drop(BUCKET)
+    """Store pairs in place of an earlier run's, and return the stored rows. See :func:`arrange_by_route`."""
+    return replace_table(pairs.withColumn(BUCKET, _bucket(F.col("route_short_name"))), path, BUCKET).drop(BUCKET)
 
 
 def read_route(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.functions.labels import UNNAMED_LOCALITY
-from linkshed.functions.projections import is_supported, to_lon_lat
+from linkshed.functions.projections import is_supported, to_lon_lat, wgs84_twin
 from linkshed.sources.downloads import expand_rows, open_zip
 from linkshed.sources.schemas import GEOMETRY
 from linkshed.toolkit.files import literal_pattern
@@ -59,6 +59,11 @@ def decode_folder(spark: SparkSession, folder: str) -> DataFrame:
     return expand_rows(parts, lambda key, files: _decode(key, dict(files)), RECORD_SCHEMA, FEATURES_PER_BATCH)
 
 
+def accept_aligned_datums(decoded: DataFrame) -> DataFrame:
+    """Take national datums that lie within about two metres of WGS 84 for WGS 84 itself, instead of rejecting them."""
+    return decoded.withColumn("crs", wgs84_twin(F.col("crs")))
+
+
 def boundaries(decoded: DataFrame) -> DataFrame:
     """The records of accepted shapefiles, in longitude and latitude, with blank codes null and names filled."""
     return decoded.where(F.col("record_number").isNotNull() & is_supported("crs")).select(
@@ -82,37 +87,34 @@ def with_feature_ids(records: DataFrame) -> DataFrame:
     return records.select(F.monotonically_increasing_id().alias("feature_id"), "*")
 
 
-def _decode_zip(archive_id: int, content: bytes | None) -> Iterator[tuple]:
+def _decode_zip(archive_id: int, content: bytes | None) -> Iterator[dict]:
     archive = open_zip(content)
     if archive is None:
-        return iter([_description(archive_id, problem="not a readable ZIP")])
+        return iter([{"archive_id": archive_id, "problem": "not a readable ZIP"}])
     names = [name for name in archive.namelist() if not name.startswith("__MACOSX/")]
     stem = next((splitext(name)[0].lower() for name in names if name.lower().endswith(".shp")), None)
     members = {splitext(name)[1].lower(): name for name in names if splitext(name)[0].lower() == stem}
     return _decode(archive_id, {ending: archive.read(name) for ending, name in members.items() if ending in PARTS})
 
 
-def _description(archive_id: int, problem: str | None = None, crs: str | None = None) -> tuple:
-    return archive_id, problem, crs, None, None, None, None
-
-
-def _decode(archive_id: int, parts: dict[str, bytes]) -> Iterator[tuple]:
+def _decode(archive_id: int, parts: dict[str, bytes]) -> Iterator[dict]:
     missing = [ending for ending in REQUIRED_PARTS if ending not in parts]
     if missing:
-        yield _description(archive_id, problem=f"no {missing[0]} file")
+        yield {"archive_id": archive_id, "problem": f"no {missing[0]} file"}
         return
     try:
         attributes = _attributes(parts[".dbf"], _encoding(parts.get(".cpg", b"")))
         records = list(zip(attributes, _shapes(parts[".shp"]), strict=True))
     except (ValueError, struct.error) as error:
-        yield _description(archive_id, problem=f"malformed shapefile: {error}")
+        yield {"archive_id": archive_id, "problem": f"malformed shapefile: {error}"}
         return
     name = re.search(r'"([^"]*)"', parts[".prj"].decode(DEFAULT_ENCODING))
-    crs = name[1] if name else ""
-    yield _description(archive_id, crs=crs)
+    source = {"archive_id": archive_id, "crs": name[1] if name else ""}
+    yield source
     for number, (fields, rings) in enumerate(records, 1):
         if fields is not None:
-            yield archive_id, None, crs, number, fields.get("loc_code"), fields.get("locality"), _assemble(rings)
+            labels = {"loc_code": fields.get("loc_code"), "locality": fields.get("locality")}
+            yield {**source, "record_number": number, **labels, "geom": _assemble(rings)}
 
 
 def _encoding(code_page: bytes) -> str:

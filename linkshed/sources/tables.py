@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read ``table`` as it is stored at ``path``.
 
     A path ending in ``.txt`` or ``.csv`` is CSV. Downloads may be a folder of ZIP files, and ``localities``
-    a folder that holds a shapefile. Anything else is Parquet.
+    a shapefile in a folder or a ZIP file. Anything else is Parquet.
     """
     path = path.rstrip("/")
     if path.endswith(CSV_ENDINGS):
@@ -30,15 +30,19 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         if table in DOWNLOAD_TABLES:
             return read_zip_files(spark, path)
         if table == "localities":
-            return _read_shapefile_folder(spark, path)
+            return _read_shapefile(spark, path)
     return spark.read.parquet(literal_pattern(path))
 
 
-def _read_shapefile_folder(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = stash(shapefiles.decode_folder(spark, folder))
+def _read_shapefile(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".zip"):
+        decoded = shapefiles.decode_archives(read_zip_files(spark, path))
+    else:
+        decoded = shapefiles.decode_folder(spark, path)
+    decoded = stash(shapefiles.accept_aligned_datums(decoded))
     rejected = shapefiles.rejections(decoded).first()
     if rejected or decoded.isEmpty():
-        raise ValueError(f"Cannot use the boundaries in {folder}: {rejected.reason if rejected else 'no shapefile'}")
+        raise ValueError(f"Cannot use the boundaries in {path}: {rejected.reason if rejected else 'no shapefile'}")
     return stash(shapefiles.with_feature_ids(shapefiles.boundaries(decoded)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkshed.toolkit.joins import join_null_safe
-from linkshed.toolkit.workspace import checkpoint
+from linkshed.toolkit.workspace import checkpoint, stash
 
 GROUP_LIMIT_SETTING = "spark.linkshed.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -88,7 +88,7 @@ class OrderedGroups:
         large = counted.where(f"count > {limit}").drop("count")
         if large.isEmpty():
             return cls(tuple(keys), tuple(order), rows)
-        large = checkpoint(large)
+        large = stash(large)
         ordinary, oversized = (join_null_safe(rows, large, keys, how) for how in ("left_anti", "left_semi"))
         return cls(tuple(keys), tuple(order), ordinary, oversized)
 
@@ -96,6 +96,10 @@ class OrderedGroups:
         """All rows as one DataFrame."""
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
+    def only_ordinary(self) -> "OrderedGroups":
+        """Leave out the oversized groups, for a caller that has a better way to handle them."""
+        return replace(self, oversized=None)
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Apply a transformation that never combines rows of different groups."""
         return self._apply(step, step)

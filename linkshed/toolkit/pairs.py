@@ -28,13 +28,15 @@ def ordered_pairs(
     while they are still that small. An oversized group is cut into square tiles that spread over the cluster.
     """
     member = F.struct(position, *fields)
-    packed = groups.ordinary.groupBy(*groups.keys, *shared).agg(F.sort_array(F.collect_list(member)).alias("members"))
-    onward = f"slice(members, array_position(positions, origin.{position}), size(members))"
+    packed = groups.ordinary.groupBy(*groups.keys, *shared).agg(F.collect_list(member).alias("members"))
+    in_order = f"origin.{position} <= destination.{position}"
+    # Skipping the earlier members costs less than copying the later ones into an array of their own.
     pairs = (
         (while_packed(packed) if while_packed else packed)
-        .selectExpr("*", f"members.{position} AS positions")
-        .selectExpr("*", "explode(members) AS origin")
-        .selectExpr("* EXCEPT (members, positions)", f"explode({onward}) AS destination")
+        .withColumn("origin", F.explode("members"))
+        .withColumn("destination", F.explode("members"))
+        .where(in_order)
+        .drop("members")
     )
     if groups.oversized is None:
         return pairs
@@ -49,7 +51,7 @@ def ordered_pairs(
     )
     tile_pairs = (
         join_null_safe(origins, destinations.hint("merge"), [*groups.keys, "from_tile", "to_tile"])
-        .where(f"origin.{position} <= destination.{position}")
+        .where(in_order)
         .drop("from_tile", "to_tile")
     )
     return pairs.unionByName(tile_pairs, allowMissingColumns=True)

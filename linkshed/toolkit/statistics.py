@@ -47,6 +47,17 @@ def category_codes(rows: DataFrame, keys: Sequence[str], label: str, name: str)
     )
 
 
+def middle_values(keys: Sequence[str], value: str) -> Column:
+    """A non-null ``value`` on the one or two middle rows of each group, else null. Their mean is the median.
+
+    This suits a great many small groups, for which Spark's ``median`` spends most of its time on setting up a
+    buffer per group. It sorts instead, so a group need not fit in memory.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.when(F.row_number().over(in_order).between(size / 2, size / 2 + 1), F.col(value))
+
+
 def median_by_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact median of a non-null continuous ``value`` per group.
 

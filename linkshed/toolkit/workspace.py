@@ -51,10 +51,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, so that later steps prune it and know its real size."""
+    """Compute ``rows`` once into a Parquet table, so that later steps prune it and know its real size.
+
+    The table is removed when the application ends, or earlier by :func:`discarding_stashes`.
+    """
     path = new_folder(rows.sparkSession, "stash")
     _stashed.get([]).append((rows.sparkSession, path))
-    return replace_table(rows, path, *partition_by)
+    stored = replace_table(rows, path, *partition_by)
+    file_system, located = locate(rows.sparkSession, path)
+    file_system.deleteOnExit(located)
+    return stored
 
 
 @contextmanager
@@ -68,6 +74,7 @@ def discarding_stashes() -> Iterator[None]:
         _stashed.reset(token)
         for spark, path in created:
             file_system, located = locate(spark, path)
+            file_system.cancelDeleteOnExit(located)
             file_system.delete(located, True)
 
 
@@ -85,6 +92,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a table out by size if it is stored in too few splits to occupy the cluster. Others are not shuffled."""
+    too_few = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if too_few else scan
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialise a module's functions into the tasks that use them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
