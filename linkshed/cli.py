@@ -45,7 +45,15 @@ def _reading(annotation: Any) -> dict[str, Any]:
     if get_origin(annotation) is Mapping:
         key_type = get_args(annotation)[0]
         return {"type": lambda text: {key_type(k): v for k, v in json.loads(text).items()}, "metavar": "JSON"}
-    return {"type": date.fromisoformat if annotation is date else annotation}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    if annotation is date:
+        return {"type": _day, "metavar": "YYYY-MM-DD|today"}
+    return {"type": annotation}
+
+
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

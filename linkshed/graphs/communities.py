@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.components import follow_merges, relabel
-from linkshed.operators.graph import Graph
+from linkshed.graphs.components import follow_merges, relabel
+from linkshed.graphs.messages import Graph
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, stash
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.geometry import area_moments, locality_centroids, polygons
+from linkshed.operators.spatial.geometry import area_moments, locality_centroids, polygons
 from linkshed.toolkit.statistics import median_by_rank, pivot_measure
 from linkshed.toolkit.workspace import checkpoint
 

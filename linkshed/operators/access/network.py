@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkshed.operators.communities import communities
-from linkshed.operators.components import connected_components
-from linkshed.operators.connections import CODES
-from linkshed.operators.graph import shortest_paths
-from linkshed.operators.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
+from linkshed.graphs.communities import communities
+from linkshed.graphs.components import connected_components
+from linkshed.graphs.paths import shortest_paths
+from linkshed.operators.access.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
+from linkshed.operators.connections.rollup import CODES
 from linkshed.toolkit.joins import prefixed
 from linkshed.toolkit.statistics import rank_descending, with_totals
 from linkshed.toolkit.workspace import checkpoint

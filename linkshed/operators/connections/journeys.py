@@ -2,7 +2,7 @@
 
 A trip of n calls offers n(n-1)/2 journeys, so they are never stored or shuffled. An ordinary trip is packed into
 one row of arrays, and its journeys are unfolded in generated code straight into a partial aggregate. A trip too
-long for that is totalled in closed form by :mod:`linkshed.operators.visits`.
+long for that is totalled in closed form by :mod:`linkshed.operators.connections.visits`.
 
 If a trip links two zones at all, it links its first departure in one to its last arrival in the other. Counting
 only that journey counts distinct trips without a distinct aggregate.
@@ -17,9 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.functions.measures import hundredths_of_minutes
-from linkshed.operators.calls import BOARDING_RULES, MAY_ALIGHT, MAY_BOARD, TIMED_CALL_ORDER, by_trip, in_call_order
-from linkshed.operators.visits import visit_journeys
-from linkshed.operators.zoning import Zoning
+from linkshed.operators.connections.visits import visit_journeys
+from linkshed.operators.spatial.zoning import Zoning
+from linkshed.operators.timetable.calls import (
+    BOARDING_RULES,
+    MAY_ALIGHT,
+    MAY_BOARD,
+    TIMED_CALL_ORDER,
+    by_trip,
+    in_call_order,
+)
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")

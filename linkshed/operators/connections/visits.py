@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.calls import in_call_order
+from linkshed.operators.timetable.calls import in_call_order
 from linkshed.toolkit.ordered import Fold, OrderedGroups, greatest, least, nearest, total
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.workspace import stash

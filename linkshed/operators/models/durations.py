@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.functions.sphere import distance_sql
-from linkshed.operators.calls import TIMED_CALL_ORDER, end_calls, in_call_order, span_columns
-from linkshed.operators.geometry import located_stops
+from linkshed.operators.spatial.geometry import located_stops
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, end_calls, in_call_order, span_columns
 from linkshed.toolkit.joins import union_all
 from linkshed.toolkit.ordered import nearest
 from linkshed.toolkit.statistics import with_totals

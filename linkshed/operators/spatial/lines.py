@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import day_count
 from linkshed.functions.sphere import distance_m, distance_sql, valid_position
-from linkshed.operators.containment import points_in_features
-from linkshed.operators.geometry import SEGMENT, cells_along, polygon_edges, polygons, undirected
+from linkshed.operators.spatial.containment import points_in_features
+from linkshed.operators.spatial.geometry import SEGMENT, cells_along, polygon_edges, polygons, undirected
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 
 # About 200 metres: few enough borders per cell, and few enough cells per street-length segment.

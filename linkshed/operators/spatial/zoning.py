@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.containment import points_in_features
-from linkshed.operators.geometry import normalize_boundaries, stop_points
+from linkshed.operators.spatial.containment import points_in_features
+from linkshed.operators.spatial.geometry import normalize_boundaries, stop_points
 from linkshed.toolkit.joins import prefixed
 from linkshed.toolkit.workspace import stash
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, pack_days, unpack_days
+from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, pack_days, unpack_days
 from linkshed.functions.measures import not_below_zero, travel_minutes
-from linkshed.operators.service import named
+from linkshed.operators.timetable.service import named
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.statistics import with_totals

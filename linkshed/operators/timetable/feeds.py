@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.calls import TIMED_CALL_ORDER
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER
 from linkshed.sources.feed_archives import INCOMPLETE, OK, UNREADABLE
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 

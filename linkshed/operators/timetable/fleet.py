@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.service import named
+from linkshed.operators.timetable.service import named
 from linkshed.toolkit.ordered import OrderedGroups, greatest
 
 

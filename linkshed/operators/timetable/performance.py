@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAY_TYPES, WEEKDAYS, WEEKEND_DAYS, day_count
 from linkshed.functions.sphere import distance_m
-from linkshed.operators.calls import MAY_BOARD, TIMED_CALL_ORDER, by_trip, in_call_order
-from linkshed.operators.geometry import located_stops
-from linkshed.operators.service import named
+from linkshed.operators.spatial.geometry import located_stops
+from linkshed.operators.timetable.calls import MAY_BOARD, TIMED_CALL_ORDER, by_trip, in_call_order
+from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import prefixed
 from linkshed.toolkit.ordered import nearest
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs

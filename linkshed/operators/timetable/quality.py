@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.functions.sphere import valid_position
-from linkshed.operators.calls import TIMED_CALL_ORDER, in_call_order
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, in_call_order
 from linkshed.sources.schemas import SCHEMAS, typed, with_known_columns
 from linkshed.toolkit.joins import union_all
 from linkshed.toolkit.ordered import nearest

@@ -7,8 +7,8 @@ Rides are never listed; running minima along each trip stand in for them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.calls import TIMED_CALL_ORDER, by_trip, in_call_order
-from linkshed.operators.service import named
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, by_trip, in_call_order
+from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import join_null_safe, union_all
 from linkshed.toolkit.ordered import OrderedGroups, greatest, least
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs

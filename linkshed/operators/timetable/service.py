@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.functions.days import DAY_TYPES, DAYS, day_type_flags, full_coverage_flags, pack_days, service_week
+from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, full_coverage_flags, pack_days, service_week
 
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
 

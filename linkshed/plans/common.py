@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators import service
+from linkshed.operators.timetable import service
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.workspace import new_folder
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from linkshed.defaults import AS_OF, HUB
 from linkshed.functions.days import service_week
-from linkshed.operators import connections, service
-from linkshed.operators.geometry import normalize_boundaries
-from linkshed.operators.hub import accessibility_quadrants, inbound_links
-from linkshed.operators.quality import table_row_counts
-from linkshed.operators.zoning import Zoning
+from linkshed.operators.access.hub import accessibility_quadrants, inbound_links
+from linkshed.operators.connections import changes, rollup
+from linkshed.operators.spatial.geometry import normalize_boundaries
+from linkshed.operators.spatial.zoning import Zoning
+from linkshed.operators.timetable import service
+from linkshed.operators.timetable.quality import table_row_counts
 from linkshed.plans.common import output_folder, week_trips
 from linkshed.plans.connections.queries import week_totals
 from linkshed.sources.delimited import write_summary_csv
@@ -50,7 +51,7 @@ def transit_summary(
     folder = output_folder(spark, output_dir, "transit_summary")
     summary, *_ = run_together(
         spark,
-        lambda: write_summary_csv(connections.summarize(week_totals(tables, as_of)), f"{folder}/transit_summary.csv"),
+        lambda: write_summary_csv(rollup.summarize(week_totals(tables, as_of)), f"{folder}/transit_summary.csv"),
         lambda: replace_table(normalize_boundaries(inputs["localities"]), f"{folder}/boundaries"),
         lambda: _report_run(inputs, as_of, f"{folder}/run_report"),
     )
@@ -103,11 +104,11 @@ def weekly_summary_backfill(
         any_week = union_all(services.values()).drop("week_start", "week_end").distinct()
         trips = service.route_trips(service.active_trips(tables["trips"], any_week), tables["routes"])
         zoning = Zoning.of(tables["stops"], tables["localities"])
-        totals = stash(connections.pattern_totals(tables["stop_times"], trips, zoning, by=["service_id"]))
+        totals = stash(rollup.pattern_totals(tables["stop_times"], trips, zoning, by=["service_id"]))
 
         def build(name: str) -> None:
-            week = connections.add_up(totals.join(services[name], "service_id", "left_semi"))
-            replace_table(connections.summarize(week), f"{path}/{name}")
+            week = rollup.add_up(totals.join(services[name], "service_id", "left_semi"))
+            replace_table(rollup.summarize(week), f"{path}/{name}")
 
         run_together(spark, *[partial(build, name) for name in pending])
 
@@ -125,12 +126,12 @@ def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "summary_merge")
-    target = KeyedTable(spark, f"{folder}/links", connections.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
+    target = KeyedTable(spark, f"{folder}/links", rollup.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
     target.overwrite(0, tables["published_links"])
 
-    compared = stash(connections.compare_summaries(target.read(), connections.summarize(week_totals(tables, as_of))))
+    compared = stash(changes.compare_summaries(target.read(), rollup.summarize(week_totals(tables, as_of))))
     report = compared.selectExpr(
-        *connections.SUMMARY_KEY,
+        *rollup.SUMMARY_KEY,
         "change",
         "old.number_of_trips_per_day AS old_trips",
         "new.number_of_trips_per_day AS new_trips",
@@ -140,7 +141,7 @@ def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     report = replace_table(report, f"{folder}/merge_report")
     differences = compared.where("change != 'unchanged'")
     if not differences.isEmpty():
-        upserts = differences.where("change != 'deleted'").select(*connections.SUMMARY_KEY, "new.*")
+        upserts = differences.where("change != 'deleted'").select(*rollup.SUMMARY_KEY, "new.*")
         target.upsert(target.versions()[-1] + 1, upserts, cleared=differences.where("change = 'deleted'"))
     return report
 
@@ -160,10 +161,10 @@ def incremental_route_refresh(
     zoning = Zoning.of(tables["stops"], tables["localities"])
 
     def by_route(trips: DataFrame) -> DataFrame:
-        totals = connections.pattern_totals(tables["stop_times"], trips, zoning)
-        return connections.od_by_route(connections.od_by_day_pattern(totals))
+        totals = rollup.pattern_totals(tables["stop_times"], trips, zoning)
+        return rollup.od_by_route(rollup.od_by_day_pattern(totals))
 
-    outcomes = stash(connections.route_changes(tables["stop_times"], old_trips, new_trips))
+    outcomes = stash(changes.route_changes(tables["stop_times"], old_trips, new_trips))
     changed = outcomes.where("outcome != 'kept'")
     rebuilt = by_route(new_trips.join(changed, "route_short_name", "left_semi"))
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import AS_OF, HUB, TYPICAL_DAY
 from linkshed.functions.days import service_week
-from linkshed.operators import connections, service
-from linkshed.operators.journeys import BOARDABLE, TIMED, JourneyRules
-from linkshed.operators.zoning import Zoning, stops_in_localities
+from linkshed.operators.connections import rollup, views
+from linkshed.operators.connections.journeys import BOARDABLE, TIMED, JourneyRules
+from linkshed.operators.spatial.zoning import Zoning, stops_in_localities
+from linkshed.operators.timetable import service
 from linkshed.plans.common import week_trips
 from linkshed.sources.tables import Tables
 
@@ -16,41 +17,41 @@ from linkshed.sources.tables import Tables
 def week_totals(tables: Tables, as_of: date, rules: JourneyRules = TIMED) -> DataFrame:
     """The week's additive journey totals, from which every stage of the summary follows."""
     zoning = Zoning.of(tables["stops"], tables["localities"])
-    return connections.pattern_totals(tables["stop_times"], week_trips(tables, as_of), zoning, rules)
+    return rollup.pattern_totals(tables["stop_times"], week_trips(tables, as_of), zoning, rules)
 
 
 def pair_localities(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every stop-to-stop journey with the localities at its ends, for tracing a summary row to its trips."""
     tables = Tables(spark, data_dir)
     placed = stops_in_localities(tables["stops"], tables["localities"])
-    return connections.pair_localities(tables["stop_times"], week_trips(tables, as_of), placed)
+    return views.pair_localities(tables["stop_times"], week_trips(tables, as_of), placed)
 
 
 def od_by_day_pattern(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Trips and mean travel time between localities, for each route and pattern of service days."""
-    return connections.od_by_day_pattern(week_totals(Tables(spark, data_dir), as_of))
+    return rollup.od_by_day_pattern(week_totals(Tables(spark, data_dir), as_of))
 
 
 def od_by_route(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Typical daily trips and travel time between localities for each route."""
-    return connections.od_by_route(od_by_day_pattern(spark, data_dir, as_of))
+    return rollup.od_by_route(od_by_day_pattern(spark, data_dir, as_of))
 
 
 def od_by_mode(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The summary before rounding, including journeys within one locality."""
-    return connections.od_by_mode(od_by_route(spark, data_dir, as_of))
+    return rollup.od_by_mode(od_by_route(spark, data_dir, as_of))
 
 
 def boardable_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The connection summary of only those journeys that passengers may both board and leave."""
-    return connections.summarize(week_totals(Tables(spark, data_dir), as_of, BOARDABLE))
+    return rollup.summarize(week_totals(Tables(spark, data_dir), as_of, BOARDABLE))
 
 
 def od_by_hour(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY) -> DataFrame:
     """How frequency and travel time between localities vary through one day."""
     tables = Tables(spark, data_dir)
     zoning = Zoning.of(tables["stops"], tables["localities"], by=["loc_code"])
-    return connections.od_by_hour(tables["stop_times"], service.running_on(week_trips(tables, as_of), day), zoning)
+    return views.od_by_hour(tables["stop_times"], service.running_on(week_trips(tables, as_of), day), zoning)
 
 
 def daily_od_trips(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -60,11 +61,11 @@ def daily_od_trips(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     dates = service.service_dates(tables["calendar"], tables["calendar_dates"], week)
     trips = service.route_trips(tables["trips"], tables["routes"])
     zoning = Zoning.of(tables["stops"], tables["localities"], by=["loc_code"])
-    return connections.daily_od_trips(tables["stop_times"], trips, dates, zoning, week[0])
+    return views.daily_od_trips(tables["stop_times"], trips, dates, zoning, week[0])
 
 
 def route_criticality(spark: SparkSession, data_dir: str, as_of: date = AS_OF, hub: str = HUB) -> DataFrame:
     """The direct weekday connections that would vanish if each route were withdrawn."""
     tables = Tables(spark, data_dir)
     zoning = Zoning.of(tables["stops"], tables["localities"])
-    return connections.route_criticality(tables["stop_times"], week_trips(tables, as_of), zoning, hub)
+    return views.route_criticality(tables["stop_times"], week_trips(tables, as_of), zoning, hub)

@@ -1,13 +1,15 @@
 """Jobs that publish the hub analyses as tables and map layers."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
-from linkshed.operators import hub as analyses
-from linkshed.operators.maps import attach_geometry, hub_geometry
+from linkshed.functions.labels import MODES
+from linkshed.operators.access import hub as analyses
+from linkshed.operators.access.maps import attach_geometry, hub_geometry
 from linkshed.plans.common import output_folder
 from linkshed.sources.geojson import geojson_feature, write_features
 from linkshed.sources.tables import Tables
@@ -26,6 +28,7 @@ def hub_access_report(
     minutes: int = TIME_BUDGET_MINUTES,
     summary: str | None = None,
     boundaries: str | None = None,
+    mode_names: Mapping[int, str] = MODES,
 ) -> DataFrame:
     """The analysis job: write every table and map layer on access to one hub, and list their sizes.
 
@@ -36,7 +39,7 @@ def hub_access_report(
     tables = Tables(spark, data_dir, published_links=summary, localities=boundaries)
     localities = tables["localities"]
     folder = output_folder(spark, output_dir, "hub_access_report")
-    links = stash(analyses.inbound_links(tables["published_links"], hub))
+    links = stash(analyses.inbound_links(tables["published_links"], hub, mode_names))
     quadrants = stash(analyses.accessibility_quadrants(links).drop("hub"))
     report = {
         "direct_connections": analyses.direct_connections,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
 from linkshed.functions.labels import BUS, MODES, RAIL, WEEKDAY
-from linkshed.operators import hub as analyses
-from linkshed.operators import maps
+from linkshed.operators.access import maps
+from linkshed.operators.access import hub as analyses
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.statistics import rank_descending
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.defaults import AS_OF
-from linkshed.operators import connections, service
-from linkshed.operators.feeds import feed_status, with_global_ids
-from linkshed.operators.geometry import describe_geometry
-from linkshed.operators.quality import with_unreadable_count
-from linkshed.operators.zoning import Zoning
+from linkshed.operators.connections import rollup
+from linkshed.operators.spatial.geometry import describe_geometry
+from linkshed.operators.spatial.zoning import Zoning
+from linkshed.operators.timetable import service
+from linkshed.operators.timetable.feeds import feed_status, with_global_ids
+from linkshed.operators.timetable.quality import with_unreadable_count
 from linkshed.plans.common import output_folder
 from linkshed.sources import feed_archives, shapefiles
 from linkshed.sources.delimited import write_summary_csv
@@ -91,10 +92,10 @@ def archives_to_summary(
 
     def summarize() -> DataFrame:
         trips = service.active_trips(feed["trips"], service.active_services(feed["calendar"], as_of))
-        trips = trips.join(feed["routes"].select("feed_id", "route_id", *connections.ROUTE), "route_id")
+        trips = trips.join(feed["routes"].select("feed_id", "route_id", *rollup.ROUTE), "route_id")
         zoning = Zoning.of(feed["stops"], localities)
-        totals = connections.pattern_totals(feed["stop_times"], trips, zoning, by=["feed_id"])
-        return write_summary_csv(connections.summarize(totals, by=["feed_id"]), f"{folder}/feed_summaries.csv")
+        totals = rollup.pattern_totals(feed["stop_times"], trips, zoning, by=["feed_id"])
+        return write_summary_csv(rollup.summarize(totals, by=["feed_id"]), f"{folder}/feed_summaries.csv")
 
     return run_together(spark, summarize, report_skipped)[0]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators.feeds import successive_downloads, version_diff
+from linkshed.operators.timetable.feeds import successive_downloads, version_diff
 from linkshed.sources import shapefiles
 from linkshed.sources.feed_archives import feed_table, manifest, unpack, unpack_once
 from linkshed.sources.tables import Tables

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators import durations, profiles
+from linkshed.operators.models import durations, profiles
 from linkshed.plans.common import output_folder
 from linkshed.plans.models.queries import trip_features
 from linkshed.sources.tables import Tables

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators import durations
-from linkshed.operators.service import route_trips
+from linkshed.operators.models import durations
+from linkshed.operators.timetable.service import route_trips
 from linkshed.sources.tables import Tables
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import HUB
-from linkshed.operators import graph, network
+from linkshed.graphs.pagerank import pagerank
+from linkshed.graphs.reach import neighbourhood_sizes
+from linkshed.operators.access import network
 from linkshed.sources.tables import Tables
 
 
@@ -55,7 +57,7 @@ def network_components(spark: SparkSession, data_dir: str, hub: str = HUB) -> Da
 def locality_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Each locality's importance in the weekday network, as PageRank by trips, to find candidate hubs."""
     links = _links(spark, data_dir)
-    scores = graph.pagerank(network.locality_nodes(links), network.weekday_rides(links), damping)
+    scores = pagerank(network.locality_nodes(links), network.weekday_rides(links), damping)
     return scores.withColumnRenamed("node", "loc_code")
 
 
@@ -67,5 +69,5 @@ def locality_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_network_reach(spark: SparkSession, data_dir: str, max_rides: int = 3) -> DataFrame:
     """An estimate of how many localities each one reaches on weekdays with each number of rides."""
     links = _links(spark, data_dir)
-    sizes = graph.neighbourhood_sizes(network.locality_nodes(links), network.weekday_rides(links), max_rides)
+    sizes = neighbourhood_sizes(network.locality_nodes(links), network.weekday_rides(links), max_rides)
     return sizes.toDF("loc_code", "max_rides", "reachable_localities")

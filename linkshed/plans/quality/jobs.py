@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from linkshed.operators import quality
+from linkshed.operators.timetable import quality
 from linkshed.plans.common import output_folder
 from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators import fleet, quality
+from linkshed.operators.timetable import fleet, quality
 from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
 

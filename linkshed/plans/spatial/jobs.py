@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators import zoning
-from linkshed.operators.geometry import normalize_boundaries
+from linkshed.operators.spatial import zoning
+from linkshed.operators.spatial.geometry import normalize_boundaries
 from linkshed.plans.common import output_folder
 from linkshed.sources.geojson import write_features
 from linkshed.sources.tables import Tables

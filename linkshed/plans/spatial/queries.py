@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import AS_OF, WALK_METRES
-from linkshed.operators import coverage, geometry, lines, network, proximity, simplify, zoning
-from linkshed.operators.calls import trip_stop_times
+from linkshed.operators.access import network
+from linkshed.operators.spatial import coverage, geometry, lines, nearest, proximity, simplify, zoning
+from linkshed.operators.timetable.calls import trip_stop_times
 from linkshed.plans.common import scheduled_trips, week_trips
 from linkshed.sources.tables import Tables
 
@@ -29,7 +30,7 @@ def simplified_boundaries(spark: SparkSession, data_dir: str, tolerance: float =
 def nearest_locality(spark: SparkSession, data_dir: str, max_degrees: float = 0.01) -> DataFrame:
     """A suggested locality for each stop that the summary loses on a border, in a hole or outside the map."""
     tables = Tables(spark, data_dir)
-    return proximity.nearest_locality(tables["stops"], tables["localities"], max_degrees)
+    return nearest.nearest_locality(tables["stops"], tables["localities"], max_degrees)
 
 
 def neighbour_links(spark: SparkSession, data_dir: str) -> DataFrame:

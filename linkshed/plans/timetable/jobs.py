@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.defaults import AS_OF
-from linkshed.operators.calls import stop_pairs
+from linkshed.operators.timetable.calls import stop_pairs
 from linkshed.plans.common import output_folder, week_trips
 from linkshed.sources.route_files import arrange_by_route, write_route_files
 from linkshed.sources.tables import Tables

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import AS_OF, HUB_STOP, TYPICAL_DAY
-from linkshed.operators import calls, fleet, overlap, performance, routing, service
+from linkshed.operators.timetable import calls, fleet, overlap, performance, routing, service
 from linkshed.plans.common import scheduled_trips, week_trips
 from linkshed.sources.tables import Tables
 

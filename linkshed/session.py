@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs write a checkpoint per step; Spark drops each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state for ever, which must not have to fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job generates more classes than the default cache holds, and a regenerated class starts cold again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

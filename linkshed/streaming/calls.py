@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.defaults import AS_OF
-from linkshed.operators import connections
-from linkshed.operators.calls import TIMED_CALL_ORDER, trip_spans, trip_stop_times
-from linkshed.operators.journeys import ADDITIVE_TOTALS
-from linkshed.operators.performance import hourly_departures
-from linkshed.operators.zoning import Zoning
+from linkshed.operators.connections import rollup
+from linkshed.operators.connections.journeys import ADDITIVE_TOTALS
+from linkshed.operators.spatial.zoning import Zoning
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, trip_spans, trip_stop_times
+from linkshed.operators.timetable.performance import hourly_departures
 from linkshed.plans.common import output_folder, week_trips
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
@@ -64,10 +64,10 @@ def stream_transit_summary(
     folder = output_folder(spark, output_dir, "stream_transit_summary")
     trips = week_trips(tables, as_of)
     zoning = Zoning.of(tables["stops"], tables["localities"])
-    result = KeyedTable(spark, f"{folder}/result", connections.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
+    result = KeyedTable(spark, f"{folder}/result", rollup.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
 
     def share_of(calls: DataFrame) -> DataFrame:
-        return connections.between_localities(connections.pattern_totals(calls, trips, zoning))
+        return rollup.between_localities(rollup.pattern_totals(calls, trips, zoning))
 
     def update(arrivals: DataFrame, batch: int) -> None:
         replace_table(arrivals, f"{folder}/calls/batch={batch}")
@@ -80,13 +80,13 @@ def stream_transit_summary(
             change = change.union(share_of(earlier).withColumns({name: -F.col(name) for name in ADDITIVE_TOTALS}))
         change = stash(change)
 
-        totals = KeyedTable(spark, f"{folder}/totals", connections.CODES, change.schema)
-        touched = change.select(*connections.CODES).distinct()
-        stored = totals.read(batch - 1).join(touched, list(connections.CODES), "left_semi")
-        revised = connections.add_up(change.unionByName(stored))
+        totals = KeyedTable(spark, f"{folder}/totals", rollup.CODES, change.schema)
+        touched = change.select(*rollup.CODES).distinct()
+        stored = totals.read(batch - 1).join(touched, list(rollup.CODES), "left_semi")
+        revised = rollup.add_up(change.unionByName(stored))
         # Calls are only ever added, so a connection never disappears.
         run_together(
-            spark, lambda: totals.upsert(batch, revised), lambda: result.upsert(batch, connections.summarize(revised))
+            spark, lambda: totals.upsert(batch, revised), lambda: result.upsert(batch, rollup.summarize(revised))
         )
 
     calls = stream_table(tables, "stop_times", files_per_batch).select("trip_id", *TIMED_CALL_ORDER)

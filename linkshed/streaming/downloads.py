@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.operators.feeds import download_health, feed_status
+from linkshed.operators.timetable.feeds import download_health, feed_status
 from linkshed.plans.common import output_folder
 from linkshed.sources.feed_archives import OK, feed_table, manifest, unpack_once, with_status
 from linkshed.sources.keyed_table import KeyedTable

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_SALT = 128
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
@@ -14,6 +16,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """An inner join for keys that can be crowded on both sides. ``identity`` is a unique column of ``left``.
+
+    Spark splits a key whose input is large, but not one whose output is. Here each key gets as many salts as its
+    rows in ``left`` call for; those rows take one salt each, and its rows in ``right`` take all of them.
+    """
+    salts = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    left = left.join(salts, list(keys)).withColumn("_salt", F.pmod(F.xxhash64(identity), "_salts"))
+    right = right.join(salts, list(keys)).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    # Either side may be partitioned by the keys already, but must not stay so.
+    salted = [*keys, "_salt"]
+    left, right = (side.drop("_salts").repartition(*salted) for side in (left, right))
+    return left.join(right.hint("merge"), salted).drop("_salt")
+
+
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     """Prefix every column, so that one table can be joined as both ends of a journey."""
     return rows.toDF(*[prefix + name for name in rows.columns])

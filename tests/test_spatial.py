@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from linkshed.functions.days import DAYS
-from linkshed.operators import coverage
+from linkshed.operators.spatial import coverage
 from linkshed.plans.spatial import jobs, queries
 from linkshed.sources.tables import Tables
 from tests.support import brute_force

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from linkshed.operators.connections import SUMMARY_KEY
+from linkshed.operators.connections.rollup import SUMMARY_KEY
 from linkshed.plans.connections import jobs, queries
 from linkshed.plans.timetable.jobs import route_pair_files
 from linkshed.sources.keyed_table import KeyedTable
