@@ -13,20 +13,13 @@ The sums are whole numbers held as doubles: exact in any order of addition, yet
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.functions.measures import hundredths_of_minutes
 from linkshed.operators.connections.visits import visit_journeys
 from linkshed.operators.spatial.zoning import Zoning
-from linkshed.operators.timetable.calls import (
-    BOARDING_RULES,
-    MAY_ALIGHT,
-    MAY_BOARD,
-    TIMED_CALL_ORDER,
-    by_trip,
-    in_call_order,
-)
+from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, in_call_order
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
@@ -34,26 +27,33 @@ ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
 
 @dataclass(frozen=True)
 class JourneyRules:
-    """SQL expressions over a call: when a journey may leave it, and when one may end there; null if never.
+    """Which journeys count, and how they are grouped. The methods take a call as a struct."""
 
-    Journeys are totalled separately for each value of their first call's ``period``. ``reads`` lists the
-    columns that the expressions need beside the stop and the two times.
-    """
+    needs_times: bool = True
+    obeys_boarding_rules: bool = False
+    by_hour: bool = False
+
+    def departs(self, call: Column) -> Column:
+        """The second at which a journey may leave the call; null if none may."""
+        return self._time(call.departure_time_secs, call, "pickup_type")
+
+    def arrives(self, call: Column) -> Column:
+        """The second at which a journey may end at the call; null if none may."""
+        return self._time(call.arrival_time_secs, call, "drop_off_type")
 
-    departs: str = "departure_time_secs"
-    arrives: str = "arrival_time_secs"
-    period: str = "0"
-    reads: tuple[str, ...] = ()
+    def period(self, call: Column) -> Column:
+        """Journeys are totalled separately for each period of their first call."""
+        return F.floor(call.departure_time_secs / 3600).cast("int") if self.by_hour else F.lit(0)
+
+    def _time(self, secs: Column, call: Column, rule: str) -> Column:
+        secs = secs if self.needs_times else F.lit(0)
+        return F.when(allows(call[rule]), secs) if self.obeys_boarding_rules else secs
 
 
 TIMED = JourneyRules()
-TIMED_BY_HOUR = JourneyRules(period="int(departure_time_secs div 3600)")
-TIMED_OR_NOT = JourneyRules(departs="0", arrives="0")
-BOARDABLE = JourneyRules(
-    departs=f"if({MAY_BOARD}, departure_time_secs, NULL)",
-    arrives=f"if({MAY_ALIGHT}, arrival_time_secs, NULL)",
-    reads=BOARDING_RULES,
-)
+TIMED_BY_HOUR = JourneyRules(by_hour=True)
+TIMED_OR_NOT = JourneyRules(needs_times=False)
+BOARDABLE = JourneyRules(obeys_boarding_rules=True)
 
 
 def journey_totals(
@@ -65,14 +65,15 @@ def journey_totals(
     ``hundredths`` sums their times in hundredths of a minute, and ``fastest_minutes`` is the least time.
     The first three can be added up over disjoint sets of trips.
     """
-    placed = stop_times.select("trip_id", *TIMED_CALL_ORDER, *rules.reads).join(zoning.stops, "stop_id")
-    calls = by_trip(placed, trips, *by).withColumns(
-        {"departs": F.expr(rules.departs), "arrives": F.expr(rules.arrives), "period": F.expr(rules.period)}
-    )
-    ordered = in_call_order(calls, stop_times, MAX_PAIRED_ROWS)
-    journeys = _unfold(_pack(ordered.only_ordinary().numbered("position").rows(), by), by)
-    if ordered.oversized is not None:
-        journeys = journeys.unionByName(visit_journeys(ordered.oversized, by))
+    columns = CALL_ORDER if rules.obeys_boarding_rules else TIMED_CALL_ORDER
+    placed = stop_times.select("trip_id", *columns).join(zoning.stops, "stop_id")
+    calls, trips = in_call_order(placed, stop_times, MAX_PAIRED_ROWS), trips.select("trip_id", *by)
+
+    journeys = _unfold(_as_arrays(calls.packed(["zones"], trips), by, rules), by)
+    if calls.oversized is not None:
+        call = F.struct(*columns)
+        times = {"departs": rules.departs(call), "arrives": rules.arrives(call), "period": rules.period(call)}
+        journeys = journeys.unionByName(visit_journeys(calls.oversized.join(trips, "trip_id").withColumns(times), by))
 
     totals = journeys.groupBy(*by, "from_zone", "to_zone", "period").agg(
         F.count_if("counts_trip").alias("trips"),
@@ -83,36 +84,43 @@ def journey_totals(
     return zoning.label_ends(totals)
 
 
-def _pack(calls: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per trip, whose arrays have an entry for each call and zone of its stop.
+def _as_arrays(packed: DataFrame, by: Sequence[str], rules: JourneyRules) -> DataFrame:
+    """Each packed trip as parallel arrays, with an entry for each call and each zone of its stop.
 
-    Trips through the same zones are then brought together, so that their journeys collapse within one task.
+    Trips between the same zones are then brought together, so that their journeys collapse within one task.
     Spark splits that shuffle wherever too many trips are alike.
     """
-    call = F.struct(
-        "position",
-        "matches",
-        "departs",
-        "arrives",
-        F.when(F.isnotnull("departs"), F.struct("zone", "period")).alias("origin"),
-        F.when(F.isnotnull("arrives"), F.col("zone")).alias("destination"),
-    )
+
+    def entries(call: Column, position: Column) -> Column:
+        departs, arrives = rules.departs(call), rules.arrives(call)
+        period = rules.period(call).alias("period")
+        return F.transform(
+            call.zones,
+            lambda place: F.struct(
+                position.alias("position"),
+                place.matches.alias("matches"),
+                departs.alias("departs"),
+                arrives.alias("arrives"),
+                F.when(departs.isNotNull(), F.struct(place.zone.alias("zone"), period)).alias("origin"),
+                F.when(arrives.isNotNull(), place.zone).alias("destination"),
+            ),
+        )
+
+    # If the arrays could be null, Spark would add a test for that which builds them all over again.
     return (
-        calls.select("*", F.inline("zones"))
-        .groupBy("trip_id", *by)
-        .agg(F.sort_array(F.collect_list(call)).alias("calls"), F.xxhash64(F.min("zone"), F.max("zone")).alias("area"))
+        packed.withColumn("entries", F.coalesce(F.flatten(F.transform("members", entries)), F.array()))
         .selectExpr(
             *by,
-            "area",
-            "calls.position AS positions",
-            "calls.matches AS matches",
-            "calls.departs AS departures",
-            "calls.arrives AS arrivals",
-            "calls.origin AS origins",
-            "calls.destination AS destinations",
-            "reverse(calls.destination) AS backwards",
+            "entries.position AS positions",
+            "entries.matches AS matches",
+            "entries.departs AS departures",
+            "entries.arrives AS arrivals",
+            "entries.origin AS origins",
+            "entries.destination AS destinations",
+            "reverse(entries.destination) AS backwards",
+            "xxhash64(element_at(members, 1).zones, element_at(members, -1).zones) AS corridor",
         )
-        .hint("rebalance", *by, "area")
+        .hint("rebalance", *by, "corridor")
     )
 
 
@@ -121,12 +129,13 @@ def _unfold(packed: DataFrame, by: Sequence[str]) -> DataFrame:
     is_first = "array_position(origins, origin) = i + 1"
     is_last = "array_position(backwards, to_zone) = size(backwards) - j"
     seconds = F.expr("greatest(arrivals[j] - departures[i], 0)")
+    # The explodes are outer, or Spark would build the arrays a second time to test whether they are empty.
     return (
-        packed.selectExpr("*", "posexplode(origins) AS (i, origin)")
+        packed.selectExpr("*", "posexplode_outer(origins) AS (i, origin)")
         .where("origin IS NOT NULL")
         # A plain column would be evaluated lazily, once per journey instead of once per origin.
         .selectExpr("*", f"explode(array({is_first})) AS is_first")
-        .selectExpr("*", "posexplode(destinations) AS (j, to_zone)")
+        .selectExpr("*", "posexplode_outer(destinations) AS (j, to_zone)")
         .where("to_zone IS NOT NULL AND positions[i] < positions[j]")
         .select(
             *by,

@@ -12,7 +12,7 @@ Two rules apply to each single journey, and both survive the merge exactly:
   only calls with equal times are merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from linkshed.toolkit.ordered import Fold, OrderedGroups, greatest, least, neare
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.workspace import stash
 
+ENDS = ("origin", "destination")
 REMAINDERS = range(3)
 
 
@@ -31,25 +32,26 @@ def visit_journeys(calls: DataFrame, by: Sequence[str]) -> DataFrame:
     ``calls`` have the ``by`` columns, their stop's ``zones``, ``departs``, ``arrives`` and ``period``.
     """
     visits = stash(_merge_visits(_mark_visits(in_call_order(stash(calls))), by).rows())
-    fields = [name for name in visits.columns if name not in ("trip_id", "visit", *by)]
-
-    def measure(name: str) -> str:
-        between = _journeys("origin.out", "destination.in")[name]
-        return f"greatest(if(origin.visit = destination.visit, origin.inner_{name}, {between}), 0) AS {name}"
-
-    return (
-        ordered_pairs(OrderedGroups.of(visits, ["trip_id"], ["visit"], MAX_PAIRED_ROWS), "visit", fields, by)
-        .selectExpr(
-            *by,
+    fields = [name for name in visits.columns if name != "trip_id"]
+    pairs = ordered_pairs(OrderedGroups.of(visits, ["trip_id"], ["visit", "zone"], MAX_PAIRED_ROWS), fields)
+    onward = pairs.where("origin.visit < destination.visit")
+    # A visit to overlapping zones has a row for each, and its inner journeys link every two of them.
+    origins, destinations = (visits.select("trip_id", "visit", F.struct(*fields).alias(end)) for end in ENDS)
+    within = origins.join(destinations, ["trip_id", "visit"])
+
+    def describe(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        return rows.selectExpr(
+            *[f"origin.{name} AS {name}" for name in (*by, "period")],
             "origin.zone AS from_zone",
             "destination.zone AS to_zone",
-            "origin.period AS period",
             "origin.matches * destination.matches AS matches",
             "origin.is_first AND destination.is_last AS counts_trip",
-            *map(measure, ("journeys", "hundredths", "fastest_secs")),
+            *[f"greatest({value}, 0) AS {name}" for name, value in totals.items()],
         )
-        .where("journeys > 0")
-    )
+
+    between = _journeys("origin.out", "destination.in")
+    inner = {name: f"origin.inner_{name}" for name in between}
+    return describe(onward, between).unionByName(describe(within, inner)).where("journeys > 0")
 
 
 def _mark_visits(calls: OrderedGroups) -> OrderedGroups:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.sphere import distance_sql
 from linkshed.operators.spatial.geometry import located_stops
-from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, end_calls, in_call_order, span_columns
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, end_calls, in_call_order, sortable_call, span_columns
 from linkshed.toolkit.joins import union_all
 from linkshed.toolkit.ordered import nearest
 from linkshed.toolkit.statistics import with_totals
@@ -62,7 +62,7 @@ def trip_features(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
         .agg(
             F.expr("count_if(NOT stop_sequence <=> previous_sequence) AS call_count"),
             F.expr(f"sum(if(hop_km <= {MAX_HOP_KM}, hop_km, 0)) AS length_km"),
-            *end_calls(F.struct(*TIMED_CALL_ORDER)),
+            *end_calls(sortable_call()),
         )
         .join(trips, "trip_id")
         .select("trip_id", "route_id", "route_type", "call_count", "length_km", *span_columns())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, pack_days, unpack_days
 from linkshed.functions.measures import not_below_zero, travel_minutes
 from linkshed.operators.timetable.service import named
-from linkshed.toolkit.ordered import OrderedGroups, nearest
+from linkshed.toolkit.ordered import OrderedGroups, nearest, nulls_last
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, stash
@@ -19,9 +19,10 @@ BOARDING_RULES = ("pickup_type", "drop_off_type")
 CALL_ORDER = TIMED_CALL_ORDER + BOARDING_RULES
 CALL_COLUMNS = ("trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES)
 
-# In GTFS, a pickup or drop-off type of 1 forbids it; every other value, or none, allows it.
-MAY_BOARD = "NOT pickup_type <=> 1"
-MAY_ALIGHT = "NOT drop_off_type <=> 1"
+
+def allows(rule: Column) -> Column:
+    """Whether a pickup or drop-off type lets passengers on or off. In GTFS only 1 forbids it."""
+    return ~rule.eqNullSafe(1)
 
 
 def trip_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -76,17 +77,14 @@ def stop_pairs(
     has one row per ``stop_id``; its other columns are added for both ends. ``arrange`` partitions or sorts by
     route while each trip is still one row.
     """
-    shared = ["route_short_name", "route_type", "day_pattern"]
+    routes = named(trips).select("trip_id", "route_short_name", "route_type", pack_days().alias("day_pattern"))
     calls, details = stop_times.select(*CALL_COLUMNS), []
     if stop_details is not None:
         calls, details = calls.join(stop_details, "stop_id", "left"), stop_details.drop("stop_id").columns
-    calls = by_trip(calls, named(trips).withColumn("day_pattern", pack_days()), *shared)
-    numbered = in_call_order(calls, stop_times, MAX_PAIRED_ROWS).numbered("position")
     fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES, *details]
     minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
     return (
-        ordered_pairs(numbered, "position", fields, shared, arrange)
-        .where("origin.position < destination.position")
+        ordered_pairs(in_call_order(calls, stop_times, MAX_PAIRED_ROWS), fields, routes, arrange)
         .withColumns({"travel_time": minutes, **unpack_days("day_pattern")})
         .withColumns(day_type_flags())
         .selectExpr(
@@ -151,16 +149,14 @@ def trip_patterns(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def end_calls(call: Column) -> list[Column]:
-    """Aggregates for a trip's ``first`` and ``last`` call, given a struct of :data:`TIMED_CALL_ORDER`.
+def sortable_call() -> Column:
+    """A call as a struct that compares in call order."""
+    return F.struct(*nulls_last(TIMED_CALL_ORDER))
 
-    Structs compare nulls first, so each field is preceded by a flag that puts its nulls last.
-    """
-    fields = []
-    for name in TIMED_CALL_ORDER:
-        fields += [call[name].isNull().alias(f"no_{name}"), call[name].alias(name)]
-    comparable = F.when(call.isNotNull(), F.struct(*fields))
-    return [F.min(comparable).alias("first"), F.max(comparable).alias("last")]
+
+def end_calls(call: Column) -> list[Column]:
+    """Aggregates for a trip's ``first`` and ``last`` call, given each :func:`sortable_call`."""
+    return [F.min(call).alias("first"), F.max(call).alias("last")]
 
 
 def span_columns() -> list[Column]:
@@ -181,7 +177,7 @@ def trip_spans(stop_times: DataFrame) -> DataFrame:
     A stream cannot count distinct values, so the first sighting of each sequence number becomes a row of
     its own that a plain count can take.
     """
-    calls = stop_times.select("trip_id", F.struct(*TIMED_CALL_ORDER).alias("call"))
+    calls = stop_times.select("trip_id", sortable_call().alias("call"))
     sequences = stop_times.select("trip_id", "stop_sequence").dropDuplicates()
     return (
         calls.unionByName(sequences, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.days import DAY_TYPES, WEEKDAYS, WEEKEND_DAYS, day_count
 from linkshed.functions.sphere import distance_m
 from linkshed.operators.spatial.geometry import located_stops
-from linkshed.operators.timetable.calls import MAY_BOARD, TIMED_CALL_ORDER, by_trip, in_call_order
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, allows, by_trip, in_call_order
 from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import prefixed
 from linkshed.toolkit.ordered import nearest
@@ -22,8 +22,8 @@ SKETCH_PRECISION = 12
 def departures(timetable: DataFrame, *keep: str) -> DataFrame:
     """The distinct timed departures (stop, trip and second) that passengers may board. Also works on a stream."""
     identity = ["stop_id", "trip_id", "departure_time_secs"]
-    boardable = timetable.where(f"stop_id IS NOT NULL AND departure_time_secs IS NOT NULL AND {MAY_BOARD}")
-    return boardable.select(*identity, *keep).dropDuplicates()
+    boardable = F.isnotnull("stop_id") & F.isnotnull("departure_time_secs") & allows(F.col("pickup_type"))
+    return timetable.where(boardable).select(*identity, *keep).dropDuplicates()
 
 
 def hourly_departures(timetable: DataFrame) -> DataFrame:
@@ -113,14 +113,15 @@ def stop_reach(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     Trips with the same list of stops are expanded once and weighted.
     """
     calls = stop_times.select("trip_id", "stop_sequence", "arrival_time_secs", "stop_id").where("stop_id IS NOT NULL")
-    ordered = in_call_order(by_trip(calls, named(trips)), stop_times, MAX_PAIRED_ROWS)
+    ordered = in_call_order(calls, stop_times, MAX_PAIRED_ROWS)
 
     def merge_equal(packed: DataFrame) -> DataFrame:
-        return packed.groupBy(F.sort_array("members").alias("members")).agg(F.count("*").alias("copies"))
+        patterns = packed.groupBy(F.col("members.stop_id").alias("stop_id")).agg(F.count("*").alias("copies"))
+        return patterns.select(F.arrays_zip("stop_id").alias("members"), "copies")
 
     reached = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("destination.stop_id"), SKETCH_PRECISION))
     return (
-        ordered_pairs(ordered.numbered("position"), "position", ["stop_id"], while_packed=merge_equal)
+        ordered_pairs(ordered, ["stop_id"], named(trips).select("trip_id"), merge_equal)
         .where("origin.stop_id != destination.stop_id")
         .groupBy(F.col("origin.stop_id").alias("from_stop_id"))
         .agg(F.expr("sum(coalesce(copies, 1)) AS pair_count"), reached.alias("reachable_stops"))

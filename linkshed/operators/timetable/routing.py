@@ -98,8 +98,8 @@ def _earliest_finish(calls: OrderedGroups) -> DataFrame:
     forwards = calls.map(lambda rows: rows.where("runs_backwards IS NOT TRUE")).after(onward=least("finish")).rows()
     faulty = calls.map(lambda rows: rows.where("runs_backwards"))
     checked = (
-        ordered_pairs(faulty, "position", ["stop_id", "arrives", "departs", "finish"])
-        .where("origin.position < destination.position AND origin.departs <= destination.arrives")
+        ordered_pairs(faulty, ["stop_id", "arrives", "departs", "finish"])
+        .where("origin.departs <= destination.arrives")
         .groupBy("trip_id", "origin.stop_id", "origin.departs")
         .agg(F.min("destination.finish"))
     )

@@ -96,9 +96,17 @@ class OrderedGroups:
         """All rows as one DataFrame."""
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
-    def only_ordinary(self) -> "OrderedGroups":
-        """Leave out the oversized groups, for a caller that has a better way to handle them."""
-        return replace(self, oversized=None)
+    def packed(self, fields: Sequence[str], details: DataFrame | None = None) -> DataFrame:
+        """One row per ordinary group, whose ``members`` hold its rows' ordering columns and ``fields`` in order.
+
+        ``details`` has one row per group that is wanted. It is joined last, so the rows are sorted while narrow.
+        """
+        keys = list(self.keys)
+        member = F.struct(*nulls_last(self.order), *[name for name in fields if name not in self.order])
+        # Packing shrinks nothing, so doing part of it before the shuffle would only sort the rows twice.
+        grouped = self.ordinary.repartition(*keys).groupBy(*keys)
+        packed = grouped.agg(F.sort_array(F.collect_list(member)).alias("members"))
+        return packed if details is None else packed.join(details.hint("shuffle_hash"), keys)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Apply a transformation that never combines rows of different groups."""
@@ -111,13 +119,10 @@ class OrderedGroups:
     def numbered(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1. Rows that tie get different numbers."""
         number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*_ascending(self.order)))
-
-        def in_pieces(rows: DataFrame) -> DataFrame:
-            # Copies can only be spread over pieces by a tie-break, which must be saved to survive a retry.
-            distinguished = checkpoint(rows.withColumn(COPY, F.monotonically_increasing_id()))
-            return number_rows(distinguished, [*self.order, COPY], name, self.keys).drop(COPY)
-
-        return self._apply(lambda rows: rows.withColumn(name, number.cast("bigint")), in_pieces)
+        return self._apply(
+            lambda rows: rows.withColumn(name, number.cast("bigint")),
+            lambda rows: number_rows(rows, self.order, name, self.keys, tied=True),
+        )
 
     def before(self, **folds: Fold) -> "OrderedGroups":
         """Add columns folded over the earlier rows of the group."""
@@ -144,7 +149,7 @@ class OrderedGroups:
         windowed = {name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()}
         return self._apply(
             lambda rows: rows.withColumns(windowed),
-            lambda rows: _scan_in_pieces(rows, self.keys, order, folds),
+            lambda rows: _scan_in_pieces(rows, self.keys, order, folds, tied=True),
         )
 
     def _apply(
@@ -154,9 +159,19 @@ class OrderedGroups:
         return replace(self, ordinary=plain(self.ordinary), oversized=oversized)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number a whole table, or each of a few huge groups, from 1 without sorting it in one task."""
-    counted = _scan_in_pieces(rows, keys, _ascending(order), {name: total("1")})
+def nulls_last(names: Sequence[str]) -> list[Column]:
+    """Struct fields that compare like these columns with nulls last. Structs put nulls first, so each gets a flag."""
+    return [field for name in names for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = (), tied: bool = False
+) -> DataFrame:
+    """Number a whole table, or each of a few huge groups, from 1 without sorting it in one task.
+
+    ``tied`` says that many rows may be equal in ``order``.
+    """
+    counted = _scan_in_pieces(rows, keys, _ascending(order), {name: total("1")}, tied)
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
@@ -168,15 +183,24 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowS
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan_in_pieces(
-    rows: DataFrame, keys: Sequence[str], order: list[Column], folds: Mapping[str, Fold]
-) -> DataFrame:
+def _cut_into_pieces(rows: DataFrame, order: list[Column | str], tied: bool) -> DataFrame:
+    """Sort rows across the cluster, and mark each with its piece and its place in that piece."""
+    if tied:
+        # Copies can only be spread over pieces by a tie-break, which must be saved to survive a retry.
+        rows, order = checkpoint(rows.withColumn(COPY, F.monotonically_increasing_id())), [*order, COPY]
     # Range bounds come from a sample, so the pieces are saved before two plans rely on them.
-    pieces = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
+    return checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({PIECE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
+        .drop(COPY)
     )
+
+
+def _scan_in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: list[Column], folds: Mapping[str, Fold], tied: bool
+) -> DataFrame:
+    pieces = _cut_into_pieces(rows, [*keys, *order], tied)
     # One row per piece, so this window is as small as the number of partitions.
     summaries = pieces.groupBy(*keys, PIECE).agg(*[fold.of_piece().alias(name) for name, fold in folds.items()])
     earlier_pieces, earlier_rows = _earlier_rows(keys, [PIECE]), _earlier_rows([*keys, PIECE], [ROW])

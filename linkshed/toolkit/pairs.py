@@ -1,4 +1,4 @@
-"""Pair each row of an ordered group with itself and the rows after it."""
+"""Pair each row of an ordered group with the rows after it."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.toolkit.joins import join_null_safe
-from linkshed.toolkit.ordered import OrderedGroups, group_limit
+from linkshed.toolkit.ordered import OrderedGroups, group_limit, number_rows
 from linkshed.toolkit.statistics import with_totals
 
 # Groups to be paired are measured against this limit, so one packed group yields at most half a million pairs.
@@ -16,42 +16,51 @@ TILE_ROWS = 256
 
 def ordered_pairs(
     groups: OrderedGroups,
-    position: str,
     fields: Sequence[str],
-    shared: Sequence[str] = (),
+    details: DataFrame | None = None,
     while_packed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The group keys, the ``shared`` columns, and an ``origin`` and a ``destination`` struct of ``fields``.
+    """The group keys, and ``fields`` of each row as ``origin`` with those of each later row as ``destination``.
 
-    The origin's ``position`` is at most the destination's. An ordinary group is packed into one array and
-    unfolded in generated code, so its pairs are never shuffled; ``while_packed`` may move or merge groups
-    while they are still that small. An oversized group is cut into square tiles that spread over the cluster.
+    ``details`` has one row per group that is wanted, and its columns are added. An ordinary group is packed into
+    one array and unfolded in generated code, so its pairs are never shuffled; ``while_packed`` may move or merge
+    groups while they are still that small. An oversized group is cut into tiles that spread over the cluster.
     """
-    member = F.struct(position, *fields)
-    packed = groups.ordinary.groupBy(*groups.keys, *shared).agg(F.collect_list(member).alias("members"))
-    in_order = f"origin.{position} <= destination.{position}"
-    # Skipping the earlier members costs less than copying the later ones into an array of their own.
+    packed = groups.packed(fields, details)
     pairs = (
         (while_packed(packed) if while_packed else packed)
-        .withColumn("origin", F.explode("members"))
-        .withColumn("destination", F.explode("members"))
-        .where(in_order)
-        .drop("members")
+        .selectExpr("*", "posexplode(members) AS (earlier, origin)")
+        # Skipping the earlier members costs less than copying the later ones into an array of their own.
+        .selectExpr("*", "posexplode(members) AS (later, destination)")
+        .where("earlier < later")
+        .withColumns({end: F.struct(*[f"{end}.{name}" for name in fields]) for end in ("origin", "destination")})
+        .drop("members", "earlier", "later")
     )
     if groups.oversized is None:
         return pairs
+    return pairs.unionByName(_pairs_by_tile(groups, fields, details), allowMissingColumns=True)
 
-    tile_rows = min(TILE_ROWS, group_limit(groups.oversized))
-    tiled = groups.oversized.withColumns({"member": member, "tile": F.expr(f"{position} div {tile_rows}")})
-    origins = with_totals(tiled, groups.keys, last_tile=F.max("tile")).selectExpr(
-        *groups.keys, *shared, "member AS origin", "tile AS from_tile", "explode(sequence(tile, last_tile)) AS to_tile"
+
+def _pairs_by_tile(groups: OrderedGroups, fields: Sequence[str], details: DataFrame | None) -> DataFrame:
+    """The pairs of the oversized groups. Each group's triangle of pairs is joined one square tile at a time."""
+    keys = list(groups.keys)
+    rows = groups.oversized if details is None else groups.oversized.join(details, keys)
+    tiled = number_rows(rows, groups.order, "number", keys, tied=True).select(
+        *(keys if details is None else details.columns),
+        "number",
+        F.struct(*fields).alias("member"),
+        F.floor(F.col("number") / min(TILE_ROWS, group_limit(rows))).alias("tile"),
+    )
+    origins = (
+        with_totals(tiled, keys, last_tile=F.max("tile"))
+        .withColumn("to_tile", F.explode(F.sequence("tile", "last_tile")))
+        .withColumnsRenamed({"number": "earlier", "member": "origin", "tile": "from_tile"})
     )
     destinations = tiled.selectExpr(
-        *groups.keys, "member AS destination", "tile AS to_tile", "explode(sequence(0, tile)) AS from_tile"
+        *keys, "number AS later", "member AS destination", "tile AS to_tile", "explode(sequence(0, tile)) AS from_tile"
     )
-    tile_pairs = (
-        join_null_safe(origins, destinations.hint("merge"), [*groups.keys, "from_tile", "to_tile"])
-        .where(in_order)
-        .drop("from_tile", "to_tile")
+    return (
+        join_null_safe(origins, destinations.hint("merge"), [*keys, "from_tile", "to_tile"])
+        .where("earlier < later")
+        .drop("earlier", "later", "from_tile", "to_tile", "last_tile")
     )
-    return pairs.unionByName(tile_pairs, allowMissingColumns=True)

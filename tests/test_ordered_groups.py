@@ -1,5 +1,5 @@
 import random
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,13 +49,9 @@ def test_folds_over_pieces_equal_folds_over_whole_groups(ordered, groups):
 
 
 def test_tiles_give_every_pair_once(ordered, groups):
-    pairs = ordered_pairs(ordered.numbered("number"), "number", []).select("key", "origin.number", "destination.number")
-    expected = [
-        (key, *pair)
-        for key, values in groups.items()
-        for pair in combinations_with_replacement(range(1, len(values) + 1), 2)
-    ]
-    assert_same_rows(pairs, expected)
+    pairs = ordered_pairs(ordered, ["place"]).select("key", "origin.place", "destination.place")
+    places = {key: range(0, 10 * len(values), 10) for key, values in groups.items()}
+    assert_same_rows(pairs, [(key, *pair) for key in groups for pair in combinations(places[key], 2)])
 
 
 def test_exact_copies_get_distinct_numbers(spark, tiny_groups):
