@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkshed.functions.sphere import distance_m
 from linkshed.graphs.communities import communities
 from linkshed.graphs.components import connected_components
 from linkshed.graphs.paths import shortest_paths
 from linkshed.operators.access.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
 from linkshed.operators.connections.rollup import CODES
+from linkshed.operators.spatial.geometry import area_moments, polygons
 from linkshed.toolkit.joins import prefixed
 from linkshed.toolkit.statistics import rank_descending, with_totals
 from linkshed.toolkit.workspace import checkpoint
@@ -121,6 +123,23 @@ def council_links(summary: DataFrame, localities: DataFrame) -> DataFrame:
     )
 
 
+def link_speeds(summary: DataFrame, localities: DataFrame) -> DataFrame:
+    """:func:`weekday_service` with the straight distance between the two centroids, and the speed that makes.
+
+    A code's centroid is that of all its features together. Links of a code without any area are left out.
+    """
+    moments = area_moments(polygons(localities, "loc_code"), ["loc_code"])
+    centres = moments.selectExpr("loc_code", "centroid_lon AS lon", "centroid_lat AS lat")
+    return (
+        weekday_service(summary)
+        .join(prefixed(centres, "from_"), "from_loc_code")
+        .join(prefixed(centres, "to_"), "to_loc_code")
+        .withColumn("distance_km", distance_m("from_lon", "from_lat", "to_lon", "to_lat") / 1000)
+        .select(*CODES, "weekday_trips", "fastest_minutes", "distance_km")
+        .withColumn("speed_kmh", 60 * F.col("distance_km") / F.col("fastest_minutes"))
+    )
+
+
 def weekday_rides(summary: DataFrame) -> DataFrame:
     """:func:`weekday_service` as graph edges: ``src``, ``dst``, trips as ``weight``, and ``minutes``."""
     return weekday_service(summary).toDF("src", "dst", "weight", "minutes")

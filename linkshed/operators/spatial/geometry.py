@@ -107,9 +107,10 @@ def area_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     own corner; taken from (0, 0), they would lose most of their digits.
     """
     cross = "((x1 - west) * (y2 - south) - (x2 - west) * (y1 - south))"
+    polygon = list(dict.fromkeys([*keys, "feature_id", "part", "west", "south"]))
     rings = (
-        polygon_edges(parts, "feature_id", "part", "west", "south")
-        .groupBy("feature_id", "part", "ring_number", "west", "south")
+        polygon_edges(parts, *polygon)
+        .groupBy(*polygon, "ring_number")
         .agg(
             F.expr(f"sum({cross}) / 2 AS area"),
             F.expr(f"sum({cross} * ((x1 - west) + (x2 - west))) / 6 AS moment_x"),

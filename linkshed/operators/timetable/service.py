@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, full_coverage_flags, pack_days, service_week
@@ -105,3 +105,22 @@ def service_dates(
         .where("NOT removed")
         .drop("removed")
     )
+
+
+def service_by_date(dates: DataFrame, trips: DataFrame) -> DataFrame:
+    """Services and trips on every date that the :func:`service_dates` span, beside that weekday's median.
+
+    Trips are counted per service first, so they are never multiplied by dates. What follows sees one row per date.
+    """
+    running = (
+        dates.join(trips.groupBy("service_id").count(), "service_id")
+        .groupBy("service_date")
+        .agg(F.count("*").alias("service_count"), F.sum("count").alias("trip_count"))
+    )
+    every_date = running.agg(F.explode(F.sequence(F.min("service_date"), F.max("service_date"))).alias("service_date"))
+    return (
+        every_date.join(running, "service_date", "left")
+        .fillna(0)
+        .withColumn("typical_trips", F.median("trip_count").over(Window.partitionBy(F.weekday("service_date"))))
+        .withColumn("share_of_typical", F.try_divide("trip_count", "typical_trips"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import AS_OF, HUB, TYPICAL_DAY
 from linkshed.functions.days import service_week
-from linkshed.operators.connections import rollup, views
+from linkshed.operators.connections import rollup, span, views
 from linkshed.operators.connections.journeys import BOARDABLE, TIMED, JourneyRules
 from linkshed.operators.spatial.zoning import Zoning, stops_in_localities
 from linkshed.operators.timetable import service
@@ -69,3 +69,12 @@ def route_criticality(spark: SparkSession, data_dir: str, as_of: date = AS_OF, h
     tables = Tables(spark, data_dir)
     zoning = Zoning.of(tables["stops"], tables["localities"])
     return views.route_criticality(tables["stop_times"], week_trips(tables, as_of), zoning, hub)
+
+
+def hub_service_span(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY, hub: str = HUB
+) -> DataFrame:
+    """Each locality's first and last direct trip to the hub on one day, and the longest wait between two."""
+    tables = Tables(spark, data_dir)
+    zoning = Zoning.of(tables["stops"], tables["localities"])
+    return span.hub_service_span(tables["stop_times"], service.running_on(week_trips(tables, as_of), day), zoning, hub)

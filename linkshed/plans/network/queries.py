@@ -39,6 +39,12 @@ def council_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.council_links(tables["published_links"], tables["localities"])
 
 
+def link_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday connection's speed as the crow flies, which tells a slow link from one that is merely long."""
+    tables = Tables(spark, data_dir)
+    return network.link_speeds(tables["published_links"], tables["localities"])
+
+
 def fewest_rides_to_hub(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """The fewest weekday rides from each locality to the hub."""
     return network.fewest_rides_to_hub(_links(spark, data_dir), hub)

@@ -36,6 +36,11 @@ def service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.service_dates(tables["calendar"], tables["calendar_dates"])
 
 
+def service_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips run on each date against the usual number, to choose a typical week for the summary."""
+    return service.service_by_date(service_dates(spark, data_dir), Tables(spark, data_dir)["trips"])
+
+
 def route_service_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The days of the coming week on which each named route runs."""
     return service.route_service_days(route_trips(spark, data_dir, as_of))

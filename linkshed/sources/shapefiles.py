@@ -118,8 +118,9 @@ def _decode(archive_id: int, parts: dict[str, bytes]) -> Iterator[dict]:
 
 
 def _encoding(code_page: bytes) -> str:
+    name = code_page.decode("ascii", "ignore").strip()
     try:
-        return codecs.lookup(code_page.decode("ascii", "ignore").strip()).name
+        return codecs.lookup(f"cp{name}" if name.isdigit() else name).name
     except LookupError:
         return DEFAULT_ENCODING
 

@@ -11,13 +11,18 @@ from linkshed.sources.tables import Tables
 from linkshed.toolkit.files import literal_pattern
 from linkshed.toolkit.workspace import PARTITIONS_SETTING, discarding_stashes
 
+BATCH_BYTES_PER_CORE = 256 * 1024**2
+
 
 def stream_table(tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The typed rows of a Parquet table, file by file as they appear."""
+    """The typed rows of a Parquet table, file by file as they appear. A backlog is worked off in bounded batches."""
     stored, path = tables.raw(name), tables.path(name)
     reader = stored.sparkSession.readStream.schema(stored.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = stored.sparkSession.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # Spark refuses a single file as a stream but accepts a pattern, and braces make the path one.
     folder, _, leaf = literal_pattern(path).rpartition("/")
     return typed(reader.parquet(f"{folder}/{{{leaf}}}"), name)

@@ -33,19 +33,23 @@ def _tolerant(value):
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 
 
-def defined(name, folder):
-    """The SQL definition of ``name`` evaluated by DuckDB over the tables in ``folder``."""
+def evaluate(sql, folder):
+    """The result of ``sql`` in DuckDB over the tables in ``folder``."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-    return connection.sql(sql_definition(name)).to_arrow_table()
+    return connection.sql(sql).to_arrow_table()
 
 
 def defined_rows(name, folder):
-    return defined(name, folder).to_pylist()
+    return evaluate(sql_definition(name), folder).to_pylist()
 
 
-def assert_matches_definition(result, name, folder):
-    expected = defined(name, folder)
+def assert_matches_sql(result, sql, folder):
+    expected = evaluate(sql, folder)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(result, [row.values() for row in expected.to_pylist()])
+
+
+def assert_matches_definition(result, name, folder):
+    assert_matches_sql(result, sql_definition(name), folder)

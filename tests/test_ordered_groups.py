@@ -60,6 +60,14 @@ def test_exact_copies_get_distinct_numbers(spark, tiny_groups):
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 101))
 
 
+def test_exact_copies_are_folded_by_several_tasks(spark, tiny_groups):
+    copies = spark.range(100).selectExpr("'same' AS key", "1 AS place")
+    folded = OrderedGroups.of(copies, ["key"], ["place"]).before(earlier=total("place")).rows()
+    rows = folded.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.earlier or 0 for row in rows) == list(range(100))
+    assert len({row.task for row in rows}) > 1
+
+
 def test_a_whole_table_is_numbered_by_several_tasks(spark, tiny_groups):
     numbered = number_rows(spark.range(500).selectExpr("499 - id AS value"), ["value"], "number")
     rows = numbered.withColumn("task", F.spark_partition_id()).collect()

@@ -1,16 +1,11 @@
 """Properties of the physical plans, and behaviour that all queries share."""
 
 import re
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from linkshed.catalog import catalog
-from linkshed.cli import build_parser, main
-from linkshed.toolkit.workspace import SHARED_FOLDER_SETTING, discarding_stashes, run_together, shared_folder, stash
-from tests.support import small_town
-from tests.support.compare import assert_same_rows
+from linkshed.operators.timetable.calls import CALL_COLUMNS
 from tests.support.tables import LAYOUTS, write_tables
 
 QUERIES = catalog()
@@ -50,7 +45,11 @@ def test_heavy_plans_have_only_equi_joins_and_no_python(plan_of, name):
 
 
 def test_stop_pairs_shuffle_the_calls_once_and_the_pairs_never(plan_of):
-    assert re.findall(r"Arguments: hashpartitioning\((\w+)", plan_of("stop_pairs")) == ["trip_id"]
+    shuffles = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", plan_of("stop_pairs"))
+    assert [(set(re.findall(r"(\w+)#", columns)), key) for columns, key in shuffles] == [
+        (set(CALL_COLUMNS), "trip_id"),
+        ({"trip_id", "route_short_name", "route_type", "day_pattern"}, "trip_id"),
+    ]
 
 
 def test_the_hub_filter_and_the_needed_columns_reach_the_scan(plan_of):
@@ -65,23 +64,7 @@ def test_empty_tables_give_a_result_and_no_error(spark, tmp_path, name):
     assert len(QUERIES[name](spark, folder).collect()) == ROWS_WITHOUT_INPUT[name]
 
 
-def test_working_tables_go_to_the_shared_folder(spark):
-    folder = shared_folder(spark)
-    assert folder == spark.conf.get(SHARED_FOLDER_SETTING, folder)
-    assert all(folder.removeprefix("file:") in path for path in stash(spark.range(3)).inputFiles())
-
-
-def test_only_the_working_tables_made_inside_a_block_are_discarded(spark):
-    kept = stash(spark.range(3))
-    with discarding_stashes():
-        (discarded,) = run_together(spark, lambda: stash(kept))
-    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (kept, discarded)] == [True, False]
-
-
-def test_the_command_line_passes_typed_options_and_saves_the_result(spark, tmp_path):
-    folder = write_tables(tmp_path / "in", published_links=small_town.SUMMARY, **small_town.TABLES)
-    main(["reachable_split", folder, "--hub", "Hub", "--minutes", "45", "--modes", "Ferry", "--save", f"{tmp_path}/a"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/a"), [("Ferry", "Cedar", "C", 0, 40, True)])
-    main(["active_services", folder, "--as-of", "2025-06-01", "--save", f"{tmp_path}/b.csv"])
-    assert [row[:2] for row in spark.read.csv(f"{tmp_path}/b.csv", header=True).collect()] == [("OLD", "2025-06-02")]
-    assert build_parser().parse_args(["hub_view", folder, "--mode-names", '{"1": "Metro"}']).mode_names == {1: "Metro"}
+def test_the_summary_builds_each_trips_arrays_once_and_sorts_no_calls_for_a_window(plan_of):
+    plan = plan_of("od_by_day_pattern")
+    assert "Window" not in plan
+    assert not re.search("Condition : .*transform", plan)

@@ -80,3 +80,16 @@ def test_an_unusable_unpacked_shapefile_is_an_error(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     with pytest.raises(ValueError, match="Local_Grid"):
         read_table(spark, str(tmp_path), "localities")
+
+
+@pytest.mark.parametrize("crs", ["GDA2020_MGA_Zone_56", "GDA94 / MGA zone 56", "GCS_GDA_1994"])
+def test_datums_aligned_with_wgs_84_are_read_directly_and_ingested_on_request(spark, tmp_path, crs):
+    outline = wound_rings([[box(153, -27.5, 153.1, -27.4)]])[0]
+    stored = outline if crs.startswith("GCS") else [utm(*vertex, 56) for vertex in outline]
+    content = zipped(shapefile([("1", "One", [stored])], crs=crs))
+    (tmp_path / "areas.zip").write_bytes(content)
+    (feature,) = read_table(spark, str(tmp_path / "areas.zip"), "localities").collect()
+    assert np.array(feature.geom) == pytest.approx(np.array([[outline]]), abs=1e-8)
+
+    folder = write_tables(tmp_path / "in", boundary_archives=[(1, content)])
+    assert [boundary_ingest(spark, folder, aligned_datums=wanted).count() for wanted in (False, True)] == [0, 1]

@@ -40,6 +40,25 @@ def test_points_are_placed_in_polygons_of_every_size(spark, tmp_path):
     assert_same_rows(Tables(spark, tmp_path / "out")["stop_localities"], expected)
 
 
+def test_points_are_placed_in_a_coastline_of_many_vertices(spark, tmp_path):
+    draw = random.Random(14)
+    angles = np.linspace(0, 2 * math.pi, 40_000, endpoint=False)
+    reaches = 1 + 0.2 * np.sin(9 * angles) + 0.01 * np.sin(700 * angles)
+    coast = [[ring(*zip(reaches * np.cos(angles), reaches * np.sin(angles))), star(draw, 0, 0, 0.5, 9)]]
+    places = [(draw.uniform(-1.3, 1.3), draw.uniform(-1.3, 1.3)) for _ in range(500)] + coast[0][0][::4000]
+    inside = brute_force.strictly_inside(*np.array(places).T, brute_force.edges(coast))
+
+    stops = [(str(n), *place) for n, place in enumerate(places)]
+    placed = jobs.stops_in_localities(spark, write_tables(tmp_path, stops=stops, localities=[(1, "c", "Coast", coast)]))
+    assert_same_rows(placed.selectExpr("int(stop_id)", "loc_code IS NOT NULL"), enumerate(inside.tolist()))
+
+
+def test_a_crowd_of_stops_has_all_its_walking_pairs(spark, tmp_path):
+    stops = [(f"s{n:03d}", 10 + n % 7 * 0.001, 50.0) for n in range(400)]
+    folder = write_tables(tmp_path, stops=stops)
+    assert_matches_definition(queries.walk_transfers(spark, folder), "walk_transfers", folder)
+
+
 def test_walking_pairs_cross_the_antimeridian_and_the_pole(spark, tmp_path):
     draw = random.Random(6)
     places = [(draw.choice([-1, 1]) * draw.uniform(179.995, 180), draw.uniform(-0.004, 0.004)) for _ in range(40)]

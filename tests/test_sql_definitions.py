@@ -10,6 +10,8 @@ QUERIES = catalog()
 DEFINED = sorted(set(QUERIES) & set(defined_names()))
 SPLITS_LARGE_GROUPS = [
     "block_conflicts",
+    "boardable_summary",
+    "daily_od_trips",
     "earliest_arrival",
     "fastest_path_to_hub",
     "fill_missing_times",
