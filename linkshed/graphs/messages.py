@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.toolkit.ordered import group_limit
-from linkshed.toolkit.workspace import PARTITIONS_SETTING, checkpoint, measured, stash
+from linkshed.toolkit.workspace import PARTITIONS_SETTING, measured, stash
 
 EDGES_PER_PARTITION = 50_000
 
@@ -12,7 +12,7 @@ EDGES_PER_PARTITION = 50_000
 class Graph:
     """Edges (``src``, ``dst`` and attributes) laid out once for many steps. Use it as a context manager.
 
-    The edges are partitioned by sender and cached, so a step shuffles only node state and pre-aggregated
+    A large graph is partitioned by sender and cached, so a step shuffles only node state and pre-aggregated
     messages. A sender with too many edges is salted into shards. Every node also has an edge to itself,
     marked ``own``, so a step reads the state only once and steps can be chained without the plan doubling.
     """
@@ -20,19 +20,10 @@ class Graph:
     def __init__(self, nodes: DataFrame, edges: DataFrame) -> None:
         loops = nodes.selectExpr("node AS src", "node AS dst", "true AS own")
         edges = edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
-        edges, count = measured(checkpoint, edges, "count(*)")
-        limit = group_limit(edges)
-        crowded = edges.groupBy("src").agg(F.ceil(F.count("*") / limit).alias("shards")).where("shards > 1")
-        self._crowded = None if count <= limit or crowded.isEmpty() else stash(crowded)
-        self._sender = ["src"] if self._crowded is None else ["src", "shard"]
-
-        # Spark does not coalesce cached partitions, and each one costs a task in every step.
-        most = int(edges.sparkSession.conf.get(PARTITIONS_SETTING))
-        partitions = min(count // EDGES_PER_PARTITION + 2, most)
-        edges = self._with_shard(edges, "pmod(xxhash64(dst), shards)").repartition(partitions, *self._sender)
-        self._edges = edges.sortWithinPartitions(*self._sender).persist()
-        # Filling the cache tells the planner the real size and layout of the edges.
-        self._edges.count()
+        self._edges, count = measured(stash, edges, "count(*)")
+        self._crowded, self._sender = None, ["src"]
+        if count > group_limit(edges):
+            self._lay_out(count)
 
     def __enter__(self) -> "Graph":
         return self
@@ -45,6 +36,19 @@ class Graph:
         senders = self._with_shard(state.withColumnRenamed("node", "src"), "explode(sequence(0, shards - 1))")
         return senders.join(self._edges, self._sender).drop(*self._sender).withColumnRenamed("dst", "node")
 
+    def _lay_out(self, count: int) -> None:
+        """Salt, partition and cache edges that are too many to be sent to the state again in every step."""
+        shards = F.ceil(F.count("*") / group_limit(self._edges)).alias("shards")
+        crowded = self._edges.groupBy("src").agg(shards).where("shards > 1")
+        if not crowded.isEmpty():
+            self._crowded, self._sender = stash(crowded), ["src", "shard"]
+        # Spark does not coalesce cached partitions, and each one costs a task in every step.
+        partitions = min(count // EDGES_PER_PARTITION + 2, int(self._edges.sparkSession.conf.get(PARTITIONS_SETTING)))
+        edges = self._with_shard(self._edges, "pmod(xxhash64(dst), shards)").repartition(partitions, *self._sender)
+        self._edges = edges.sortWithinPartitions(*self._sender).persist()
+        # Filling the cache tells the planner the real size and layout of the edges.
+        self._edges.count()
+
     def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
         if self._crowded is None:
             return rows

@@ -1,58 +1,61 @@
-"""Weighted PageRank, solved to a stated tolerance."""
+"""Weighted PageRank, solved to a stated tolerance.
 
-from itertools import combinations_with_replacement
+Teleporting and dead ends both feed all nodes alike, so the scores are proportional to the solution of
+``mass = 1 + damping * inflow(mass)``, which needs no global sum per step. The greatest residual of that
+equation bounds every node's relative error.
+"""
+
+import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.graphs.messages import Graph
-from linkshed.toolkit.workspace import checkpoint
+from linkshed.toolkit.workspace import checkpoint, measured
 
-STEPS_PER_CYCLE = 10
+STEPS_PER_CHECKPOINT = 6
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank by edge ``weight``, with every ``score`` within about a relative ``tolerance`` of its limit.
 
-    Teleporting and dead ends both feed all nodes alike, so the scores are proportional to the solution of
-    ``mass = 1 + damping * inflow(mass)``, which needs no global sum per step. The greatest residual of that
-    equation bounds every node's relative error. After each cycle of steps, the combination of its steps
-    with the least residual is taken (restarted GMRES), which about halves the number of steps.
+    Steps carry the momentum that is best if links run both ways (second-order Richardson iteration), which
+    cuts their number to a third. One-way loops can make it harmful, so it is halved whenever steps gain less
+    than plain ones are sure to.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"Damping must be at least 0 and below 1, not {damping}")
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping!r}D * weight / outflow AS share")
-    state = nodes.selectExpr("node", "0D AS mass", "1D AS r0")
-    steps = range(STEPS_PER_CYCLE)
-    with Graph(nodes, shares) as graph:
-        residual, stalled = 1.0, False
-        while residual > tolerance:
-            for step in steps:
-                kept = [F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in state.columns[1:]]
-                passed_on = F.expr(f"sum(if(own, 0, share * r{step})) AS r{step + 1}")
-                state = graph.send(state).groupBy("node").agg(*kept, passed_on)
-            state = checkpoint(state)
-            # Equal weights are plain power iteration, which always converges.
-            weights = [1.0 for _ in steps] if stalled else _least_residual_weights(state, steps)
-            state = state.selectExpr(
-                "node",
-                "mass + " + " + ".join(f"{weights[k]!r}D * r{k}" for k in steps) + " AS mass",
-                "r0 + " + " + ".join(f"{weights[k]!r}D * (r{k + 1} - r{k})" for k in steps) + " AS r0",
-            )
-            before, residual = residual, state.agg(F.expr("max(abs(r0))")).first()[0] or 0.0
-            stalled = residual > before * damping
-    return state.select("node", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
-
-
-def _least_residual_weights(state: DataFrame, steps: range) -> list[float]:
-    """Solve the small least-squares problem of one cycle from inner products that Spark aggregates."""
-    vectors = [f"(r{k} - r{k + 1})" for k in steps] + ["r0"]
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    products = state.selectExpr(*[f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs]).first()
-    gram = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(pairs, products):
-        gram[i, j] = gram[j, i] = product
-    scale = np.sqrt(np.diag(gram)[:-1])
-    scale[scale == 0] = 1
-    solution = np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale, rcond=1e-15)[0]
-    return (solution / scale).tolist()
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    state = nodes.selectExpr("node", "1D AS mass", "1D AS previous")
+    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
+
+    with Graph(nodes, edges.join(outflow, "src").select("src", "dst", share)) as graph:
+        worst = total = math.inf
+        while worst > tolerance:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                state = _step(graph, state, momentum)
+            without_momentum = total * damping**STEPS_PER_CHECKPOINT
+            state, worst, total = measured(checkpoint, state, "nvl(max(residual), 0)", "nvl(sum(residual), 0)")
+            if total > without_momentum:
+                momentum /= 2
+    # The residual that was measured is that of the mass before the last step.
+    return state.select("node", (F.col("previous") / state.agg(F.sum("previous")).scalar()).alias("score"))
+
+
+def _step(graph: Graph, state: DataFrame, momentum: float) -> DataFrame:
+    return (
+        graph.send(state)
+        .groupBy("node")
+        .agg(
+            F.expr("1 + sum(if(own, 0, share * mass)) AS target"),
+            F.expr("sum(if(own, mass, 0)) AS mass"),
+            F.expr("sum(if(own, previous, 0)) AS previous"),
+        )
+        .selectExpr(
+            "node",
+            f"target + {momentum!r}D * (target - previous) AS mass",
+            "mass AS previous",
+            "abs(target - mass) AS residual",
+        )
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.sphere import distance_sql
 from linkshed.operators.spatial.geometry import located_stops
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, end_calls, in_call_order, sortable_call, span_columns
-from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.joins import join_null_safe, union_all
 from linkshed.toolkit.ordered import nearest
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import run_together, stash
@@ -118,10 +118,11 @@ def unusual_trips(features: DataFrame, threshold: float) -> DataFrame:
     deviation = f"rint({LOG_UNITS} * ln(greatest(actual_minutes, 0.1) / {NOMINAL_MINUTES}))"
     trips = stash(features.where("actual_minutes IS NOT NULL").withColumn("deviation", F.expr(deviation)))
     trips = trips.withColumn("learnt", F.lit(0.0))
+    effect = F.expr(f"if(count(*) >= {MIN_PEERS}, rint(median(deviation)), 0)")
+    taken_out = {"deviation": F.expr("deviation - effect"), "learnt": F.expr("learnt + effect")}
     for keys in EFFECTS:
-        effect = F.expr(f"if(count(*) >= {MIN_PEERS}, rint(median(deviation)), 0)")
-        taken_out = {"deviation": F.expr("deviation - effect"), "learnt": F.expr("learnt + effect")}
-        trips = stash(with_totals(trips, keys, effect=effect).withColumns(taken_out).drop("effect"))
+        effects = stash(trips.groupBy(*keys).agg(effect.alias("effect")))
+        trips = join_null_safe(trips, effects, keys).withColumns(taken_out).drop("effect")
 
     floor = f"greatest({math.log1p(MIN_RELATIVE_SPREAD)}D, log1p({MIN_SPREAD_MINUTES} / normal_minutes))"
     spread = F.expr(f"if(count(*) >= {MIN_PEERS}, median(abs(deviation)), {UNKNOWN_SPREAD})")

@@ -71,8 +71,16 @@ def segment_speeds(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
         .rows()
         .withColumn("secs", F.expr("arrival_time_secs - previous.departure_time_secs"))
         .where("secs >= 0 AND previous.stop_id != stop_id")
-        .groupBy("route_type", F.expr("previous.stop_id AS from_stop_id"), F.expr("stop_id AS to_stop_id"))
-        .agg(F.count("*").alias("run_count"), F.median("secs").alias("median_secs"), F.sum("secs").alias("total_secs"))
+        # A segment has few distinct running times, so counting them first shrinks the shuffle and the medians.
+        .groupBy(F.expr("previous.stop_id AS from_stop_id"), F.expr("stop_id AS to_stop_id"), "route_type", "secs")
+        .agg(F.count("*").alias("runs"))
+        .repartition("from_stop_id", "to_stop_id")
+        .groupBy("from_stop_id", "to_stop_id", "route_type")
+        .agg(
+            F.expr("sum(runs) AS run_count"),
+            F.expr("percentile(secs, 0.5, runs) AS median_secs"),
+            F.expr("sum(secs * runs) AS total_secs"),
+        )
     )
     for end in ("from_", "to_"):
         segments = segments.join(prefixed(located_stops(stops), end), f"{end}stop_id")

@@ -71,6 +71,7 @@ def locality_service_coverage(spark: SparkSession, data_dir: str, as_of: date =
 def walk_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF, metres: float = WALK_METRES) -> DataFrame:
     """An estimate of the share of each locality's area within walking distance of a served stop."""
     tables = Tables(spark, data_dir)
-    served = trip_stop_times(tables["stop_times"], week_trips(tables, as_of)).select("stop_id").distinct()
+    trips = week_trips(tables, as_of).select("trip_id")
+    served = trip_stop_times(tables["stop_times"], trips).select("stop_id").distinct()
     points = geometry.located_stops(tables["stops"]).join(served, "stop_id")
     return coverage.walk_coverage(points, tables["localities"], metres)

@@ -86,7 +86,9 @@ def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_headways(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY) -> DataFrame:
     """Each stop's span of service, gaps between departures and expected wait on one day."""
-    return performance.stop_headways(service.running_on(weekly_timetable(spark, data_dir, as_of), day))
+    tables = Tables(spark, data_dir)
+    trips = service.running_on(week_trips(tables, as_of), day).select("trip_id")
+    return performance.stop_headways(calls.trip_stop_times(tables["stop_times"], trips))
 
 
 def segment_speeds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -106,7 +108,9 @@ def overlapping_routes(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_similarity: float = 0.25
 ) -> DataFrame:
     """The pairs of routes that largely serve the same stops, and so may duplicate each other."""
-    return overlap.overlapping_routes(weekly_timetable(spark, data_dir, as_of), min_similarity)
+    tables = Tables(spark, data_dir)
+    trips = week_trips(tables, as_of).select("trip_id", "route_short_name")
+    return overlap.overlapping_routes(calls.trip_stop_times(tables["stop_times"], trips), min_similarity)
 
 
 def approx_travel_time_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -162,5 +162,13 @@ def typed(rows: DataFrame, table: str) -> DataFrame:
         return rows
     schema = SCHEMAS[table]
     rows = cast_columns(with_known_columns(rows, table), schema.types)
-    seconds = {f"{clock}_secs": service_time_seconds(F.col(clock)) for clock in schema.clocks}
-    return rows.withColumns(seconds) if seconds else rows
+    return _with_seconds(rows, *schema.clocks) if schema.clocks else rows
+
+
+def _with_seconds(rows: DataFrame, first: str, *others: str) -> DataFrame:
+    """Add the ``_secs`` twin of each clock column. The clocks of a row mostly agree, and are then read only once."""
+    rows = rows.withColumn(f"{first}_secs", service_time_seconds(F.col(first)))
+    for clock in others:
+        same = F.when(F.col(clock) == F.col(first), F.col(f"{first}_secs"))
+        rows = rows.withColumn(f"{clock}_secs", same.otherwise(service_time_seconds(F.col(clock))))
+    return rows

@@ -78,11 +78,16 @@ def discarding_stashes() -> Iterator[None]:
             file_system.delete(located, True)
 
 
-def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
-    """Save ``rows`` with :func:`checkpoint` or :func:`stash`, and evaluate a SQL aggregate in the same pass."""
+def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str) -> tuple:
+    """Save ``rows`` with :func:`checkpoint` or :func:`stash`, and evaluate SQL aggregates in the same pass.
+
+    Returns the saved rows, followed by the value of each aggregate.
+    """
     observation = Observation()
-    saved = save(rows.observe(observation, F.expr(aggregate).alias("value")))
-    return saved, observation.get["value"]
+    named = {f"value_{number}": F.expr(aggregate) for number, aggregate in enumerate(aggregates)}
+    saved = save(rows.observe(observation, *[value.alias(name) for name, value in named.items()]))
+    values = observation.get
+    return saved, *[values[name] for name in named]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

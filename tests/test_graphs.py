@@ -15,8 +15,8 @@ def codes_in(links):
     return sorted({row[end] for row in links for end in ("from_loc_code", "to_loc_code")})
 
 
-def test_pagerank_solves_the_linear_system_with_islands_and_dead_ends(spark, messy_dir):
-    links = read_rows(messy_dir, "published_links")
+def assert_pagerank_solves_the_linear_system(spark, folder):
+    links = read_rows(folder, "published_links")
     codes = codes_in(links)
     weights = np.zeros((len(codes), len(codes)))
     for row in links:
@@ -25,10 +25,19 @@ def test_pagerank_solves_the_linear_system_with_islands_and_dead_ends(spark, mes
     weights[weights.sum(axis=1) == 0] = 1
     passed_on = 0.85 * (weights / weights.sum(axis=1, keepdims=True)).T
     exact = np.linalg.solve(np.eye(len(codes)) - passed_on, np.full(len(codes), 0.15 / len(codes)))
-    scores = dict(queries.locality_pagerank(spark, messy_dir).collect())
+    scores = dict(queries.locality_pagerank(spark, folder).collect())
     assert scores == pytest.approx(dict(zip(codes, exact)), rel=1e-8)
 
 
+def test_pagerank_with_islands_and_dead_ends(spark, messy_dir):
+    assert_pagerank_solves_the_linear_system(spark, messy_dir)
+
+
+def test_pagerank_converges_on_a_one_way_loop(spark, tmp_path):
+    links = [link(a, b) for a, b in ("ab", "bc", "cd", "da", "xa", "ya")]
+    assert_pagerank_solves_the_linear_system(spark, write_tables(tmp_path, published_links=links))
+
+
 def test_a_long_chain_is_one_component(spark, tmp_path):
     chain = [link(f"c{n:04d}", f"c{n + 1:04d}", weekday=n % 2) for n in range(999)]
     parts = queries.network_components(spark, write_tables(tmp_path, published_links=chain + [link(HUB, "z")]))
