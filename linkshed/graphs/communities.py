@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkshed.graphs.components import follow_merges, relabel
 from linkshed.graphs.messages import Graph
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, stash
 
@@ -60,7 +61,8 @@ def _weight_and_modularity(strengths: DataFrame) -> tuple[float | None, float |
 
 def _move_nodes(level: DataFrame, strengths: DataFrame, total_weight: float, seed: int) -> DataFrame:
     state = strengths.selectExpr("node", "node AS label", "strength", "strength AS label_strength")
-    edges = level.where("src != dst").join(strengths.selectExpr("node AS dst", "strength AS receiver_strength"), "dst")
+    receivers = strengths.selectExpr("node AS dst", "strength AS receiver_strength")
+    edges = look_up(level.where("src != dst"), receivers, ["dst"])
     gain = f"pull - strength * (label_strength - if(current, strength, 0)) / {total_weight!r}D"
     with Graph(strengths, edges) as graph:
         for move in range(MOVES_PER_LEVEL):

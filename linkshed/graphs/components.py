@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, measured, stash
 
@@ -30,7 +31,7 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace ``src`` and ``dst`` by the ``label`` of those nodes."""
     for end in ("src", "dst"):
         lookup = labels.selectExpr(f"node AS {end}", "label")
-        edges = edges.join(lookup, end).drop(end).withColumnRenamed("label", end)
+        edges = look_up(edges, lookup, [end]).drop(end).withColumnRenamed("label", end)
     return edges
 
 
@@ -39,7 +40,7 @@ def follow_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     *earlier, final = [nodes.selectExpr("node", "node AS label"), *merges]
     for merge in reversed(earlier):
         onward = final.selectExpr("node AS label", "label AS later_label")
-        final = merge.join(onward, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
+        final = look_up(merge, onward, ["label"], "left").selectExpr("node", "coalesce(later_label, label) AS label")
     return final
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.graphs.messages import Graph
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import checkpoint, measured
 
 STEPS_PER_CHECKPOINT = 6
@@ -30,7 +31,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     state = nodes.selectExpr("node", "1D AS mass", "1D AS previous")
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
 
-    with Graph(nodes, edges.join(outflow, "src").select("src", "dst", share)) as graph:
+    with Graph(nodes, look_up(edges, outflow, ["src"]).select("src", "dst", share)) as graph:
         worst = total = math.inf
         while worst > tolerance:
             for _ in range(STEPS_PER_CHECKPOINT):

@@ -23,6 +23,7 @@ from linkshed.functions.labels import (
     quadrant_label,
 )
 from linkshed.functions.measures import minmax_scale, not_below_zero, percent_drop, rounded_percent_drop
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.ordered import number_rows
 from linkshed.toolkit.statistics import category_codes, pivot_measure, with_totals
 from linkshed.toolkit.workspace import checkpoint
@@ -81,7 +82,7 @@ def served_by_all(links: DataFrame, modes: Sequence[str]) -> DataFrame:
     """The links of the given modes from origin names that have every one of those modes."""
     chosen = slice_links(links, modes=modes)
     names = chosen.groupBy("locality").agg(F.count_distinct("mode").alias("modes"))
-    return chosen.join(names.where(F.col("modes") == len(set(modes))), "locality", "left_semi")
+    return look_up(chosen, names.where(F.col("modes") == len(set(modes))).drop("modes"), ["locality"])
 
 
 def direct_connections(links: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def mode_combo(links: DataFrame, keys: Sequence[str] = ("locality",)) -> DataFra
 
 def attach_mode_combo(links: DataFrame) -> DataFrame:
     """Each link with the all-days :func:`mode_combo` of its origin name; names without one drop out."""
-    return links.join(mode_combo(links), "locality")
+    return look_up(links, mode_combo(links), ["locality"])
 
 
 def _label_shares(rows: DataFrame, label: str) -> DataFrame:
@@ -293,11 +294,11 @@ def access_thresholds(access: DataFrame) -> DataFrame:
 
 def accessibility_quadrants(links: DataFrame) -> DataFrame:
     """Class each origin name as fast or slow and frequent or infrequent against its hub's two medians."""
-    access = checkpoint(weekday_access(links))
+    access = weekday_access(links)
     measures = ("fastest_travel_time", "total_weekday_trips", "time_threshold", "trips_threshold")
     quadrant = quadrant_label(*map(F.col, measures))
-    classed = access.join(access_thresholds(access), "hub").withColumn("quadrant", quadrant)
-    return category_codes(classed, ["hub"], "quadrant", "quadrant_code")
+    classed = look_up(access, access_thresholds(access), ["hub"]).withColumn("quadrant", quadrant)
+    return category_codes(checkpoint(classed), ["hub"], "quadrant", "quadrant_code")
 
 
 def quadrant_share(quadrants: DataFrame) -> DataFrame:

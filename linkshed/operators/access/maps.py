@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.spatial.geometry import area_moments, locality_centroids, polygons
+from linkshed.operators.spatial.geometry import area_moments, polygons
 from linkshed.toolkit.statistics import median_by_rank, pivot_measure
 from linkshed.toolkit.workspace import checkpoint
 
@@ -11,6 +11,11 @@ GAP_MAP = "mode_gap"
 MAP_NAMES = (GAP_MAP, "reachable_bus", "reachable_rail")
 
 
+def boundaries_of(rows: DataFrame, localities: DataFrame) -> DataFrame:
+    """The features with the ``locality_code`` of any of ``rows``, which for one hub are a small part of the map."""
+    return localities.join(rows.select(F.col("locality_code").alias("loc_code")), "loc_code", "left_semi")
+
+
 def attach_geometry(rows: DataFrame, localities: DataFrame) -> DataFrame:
     """Add ``feature_id`` and ``geom`` of every feature with the row's ``locality_code``; nulls if none has it.
 
@@ -30,13 +35,12 @@ def hub_geometry(localities: DataFrame, hub: str) -> DataFrame:
 
 def map_centres(gaps: DataFrame, split: DataFrame, localities: DataFrame) -> DataFrame:
     """The mean centroid of the origins in ``gaps``, and per mode the median one of those reachable in ``split``."""
-    shown = gaps.select(F.lit(GAP_MAP).alias("map_name"), F.col("locality_code").alias("loc_code")).union(
+    shown = gaps.select(F.lit(GAP_MAP).alias("map_name"), "locality_code").union(
         split.where("reachable").selectExpr("concat('reachable_', lower(mode))", "locality_code")
     )
-    centroids = locality_centroids(localities).where("centroid_lon IS NOT NULL")
-    coordinates = checkpoint(
-        shown.join(centroids, "loc_code").unpivot("map_name", ["centroid_lon", "centroid_lat"], "axis", "degrees")
-    )
+    parts = polygons(boundaries_of(shown, localities), "loc_code")
+    points = shown.join(area_moments(parts, ["feature_id", "loc_code"]), F.col("locality_code") == F.col("loc_code"))
+    coordinates = checkpoint(points.unpivot("map_name", ["centroid_lon", "centroid_lat"], "axis", "degrees"))
     on_gap_map = F.col("map_name") == GAP_MAP
     medians = median_by_rank(coordinates.where(~on_gap_map), ["map_name", "axis"], "degrees")
     axes = {"centroid_lon": "centre_lon", "centroid_lat": "centre_lat"}

@@ -10,7 +10,7 @@ from linkshed.graphs.paths import shortest_paths
 from linkshed.operators.access.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
 from linkshed.operators.connections.rollup import CODES
 from linkshed.operators.spatial.geometry import area_moments, polygons
-from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.joins import look_up, prefixed
 from linkshed.toolkit.statistics import rank_descending, with_totals
 from linkshed.toolkit.workspace import checkpoint
 
@@ -98,6 +98,13 @@ def neighbour_links(neighbours: DataFrame, summary: DataFrame) -> DataFrame:
     return neighbours.join(weekday_service(summary), list(CODES), "left").fillna({"weekday_trips": 0})
 
 
+def _at_both_ends(links: DataFrame, by_code: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per ``loc_code`` for both ends. Links with an unknown end drop out."""
+    for end in ("from_", "to_"):
+        links = look_up(links, prefixed(by_code, end), [f"{end}loc_code"])
+    return links
+
+
 def council_links(summary: DataFrame, localities: DataFrame) -> DataFrame:
     """Per ordered pair of councils: the pairs of codes linked on weekdays, the origins served and the best link.
 
@@ -110,9 +117,7 @@ def council_links(summary: DataFrame, localities: DataFrame) -> DataFrame:
         .agg(F.min_by("council", "feature_id").alias("council"))
     )
     return (
-        weekday_service(summary)
-        .join(prefixed(councils, "from_"), "from_loc_code")
-        .join(prefixed(councils, "to_"), "to_loc_code")
+        _at_both_ends(weekday_service(summary), councils)
         .groupBy("from_council", "to_council")
         .agg(
             F.count("*").alias("connections"),
@@ -131,9 +136,7 @@ def link_speeds(summary: DataFrame, localities: DataFrame) -> DataFrame:
     moments = area_moments(polygons(localities, "loc_code"), ["loc_code"])
     centres = moments.selectExpr("loc_code", "centroid_lon AS lon", "centroid_lat AS lat")
     return (
-        weekday_service(summary)
-        .join(prefixed(centres, "from_"), "from_loc_code")
-        .join(prefixed(centres, "to_"), "to_loc_code")
+        _at_both_ends(weekday_service(summary), centres)
         .withColumn("distance_km", distance_m("from_lon", "from_lat", "to_lon", "to_lat") / 1000)
         .select(*CODES, "weekday_trips", "fastest_minutes", "distance_km")
         .withColumn("speed_kmh", 60 * F.col("distance_km") / F.col("fastest_minutes"))
@@ -177,10 +180,10 @@ def travel_regions(summary: DataFrame) -> DataFrame:
     """Communities by direct trips of all days, with each code's trips and the share that stay in its region."""
     links = summary.select(*CODES, "number_of_trips_per_day").toDF("src", "dst", "weight")
     regions = checkpoint(communities(locality_nodes(summary), links))
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
+    ends = look_up(ends, regions.selectExpr("node AS other", "community AS other_community"), ["other"])
     return (
-        links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
-        .join(regions.selectExpr("node AS other", "community AS other_community"), "other")
-        .join(regions, "node")
+        look_up(ends, regions, ["node"])
         .groupBy(F.col("node").alias("loc_code"), "community", "community_size")
         .agg(
             F.expr("sum(weight) AS trips"),

@@ -10,6 +10,7 @@ from linkshed.operators.connections.rollup import CODES, MEAN_MINUTES, between_l
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
 from linkshed.operators.timetable.calls import stop_pairs
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import checkpoint, stash
 
 
@@ -41,7 +42,7 @@ def daily_od_trips(
         .groupBy("service_id")
         .agg(F.expr("bit_or(shiftleft(1, weekday(service_date))) AS day_pattern"))
     )
-    trips = trips.join(patterns, "service_id")
+    trips = look_up(trips, patterns, ["service_id"])
     return (
         between_localities(journey_totals(stop_times, trips, zoning, ["route_type", "day_pattern"], TIMED_OR_NOT))
         .selectExpr("*", "explode(sequence(0, 6)) AS day")

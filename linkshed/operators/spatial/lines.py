@@ -7,6 +7,7 @@ from linkshed.functions.days import day_count
 from linkshed.functions.sphere import distance_m, distance_sql, valid_position
 from linkshed.operators.spatial.containment import points_in_features
 from linkshed.operators.spatial.geometry import SEGMENT, cells_along, polygon_edges, polygons, undirected
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 
 # About 200 metres: few enough borders per cell, and few enough cells per street-length segment.
@@ -38,7 +39,7 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
 def weekly_segments(shapes: DataFrame, trips: DataFrame) -> DataFrame:
     """Each distinct straight segment with the ``vehicle_km`` that ``trips`` run on it in a week, either way."""
     runs = trips.groupBy("shape_id").agg(F.sum(day_count()).alias("runs")).where("runs > 0")
-    points = _shape_points(shapes).join(runs, "shape_id")
+    points = look_up(_shape_points(shapes), runs, ["shape_id"])
     steps = (
         OrderedGroups.of(points, ["shape_id"], ["sequence", "lat", "lon"], sized_by=shapes)
         .before(x1=nearest("lon"), y1=nearest("lat"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkshed.operators.spatial.containment import points_in_features
 from linkshed.operators.spatial.geometry import SEGMENT, cells_along, located_stops, polygon_edges, polygons
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint
 
@@ -31,7 +32,7 @@ def nearest_locality(stops: DataFrame, localities: DataFrame, max_degrees: float
         .groupBy(*POSITION)
         .agg(F.min(F.struct("feature_id", "loc_code", "distance_deg")).alias("winner"))
     )
-    return points.join(lost.join(winners, POSITION, "left"), POSITION).select("stop_id", "winner.*")
+    return look_up(points, lost.join(winners, POSITION, "left"), POSITION).select("stop_id", "winner.*")
 
 
 def _features_within(positions: DataFrame, features: DataFrame, max_degrees: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkshed.operators.spatial.containment import points_in_features
 from linkshed.operators.spatial.geometry import normalize_boundaries, stop_points
-from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.joins import look_up, prefixed
 from linkshed.toolkit.workspace import stash
 
 
@@ -40,7 +40,7 @@ class Zoning:
         labels = features.groupBy(*by).agg(F.min("feature_id").alias("zone"))
         placed = (
             points_in_features(stop_points(stops), features, ["stop_id"])
-            .join(features.join(labels, list(by)).select("feature_id", "zone"), "feature_id")
+            .join(look_up(features, labels, by).select("feature_id", "zone"), "feature_id")
             .groupBy("stop_id", "zone")
             .agg(F.count("*").alias("matches"))
             .groupBy("stop_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.sphere import valid_position
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, in_call_order
 from linkshed.sources.schemas import SCHEMAS, typed, with_known_columns
-from linkshed.toolkit.joins import union_all
+from linkshed.toolkit.joins import look_up, union_all
 from linkshed.toolkit.ordered import nearest
 
 TRIP_FAULTS = {
@@ -45,13 +45,13 @@ def integrity_checks(feed: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame
     stop_times, trips, stops = feed["stop_times"], feed["trips"], feed["stops"]
     services = feed["calendar"].select("service_id").union(feed["calendar_dates"].select("service_id"))
 
-    calls = _look_up(stop_times, "trip_id", trips.select("trip_id"), "known_trip")
-    calls = _look_up(calls, "stop_id", stops.select("stop_id"), "known_stop")
-    runs = _look_up(trips, "route_id", feed["routes"].select("route_id"), "known_route")
-    runs = _look_up(runs, "service_id", services.distinct(), "known_service")
-    runs = _look_up(runs, "shape_id", feed["shapes"].select("shape_id").distinct(), "known_shape")
-    runs = _look_up(runs, "trip_id", stop_times.groupBy("trip_id").count().where("count > 1").drop("count"), "ridable")
-    places = _look_up(stops, "parent_station", stops.select("stop_id"), "known_parent")
+    calls = _mark(stop_times, "trip_id", trips.select("trip_id"), "known_trip")
+    calls = _mark(calls, "stop_id", stops.select("stop_id"), "known_stop")
+    runs = _mark(trips, "route_id", feed["routes"].select("route_id"), "known_route")
+    runs = _mark(runs, "service_id", services.distinct(), "known_service")
+    runs = _mark(runs, "shape_id", feed["shapes"].select("shape_id").distinct(), "known_shape")
+    runs = _mark(runs, "trip_id", stop_times.groupBy("trip_id").count().where("count > 1").drop("count"), "ridable")
+    places = _mark(stops, "parent_station", stops.select("stop_id"), "known_parent")
 
     call_checks = {
         "call_unknown_trip": F.isnull("known_trip"),
@@ -77,9 +77,9 @@ def integrity_checks(feed: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame
     }
 
 
-def _look_up(rows: DataFrame, column: str, known: DataFrame, found: str) -> DataFrame:
-    """Add ``found``: the value of ``column`` if it is among the distinct ``known`` ones, else null."""
-    return rows.join(known.toDF(found), F.col(column) == F.col(found), "left")
+def _mark(rows: DataFrame, column: str, known: DataFrame, found: str) -> DataFrame:
+    """Add ``found``: true if the value of ``column`` is among the distinct ``known`` ones, else null."""
+    return look_up(rows, known.toDF(column).withColumn(found, F.lit(True)), [column], "left")
 
 
 def failing_rows(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, full_coverage_flags, pack_days, service_week
+from linkshed.toolkit.joins import look_up
 
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
 
@@ -62,7 +63,7 @@ def route_full_coverage(trips: DataFrame) -> DataFrame:
 def trip_route_status(trips: DataFrame) -> DataFrame:
     """Each trip's own day types beside its route's full coverage, which is null if the route has none."""
     coverage = route_full_coverage(trips).toDF("route_short_name", "route_weekday", "route_weekend")
-    return trips.join(coverage, "route_short_name", "left").select(
+    return look_up(trips, coverage, ["route_short_name"], "left").select(
         "trip_id", "route_id", "route_short_name", "route_type", *DAY_TYPES, "route_weekday", "route_weekend"
     )
 

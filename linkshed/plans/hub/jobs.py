@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
 from linkshed.functions.labels import MODES
 from linkshed.operators.access import hub as analyses
-from linkshed.operators.access.maps import attach_geometry, hub_geometry
+from linkshed.operators.access.maps import attach_geometry, boundaries_of, hub_geometry
 from linkshed.plans.common import output_folder
 from linkshed.sources.geojson import geojson_feature, write_features
 from linkshed.sources.tables import Tables
@@ -40,7 +40,11 @@ def hub_access_report(
     localities = tables["localities"]
     folder = output_folder(spark, output_dir, "hub_access_report")
     links = stash(analyses.inbound_links(tables["published_links"], hub, mode_names))
-    quadrants = stash(analyses.accessibility_quadrants(links).drop("hub"))
+    quadrants, shown = run_together(
+        spark,
+        lambda: stash(analyses.accessibility_quadrants(links).drop("hub")),
+        lambda: stash(boundaries_of(links, localities)),
+    )
     report = {
         "direct_connections": analyses.direct_connections,
         "connections_by_mode": analyses.connections_by_mode,
@@ -65,7 +69,7 @@ def hub_access_report(
     def publish(name: str) -> None:
         stored = replace_table(report[name](links), f"{folder}/tables/analysis={name}")
         if name in MAPPED:
-            write_features(attach_geometry(stored, localities), stored.columns, f"{folder}/layers/analysis={name}")
+            write_features(attach_geometry(stored, shown), stored.columns, f"{folder}/layers/analysis={name}")
 
     def publish_outline() -> None:
         outline = hub_geometry(localities, hub)

@@ -1,5 +1,5 @@
 -- uses: inbound_slice
-SELECT locality, * EXCLUDE (locality)
+SELECT *
 FROM inbound_slice
 WHERE mode IN ('Bus', 'Rail')
   AND locality IN (SELECT locality FROM inbound_slice WHERE mode = 'Bus')

@@ -42,12 +42,11 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     archives = Tables(spark, data_dir)["feed_archives"]
     folder = output_folder(spark, output_dir, "feed_archive_ingest")
     records = feed_archives.unpack_once(spread(archives))
-    manifest = feed_archives.manifest(records)
-    rejected = manifest.where(F.col("status") != feed_archives.OK).select("archive_id", "status")
     outputs = {name: feed_archives.feed_table(records, name) for name in FEED_SCHEMAS}
-    outputs.update(other_tables=feed_archives.other_tables(records), quarantine=archives.join(rejected, "archive_id"))
+    outputs["other_tables"] = feed_archives.other_tables(records)
+    outputs["quarantine"] = archives.drop("zip_bytes").join(feed_archives.rejected(records), "archive_id")
     _publish(spark, folder, outputs)
-    return replace_table(manifest, f"{folder}/manifest")
+    return replace_table(feed_archives.manifest(records), f"{folder}/manifest")
 
 
 @discarding_stashes()
@@ -65,7 +64,7 @@ def boundary_ingest(
         decoded = shapefiles.accept_aligned_datums(decoded)
     outputs = {
         "boundaries": shapefiles.with_feature_ids(shapefiles.boundaries(decoded)),
-        "quarantine": archives.join(shapefiles.rejections(decoded), "archive_id"),
+        "quarantine": archives.join(stash(shapefiles.rejections(decoded)), "archive_id"),
     }
     stored = _publish(spark, output_folder(spark, output_dir, "boundary_ingest"), outputs)
     return describe_geometry(stored["boundaries"].drop("feature_id"))

@@ -63,7 +63,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
 
 def _parse_records(lines: DataFrame, path: str) -> DataFrame:
     joined = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
-    records = lines.groupBy("file", "record").agg(F.rtrim(joined, F.lit("\r")).alias("text"))
+    records = lines.groupBy("file", "record").agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
     header, *other_headers = records.where("record = 1").select("text").distinct().take(2)
     if other_headers:
         raise ValueError(f"The files in {path} have different headers")

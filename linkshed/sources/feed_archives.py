@@ -22,7 +22,7 @@ ENDING = ".txt"
 MANIFEST, OTHER_TABLES = "manifest", "other_tables"
 CHUNK_SCHEMA = (
     "archive_id bigint, feed_id string, section string, table_name string, status string, row_count bigint, "
-    "extra_names array<string>, records array<array<string>>"
+    "zip_bytes binary, extra_names array<string>, records array<array<string>>"
 )
 RECORDS_PER_CHUNK = 2000
 CHUNKS_PER_BATCH = 64
@@ -44,7 +44,7 @@ def with_status(archives: DataFrame) -> DataFrame:
 def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
     """The records of the given tables, or of all, in every usable archive, together with a manifest.
 
-    Take the result apart with :func:`manifest`, :func:`feed_table` and :func:`other_tables`.
+    Take the result apart with :func:`manifest`, :func:`rejected`, :func:`feed_table` and :func:`other_tables`.
     """
     layouts = {name: (list(schema.types), dict(schema.aliases)) for name, schema in FEED_SCHEMAS.items()}
     decode = partial(_unpack_archive, layouts, tables)
@@ -62,6 +62,11 @@ def manifest(records: DataFrame) -> DataFrame:
     return _section(records, MANIFEST).select("archive_id", "feed_id", "status", "table_name", "row_count")
 
 
+def rejected(records: DataFrame) -> DataFrame:
+    """``archive_id``, ``zip_bytes`` and ``status`` of each unusable archive, with no need to read the others again."""
+    return _section(records, MANIFEST).where(F.col("status") != OK).select("archive_id", "zip_bytes", "status")
+
+
 def feed_table(records: DataFrame, table: str) -> DataFrame:
     """One known table across all archives, typed. Columns it does not know are in ``extra_columns``."""
     columns = [F.col("fields")[index].alias(name) for index, name in enumerate(FEED_SCHEMAS[table].types)]
@@ -102,7 +107,7 @@ def _unpack_archive(
     status = _status(archive)
     source = {"archive_id": archive_id, "feed_id": feed_id}
     if status != OK:
-        yield {**source, "section": MANIFEST, "status": status}
+        yield {**source, "section": MANIFEST, "status": status, "zip_bytes": content}
         return
     for table in sorted(name for name in _table_names(archive) if tables is None or name in tables):
         section, count = table if table in layouts else OTHER_TABLES, 0

@@ -17,6 +17,7 @@ from linkshed.sources.schemas import SUMMARY_SCHEMA
 from linkshed.sources.tables import Tables
 from linkshed.streaming.runner import keep_current, run_batches, stream_table
 from linkshed.toolkit.files import literal_pattern, replace_table
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import run_together, stash
 
 
@@ -73,7 +74,7 @@ def stream_transit_summary(
         replace_table(arrivals, f"{folder}/calls/batch={batch}")
         seen = spark.read.parquet(literal_pattern(f"{folder}/calls"))
         arrived = seen.where(f"batch = {batch}")
-        earlier = stash(seen.where(f"batch < {batch}").join(arrived.select("trip_id").distinct(), "trip_id"))
+        earlier = stash(look_up(seen.where(f"batch < {batch}"), arrived.select("trip_id").distinct(), ["trip_id"]))
 
         change = share_of(arrived.unionByName(earlier))
         if not earlier.isEmpty():

@@ -16,6 +16,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def look_up(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a table that was just aggregated on ``keys``, however many ``rows`` share a key.
+
+    Spark only splits a skewed key if both sides come straight from a shuffle. A plain join would reuse the
+    aggregate's partitioning instead, and leave a hot key to one task. A null-safe one hashes its keys afresh.
+    """
+    return join_null_safe(rows, aggregated.dropna(subset=list(keys)), keys, how)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """An inner join for keys that can be crowded on both sides. ``identity`` is a unique column of ``left``.
 
@@ -23,12 +32,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity
     rows in ``left`` call for; those rows take one salt each, and its rows in ``right`` take all of them.
     """
     salts = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    left = left.join(salts, list(keys)).withColumn("_salt", F.pmod(F.xxhash64(identity), "_salts"))
-    right = right.join(salts, list(keys)).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    # Either side may be partitioned by the keys already, but must not stay so.
-    salted = [*keys, "_salt"]
-    left, right = (side.drop("_salts").repartition(*salted) for side in (left, right))
-    return left.join(right.hint("merge"), salted).drop("_salt")
+    left = look_up(left, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(identity), "_salts"))
+    right = look_up(right, salts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return left.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt", "_salts")
 
 
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:

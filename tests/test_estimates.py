@@ -1,3 +1,5 @@
+"""Estimates over the stop pairs, against the exact values."""
+
 from collections import defaultdict
 
 import numpy as np

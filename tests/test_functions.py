@@ -1,3 +1,5 @@
+"""Column functions, value by value. The junk texts here are made up for the tests."""
+
 from datetime import date
 
 import pytest

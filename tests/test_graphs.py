@@ -1,3 +1,5 @@
+"""Graph algorithms against exact solutions and planted structure."""
+
 import random
 from collections import defaultdict
 from itertools import permutations

@@ -1,8 +1,11 @@
+"""The hub analyses against figures worked out by hand, and the tables and map layers that they publish."""
+
 import json
 
 import pytest
 
 from linkshed.plans.hub import jobs, queries
+from linkshed.plans.spatial.jobs import geojson_features
 from tests.support import small_town
 from tests.support.archives import csv_text
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows
@@ -81,3 +84,9 @@ def test_geojson_keeps_exact_geometry_and_an_explicit_null(spark, messy_dir, tmp
     assert {row[:4]: json.loads(row.feature) for row in rows} == expected
     assert any(feature["geometry"] is None for feature in expected.values())
     assert sorted(features_in(tmp_path / "direct_connections"), key=repr) == sorted(expected.values(), key=repr)
+
+
+def test_the_base_map_holds_every_boundary_exactly(spark, messy_dir):
+    features = [json.loads(row.feature) for row in geojson_features(spark, messy_dir).collect()]
+    exported = [(*each["properties"].values(), (each["geometry"] or {}).get("coordinates")) for each in features]
+    assert_same_rows(exported, [row.values() for row in defined_rows("normalize_boundaries", messy_dir)])

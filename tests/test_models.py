@@ -1,3 +1,5 @@
+"""The models against held-out trips, planted mistakes and many local runs."""
+
 import random
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Groups that are cut into pieces must give the same answers as whole ones."""
+
 import random
 from itertools import combinations
 

@@ -7,6 +7,7 @@ import pytest
 
 from linkshed.functions.projections import FLATTENING, SEMI_MAJOR_AXIS_M, to_lon_lat
 from linkshed.plans.ingest.jobs import boundary_ingest
+from linkshed.plans.ingest.queries import boundary_scan, reproject_boundaries
 from linkshed.sources.tables import read_table
 from tests.support.archives import shapefile, wound_rings, zipped
 from tests.support.compare import assert_same_rows
@@ -93,3 +94,16 @@ def test_datums_aligned_with_wgs_84_are_read_directly_and_ingested_on_request(sp
 
     folder = write_tables(tmp_path / "in", boundary_archives=[(1, content)])
     assert [boundary_ingest(spark, folder, aligned_datums=wanted).count() for wanted in (False, True)] == [0, 1]
+
+
+def test_records_are_scanned_as_stored_and_reprojected_where_their_system_is_known(spark, tmp_path):
+    outline = wound_rings([[box(10, 50, 11, 51)]])[0]
+    stored = [web_mercator(*vertex) for vertex in outline]
+    systems = {1: "WGS_1984_Web_Mercator_Auxiliary_Sphere", 2: "Local_Grid"}
+    archives = [(number, zipped(shapefile([("07", None, [stored])], crs=crs))) for number, crs in systems.items()]
+    folder = write_tables(tmp_path, boundary_archives=[*archives, (3, b"cut short")])
+
+    assert_same_rows(boundary_scan(spark, folder), [(*source, 1, "07", "", [[stored]]) for source in systems.items()])
+    (converted,) = reproject_boundaries(spark, folder).collect()
+    assert converted[:4] == (1, 1, "07", "not found")
+    assert np.array(converted.geom) == pytest.approx(np.array([[outline]]), abs=1e-9)

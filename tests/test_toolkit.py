@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linkshed.toolkit.joins import ROWS_PER_SALT, salted_join
+from linkshed.toolkit.joins import ROWS_PER_SALT, look_up, salted_join
 from linkshed.toolkit.statistics import median_by_rank, middle_values
 from linkshed.toolkit.workspace import SHARED_FOLDER_SETTING, discarding_stashes, run_together, shared_folder, stash
 from tests.support.compare import assert_same_rows
@@ -28,6 +28,18 @@ def test_both_medians_average_the_middle_two(spark, tiny_groups):
     assert_same_rows(median_by_rank(table, ["key"], "value"), expected)
 
 
+def test_a_hot_key_is_looked_up_by_several_tasks_and_null_matches_nothing(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    rows = session.range(20_000, numPartitions=4).selectExpr("id", "nullif(least(id, 50), 7) AS key")
+
+    found = look_up(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {row.id: row["count"] for row in found} == {n: 1 if n < 50 else 19_950 for n in range(20_000) if n != 7}
+    assert len({row.task for row in found if row.key == 50}) > 1
+
+
 def test_a_salted_join_shares_a_crowded_key_between_tasks(spark, tiny_groups):
     crowd = 10 * ROWS_PER_SALT
     left = spark.range(crowd + 2).select("id", F.greatest(F.col("id") - crowd + 1, F.lit(0)).alias("key"))
