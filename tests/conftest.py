@@ -11,8 +11,10 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+    "spark.driver.memory": "3g",
     "spark.buffer.pageSize": "1m",
 }
+TINY_GROUP_SETTINGS = {GROUP_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +45,17 @@ def messy_dir(tmp_path_factory):
 @pytest.fixture
 def tiny_groups(spark):
     """Treat groups of a few rows as oversized, and keep their pieces apart, as would happen with huge ones."""
-    settings = {GROUP_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
+    for key, value in TINY_GROUP_SETTINGS.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in TINY_GROUP_SETTINGS:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def tiny_group_session(spark):
+    """A session of its own in which ``tiny_groups`` always applies."""
+    session = spark.newSession()
+    for key, value in TINY_GROUP_SETTINGS.items():
+        session.conf.set(key, value)
+    return session

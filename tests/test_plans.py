@@ -6,6 +6,7 @@ import pytest
 
 from linkshed.catalog import catalog
 from linkshed.operators.timetable.calls import CALL_COLUMNS
+from tests.support.ahead import running_ahead
 from tests.support.tables import LAYOUTS, write_tables
 
 QUERIES = catalog()
@@ -20,6 +21,7 @@ ROWS_WITHOUT_INPUT = {
     "locality_service_clusters": 0,
     "map_centres": 3,
     "route_pair_files": 0,
+    "service_by_date": 0,
     "stop_clusters": 0,
     "stream_current_feeds": 0,
     "stream_transit_summary": 0,
@@ -58,10 +60,16 @@ def test_the_hub_filter_and_the_needed_columns_reach_the_scan(plan_of):
     assert "travel_time" not in re.search("ReadSchema: .*", plan)[0]
 
 
+@pytest.fixture(scope="module")
+def run_without_input(spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(LAYOUTS, ()))
+    with running_ahead(lambda name: QUERIES[name](spark, folder).collect(), ROWS_WITHOUT_INPUT) as run:
+        yield run
+
+
 @pytest.mark.parametrize("name", ROWS_WITHOUT_INPUT)
-def test_empty_tables_give_a_result_and_no_error(spark, tmp_path, name):
-    folder = write_tables(tmp_path, **dict.fromkeys(LAYOUTS, ()))
-    assert len(QUERIES[name](spark, folder).collect()) == ROWS_WITHOUT_INPUT[name]
+def test_empty_tables_give_a_result_and_no_error(run_without_input, name):
+    assert len(run_without_input(name)) == ROWS_WITHOUT_INPUT[name]
 
 
 def test_the_summary_builds_each_trips_arrays_once_and_sorts_no_calls_for_a_window(plan_of):

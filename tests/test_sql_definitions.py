@@ -4,6 +4,7 @@ import pytest
 
 from linkshed.catalog import catalog
 from linkshed.plans.definitions import defined_names
+from tests.support.ahead import running_ahead
 from tests.support.compare import assert_matches_definition
 
 QUERIES = catalog()
@@ -27,14 +28,30 @@ SPLITS_LARGE_GROUPS = [
 ]
 
 
+def comparisons(session, folder, names):
+    return running_ahead(lambda name: assert_matches_definition(QUERIES[name](session, folder), name, folder), names)
+
+
+@pytest.fixture(scope="module")
+def compare_whole(spark, messy_dir):
+    with comparisons(spark, messy_dir, DEFINED) as compare:
+        yield compare
+
+
+@pytest.fixture(scope="module")
+def compare_split(tiny_group_session, messy_dir):
+    with comparisons(tiny_group_session, messy_dir, SPLITS_LARGE_GROUPS) as compare:
+        yield compare
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_definition_on_messy_tables(spark, messy_dir, name):
-    assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
+def test_matches_definition_on_messy_tables(compare_whole, name):
+    compare_whole(name)
 
 
 @pytest.mark.parametrize("name", SPLITS_LARGE_GROUPS)
-def test_splitting_large_groups_changes_nothing(spark, messy_dir, tiny_groups, name):
-    assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
+def test_splitting_large_groups_changes_nothing(compare_split, name):
+    compare_split(name)
 
 
 @pytest.mark.parametrize("name", ["transit_summary", "stops_in_localities", "locality_centroids", "all_hubs_quadrants"])
