@@ -41,12 +41,12 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     archives = Tables(spark, data_dir)["feed_archives"]
     folder = output_folder(spark, output_dir, "feed_archive_ingest")
-    records = feed_archives.unpack_once(spread(archives))
-    outputs = {name: feed_archives.feed_table(records, name) for name in FEED_SCHEMAS}
-    outputs["other_tables"] = feed_archives.other_tables(records)
-    outputs["quarantine"] = archives.drop("zip_bytes").join(feed_archives.rejected(records), "archive_id")
+    unpacked = feed_archives.unpack(spread(archives))
+    outputs = {name: feed_archives.feed_table(unpacked, name) for name in FEED_SCHEMAS}
+    outputs["other_tables"] = feed_archives.other_tables(unpacked)
+    outputs["quarantine"] = archives.drop("zip_bytes").join(feed_archives.rejected(unpacked), "archive_id")
     _publish(spark, folder, outputs)
-    return replace_table(feed_archives.manifest(records), f"{folder}/manifest")
+    return replace_table(feed_archives.manifest(unpacked), f"{folder}/manifest")
 
 
 @discarding_stashes()
@@ -104,8 +104,13 @@ def _current_feeds(archives: DataFrame) -> tuple[dict[str, DataFrame], DataFrame
     archives = spread(archives)
     statuses = stash(feed_archives.with_status(archives).select("archive_id", "feed_id", "fetched_at", "status"))
     current = archives.join(feed_status(statuses).select("current.archive_id"), "archive_id", "left_semi")
-    records = feed_archives.unpack_once(current, feed_archives.REQUIRED_TABLES)
-    feed = {name: with_global_ids(feed_archives.feed_table(records, name)) for name in feed_archives.REQUIRED_TABLES}
+    names = feed_archives.REQUIRED_TABLES
+    unpacked = feed_archives.unpack(current, names)
+
+    def parse(name: str) -> DataFrame:
+        return stash(with_global_ids(feed_archives.feed_table(unpacked, name)).drop("extra_columns"))
+
+    feed = dict(zip(names, run_together(archives.sparkSession, *[partial(parse, name) for name in names])))
     return feed, statuses.where(F.col("status") != feed_archives.OK).selectExpr("archive_id", "status AS reason")
 
 

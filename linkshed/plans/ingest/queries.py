@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.operators.timetable.feeds import successive_downloads, version_diff
 from linkshed.sources import shapefiles
-from linkshed.sources.feed_archives import feed_table, manifest, unpack, unpack_once
+from linkshed.sources.feed_archives import feed_table, manifest, unpack
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.workspace import spread
 
@@ -23,10 +23,10 @@ def archive_stops_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each usable download adds, removes and changes against its feed's previous one."""
     archives = Tables(spark, data_dir)["feed_archives"]
-    records = unpack_once(spread(archives), ["trips", "stop_times"])
-    unpacked = manifest(records).where("table_name = 'trips'")
-    usable = archives.select("archive_id", "feed_id", "fetched_at").join(unpacked, "archive_id", "left_semi")
-    return version_diff(successive_downloads(usable), feed_table(records, "trips"), feed_table(records, "stop_times"))
+    unpacked = unpack(spread(archives), ["trips", "stop_times"])
+    with_trips = manifest(unpacked).where("table_name = 'trips'")
+    usable = archives.select("archive_id", "feed_id", "fetched_at").join(with_trips, "archive_id", "left_semi")
+    return version_diff(successive_downloads(usable), feed_table(unpacked, "trips"), feed_table(unpacked, "stop_times"))
 
 
 def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Zipped GTFS feeds. Python only unzips them and splits records; typing and everything after is Spark SQL."""
+"""Zipped GTFS feeds. Python only unzips them and splits records; typing and everything after is Spark SQL.
+
+An archive can only be inflated by one task, so that task does no more than cut its files into chunks of whole
+records. The chunks are stored, and any number of tasks then parse and type them, however large one archive is.
+"""
 
 import csv
 import io
 import zipfile
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice, zip_longest
+from itertools import islice, tee, zip_longest
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.sources.downloads import expand_rows, open_zip
@@ -17,15 +21,20 @@ from linkshed.toolkit.workspace import send_with_tasks, stash
 
 OK, UNREADABLE, INCOMPLETE = "ok", "unreadable", "incomplete"
 REQUIRED_TABLES = ("stops", "routes", "trips", "calendar", "stop_times")
+KNOWN_TABLES = tuple(FEED_SCHEMAS)
 ENDING = ".txt"
 # Sections of the unpacked rows, beside one for each known table.
 MANIFEST, OTHER_TABLES = "manifest", "other_tables"
-CHUNK_SCHEMA = (
-    "archive_id bigint, feed_id string, section string, table_name string, status string, row_count bigint, "
-    "zip_bytes binary, extra_names array<string>, records array<array<string>>"
+
+SOURCE_SCHEMA = "archive_id bigint, feed_id string, table_name string"
+UNPACKED_SCHEMA = (
+    f"{SOURCE_SCHEMA}, status string, row_count bigint, zip_bytes binary, "
+    "header array<string>, text string, section string"
 )
-RECORDS_PER_CHUNK = 2000
-CHUNKS_PER_BATCH = 64
+PARSED_SCHEMA = f"{SOURCE_SCHEMA}, extra_names array<string>, records array<array<string>>"
+# Spark reads Parquet some thousand rows at a time, so a chunk must stay small.
+RECORDS_PER_CHUNK = 250
+CHUNKS_PER_BATCH = 256
 MAX_FIELD_CHARACTERS = 2**31 - 1
 
 send_with_tasks(__name__)
@@ -42,52 +51,53 @@ def with_status(archives: DataFrame) -> DataFrame:
 
 
 def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
-    """The records of the given tables, or of all, in every usable archive, together with a manifest.
+    """Inflate the given tables, or all, of every usable archive into working storage, together with a manifest.
 
     Take the result apart with :func:`manifest`, :func:`rejected`, :func:`feed_table` and :func:`other_tables`.
     """
-    layouts = {name: (list(schema.types), dict(schema.aliases)) for name, schema in FEED_SCHEMAS.items()}
-    decode = partial(_unpack_archive, layouts, tables)
-    chunks = expand_rows(archives.select("archive_id", "feed_id", "zip_bytes"), decode, CHUNK_SCHEMA, CHUNKS_PER_BATCH)
-    return chunks.withColumn("fields", F.explode_outer("records")).drop("records")
-
+    downloads = archives.select("archive_id", "feed_id", "zip_bytes")
+    return stash(expand_rows(downloads, partial(_unpack_archive, tables), UNPACKED_SCHEMA, CHUNKS_PER_BATCH), "section")
 
-def unpack_once(archives: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
-    """:func:`unpack` into working storage, from which each table is read alone and in splits of any size."""
-    return stash(unpack(archives, tables), "section")
 
-
-def manifest(records: DataFrame) -> DataFrame:
+def manifest(unpacked: DataFrame) -> DataFrame:
     """One row per unpacked file with its ``row_count``, and one without a table per unusable archive."""
-    return _section(records, MANIFEST).select("archive_id", "feed_id", "status", "table_name", "row_count")
+    return _section(unpacked, MANIFEST).select("archive_id", "feed_id", "status", "table_name", "row_count")
 
 
-def rejected(records: DataFrame) -> DataFrame:
+def rejected(unpacked: DataFrame) -> DataFrame:
     """``archive_id``, ``zip_bytes`` and ``status`` of each unusable archive, with no need to read the others again."""
-    return _section(records, MANIFEST).where(F.col("status") != OK).select("archive_id", "zip_bytes", "status")
+    return _section(unpacked, MANIFEST).where(F.col("status") != OK).select("archive_id", "zip_bytes", "status")
 
 
-def feed_table(records: DataFrame, table: str) -> DataFrame:
+def feed_table(unpacked: DataFrame, table: str) -> DataFrame:
     """One known table across all archives, typed. Columns it does not know are in ``extra_columns``."""
-    columns = [F.col("fields")[index].alias(name) for index, name in enumerate(FEED_SCHEMAS[table].types)]
-    text = _section(records, table).select("archive_id", "feed_id", *columns, _extra_fields().alias("extra_columns"))
-    return typed(text, table)
+    schema = FEED_SCHEMAS[table]
+    text = _records(_section(unpacked, table), list(schema.types), schema.aliases)
+    return typed(text.drop("table_name"), table)
 
 
-def other_tables(records: DataFrame) -> DataFrame:
+def other_tables(unpacked: DataFrame) -> DataFrame:
     """The records of unknown tables, each as a map of text ``fields`` by column name."""
-    unknown = _section(records, OTHER_TABLES)
-    return unknown.select("archive_id", "feed_id", "table_name", _extra_fields().alias("fields"))
+    return _records(_section(unpacked, OTHER_TABLES), [], {}).withColumnRenamed("extra_columns", "fields")
 
 
-def _extra_fields() -> Column:
-    """The fields that follow a record's known ones, by column name."""
-    extras = F.size("extra_names")
-    return F.map_from_arrays("extra_names", F.slice("fields", F.size("fields") - extras + 1, extras))
+def _section(unpacked: DataFrame, name: str) -> DataFrame:
+    return unpacked.where(F.col("section") == name)
 
 
-def _section(records: DataFrame, name: str) -> DataFrame:
-    return records.where(F.col("section") == name)
+def _records(chunks: DataFrame, known: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+    """One row per record of the chunks: its source, its ``known`` columns as text, and a map of the others."""
+    source = ("archive_id", "feed_id", "table_name")
+    chunks = chunks.select(*source, "header", "text")
+    return (
+        expand_rows(chunks, partial(_parse_chunk, known, aliases), PARSED_SCHEMA, CHUNKS_PER_BATCH)
+        .withColumn("fields", F.explode("records"))
+        .selectExpr(
+            *source,
+            *[f"fields[{index}] AS {name}" for index, name in enumerate(known)],
+            f"map_from_arrays(extra_names, slice(fields, {len(known) + 1}, size(extra_names))) AS extra_columns",
+        )
+    )
 
 
 def _table_names(archive: zipfile.ZipFile) -> set[str]:
@@ -100,34 +110,59 @@ def _status(archive: zipfile.ZipFile | None) -> str:
     return OK if _table_names(archive).issuperset(REQUIRED_TABLES) else INCOMPLETE
 
 
+def _csv_reader(lines: Iterable[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(MAX_FIELD_CHARACTERS)
+    return csv.reader(lines)
+
+
 def _unpack_archive(
-    layouts: dict, tables: Collection[str] | None, archive_id: int, feed_id: str, content: bytes | None
+    tables: Collection[str] | None, archive_id: int, feed_id: str, content: bytes | None
 ) -> Iterator[dict]:
     archive = open_zip(content)
     status = _status(archive)
-    source = {"archive_id": archive_id, "feed_id": feed_id}
+    download = {"archive_id": archive_id, "feed_id": feed_id}
     if status != OK:
-        yield {**source, "section": MANIFEST, "status": status, "zip_bytes": content}
+        yield {**download, "section": MANIFEST, "status": status, "zip_bytes": content}
         return
     for table in sorted(name for name in _table_names(archive) if tables is None or name in tables):
-        section, count = table if table in layouts else OTHER_TABLES, 0
-        for extra_names, records in _chunks(archive, table, *layouts.get(table, ([], {}))):
-            count += len(records)
-            yield {**source, "section": section, "table_name": table, "extra_names": extra_names, "records": records}
-        yield {**source, "section": MANIFEST, "table_name": table, "status": status, "row_count": count}
+        source = {**download, "table_name": table}
+        section, row_count = table if table in KNOWN_TABLES else OTHER_TABLES, 0
+        with io.TextIOWrapper(archive.open(table + ENDING), "utf-8-sig", errors="replace", newline="") as lines:
+            for header, text, records in _cut_into_chunks(lines):
+                row_count += records
+                yield {**source, "section": section, "header": header, "text": text}
+        yield {**source, "section": MANIFEST, "status": status, "row_count": row_count}
 
 
-def _chunks(archive: zipfile.ZipFile, table: str, known: list[str], aliases: dict[str, str]) -> Iterator[tuple]:
-    """One file's other column names, and its records with the ``known`` fields first, a chunk at a time.
+def _cut_into_chunks(lines: Iterable[str]) -> Iterator[tuple[list[str], str, int]]:
+    """A CSV file's header with the text of each chunk of its records, and their number. Empty lines are no records.
 
-    A chunk is rearranged column by column. Empty fields, absent columns and the rest of a short record are None.
+    Only a CSV reader can tell where a record ends, so one runs ahead and says how many lines it took.
     """
-    csv.field_size_limit(MAX_FIELD_CHARACTERS)
-    with io.TextIOWrapper(archive.open(table + ENDING), "utf-8-sig", errors="replace", newline="") as text:
-        records = filter(None, csv.reader(text))
-        header = [aliases.get(name.strip(), name.strip()) for name in next(records, [])]
-        extra_names = [name for name in dict.fromkeys(header) if name not in known]
-        while chunk := list(islice(records, RECORDS_PER_CHUNK)):
-            columns = {name: [field or None for field in column] for name, column in zip(header, zip_longest(*chunk))}
-            absent = [None] * len(chunk)
-            yield extra_names, list(zip(*[columns.get(name, absent) for name in known + extra_names]))
+    ahead, behind = tee(lines)
+    reader = _csv_reader(ahead)
+    records = filter(None, reader)
+    header = [name.strip() for name in next(records, [])]
+    body, taken = islice(behind, reader.line_num, None), reader.line_num
+    while count := len(list(islice(records, RECORDS_PER_CHUNK))):
+        yield header, "".join(islice(body, reader.line_num - taken)), count
+        taken = reader.line_num
+
+
+def _parse_chunk(
+    known: Sequence[str],
+    aliases: Mapping[str, str],
+    archive_id: int,
+    feed_id: str,
+    table: str,
+    header: list[str],
+    text: str,
+) -> Iterator[dict]:
+    """A chunk's records with the ``known`` fields first. Empty and absent fields are None."""
+    names = [aliases.get(name, name) for name in header]
+    extra_names = [name for name in dict.fromkeys(names) if name not in known]
+    records = list(filter(None, _csv_reader(io.StringIO(text, newline=""))))
+    columns = {name: [field or None for field in column] for name, column in zip(names, zip_longest(*records))}
+    arranged = [columns.get(name) or [None] * len(records) for name in (*known, *extra_names)]
+    source = {"archive_id": archive_id, "feed_id": feed_id, "table_name": table}
+    yield {**source, "extra_names": extra_names, "records": list(zip(*arranged))}

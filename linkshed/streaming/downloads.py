@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkshed.operators.timetable.feeds import download_health, feed_status
 from linkshed.plans.common import output_folder
-from linkshed.sources.feed_archives import OK, feed_table, manifest, unpack_once, with_status
+from linkshed.sources.feed_archives import OK, feed_table, manifest, unpack, with_status
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.tables import Tables
 from linkshed.streaming.runner import keep_current, run_batches, stream_table
@@ -56,11 +56,11 @@ def stream_current_feeds(
         known = feeds.read(batch - 1).join(arrived, "feed_id", "left_semi")
         stored = known.selectExpr("feed_id", "struct(current.fetched_at, current.archive_id) AS stored")
         newer = arrived.join(stored, "feed_id", "left").where("coalesce(current > stored, current IS NOT NULL)")
-        records = unpack_once(downloads.join(newer.select("current.archive_id"), "archive_id"), list(ROW_COUNTS))
-        replaced = pivot_measure(manifest(records), ["feed_id"], "table_name", ROW_COUNTS, F.max("row_count"))
+        unpacked = unpack(downloads.join(newer.select("current.archive_id"), "archive_id"), list(ROW_COUNTS))
+        replaced = pivot_measure(manifest(unpacked), ["feed_id"], "table_name", ROW_COUNTS, F.max("row_count"))
 
         def replace_rows(table: str) -> None:
-            rows = feed_table(records, table)
+            rows = feed_table(unpacked, table)
             KeyedTable(spark, f"{folder}/{table}", ["feed_id"], rows.schema).upsert(batch, rows, cleared=replaced)
 
         run_together(

@@ -32,7 +32,7 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.split("/")[-2] for marker in find(spark, folder, "*/_SUCCESS")]
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, *partition_by: str, **options: str | int) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's output, and return the stored table."""
-    rows.write.options(**WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by))
+    rows.write.options(**WRITE_OPTIONS, **options).parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(path))

@@ -21,6 +21,8 @@ from linkshed.toolkit.files import locate, replace_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
+# A row group is read by one task, so small ones let many tasks take over what a single one wrote.
+ROW_GROUP_BYTES = 4 * 1024**2
 
 _stashed: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("stashed")
 
@@ -57,7 +59,7 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stash")
     _stashed.get([]).append((rows.sparkSession, path))
-    stored = replace_table(rows, path, *partition_by)
+    stored = replace_table(rows, path, *partition_by, **{"parquet.block.size": ROW_GROUP_BYTES})
     file_system, located = locate(rows.sparkSession, path)
     file_system.deleteOnExit(located)
     return stored

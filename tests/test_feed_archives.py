@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from linkshed.plans.ingest import jobs, queries
+from linkshed.toolkit import workspace
 from tests.support import small_town
 from tests.support.archives import feed_files, shapefile, wound_rings, zipped
 from tests.support.compare import assert_same_rows
@@ -84,6 +85,19 @@ def test_a_folder_of_zip_files_is_a_table_of_downloads(spark, tmp_path):
     assert_same_rows(counts, [("city", 45_000), ("town", 19)])
 
 
+def test_one_large_archive_is_parsed_exactly_and_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "ROW_GROUP_BYTES", 32 * 1024)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    names = ["plain", "two\nlines", 'a "b"\r\n\r\nc', None, "x,y\u2028z"]
+    routes = [(f"r{n}", names[n % len(names)], 3) for n in range(60_001)]
+    content = zipped(feed_files({"routes": routes}, quirky=True))
+    folder = write_tables(tmp_path, feed_archives=[(1, "f", day(1), content)])
+    scanned = queries.feed_archive_scan(session, folder, "routes")
+    assert_same_rows(scanned.select("route_id", "route_short_name", "route_type"), routes)
+    assert scanned.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_versions_differ_by_content_and_not_by_layout(spark, tmp_path):
     old = small_town.TABLES
     relaid = {**old, "stop_times": old["stop_times"][::-1] + [("t1", "a1", 1, "8:00:00", " 08:00:00", 3)]}
