@@ -160,18 +160,19 @@ def incremental_route_refresh(
     old_trips, new_trips = week_trips(tables, new_week - WEEK), week_trips(tables, new_week)
     zoning = Zoning.of(tables["stops"], tables["localities"])
 
-    def by_route(trips: DataFrame) -> DataFrame:
-        totals = rollup.pattern_totals(tables["stop_times"], trips, zoning)
-        return rollup.od_by_route(rollup.od_by_day_pattern(totals))
+    def by_route(calls: DataFrame, trips: DataFrame) -> DataFrame:
+        return rollup.od_by_route(rollup.od_by_day_pattern(rollup.pattern_totals(calls, trips, zoning)))
 
-    outcomes = stash(changes.route_changes(tables["stop_times"], old_trips, new_trips))
+    stop_times = tables["stop_times"]
+    outcomes = stash(changes.route_changes(stop_times, old_trips, new_trips))
     changed = outcomes.where("outcome != 'kept'")
-    rebuilt = by_route(new_trips.join(changed, "route_short_name", "left_semi"))
+    changed_trips = stash(new_trips.join(changed, "route_short_name", "left_semi"))
+    rebuilt = by_route(stop_times.join(changed_trips, "trip_id", "left_semi"), changed_trips)
 
     path = f"{output_folder(spark, output_dir, 'incremental_route_refresh')}/od_by_route"
     table = KeyedTable(spark, path, ["route_short_name"], rebuilt.schema)
     if old_version not in table.versions():
-        table.overwrite(old_version, by_route(old_trips))
+        table.overwrite(old_version, by_route(stop_times, old_trips))
     table.upsert(new_version, rebuilt, cleared=changed)
 
     sizes = F.count("*").alias("stored_rows"), F.sum("number_of_trips").alias("stored_trips")
