@@ -12,7 +12,7 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
     "spark.driver.memory": "3g",
-    "spark.buffer.pageSize": "1m",
+    "spark.buffer.pageSize": "500k",
 }
 TINY_GROUP_SETTINGS = {GROUP_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
