@@ -39,15 +39,15 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
 def weekly_segments(shapes: DataFrame, trips: DataFrame) -> DataFrame:
     """Each distinct straight segment with the ``vehicle_km`` that ``trips`` run on it in a week, either way."""
     runs = trips.groupBy("shape_id").agg(F.sum(day_count()).alias("runs")).where("runs > 0")
-    points = look_up(_shape_points(shapes), runs, ["shape_id"])
     steps = (
-        OrderedGroups.of(points, ["shape_id"], ["sequence", "lat", "lon"], sized_by=shapes)
+        OrderedGroups.of(_shape_points(shapes), ["shape_id"], ["sequence", "lat", "lon"], sized_by=shapes)
         .before(x1=nearest("lon"), y1=nearest("lat"))
         .rows()
         .withColumnsRenamed({"lon": "x2", "lat": "y2"})
     )
     kilometres = F.sum("runs") * distance_m(*SEGMENT) / 1000
-    return undirected(steps, "runs").groupBy(*SEGMENT).agg(kilometres.alias("vehicle_km"))
+    driven = look_up(undirected(steps, "shape_id"), runs, ["shape_id"])
+    return driven.groupBy(*SEGMENT).agg(kilometres.alias("vehicle_km"))
 
 
 def service_km_by_locality(segments: DataFrame, localities: DataFrame) -> DataFrame:
