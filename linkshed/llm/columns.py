@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once per row. Inside a loop over an array Spark would repeat it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterator[list]], source: Column, schema: str
 ) -> DataFrame:
@@ -59,5 +64,20 @@ def with_matching(rows: DataFrame, key: Column, results: DataFrame, name: str) -
     return rows.join(packed, key.eqNullSafe(F.col(match)), "left").drop(match)
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Per ``key`` of a text, the maximal runs that its rows' ``start`` and exclusive ``end`` cover, as ``spans``."""
+    earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # A span that starts beyond the reach of all earlier ones opens a run, and that reach ends the run before.
+    starts = F.expr("sort_array(collect_list(start) FILTER (WHERE reach IS NULL OR start > reach)) AS start")
+    ends = F.expr("array_append(sort_array(collect_list(reach) FILTER (WHERE start > reach)), max(end)) AS end")
+    runs = spans.withColumn("reach", F.max("end").over(earlier)).groupBy("key").agg(starts, ends)
+    return runs.select("key", F.arrays_zip("start", "end").alias("spans"))
+
+
+def total_length(spans: Column | str) -> Column:
+    """How much a text's :func:`merged_spans` cover."""
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+
+
 def _unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.drop(*rows.schema[name].dataType.names).select("*", f"{name}.*").drop(name)

@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.llm import bpe, quality
+from linkshed.llm.boilerplate import remove_boilerplate
+from linkshed.llm.columns import bytes_of, digest, total_length
+from linkshed.llm.decontamination import find_contamination
+from linkshed.llm.sharding import assign_shards, record_size
+from linkshed.llm.simhash import near_duplicate_classes
+from linkshed.llm.substrings import remove_repeated_substrings
 from linkshed.llm.token_counts import count_tokens
 from linkshed.llm.vocabularies import read_piece_scores, read_ranks, vocabulary_file
 from linkshed.sources.tables import Tables
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
+SHARDS = 24
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -32,6 +39,55 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", *coverage, "failed_rules")
 
 
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Per document, its shard and slot when shards are to hold near equal bytes and equal texts stay together."""
+    described = Tables(spark, data_dir).raw("documents").select(
+        "doc_id",
+        record_size("text").alias("size"),
+        F.crc32(bytes_of("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        digest(bytes_of("text")).alias("content"),
+    )
+    sharded = assign_shards(described, shards, F.col("size"), F.col("content"), F.col("doc_id"))
+    return sharded.drop("content").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the lines that are boilerplate on the site that its ``source`` names."""
+    cleaned = remove_boilerplate(Tables(spark, data_dir).raw("documents"), host="source")
+    return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_removed")
+
+
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint in hexadecimal and the least id in its class of near duplicates."""
+    classes = near_duplicate_classes(Tables(spark, data_dir).raw("documents"))
+    return classes.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in long strings that occur twice in the corpus, and a digest of the rest."""
+    return remove_repeated_substrings(Tables(spark, data_dir).raw("documents")).select(
+        "doc_id",
+        F.length(bytes_of("text")).cast("bigint").alias("n_bytes"),
+        total_length("removed_spans").alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        _sha256("kept_bytes").alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words belong to benchmark passages, and a digest of the items they are from."""
+    tables = Tables(spark, data_dir)
+    return find_contamination(tables.raw("documents"), tables.raw("benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        _sha256(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, with its language and source, the tokens in its most probable segmentation into pieces."""
     scores = read_piece_scores(vocabulary_file(PIECES_FILE, tokenizer_dir))
