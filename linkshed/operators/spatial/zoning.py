@@ -14,11 +14,15 @@ from linkshed.toolkit.workspace import stash
 
 def stops_in_localities(stops: DataFrame, localities: DataFrame) -> DataFrame:
     """One row per stop and feature that strictly contains it; one row of nulls for a stop in none."""
-    inside = points_in_features(stop_points(stops), localities, ["stop_id"])
-    described = inside.join(normalize_boundaries(localities).drop("geom"), "feature_id")
+    described = _stops_in_features(stops, localities).join(normalize_boundaries(localities).drop("geom"), "feature_id")
     return stops.select("stop_id").join(described, "stop_id", "left")
 
 
+def _stops_in_features(stops: DataFrame, features: DataFrame) -> DataFrame:
+    """A repeated stop would double its crossings, so each of its distinct positions is tested once, on its own."""
+    return points_in_features(stop_points(stops).distinct(), features, ["stop_id", "lon", "lat"]).drop("lon", "lat")
+
+
 @dataclass(frozen=True)
 class Zoning:
     """Stops placed in numbered zones, so that calls carry a number instead of a code and a name.
@@ -39,7 +43,7 @@ class Zoning:
         features = normalize_boundaries(localities).where("loc_code IS NOT NULL")
         labels = features.groupBy(*by).agg(F.min("feature_id").alias("zone"))
         placed = (
-            points_in_features(stop_points(stops), features, ["stop_id"])
+            _stops_in_features(stops, features)
             .join(look_up(features, labels, by).select("feature_id", "zone"), "feature_id")
             .groupBy("stop_id", "zone")
             .agg(F.count("*").alias("matches"))

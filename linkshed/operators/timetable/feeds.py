@@ -1,5 +1,7 @@
 """Many operators' feeds and their successive downloads."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from linkshed.operators.timetable.calls import TIMED_CALL_ORDER
 from linkshed.sources.feed_archives import INCOMPLETE, OK, UNREADABLE
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 
-FEED_IDS = ("stop_id", "route_id", "trip_id", "service_id")
+FEED_IDS = ("stop_id", "parent_station", "route_id", "trip_id", "service_id", "block_id", "shape_id")
 
 
 def feed_status(downloads: DataFrame) -> DataFrame:
@@ -39,10 +41,25 @@ def download_health(downloads: DataFrame) -> DataFrame:
     )
 
 
-def with_global_ids(rows: DataFrame) -> DataFrame:
-    """Prefix ids with their archive. They are only unique within a feed, so this lets feeds share one job."""
-    prefixed = {name: F.concat("archive_id", F.lit(":"), name) for name in FEED_IDS if name in rows.columns}
-    return rows.withColumns(prefixed)
+def with_global_ids(rows: DataFrame, names: Sequence[str] = FEED_IDS) -> DataFrame:
+    """Prefix ids, which are only unique within a feed, with that feed and a colon. The prefix has no other colon."""
+    prefix = F.expr("replace(replace(feed_id, '%', '%25'), ':', '%3A') || ':'")
+    return rows.withColumns({name: F.concat(prefix, name) for name in names if name in rows.columns})
+
+
+def described_calls(feed: Mapping[str, DataFrame]) -> DataFrame:
+    """Every call with its trip's route and service and its stop's position; nulls where a reference is unknown."""
+    call = ("feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs")
+    lookups = {
+        "trips": ("trip_id", "route_id", "service_id"),
+        "routes": ("route_id", "route_short_name", "route_type"),
+        "calendar": ("service_id", "end_date"),
+        "stops": ("stop_id", "stop_lat", "stop_lon"),
+    }
+    trips, routes, calendar, stops = (feed[table].select(*columns) for table, columns in lookups.items())
+    trips = trips.join(routes, "route_id", "left").join(calendar, "service_id", "left")
+    calls = feed["stop_times"].select(*call).join(stops, "stop_id", "left").join(trips, "trip_id", "left")
+    return calls.select(*call, *[name for _, *supplied in lookups.values() for name in supplied])
 
 
 def successive_downloads(usable: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that turn raw downloads and CSV folders into typed tables. Each replaces the output of an earlier run."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,7 @@ from linkshed.operators.connections import rollup
 from linkshed.operators.spatial.geometry import describe_geometry
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
-from linkshed.operators.timetable.feeds import feed_status, with_global_ids
+from linkshed.operators.timetable.feeds import described_calls, feed_status, with_global_ids
 from linkshed.operators.timetable.quality import with_unreadable_count
 from linkshed.plans.common import output_folder
 from linkshed.sources import feed_archives, shapefiles
@@ -37,7 +37,8 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     """Unpack every timetable download into typed tables tagged with its archive, and list what each held.
 
     Writes the seven GTFS tables, unknown ones as text in ``other_tables``, unusable downloads with their status
-    in ``quarantine``, and last of all the returned ``manifest``. Each archive is decompressed by a single job.
+    in ``quarantine``, and last of all the returned ``manifest``. Ids are only unique within an archive, so
+    use :func:`merged_feed` to make input for the other jobs.
     """
     archives = Tables(spark, data_dir)["feed_archives"]
     folder = output_folder(spark, output_dir, "feed_archive_ingest")
@@ -59,15 +60,15 @@ def boundary_ingest(
     ``aligned_datums`` also admits national datums within about two metres of it, such as GDA2020 and ETRS89.
     """
     archives = Tables(spark, data_dir)["boundary_archives"]
-    decoded = stash(shapefiles.decode_archives(spread(archives)))
+    decoded = shapefiles.with_feature_ids(shapefiles.decode_archives(spread(archives)))
     if aligned_datums:
         decoded = shapefiles.accept_aligned_datums(decoded)
     outputs = {
-        "boundaries": shapefiles.with_feature_ids(shapefiles.boundaries(decoded)),
+        "boundaries": shapefiles.boundaries(decoded),
         "quarantine": archives.join(stash(shapefiles.rejections(decoded)), "archive_id"),
     }
     stored = _publish(spark, output_folder(spark, output_dir, "boundary_ingest"), outputs)
-    return describe_geometry(stored["boundaries"].drop("feature_id"))
+    return describe_geometry(stored["boundaries"].drop("feature_id", "council"))
 
 
 @discarding_stashes()
@@ -80,12 +81,12 @@ def archives_to_summary(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "archives_to_summary")
-    (feed, bad_feeds), (localities, bad_boundaries) = run_together(
+    (feed, statuses), (localities, bad_boundaries) = run_together(
         spark, partial(_current_feeds, tables["feed_archives"]), partial(_all_boundaries, tables["boundary_archives"])
     )
 
     def report_skipped() -> None:
-        kinds = {"timetable": bad_feeds, "boundaries": bad_boundaries}
+        kinds = {"timetable": _unusable(statuses), "boundaries": bad_boundaries}
         skipped = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
         log.info("Skipped %d unusable archives", replace_table(skipped, f"{folder}/skipped_archives").count())
 
@@ -99,25 +100,43 @@ def archives_to_summary(
     return run_together(spark, summarize, report_skipped)[0]
 
 
-def _current_feeds(archives: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The tables of every feed's current download, with globally unique ids; and the rejected downloads."""
-    archives = spread(archives)
-    statuses = stash(feed_archives.with_status(archives).select("archive_id", "feed_id", "fetched_at", "status"))
-    current = archives.join(feed_status(statuses).select("current.archive_id"), "archive_id", "left_semi")
-    names = feed_archives.REQUIRED_TABLES
+@discarding_stashes()
+def merged_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge each feed's newest usable download into one timetable, and return its calls with what they refer to.
+
+    Ids and route names get their feed as a prefix, so the output folder can serve as the ``data_dir`` of any other
+    query. ``feed_sources`` there names each feed's archive, and ``skipped_archives`` the unusable ones.
+    """
+    feed, statuses = _current_feeds(Tables(spark, data_dir)["feed_archives"], list(FEED_SCHEMAS))
+    feed["routes"] = with_global_ids(feed["routes"], ["route_short_name"])
+    outputs = {name: rows.drop("archive_id") for name, rows in feed.items()}
+    outputs["feed_sources"] = feed_status(statuses).where("current IS NOT NULL").select("feed_id", "current.*")
+    outputs["skipped_archives"] = _unusable(statuses)
+    stored = _publish(spark, output_folder(spark, output_dir, "merged_feed"), outputs)
+    log.info("Skipped %d unusable archives", stored["skipped_archives"].count())
+    return described_calls(stored)
+
+
+def _current_feeds(
+    archives: DataFrame, names: Sequence[str] = feed_archives.REQUIRED_TABLES
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The named tables of every feed's current download, with globally unique ids; and each download's status."""
+    statuses = feed_archives.with_status(spread(archives)).select("archive_id", "feed_id", "fetched_at", "status")
+    statuses = stash(statuses)
+    current = spread(archives).join(feed_status(statuses).select("current.archive_id"), "archive_id", "left_semi")
     unpacked = feed_archives.unpack(current, names)
+    tables = {name: with_global_ids(feed_archives.feed_table(unpacked, name)) for name in names}
+    return tables, statuses
 
-    def parse(name: str) -> DataFrame:
-        return stash(with_global_ids(feed_archives.feed_table(unpacked, name)).drop("extra_columns"))
 
-    feed = dict(zip(names, run_together(archives.sparkSession, *[partial(parse, name) for name in names])))
-    return feed, statuses.where(F.col("status") != feed_archives.OK).selectExpr("archive_id", "status AS reason")
+def _unusable(statuses: DataFrame) -> DataFrame:
+    return statuses.where(F.col("status") != feed_archives.OK).selectExpr("archive_id", "status AS reason")
 
 
 def _all_boundaries(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The localities of all accepted downloads; and the rejected downloads."""
-    decoded = stash(shapefiles.decode_archives(spread(archives)))
-    return stash(shapefiles.with_feature_ids(shapefiles.boundaries(decoded))), shapefiles.rejections(decoded)
+    decoded = shapefiles.with_feature_ids(shapefiles.decode_archives(spread(archives)))
+    return stash(shapefiles.boundaries(decoded)), shapefiles.rejections(decoded)
 
 
 def feed_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

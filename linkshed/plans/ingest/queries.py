@@ -1,17 +1,24 @@
 """Queries that look into the raw downloads without publishing them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkshed.operators.timetable.feeds import successive_downloads, version_diff
 from linkshed.sources import shapefiles
-from linkshed.sources.feed_archives import feed_table, manifest, unpack
+from linkshed.sources.feed_archives import KNOWN_TABLES, feed_table, manifest, other_tables, unpack
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.workspace import spread
 
 
 def feed_archive_scan(spark: SparkSession, data_dir: str, table: str = "stop_times") -> DataFrame:
-    """One GTFS table across all usable downloads, typed, whatever each file's column order and quoting."""
-    return feed_table(unpack(spread(Tables(spark, data_dir)["feed_archives"]), [table]), table).drop("extra_columns")
+    """One GTFS table across all usable downloads, typed, whatever each file's column order and quoting.
+
+    Columns that have no known type, and so all those of an unknown table, are text in the JSON ``extra_columns``.
+    """
+    unpacked = unpack(spread(Tables(spark, data_dir)["feed_archives"]), [table])
+    if table in KNOWN_TABLES:
+        return feed_table(unpacked, table).withColumn("extra_columns", F.to_json("extra_columns"))
+    return other_tables(unpacked).select("archive_id", "feed_id", F.to_json("fields").alias("extra_columns"))
 
 
 def archive_stops_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +39,8 @@ def feed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable zipped shapefile as stored, with the name of its coordinate system."""
     decoded = shapefiles.decode_archives(spread(Tables(spark, data_dir)["boundary_archives"]))
-    return decoded.where("record_number IS NOT NULL").drop("problem")
+    records = decoded.where("record_number IS NOT NULL").drop("problem", "field_names")
+    return records.withColumn("other_fields", F.to_json("other_fields"))
 
 
 def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

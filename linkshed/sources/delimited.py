@@ -1,14 +1,13 @@
-"""CSV files with a header, read and written so that text stays exact."""
+"""CSV files with a header, read by many tasks and written so that text stays exact."""
 
-import csv
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.sources.schemas import typed
+from linkshed.sources.csv_syntax import ends_in_quotes, split_fields
+from linkshed.sources.schemas import cast_columns, typed
 from linkshed.toolkit.files import literal_pattern
-from linkshed.toolkit.ordered import OrderedGroups, total
-from linkshed.toolkit.workspace import stash
+from linkshed.toolkit.ordered import OrderedGroups, nearest, total
+from linkshed.toolkit.workspace import keeping_stashes, stash
 
 # Standard quoting doubles a quote, where Spark would use a backslash; and Spark's writer trims by default.
 DIALECT = {
@@ -18,58 +17,88 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-# A line of whole fields that is followed by the start of a quoted one.
-OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+MAX_RECORD_BYTES = 128 * 1024**2
+NOT_BLANK = r"value NOT IN ('', '\r')"
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Read a file, or a folder of files with the same header, as text columns. Empty fields are null.
 
-    Spark's reader only splits a file between tasks if no quoted field spans lines, which a quick parallel scan
-    settles. Otherwise the lines are read in parallel and joined up again. Only a file with stray quotes, whose
-    records cannot be told apart by counting them, is left to one task.
+    Files are always split into lines by many tasks. If a quick scan finds quoted line breaks, the lines of those
+    records are joined up again. A quote that is never closed, or not within ``max_record_bytes``, is an error.
     """
-    pattern = literal_pattern(path)
-    lines = spark.read.text(pattern, lineSep="\n")
-    spans_lines = not lines.where(ODD_QUOTES).isEmpty()
-    if spans_lines:
-        lines = _number_records(lines)
-        if lines.where(F.expr(f"starts_record AND {ODD_QUOTES}") & ~F.col("value").rlike(OPENS_QUOTED_FIELD)).isEmpty():
-            return _parse_records(lines, path)
-    rows = spark.read.options(**DIALECT, multiLine=spans_lines, enforceSchema=False).csv(pattern)
-    return rows.toDF(*[name.removeprefix(BYTE_ORDER_MARK).strip('" ') for name in rows.columns])
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record`` in the file. A line starts one if the quotes before it are balanced."""
     origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
-    placed = lines.selectExpr("value", *origin, "monotonically_increasing_id() AS line")
+    text = spark.read.text(literal_pattern(path), lineSep="\n")
+    lines = text.selectExpr("value", *origin, "monotonically_increasing_id() AS line")
+    first = lines.where(f"block = 0 AND {NOT_BLANK}").withColumn("names", split_fields(F.col("value"))).first()
+    if first and _one_record_per_line(lines, first.value):
+        names, records = first.names, text.where(NOT_BLANK).where(F.col("value") != first.value)
+    else:
+        names, records = _without_headers(_join_lines(stash(lines), path, max_record_bytes), path)
+    fields = [F.nullif(F.get("fields", number), F.lit("")).alias(name.strip()) for number, name in enumerate(names)]
+    # Spark would copy a plain projection into every later filter, and split the record again there.
+    return records.select(F.explode(F.array(split_fields(F.col("value")))).alias("fields")).select(*fields)
+
+
+def _one_record_per_line(lines: DataFrame, header: str) -> bool:
+    """Whether no field spans lines, and each file has the header in its first line and nowhere else."""
+    is_header = F.col("value") == header
+    blocks = (
+        lines.where(NOT_BLANK)
+        .groupBy("file", "block")
+        .agg(
+            F.bool_or(ends_in_quotes(F.col("value"), False)).alias("spans_lines"),
+            F.count_if(is_header).alias("headers"),
+            F.min_by(is_header, "line").alias("header_first"),
+        )
+    )
+    return blocks.where("spans_lines OR headers != int(block = 0) OR header_first != (block = 0)").isEmpty()
+
+
+def _join_lines(lines: DataFrame, path: str, max_record_bytes: int) -> DataFrame:
+    """One row per record, placed by its first line. Only the lines of records that have several are shuffled."""
+    continued = stash(_continued_lines(lines))
+    parts = lines.join(continued, "line").groupBy("file", "record")
+    sizes = parts.agg(F.bool_and("left_open").alias("unclosed"), F.sum(F.octet_length("value") + 1).alias("bytes"))
+    if not sizes.where(F.col("unclosed") | (F.col("bytes") > max_record_bytes)).isEmpty():
+        raise ValueError(f"A quoted field in {path} is never closed, or not within {max_record_bytes} bytes")
+    joined = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
+    several = parts.agg(joined.alias("value")).select("value", "file", "record.*")
+    return lines.join(continued, "line", "left_anti").where(NOT_BLANK).unionByName(several)
 
-    def mark_starts(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("starts_record", F.expr("coalesce(odd_lines, 0) % 2 = 0"))
-        return marked.where(~(F.col("starts_record") & F.col("value").isin("", "\r")))
 
-    return stash(
-        OrderedGroups.of(placed, ["file"], ["block", "line"])
-        .before(odd_lines=total(f"int({ODD_QUOTES})"))
-        .map(mark_starts)
-        .before(earlier_records=total("int(starts_record)"))
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The lines of records that have several, with their ``record`` and whether they are ``left_open``.
+
+    How a line ends is worked out both for a start inside quotes and for one outside. So it either settles that
+    state whatever came before, or swaps it, or passes it on. The state at any line then follows from the last line
+    that settled it and the number of swaps since, which running totals give without reading the file in order.
+    """
+    outcomes = {"opens": ends_in_quotes(F.col("value"), False), "stays_open": ends_in_quotes(F.col("value"), True)}
+    swaps = "coalesce(swaps, 0)"
+    inside = f"(coalesce(settled, 0) + {swaps}) % 2 = 1"
+    return (
+        OrderedGroups.of(lines.withColumns(outcomes).drop("value"), ["file"], ["block", "line"])
+        .before(swaps=total("int(opens AND NOT stays_open)"))
+        .before(settled=nearest(f"if(opens = stays_open, int(opens) + {swaps}, NULL)"))
+        .before(started=nearest(f"if({inside}, NULL, struct(block, line))"))
         .rows()
-        .withColumn("record", F.expr("coalesce(earlier_records, 0) + int(starts_record)"))
+        .where(f"opens OR {inside}")
+        .selectExpr(
+            "line",
+            f"if({inside}, started, struct(block, line)) AS record",
+            f"if({inside}, stays_open, opens) AS left_open",
+        )
     )
 
 
-def _parse_records(lines: DataFrame, path: str) -> DataFrame:
-    joined = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
-    records = lines.groupBy("file", "record").agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
-    header, *other_headers = records.where("record = 1").select("text").distinct().take(2)
-    if other_headers:
+def _without_headers(records: DataFrame, path: str) -> tuple[list[str], DataFrame]:
+    """The fields of each file's first record, and the other records."""
+    firsts = stash(records.groupBy("file").agg(F.expr("min(struct(block, line)).line AS line")).drop("file"))
+    headers = records.join(firsts, "line").select(split_fields(F.col("value"))).distinct().take(2)
+    if len(headers) > 1:
         raise ValueError(f"The files in {path} have different headers")
-    names = [name.strip() for name in next(csv.reader([header.text]))]
-    fields = F.from_csv("text", ", ".join(f"field_{n} string" for n in range(len(names))), DIALECT)
-    return records.where("record > 1").select(fields.alias("fields")).select("fields.*").toDF(*names)
+    return headers[0][0] if headers else [], records.join(firsts, "line", "left_anti")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -83,7 +112,14 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_summary_csv(summary: DataFrame, path: str) -> DataFrame:
-    """Publish a connection summary as CSV, and return it as read back from there."""
-    write_csv(summary, path)
-    reader = summary.sparkSession.read.schema(summary.schema).options(**DIALECT, multiLine=True)
-    return reader.csv(literal_pattern(path)).fillna("")
+    """Publish a connection summary as CSV, and return it as read back from there.
+
+    The write notes whether any name holds a line break. If none does, the files need no scan before they are split.
+    """
+    names = F.concat_ws("", *[name for name, kind in summary.dtypes if kind == "string"])
+    written = Observation()
+    write_csv(summary.observe(written, F.bool_or(names.rlike("[\r\n]")).alias("has_breaks")), path)
+    if written.get["has_breaks"]:
+        with keeping_stashes():
+            return cast_columns(read_csv(summary.sparkSession, path), dict(summary.dtypes)).fillna("")
+    return summary.sparkSession.read.schema(summary.schema).options(**DIALECT).csv(literal_pattern(path)).fillna("")

@@ -10,10 +10,11 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkshed.toolkit.files import literal_pattern
+from linkshed.toolkit.files import literal_pattern, locate
 from linkshed.toolkit.workspace import send_with_tasks
 
 # What the standard library raises for a truncated, corrupt, encrypted or exotic archive.
@@ -23,22 +24,24 @@ send_with_tasks(__name__)
 
 
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.zip`` files below a folder as a table of downloads. A file's name without the ending is its feed."""
+    """The ``.zip`` files below a folder as a table of downloads. The path from there, less the ending, is the feed."""
     files = spark.read.load(literal_pattern(folder), "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path) AS archive_id",
-        "regexp_extract(path, '([^/]*)[.]zip$') AS feed_id",
+    file_system, located = locate(spark, folder)
+    root = file_system.makeQualified(located if file_system.isDirectory(located) else located.getParent())
+    return files.withColumn("name", F.expr(f"substr(path, {len(root.toString().rstrip('/')) + 2})")).selectExpr(
+        "xxhash64(name) AS archive_id",
+        "regexp_replace(name, '[.]zip$', '') AS feed_id",
         "path AS source_url",
         "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
         "content AS zip_bytes",
     )
 
 
-def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
-    """The archive in ``content`` if every member of it is whole and readable, else None."""
+def open_zip(content: bytes | None, verify: bool = True) -> zipfile.ZipFile | None:
+    """The archive in ``content``, or None. With ``verify``, every member of it must be whole and readable."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        return archive if archive.testzip() is None else None
+        return None if verify and archive.testzip() else archive
     except ZIP_ERRORS:
         return None
 

@@ -1,23 +1,25 @@
-"""Zipped GTFS feeds. Python only unzips them and splits records; typing and everything after is Spark SQL.
+"""Zipped GTFS feeds. Python only unzips them and finds the ends of records; everything after is Spark SQL.
 
 An archive can only be inflated by one task, so that task does no more than cut its files into chunks of whole
 records. The chunks are stored, and any number of tasks then parse and type them, however large one archive is.
 """
 
-import csv
 import io
+import re
 import zipfile
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice, tee, zip_longest
+from itertools import chain, filterfalse, islice
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.sources.downloads import expand_rows, open_zip
+from linkshed.sources.csv_syntax import RECORD, split_fields
+from linkshed.sources.downloads import ZIP_ERRORS, expand_rows, open_zip
 from linkshed.sources.schemas import FEED_SCHEMAS, typed
-from linkshed.toolkit.workspace import send_with_tasks, stash
+from linkshed.toolkit.workspace import measured, send_with_tasks, stash
 
 OK, UNREADABLE, INCOMPLETE = "ok", "unreadable", "incomplete"
 REQUIRED_TABLES = ("stops", "routes", "trips", "calendar", "stop_times")
@@ -29,13 +31,13 @@ MANIFEST, OTHER_TABLES = "manifest", "other_tables"
 SOURCE_SCHEMA = "archive_id bigint, feed_id string, table_name string"
 UNPACKED_SCHEMA = (
     f"{SOURCE_SCHEMA}, status string, row_count bigint, zip_bytes binary, "
-    "header array<string>, text string, section string"
+    "header string, records array<string>, section string"
 )
-PARSED_SCHEMA = f"{SOURCE_SCHEMA}, extra_names array<string>, records array<array<string>>"
 # Spark reads Parquet some thousand rows at a time, so a chunk must stay small.
 RECORDS_PER_CHUNK = 250
 CHUNKS_PER_BATCH = 256
-MAX_FIELD_CHARACTERS = 2**31 - 1
+READ_SIZE = 1024**2
+BLANK_LINES = frozenset({"\n", "\r\n", "\r", ""})
 
 send_with_tasks(__name__)
 
@@ -54,14 +56,23 @@ def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFr
     """Inflate the given tables, or all, of every usable archive into working storage, together with a manifest.
 
     Take the result apart with :func:`manifest`, :func:`rejected`, :func:`feed_table` and :func:`other_tables`.
+    Each archive is inflated once, and its checksums are verified on the way. Should one fail after some of its
+    chunks are stored, those are left out here.
     """
     downloads = archives.select("archive_id", "feed_id", "zip_bytes")
-    return stash(expand_rows(downloads, partial(_unpack_archive, tables), UNPACKED_SCHEMA, CHUNKS_PER_BATCH), "section")
+    rows = expand_rows(downloads, partial(_unpack_archive, tables), UNPACKED_SCHEMA, CHUNKS_PER_BATCH)
+    broke_off = f"status = '{UNREADABLE}' AND row_count > 0"
+    unpacked, any_broke_off = measured(lambda rows: stash(rows, "section"), rows, f"bool_or({broke_off})")
+    if not any_broke_off:
+        return unpacked
+    chunks = unpacked.where(F.col("section") != MANIFEST).join(unpacked.where(broke_off), "archive_id", "left_anti")
+    return chunks.unionByName(_section(unpacked, MANIFEST))
 
 
 def manifest(unpacked: DataFrame) -> DataFrame:
     """One row per unpacked file with its ``row_count``, and one without a table per unusable archive."""
-    return _section(unpacked, MANIFEST).select("archive_id", "feed_id", "status", "table_name", "row_count")
+    row_count = F.when(F.col("status") == OK, F.col("row_count")).alias("row_count")
+    return _section(unpacked, MANIFEST).select("archive_id", "feed_id", "status", "table_name", row_count)
 
 
 def rejected(unpacked: DataFrame) -> DataFrame:
@@ -88,14 +99,21 @@ def _section(unpacked: DataFrame, name: str) -> DataFrame:
 def _records(chunks: DataFrame, known: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
     """One row per record of the chunks: its source, its ``known`` columns as text, and a map of the others."""
     source = ("archive_id", "feed_id", "table_name")
-    chunks = chunks.select(*source, "header", "text")
+    renames = F.create_map(*[F.lit(name) for alias in aliases.items() for name in alias]).cast("map<string, string>")
+    names = F.transform(split_fields(F.col("header")), lambda name: F.coalesce(renames[F.trim(name)], F.trim(name)))
+    known_names = F.lit(list(known)).cast("array<string>")
+    # Columns are looked up by name once per chunk, and by place in each record.
     return (
-        expand_rows(chunks, partial(_parse_chunk, known, aliases), PARSED_SCHEMA, CHUNKS_PER_BATCH)
-        .withColumn("fields", F.explode("records"))
+        chunks.select(*source, "records", F.explode(F.array(names)).alias("names"))
+        .withColumns({"known": known_names, "extra": F.array_except("names", known_names)})
+        .selectExpr("*", "transform(concat(known, extra), name -> int(array_position(names, name)) - 1) AS places")
+        .select(*source, "extra", "places", F.explode("records").alias("record"))
+        .select(*source, "extra", "places", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
         .selectExpr(
             *source,
-            *[f"fields[{index}] AS {name}" for index, name in enumerate(known)],
-            f"map_from_arrays(extra_names, slice(fields, {len(known) + 1}, size(extra_names))) AS extra_columns",
+            *[f"nullif(get(fields, places[{index}]), '') AS {name}" for index, name in enumerate(known)],
+            f"map_from_arrays(extra, transform(extra, (name, n) -> nullif(get(fields, places[{len(known)} + n]), '')))"
+            " AS extra_columns",
         )
     )
 
@@ -110,59 +128,40 @@ def _status(archive: zipfile.ZipFile | None) -> str:
     return OK if _table_names(archive).issuperset(REQUIRED_TABLES) else INCOMPLETE
 
 
-def _csv_reader(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(MAX_FIELD_CHARACTERS)
-    return csv.reader(lines)
-
-
 def _unpack_archive(
     tables: Collection[str] | None, archive_id: int, feed_id: str, content: bytes | None
 ) -> Iterator[dict]:
-    archive = open_zip(content)
-    status = _status(archive)
-    download = {"archive_id": archive_id, "feed_id": feed_id}
-    if status != OK:
-        yield {**download, "section": MANIFEST, "status": status, "zip_bytes": content}
-        return
-    for table in sorted(name for name in _table_names(archive) if tables is None or name in tables):
-        source = {**download, "table_name": table}
-        section, row_count = table if table in KNOWN_TABLES else OTHER_TABLES, 0
-        with io.TextIOWrapper(archive.open(table + ENDING), "utf-8-sig", errors="replace", newline="") as lines:
-            for header, text, records in _cut_into_chunks(lines):
-                row_count += records
-                yield {**source, "section": section, "header": header, "text": text}
-        yield {**source, "section": MANIFEST, "status": status, "row_count": row_count}
-
-
-def _cut_into_chunks(lines: Iterable[str]) -> Iterator[tuple[list[str], str, int]]:
-    """A CSV file's header with the text of each chunk of its records, and their number. Empty lines are no records.
-
-    Only a CSV reader can tell where a record ends, so one runs ahead and says how many lines it took.
-    """
-    ahead, behind = tee(lines)
-    reader = _csv_reader(ahead)
-    records = filter(None, reader)
-    header = [name.strip() for name in next(records, [])]
-    body, taken = islice(behind, reader.line_num, None), reader.line_num
-    while count := len(list(islice(records, RECORDS_PER_CHUNK))):
-        yield header, "".join(islice(body, reader.line_num - taken)), count
-        taken = reader.line_num
-
-
-def _parse_chunk(
-    known: Sequence[str],
-    aliases: Mapping[str, str],
-    archive_id: int,
-    feed_id: str,
-    table: str,
-    header: list[str],
-    text: str,
-) -> Iterator[dict]:
-    """A chunk's records with the ``known`` fields first. Empty and absent fields are None."""
-    names = [aliases.get(name, name) for name in header]
-    extra_names = [name for name in dict.fromkeys(names) if name not in known]
-    records = list(filter(None, _csv_reader(io.StringIO(text, newline=""))))
-    columns = {name: [field or None for field in column] for name, column in zip(names, zip_longest(*records))}
-    arranged = [columns.get(name) or [None] * len(records) for name in (*known, *extra_names)]
-    source = {"archive_id": archive_id, "feed_id": feed_id, "table_name": table}
-    yield {**source, "extra_names": extra_names, "records": list(zip(*arranged))}
+    archive = open_zip(content, verify=False)
+    status, download, counts = _status(archive), {"archive_id": archive_id, "feed_id": feed_id}, {}
+    names = _table_names(archive) if status == OK else ()
+    wanted = {archive.getinfo(name + ENDING): name for name in names if tables is None or name in tables}
+    try:
+        for member in archive.infolist() if archive else ():
+            with archive.open(member) as stream:
+                if member in wanted:
+                    table, records = wanted[member], chain.from_iterable(_read_records(stream))
+                    section, counts[table] = table if table in KNOWN_TABLES else OTHER_TABLES, 0
+                    source = {**download, "table_name": table, "section": section, "header": next(records, None)}
+                    while chunk := list(islice(records, RECORDS_PER_CHUNK)):
+                        counts[table] += len(chunk)
+                        yield {**source, "records": chunk}
+                else:
+                    # Reading a member to its end verifies its checksum.
+                    while stream.read(READ_SIZE):
+                        continue
+    except ZIP_ERRORS:
+        status = UNREADABLE
+    entry = {**download, "section": MANIFEST, "status": status}
+    if status == OK:
+        yield from ({**entry, "table_name": table, "row_count": count} for table, count in counts.items())
+    else:
+        yield {**entry, "row_count": sum(counts.values()), "zip_bytes": content}
+
+
+def _read_records(stream: IO[bytes]) -> Iterator[Iterator[str]]:
+    """Runs of a CSV file's records as text. The last match in what has been read waits, as it may be unfinished."""
+    text, waiting = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline=""), ""
+    while more := text.read(READ_SIZE + len(waiting)):
+        *whole, waiting = re.findall(RECORD, waiting + more)
+        yield filterfalse(BLANK_LINES.__contains__, whole)
+    yield filterfalse(BLANK_LINES.__contains__, [waiting])

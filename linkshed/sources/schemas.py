@@ -111,6 +111,10 @@ SUMMARY_SCHEMA = TableSchema(
 
 SCHEMAS = {
     **FEED_SCHEMAS,
+    "frequencies": TableSchema(
+        required={**_text("trip_id", "start_time", "end_time"), "headway_secs": "int"},
+        clocks=("start_time", "end_time"),
+    ),
     "localities": TableSchema(
         required={"feature_id": "bigint", **_text("loc_code", "locality"), "geom": GEOMETRY},
         optional=_text("council"),

@@ -7,6 +7,7 @@ Convert them to a table once. Reprojection and cleaning are column expressions.
 import codecs
 import re
 import struct
+from collections import deque
 from collections.abc import Iterator
 from posixpath import splitext
 
@@ -19,7 +20,8 @@ from linkshed.functions.projections import is_supported, to_lon_lat, wgs84_twin
 from linkshed.sources.downloads import expand_rows, open_zip
 from linkshed.sources.schemas import GEOMETRY
 from linkshed.toolkit.files import literal_pattern
-from linkshed.toolkit.workspace import send_with_tasks
+from linkshed.toolkit.ordered import number_rows
+from linkshed.toolkit.workspace import measured, send_with_tasks, stash
 
 REQUIRED_PARTS = (".shp", ".dbf", ".prj")
 PARTS = (*REQUIRED_PARTS, ".cpg")
@@ -30,9 +32,10 @@ POLYGON_SHAPES = (5, 15, 25)
 SHP_HEADER_BYTES = 100
 DBF_FIELD_BYTES = 32
 
+LABELS = ("loc_code", "locality", "council")
 RECORD_SCHEMA = (
-    "archive_id bigint, problem string, crs string, "
-    f"record_number int, loc_code string, locality string, geom {GEOMETRY}"
+    "archive_id bigint, problem string, field_names array<string>, crs string, record_number int, "
+    f"loc_code string, locality string, geom {GEOMETRY}, council string, other_fields map<string, string>"
 )
 FEATURES_PER_BATCH = 256
 
@@ -67,11 +70,13 @@ def accept_aligned_datums(decoded: DataFrame) -> DataFrame:
 def boundaries(decoded: DataFrame) -> DataFrame:
     """The records of accepted shapefiles, in longitude and latitude, with blank codes null and names filled."""
     return decoded.where(F.col("record_number").isNotNull() & is_supported("crs")).select(
+        *{"feature_id"}.intersection(decoded.columns),
         "archive_id",
         "record_number",
         F.expr("nullif(loc_code, '') AS loc_code"),
         F.coalesce(F.expr("nullif(locality, '')"), F.lit(UNNAMED_LOCALITY)).alias("locality"),
         to_lon_lat("geom", "crs").alias("geom"),
+        F.expr("nullif(council, '') AS council"),
     )
 
 
@@ -82,9 +87,13 @@ def rejections(decoded: DataFrame) -> DataFrame:
     return described.select("archive_id", F.coalesce("problem", unsupported).alias("reason")).dropna()
 
 
-def with_feature_ids(records: DataFrame) -> DataFrame:
-    """Give :func:`boundaries` a unique ``feature_id``. The ids are only fixed once the rows are written."""
-    return records.select(F.monotonically_increasing_id().alias("feature_id"), "*")
+def with_feature_ids(decoded: DataFrame) -> DataFrame:
+    """Store decoded rows, and give the records a ``feature_id`` that rises by archive and then by record."""
+    stored, large_ids = measured(stash, decoded, "bool_or(try_cast(archive_id AS int) IS NULL)")
+    if large_ids:
+        stored = stored.join(number_rows(stored.select("archive_id").distinct(), ["archive_id"], "place"), "archive_id")
+    feature_id = F.shiftleft("place" if large_ids else "archive_id", 32) + F.col("record_number")
+    return stored.withColumn("feature_id", feature_id).drop("place")
 
 
 def _decode_zip(archive_id: int, content: bytes | None) -> Iterator[dict]:
@@ -102,19 +111,24 @@ def _decode(archive_id: int, parts: dict[str, bytes]) -> Iterator[dict]:
     if missing:
         yield {"archive_id": archive_id, "problem": f"no {missing[0]} file"}
         return
-    try:
+
+    def records() -> Iterator[tuple]:
         attributes = _attributes(parts[".dbf"], _encoding(parts.get(".cpg", b"")))
-        records = list(zip(attributes, _shapes(parts[".shp"]), strict=True))
+        return zip(attributes, _shapes(parts[".shp"]), strict=True)
+
+    try:
+        # A malformed file gives no records, so all are tried first, without being kept.
+        deque(records(), maxlen=0)
     except (ValueError, struct.error) as error:
         yield {"archive_id": archive_id, "problem": f"malformed shapefile: {error}"}
         return
     name = re.search(r'"([^"]*)"', parts[".prj"].decode(DEFAULT_ENCODING))
     source = {"archive_id": archive_id, "crs": name[1] if name else ""}
-    yield source
-    for number, (fields, rings) in enumerate(records, 1):
+    yield {**source, "field_names": [name for name, _ in _fields(parts[".dbf"])]}
+    for number, (fields, rings) in enumerate(records(), 1):
         if fields is not None:
-            labels = {"loc_code": fields.get("loc_code"), "locality": fields.get("locality")}
-            yield {**source, "record_number": number, **labels, "geom": _assemble(rings)}
+            labels = {name: fields.pop(name, None) for name in LABELS}
+            yield {**source, "record_number": number, **labels, "other_fields": fields, "geom": _assemble(rings)}
 
 
 def _encoding(code_page: bytes) -> str:
@@ -125,16 +139,20 @@ def _encoding(code_page: bytes) -> str:
         return DEFAULT_ENCODING
 
 
-def _attributes(dbf: bytes, encoding: str) -> Iterator[dict[str, str] | None]:
-    """Each record's unpadded text by lower-case field name; None for a record marked as deleted."""
-    count, header_bytes, record_bytes = struct.unpack_from("<4xIHH", dbf)
-    names, layout = [], "c"
+def _fields(dbf: bytes) -> Iterator[tuple[str, int]]:
+    """The lower-case name and the width of each field."""
+    (header_bytes,) = struct.unpack_from("<8xH", dbf)
     for offset in range(DBF_FIELD_BYTES, header_bytes - DBF_FIELD_BYTES, DBF_FIELD_BYTES):
         name, width = struct.unpack_from("11s5xB", dbf, offset)
         if name.startswith(b"\r"):
             break
-        names.append(name.split(b"\0")[0].decode(DEFAULT_ENCODING).strip().lower())
-        layout += f"{width}s"
+        yield name.split(b"\0")[0].decode(DEFAULT_ENCODING).strip().lower(), width
+
+
+def _attributes(dbf: bytes, encoding: str) -> Iterator[dict[str, str] | None]:
+    """Each record's unpadded text by field name; None for a record marked as deleted."""
+    count, header_bytes, record_bytes = struct.unpack_from("<4xIHH", dbf)
+    names, layout = [name for name, _ in _fields(dbf)], "c" + "".join(f"{width}s" for _, width in _fields(dbf))
     for index in range(count):
         marker, *values = struct.unpack_from(layout, dbf, header_bytes + index * record_bytes)
         texts = (value.decode(encoding, "replace").strip(" \0") for value in values)

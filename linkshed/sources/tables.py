@@ -4,12 +4,14 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkshed.sources import shapefiles
 from linkshed.sources.delimited import read_csv, read_summary_csv
 from linkshed.sources.downloads import read_zip_files
-from linkshed.sources.schemas import typed
+from linkshed.sources.schemas import FEED_SCHEMAS, MissingColumnsError, typed
 from linkshed.toolkit.files import find, literal_pattern
+from linkshed.toolkit.ordered import number_rows
 from linkshed.toolkit.workspace import run_together, stash
 
 PARQUET = ".parquet"
@@ -31,7 +33,21 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
             return read_zip_files(spark, path)
         if table == "localities":
             return _read_shapefile(spark, path)
-    return spark.read.parquet(literal_pattern(path))
+    rows = spark.read.parquet(literal_pattern(path))
+    if table in FEED_SCHEMAS and "archive_id" in rows.columns and len(rows.select("archive_id").distinct().take(2)) > 1:
+        raise ValueError(f"{path} holds several downloads, whose ids may clash. Join them up with merged_feed first")
+    return _as_published(rows) if table == "localities" else rows
+
+
+def _as_published(boundaries: DataFrame) -> DataFrame:
+    """Boundaries with their column names in lower case, and numbered in file order if they have no ``feature_id``."""
+    lowered = [boundaries[number].alias(name.lower()) for number, name in enumerate(boundaries.columns)]
+    if "feature_id" in map(str.lower, boundaries.columns):
+        return boundaries.select(*lowered)
+    placed = boundaries.select(*lowered, *map(F.expr, ("_metadata.file_path _file", "_metadata.row_index _index")))
+    files = number_rows(placed.select("_file").distinct(), ["_file"], "_place")
+    feature_id = F.shiftleft("_place", 32) + F.col("_index")
+    return placed.join(stash(files), "_file").withColumn("feature_id", feature_id).drop("_file", "_index", "_place")
 
 
 def _read_shapefile(spark: SparkSession, path: str) -> DataFrame:
@@ -39,11 +55,14 @@ def _read_shapefile(spark: SparkSession, path: str) -> DataFrame:
         decoded = shapefiles.decode_archives(read_zip_files(spark, path))
     else:
         decoded = shapefiles.decode_folder(spark, path)
-    decoded = stash(shapefiles.accept_aligned_datums(decoded))
+    decoded = shapefiles.with_feature_ids(shapefiles.accept_aligned_datums(decoded))
     rejected = shapefiles.rejections(decoded).first()
     if rejected or decoded.isEmpty():
         raise ValueError(f"Cannot use the boundaries in {path}: {rejected.reason if rejected else 'no shapefile'}")
-    return stash(shapefiles.with_feature_ids(shapefiles.boundaries(decoded)))
+    lacking = decoded.selectExpr("array_except(array('loc_code', 'locality'), field_names) AS names")
+    if lacking := lacking.where("size(names) > 0").first():
+        raise MissingColumnsError(f"The shapefile in {path} lacks required fields: {', '.join(lacking.names)}")
+    return stash(shapefiles.boundaries(decoded))
 
 
 class Tables:

@@ -1,9 +1,11 @@
 """Folder listings and plain Parquet tables, on whichever file system Spark is configured for."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Whatever the cluster's defaults, a write replaces stale partitions too and leaves a mark when it is complete.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -32,6 +34,13 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.split("/")[-2] for marker in find(spark, folder, "*/_SUCCESS")]
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, which may be none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*map(literal_pattern, folders))
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str, **options: str | int) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's output, and return the stored table."""
     rows.write.options(**WRITE_OPTIONS, **options).parquet(path, "overwrite", list(partition_by))

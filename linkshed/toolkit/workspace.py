@@ -3,6 +3,8 @@
 All working storage is written below the shared folder named by ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -28,14 +30,15 @@ _stashed: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("stashed")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared working folder. Only a local session may fall back to a temporary one."""
+    """The cluster's shared working folder. A local session without one gets a temporary folder until it exits."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="linkshed-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -80,6 +83,16 @@ def discarding_stashes() -> Iterator[None]:
             file_system.delete(located, True)
 
 
+@contextmanager
+def keeping_stashes() -> Iterator[None]:
+    """Exempt the tables stashed inside from :func:`discarding_stashes`, because a returned result reads them."""
+    token = _stashed.set([])
+    try:
+        yield
+    finally:
+        _stashed.reset(token)
+
+
 def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str) -> tuple:
     """Save ``rows`` with :func:`checkpoint` or :func:`stash`, and evaluate SQL aggregates in the same pass.
 

@@ -17,6 +17,12 @@ TEST_SETTINGS = {
 TINY_GROUP_SETTINGS = {GROUP_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def sample_region(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample regions", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", TEST_SETTINGS)
@@ -27,13 +33,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample regions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_region("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """A sample region with enough routes and localities to judge estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_region("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +65,9 @@ def tiny_group_session(spark):
     for key, value in TINY_GROUP_SETTINGS.items():
         session.conf.set(key, value)
     return session
+
+
+@pytest.fixture(params=["spark", "tiny_group_session"], ids=["whole groups", "split groups"])
+def either_session(request):
+    """Run a test with ordinary groups, and again with all groups split."""
+    return request.getfixturevalue(request.param)

@@ -1,10 +1,13 @@
 """Zipped timetables. The broken downloads and malformed fields here are made up for the tests."""
 
+import zipfile
 from datetime import date, datetime
 
 import pytest
 
+from linkshed.plans.connections.jobs import transit_summary
 from linkshed.plans.ingest import jobs, queries
+from linkshed.sources import feed_archives
 from linkshed.toolkit import workspace
 from tests.support import small_town
 from tests.support.archives import feed_files, shapefile, wound_rings, zipped
@@ -98,7 +101,7 @@ def test_one_large_archive_is_parsed_exactly_and_by_several_tasks(spark, tmp_pat
     assert scanned.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
-def test_versions_differ_by_content_and_not_by_layout(spark, tmp_path):
+def test_versions_differ_by_content_and_not_by_layout(either_session, tmp_path):
     old = small_town.TABLES
     relaid = {**old, "stop_times": old["stop_times"][::-1] + [("t1", "a1", 1, "8:00:00", " 08:00:00", 3)]}
     edited = {
@@ -114,9 +117,12 @@ def test_versions_differ_by_content_and_not_by_layout(spark, tmp_path):
         (1, "f", day(3), zipped(feed_files(edited))),
         (2, "empty", day(1), zipped(feed_files({}))),
         (3, "empty", day(2), zipped(feed_files({}))),
+        *[(n, "daily", day(n), zipped(feed_files(old))) for n in range(10, 20)],
     ]
     expected = [(5, "f", 9, 0, 0, 0, 7), (7, "f", 5, 1, 2, 2, 3), (1, "f", 7, 0, 0, 0, 6), (3, "empty", 2, 0, 0, 0, 0)]
-    assert_same_rows(queries.feed_version_diff(spark, write_tables(tmp_path, feed_archives=archives)), expected)
+    expected += [(n, "daily", n - 1, 0, 0, 0, 7) for n in range(11, 20)]
+    folder = write_tables(tmp_path, feed_archives=archives)
+    assert_same_rows(queries.feed_version_diff(either_session, folder), expected)
 
 
 def test_each_feed_is_summarised_alone_from_its_newest_usable_download(spark, tmp_path):
@@ -139,3 +145,59 @@ def test_each_feed_is_summarised_alone_from_its_newest_usable_download(spark, tm
     assert_same_rows(summaries, [("town", *row) for row in small_town.SUMMARY] + [("ferry", *small_town.SUMMARY[-1])])
     skipped = spark.read.parquet(str(tmp_path / "out/skipped_archives")).select("kind", "archive_id")
     assert_same_rows(skipped, [("timetable", 3), ("timetable", 6), ("boundaries", 3)])
+
+
+def test_a_scan_returns_unknown_columns_and_tables_as_text(spark, downloads):
+    agency = '{"agency_name":"Lines","agency_id":"01"}'
+    assert_same_rows(queries.feed_archive_scan(spark, downloads, "agency"), [(0, "f", agency)])
+    stop = queries.feed_archive_scan(spark, downloads, "stops").where("stop_id = '007'").first()
+    assert stop.extra_columns == '{"shelter":"yes"}'
+
+
+def test_each_member_is_inflated_once_and_records_may_span_reads(monkeypatch):
+    opened, original = [], zipfile.ZipFile.open
+    content = zipped(ODD_FEED)
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *given: opened.append(given[1].filename) or original(*given))
+    monkeypatch.setattr(feed_archives, "READ_SIZE", 3)
+    chunk, _ = feed_archives._unpack_archive(["stops"], 1, "f", content)
+    assert opened == list(ODD_FEED)
+    assert len(chunk["records"]) == 3 and chunk["records"][0].endswith('upper",007,yes,"-32,01"\r\n')
+
+
+def test_an_archive_that_fails_in_its_last_member_leaves_no_rows(spark, tmp_path):
+    whole = zipped(feed_files(small_town.TABLES) | {"notes.bin": "x" * 99})
+    place = whole.index(b"notes.bin") + 10
+    archives = [(1, "f", day(1), whole), (2, "f", day(1), whole[:place] + b"\0" + whole[place + 1 :])]
+    manifest = jobs.feed_archive_ingest(spark, write_tables(tmp_path, feed_archives=archives), str(tmp_path / "out"))
+    assert_same_rows(manifest.where("archive_id = 2"), [(2, "f", "unreadable", None, None)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/stop_times")).groupBy("archive_id").count(), [(1, 19)])
+
+
+def test_zip_files_of_one_name_are_different_feeds(spark, tmp_path):
+    for region in ("north side", "south"):
+        (tmp_path / "my feeds/feed_archives" / region).mkdir(parents=True)
+        (tmp_path / "my feeds/feed_archives" / region / "gtfs.zip").write_bytes(zipped(feed_files(small_town.TABLES)))
+    counts = queries.feed_archive_scan(spark, str(tmp_path / "my feeds")).groupBy("feed_id").count()
+    assert_same_rows(counts, [("north side/gtfs", 19), ("south/gtfs", 19)])
+
+
+def test_feeds_with_equal_ids_are_refused_as_ingested_and_summarised_once_merged(spark, tmp_path):
+    content, superseded = zipped(feed_files(small_town.TABLES)), zipped(ODD_FEED)
+    archives = [(1, "a:b", day(2), content), (2, "a%3Ab", day(2), content), (3, "a:b", day(1), superseded)]
+    localities = small_town.TABLES["localities"]
+    folder = write_tables(tmp_path, feed_archives=[*archives, (4, "c", day(1), None)], localities=localities)
+    jobs.feed_archive_ingest(spark, folder, f"{folder}/ingested")
+    with pytest.raises(ValueError, match="several downloads"):
+        transit_summary(spark, f"{folder}/ingested", boundaries=f"{folder}/localities.parquet")
+
+    calls = jobs.merged_feed(spark, folder, f"{folder}/merged")
+    assert_same_rows(calls.groupBy("feed_id").count(), [("a:b", 19), ("a%3Ab", 19)])
+    expected = [
+        (feed, f"{p}:t6", f"{p}:c1", 1, 21600, 21600, f"{p}:r3", f"{p}:FR", f"{p}:F1", 4, date(2026, 12, 31), 1.1, 0.1)
+        for feed, p in (("a:b", "a%3Ab"), ("a%3Ab", "a%253Ab"))
+    ]
+    assert_same_rows(calls.where("stop_id LIKE '%:c1'"), expected)
+    assert_same_rows(spark.read.parquet(f"{folder}/merged/feed_sources"), [("a:b", day(2), 1), ("a%3Ab", day(2), 2)])
+    assert_same_rows(spark.read.parquet(f"{folder}/merged/skipped_archives"), [(4, "unreadable")])
+    summary = transit_summary(spark, f"{folder}/merged", boundaries=f"{folder}/localities.parquet")
+    assert_same_rows(summary.select(summary.columns[:8]), [(*row[:7], 2) for row in small_town.SUMMARY])

@@ -103,7 +103,24 @@ def test_records_are_scanned_as_stored_and_reprojected_where_their_system_is_kno
     archives = [(number, zipped(shapefile([("07", None, [stored])], crs=crs))) for number, crs in systems.items()]
     folder = write_tables(tmp_path, boundary_archives=[*archives, (3, b"cut short")])
 
-    assert_same_rows(boundary_scan(spark, folder), [(*source, 1, "07", "", [[stored]]) for source in systems.items()])
+    expected = [(*source, 1, "07", "", [[stored]], None, "{}") for source in systems.items()]
+    assert_same_rows(boundary_scan(spark, folder), expected)
     (converted,) = reproject_boundaries(spark, folder).collect()
     assert converted[:4] == (1, 1, "07", "not found")
     assert np.array(converted.geom) == pytest.approx(np.array([[outline]]), abs=1e-9)
+
+
+@pytest.mark.parametrize("ids", [(3, -1, 20), (2**40, -(2**62), 5)])
+def test_feature_ids_follow_archive_and_record_and_the_council_is_kept(spark, tmp_path, ids):
+    files = shapefile([(code, "Shire", wound_rings([[box(0, 0, 1, 1)]])) for code in "ab"])
+    files["areas.dbf"] = files["areas.dbf"].replace(b"Locality", b"COUNCIL\0")
+    folder = write_tables(tmp_path / "in", boundary_archives=[(number, zipped(files)) for number in ids])
+    runs = []
+    for partitions in ("1", "5"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        boundary_ingest(session, folder, str(tmp_path / partitions))
+        runs.append(spark.read.parquet(str(tmp_path / partitions / "boundaries")).orderBy("feature_id").collect())
+    assert runs[0] == runs[1] and {row.council for row in runs[0]} == {"Shire"}
+    assert [(row.archive_id, row.record_number) for row in runs[0]] == [(n, r) for n in sorted(ids) for r in (1, 2)]

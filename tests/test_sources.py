@@ -1,5 +1,8 @@
 """CSV files and keyed tables. The malformed fields here are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date
 
 import pytest
@@ -15,7 +18,7 @@ from tests.support.archives import csv_text
 from tests.support.compare import assert_same_rows
 
 SINGLE_LINES = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "NA", "null", "#hash", "Öv", None]
-TEXTS = [*SINGLE_LINES, "two\nlines", "a\r\nb", '\n\n"gap",\n']
+TEXTS = [*SINGLE_LINES, "two\nlines", "a\r\nb", "c\rd", '\n\n"gap",\n']
 
 
 def test_text_survives_being_written_and_read(spark, tmp_path):
@@ -43,6 +46,35 @@ def test_stray_quotes_do_not_join_records(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "signs.txt")), [("1", '5" wide'), ("2", "plain"), ("3", '9"')])
 
 
+def test_line_breaks_survive_beside_stray_quotes_in_a_file_that_many_tasks_read(spark, tmp_path):
+    draw = random.Random(1)
+    fields = ['5" wide', '"a\r\nb"', '"c\rd"', '"e\n\n,""f"""', '",\n"', '"\n"', '""', "", "plain", 'x""', '"g,h"', "id"]
+    text = "id,a,b\r\n" + "".join(f"{n},{','.join(draw.choices(fields, k=2))}\r\n" for n in range(3000)) + "id,a,b"
+    (tmp_path / "signs.txt").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    rows = read_csv(session, str(tmp_path / "signs.txt"))
+    _, *expected = csv.reader(io.StringIO(text, newline=""))
+    assert_same_rows(rows, [[field or None for field in record] for record in expected])
+    assert rows.rdd.getNumPartitions() > 4
+
+
+def test_a_lone_carriage_return_does_not_split_a_record(spark, tmp_path):
+    (tmp_path / "routes.txt").write_bytes(b'id,name\n1,"a\rb"\n2,c\n')
+    assert_same_rows(read_csv(spark, str(tmp_path / "routes.txt")), [("1", "a\rb"), ("2", "c")])
+
+
+def test_an_unclosed_quote_is_an_error(spark, tmp_path):
+    (tmp_path / "routes.txt").write_text('id,name\n1,"open\n2,b\n3,c\n')
+    with pytest.raises(ValueError, match="never closed"):
+        read_csv(spark, str(tmp_path / "routes.txt"))
+
+
+def test_shape_points_are_typed_by_name(spark, tmp_path):
+    (tmp_path / "shapes.txt").write_text("shape_pt_sequence,shape_pt_lon,shape_id,shape_pt_lat\n2,1.5,007,x\n")
+    assert_same_rows(Tables(spark, tmp_path)["shapes"], [(2, 1.5, "007", None)])
+
+
 def test_a_feed_folder_is_typed_counted_and_usable_as_input(spark, tmp_path):
     calls = "stop_sequence,note,departure_time,arrival_time,stop_id,trip_id\n1,x,24:00:01,,007,07\n2,,TBA,8:15,7,7\n"
     (tmp_path / "stop_times.txt").write_text(calls)
