@@ -8,3 +8,7 @@ HUB_STOP = "000001"
 TYPICAL_DAY = "wednesday"
 TIME_BUDGET_MINUTES = 30
 WALK_METRES = 400.0
+RELEASE_MODES = {0: "Tram", 1: "Metro", 2: "Train", 3: "Bus", 712: "Bus", 4: "Ferry"}
+RELEASE_COMPARED = ("Bus", "Train")
+# Folders into which a table that is read by key is divided. Allow one for each gigabyte or so.
+STORAGE_BUCKETS = 32

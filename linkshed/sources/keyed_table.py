@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkshed.toolkit.files import finished_folders, literal_pattern, replace_table
+from linkshed.sources.buckets import BUCKET, Buckets
+from linkshed.toolkit.files import find, finished_folders, read_folders, replace_table
 from linkshed.toolkit.joins import join_null_safe
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
@@ -20,24 +21,35 @@ class KeyedTable:
     A version is a folder that holds a whole snapshot, or just the keys that changed. It only counts once Spark
     has marked it finished, so a stop leaves the previous version in force, and writing a finished version again
     does nothing, so retries are harmless. A write costs as much as its changes; a fresh snapshot now and then
-    keeps reads short. There must be one writer at a time.
+    keeps reads short. There must be one writer at a time. With ``buckets``, which must stay the same, some keys can be
+    read without the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> None:
-        self._spark, self._path, self._keys = spark, path, list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        buckets: Buckets | None = None,
+    ) -> None:
+        self._spark, self._path, self._keys, self._buckets = spark, path, list(keys), buckets
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
         return sorted({version for version, _ in self._finished()})
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they stood at ``version``, by default the latest."""
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as they stood at ``version``, by default the latest; only those of ``keys`` if that is given."""
         in_force = self._in_force(version)
-        rows = self._scan(in_force)
+        buckets = self._buckets.holding(keys) if self._buckets and keys is not None else f"{BUCKET}=*"
+        rows = self._scan(in_force, buckets)
+        if keys is not None:
+            rows = join_null_safe(rows, keys.select(*self._keys).distinct(), self._keys, "left_semi")
         changes = [entry for entry in in_force[1:] if entry[1] == CHANGES]
         if changes:
-            newest = self._scan(changes).groupBy(*self._keys).agg(F.max(VERSION).alias("_newest"))
+            newest = self._scan(changes, buckets).groupBy(*self._keys).agg(F.max(VERSION).alias("_newest"))
             rows = join_null_safe(rows, newest, self._keys, "left").where(f"{VERSION} = coalesce(_newest, {VERSION})")
         return rows.where(f"NOT {DELETED}").select(*self._schema.names)
 
@@ -67,11 +79,12 @@ class KeyedTable:
         entries = [entry for entry in self._finished() if version is None or entry[0] <= version]
         return entries[max((index for index, (_, kind) in enumerate(entries) if kind == SNAPSHOT), default=0) :]
 
-    def _scan(self, entries: list[tuple[int, str]]) -> DataFrame:
+    def _scan(self, entries: list[tuple[int, str]], buckets: str) -> DataFrame:
         stored = StructType(list(self._schema.toNullable())).add(VERSION, "long").add(DELETED, "boolean")
-        if not entries:
-            return self._spark.createDataFrame([], stored).limit(0)
-        return self._spark.read.schema(stored).parquet(*[literal_pattern(self._folder(*entry)) for entry in entries])
+        folders = [self._folder(*entry) for entry in entries]
+        if self._buckets:
+            folders = [bucket for folder in folders for bucket in find(self._spark, folder, buckets)]
+        return read_folders(self._spark, folders, stored)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         finished = self._finished()
@@ -80,4 +93,7 @@ class KeyedTable:
         if finished and version < finished[-1][0]:
             raise ValueError(f"Cannot add version {version} to {self._path}, which is already at {finished[-1][0]}")
         stamped = rows.select(*self._schema.names, F.lit(version).cast("long").alias(VERSION), DELETED)
-        replace_table(stamped, self._folder(version, kind))
+        if self._buckets:
+            replace_table(self._buckets.arrange(stamped), self._folder(version, kind), BUCKET)
+        else:
+            replace_table(stamped, self._folder(version, kind))

@@ -5,31 +5,28 @@ skips to its row groups. A folder per name would mean millions of small files, a
 are empty, look like numbers or differ only in case.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkshed.sources.buckets import BUCKET, BUCKETS, Buckets
 from linkshed.toolkit.files import literal_pattern, replace_table
 
-BUCKET = "route_bucket"
-BUCKETS = 32
+ROUTE_KEY = ("route_short_name",)
 
 
-def _bucket(name: Column) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(BUCKETS)).cast("int")
+def arrange_by_route(buckets: int, rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together with its routes in order."""
+    return Buckets(ROUTE_KEY, buckets).arrange(rows).drop(BUCKET)
 
 
-def arrange_by_route(rows: DataFrame) -> DataFrame:
-    """Bring each bucket's rows together with its routes in order. Spark shares a busy bucket out between tasks."""
-    bucketed = rows.withColumn(BUCKET, _bucket(F.col("route_short_name")))
-    return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "route_short_name").drop(BUCKET)
-
-
-def write_route_files(pairs: DataFrame, path: str) -> DataFrame:
+def write_route_files(pairs: DataFrame, path: str, buckets: int) -> DataFrame:
     """Store pairs in place of an earlier run's, and return the stored rows. See :func:`arrange_by_route`."""
-    return replace_table(pairs.withColumn(BUCKET, _bucket(F.col("route_short_name"))), path, BUCKET).drop(BUCKET)
+    filed = pairs.withColumns({BUCKETS: F.lit(buckets), BUCKET: Buckets(ROUTE_KEY, buckets).number()})
+    return replace_table(filed, path, BUCKETS, BUCKET).drop(BUCKETS, BUCKET)
 
 
 def read_route(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The stored pairs of the route with exactly this name."""
-    wanted = (F.col(BUCKET) == _bucket(F.lit(name))) & (F.col("route_short_name") == name)
-    return spark.read.parquet(literal_pattern(path)).where(wanted).drop(BUCKET)
+    """The stored pairs of the route with exactly this name, however many buckets they were written with."""
+    in_bucket = F.col(BUCKET) == F.pmod(F.xxhash64(F.lit(name)), F.col(BUCKETS))
+    stored = spark.read.parquet(literal_pattern(path))
+    return stored.where(in_bucket & (F.col("route_short_name") == name)).drop(BUCKETS, BUCKET)

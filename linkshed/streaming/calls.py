@@ -5,18 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.defaults import AS_OF
+from linkshed.defaults import AS_OF, STORAGE_BUCKETS
 from linkshed.operators.connections import rollup
 from linkshed.operators.connections.journeys import ADDITIVE_TOTALS
+from linkshed.operators.connections.rollup import CODES
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, trip_spans, trip_stop_times
 from linkshed.operators.timetable.performance import hourly_departures
 from linkshed.plans.common import output_folder, week_trips
+from linkshed.sources.buckets import BUCKET, BUCKETS, Buckets, recorded_count
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
 from linkshed.sources.tables import Tables
 from linkshed.streaming.runner import keep_current, run_batches, stream_table
-from linkshed.toolkit.files import literal_pattern, replace_table
+from linkshed.toolkit.files import find, read_folders, replace_table
 from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import run_together, stash
 
@@ -55,36 +57,41 @@ def stream_transit_summary(
     as_of: date = AS_OF,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    buckets: int = STORAGE_BUCKETS,
+    boundaries: str | None = None,
 ) -> DataFrame:
     """Keep the connection summary equal to that of all calls seen so far.
 
     A batch analyses only the trips that it touches. Their previous share is taken out of the stored additive
     ``totals`` and their new share put in, and only the pairs of localities they serve are summarised again.
+    Calls and totals are stored in ``buckets``, and a batch reads only those that it touches. The number given at the
+    first start stays in force.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     folder = output_folder(spark, output_dir, "stream_transit_summary")
     trips = week_trips(tables, as_of)
     zoning = Zoning.of(tables["stops"], tables["localities"])
     result = KeyedTable(spark, f"{folder}/result", rollup.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
 
+    buckets = recorded_count(spark, folder) or buckets
+    state, by_trip, by_pair = f"{folder}/{BUCKETS}={buckets}", Buckets(("trip_id",), buckets), Buckets(CODES, buckets)
+
     def share_of(calls: DataFrame) -> DataFrame:
         return rollup.between_localities(rollup.pattern_totals(calls, trips, zoning))
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        replace_table(arrivals, f"{folder}/calls/batch={batch}")
-        seen = spark.read.parquet(literal_pattern(f"{folder}/calls"))
-        arrived = seen.where(f"batch = {batch}")
-        earlier = stash(look_up(seen.where(f"batch < {batch}"), arrived.select("trip_id").distinct(), ["trip_id"]))
+        arrived = replace_table(by_trip.arrange(arrivals), f"{state}/calls/{batch}", BUCKET).drop(BUCKET)
+        found = find(spark, f"{state}/calls", f"*/{by_trip.holding(arrived)}")
+        seen = read_folders(spark, [path for path in found if int(path.split("/")[-2]) < batch], arrivals.schema)
+        earlier = stash(look_up(seen, arrived.select("trip_id").distinct(), ["trip_id"]))
 
         change = share_of(arrived.unionByName(earlier))
         if not earlier.isEmpty():
             change = change.union(share_of(earlier).withColumns({name: -F.col(name) for name in ADDITIVE_TOTALS}))
         change = stash(change)
 
-        totals = KeyedTable(spark, f"{folder}/totals", rollup.CODES, change.schema)
-        touched = change.select(*rollup.CODES).distinct()
-        stored = totals.read(batch - 1).join(touched, list(rollup.CODES), "left_semi")
-        revised = rollup.add_up(change.unionByName(stored))
+        totals = KeyedTable(spark, f"{state}/totals", CODES, change.schema, by_pair)
+        revised = stash(rollup.add_up(change.unionByName(totals.read(batch - 1, keys=change))))
         # Calls are only ever added, so a connection never disappears.
         run_together(
             spark, lambda: totals.upsert(batch, revised), lambda: result.upsert(batch, rollup.summarize(revised))

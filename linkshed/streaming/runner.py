@@ -1,7 +1,6 @@
 """Reading a table as a stream, and running a stream into stored results."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,7 @@ from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import typed
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.files import literal_pattern
-from linkshed.toolkit.workspace import PARTITIONS_SETTING, discarding_stashes
+from linkshed.toolkit.workspace import discarding_stashes
 
 BATCH_BYTES_PER_CORE = 256 * 1024**2
 
@@ -31,28 +30,13 @@ def stream_table(tables: Tables, name: str, files_per_batch: int | None = None)
 def run_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every_seconds: int | None = None
 ) -> None:
-    """Call ``handle`` with the new or updated rows of each batch and its number, tracking progress in ``folder``."""
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    with _state_sized_to_cluster(rows.sparkSession):
-        query = writer.foreachBatch(discarding_stashes()(handle)).trigger(**trigger).start()
-    query.awaitTermination()
-
+    """Call ``handle`` with the new or updated rows of each batch and its number, tracking progress in ``folder``.
 
-@contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts inside one state partition per core, unless the session names a number.
-
-    Spark cannot coalesce state partitions, and commits every one of them in every batch.
+    Spark fixes the partitions of a stream's state at its first start, from ``spark.sql.shuffle.partitions``.
     """
-    if spark.conf.get(PARTITIONS_SETTING, None):
-        yield
-        return
-    spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(PARTITIONS_SETTING)
+    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
+    writer.foreachBatch(discarding_stashes()(handle)).trigger(**trigger).start().awaitTermination()
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, every_seconds: int | None = None) -> DataFrame:

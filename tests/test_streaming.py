@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkshed.sources.keyed_table import KeyedTable
@@ -51,6 +52,23 @@ def test_call_streams_equal_the_batch_result_over_the_calls_so_far(spark, tmp_pa
         assert_matches_definition(result, job.__name__, folder)
 
 
+def test_a_small_batch_reads_only_the_stored_calls_in_its_own_buckets(spark, tmp_path):
+    tables = dict(small_town.TABLES)
+    late, *early = tables.pop("stop_times")
+    folder, output = write_tables(tmp_path / "in", **tables), tmp_path / "out"
+    write_file(tmp_path / "in/stop_times.parquet/0.parquet", "stop_times", early)
+    calls.stream_transit_summary(spark, folder, str(output), buckets=16)
+
+    stored = output.glob("buckets=16/calls/0/*/*.parquet")
+    others = [path for path in stored if late[0] not in pq.read_table(path)["trip_id"].to_pylist()]
+    for path in others:
+        # Deliberately corrupted, so that reading it would fail the stream.
+        path.write_bytes(b"not Parquet")
+    write_file(tmp_path / "in/stop_times.parquet/1.parquet", "stop_times", [late])
+    assert_same_rows(calls.stream_transit_summary(spark, folder, str(output)), small_town.SUMMARY)
+    assert len(others) >= 3
+
+
 def test_download_health_counts_late_rows_on_their_own_date(spark, tmp_path):
     *_, health = run_in_two_sittings(downloads.stream_download_health, spark, tmp_path, "feed_archives", ARRIVALS)
     expected = [
