@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.measures import hundredths_of_minutes
 from linkshed.operators.connections.visits import visit_journeys
 from linkshed.operators.spatial.zoning import Zoning
-from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, in_call_order
+from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, in_call_order, of_trips
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
@@ -66,8 +66,9 @@ def journey_totals(
     The first three can be added up over disjoint sets of trips.
     """
     columns = CALL_ORDER if rules.obeys_boarding_rules else TIMED_CALL_ORDER
+    stop_times, trips = of_trips(stop_times, trips, *by)
     placed = stop_times.select("trip_id", *columns).join(zoning.stops, "stop_id")
-    calls, trips = in_call_order(placed, stop_times, MAX_PAIRED_ROWS), trips.select("trip_id", *by)
+    calls = in_call_order(placed, stop_times, MAX_PAIRED_ROWS)
 
     journeys = _unfold(_as_arrays(calls.packed(["zones"], trips), by, rules), by)
     if calls.oversized is not None:
@@ -117,7 +118,6 @@ def _as_arrays(packed: DataFrame, by: Sequence[str], rules: JourneyRules) -> Dat
             "entries.arrives AS arrivals",
             "entries.origin AS origins",
             "entries.destination AS destinations",
-            "reverse(entries.destination) AS backwards",
             "xxhash64(element_at(members, 1).zones, element_at(members, -1).zones) AS corridor",
         )
         .hint("rebalance", *by, "corridor")
@@ -126,15 +126,15 @@ def _as_arrays(packed: DataFrame, by: Sequence[str], rules: JourneyRules) -> Dat
 
 def _unfold(packed: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per journey of the packed trips, from the call at index ``i`` to the call at index ``j``."""
-    is_first = "array_position(origins, origin) = i + 1"
-    is_last = "array_position(backwards, to_zone) = size(backwards) - j"
+    is_first = "transform(origins, (origin, i) -> array_position(origins, origin) = i + 1) AS is_first"
+    is_last = "reverse(transform(backwards, (zone, j) -> array_position(backwards, zone) = j + 1)) AS is_last"
     seconds = F.expr("greatest(arrivals[j] - departures[i], 0)")
     # The explodes are outer, or Spark would build the arrays a second time to test whether they are empty.
     return (
-        packed.selectExpr("*", "posexplode_outer(origins) AS (i, origin)")
+        packed.selectExpr("*", "reverse(destinations) AS backwards")
+        .selectExpr("*", is_first, is_last)
+        .selectExpr("*", "posexplode_outer(origins) AS (i, origin)")
         .where("origin IS NOT NULL")
-        # A plain column would be evaluated lazily, once per journey instead of once per origin.
-        .selectExpr("*", f"explode(array({is_first})) AS is_first")
         .selectExpr("*", "posexplode_outer(destinations) AS (j, to_zone)")
         .where("to_zone IS NOT NULL AND positions[i] < positions[j]")
         .select(
@@ -143,7 +143,7 @@ def _unfold(packed: DataFrame, by: Sequence[str]) -> DataFrame:
             "to_zone",
             "origin.period",
             F.expr("matches[i] * matches[j] AS matches"),
-            F.expr(f"is_first AND {is_last} AS counts_trip"),
+            F.expr("is_first[i] AND is_last[j] AS counts_trip"),
             F.lit(1.0).alias("journeys"),
             hundredths_of_minutes(seconds).cast("double").alias("hundredths"),
             seconds.alias("fastest_secs"),

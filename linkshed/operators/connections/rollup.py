@@ -14,7 +14,9 @@ from linkshed.functions.measures import whole_minutes
 from linkshed.operators.connections.journeys import ADDITIVE_TOTALS, TIMED, JourneyRules, journey_totals
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
+from linkshed.toolkit.ordered import OrderedGroups, total
 from linkshed.toolkit.statistics import middle_values
+from linkshed.toolkit.workspace import stash
 
 CODES = ("from_loc_code", "to_loc_code")
 ENDS = (*CODES, "from_locality", "to_locality")
@@ -61,9 +63,15 @@ def od_by_route(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def od_by_mode(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Stage three: routes, summed trips and the spread of the routes' times per route type, unrounded."""
+    """Stage three: routes, summed trips and the spread of the routes' times per route type, unrounded.
+
+    The routes of a pair of localities that has very many are ranked by several tasks.
+    """
+    ranked = OrderedGroups.of(stash(routes), [*SORT_KEY, *by], ["travel_time"]).numbered("place")
     return (
-        routes.withColumn("middle", middle_values([*SORT_KEY, *by], "travel_time"))
+        ranked.overall(places=total("1"))
+        .rows()
+        .withColumn("middle", F.expr("if(2 * place BETWEEN places AND places + 2, travel_time, NULL)"))
         .groupBy(*by, *SUMMARY_KEY)
         .agg(
             F.count("*").alias("number_of_routes"),
@@ -88,6 +96,5 @@ def between_localities(rows: DataFrame) -> DataFrame:
 
 def summarize(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The connection summary for rows of :func:`pattern_totals`."""
-    # The rows are already one per route and day pattern, so both remaining stages share one shuffle.
-    patterns = od_by_day_pattern(between_localities(totals).repartition(*by, "route_type", *CODES), by)
+    patterns = od_by_day_pattern(between_localities(totals), by)
     return finalize_measures(od_by_mode(od_by_route(patterns, by), by))

@@ -34,12 +34,19 @@ def trip_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     return stop_times.select(*CALL_COLUMNS).join(stash(trips), "trip_id")
 
 
-def by_trip(calls: DataFrame, trips: DataFrame, *carry: str) -> DataFrame:
-    """The ``calls`` of the given trips with the ``carry`` columns of each, for work that goes on trip by trip.
+def of_trips(calls: DataFrame, trips: DataFrame, *carry: str) -> tuple[DataFrame, DataFrame]:
+    """The ``calls`` of the given trips alone, and those trips with their ``carry`` columns.
 
-    The calls are shuffled once, while they are still narrow, and that work reuses the partitioning.
+    Other calls are dropped first, before any is placed, packed or sorted. The trips are stored, so that Spark picks
+    the joins from their real size.
     """
-    return calls.join(trips.select("trip_id", *carry).hint("shuffle_hash"), "trip_id")
+    trips = stash(trips.select("trip_id", *carry))
+    return calls.join(trips, "trip_id", "left_semi"), trips
+
+
+def by_trip(calls: DataFrame, trips: DataFrame, *carry: str) -> DataFrame:
+    """The ``calls`` of the given trips with the ``carry`` columns of each, joined by the trips' real size."""
+    return calls.join(stash(trips.select("trip_id", *carry)), "trip_id")
 
 
 def weekly_timetable(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -77,7 +84,8 @@ def stop_pairs(
     has one row per ``stop_id``; its other columns are added for both ends. ``arrange`` partitions or sorts by
     route while each trip is still one row.
     """
-    routes = named(trips).select("trip_id", "route_short_name", "route_type", pack_days().alias("day_pattern"))
+    routes = named(trips).withColumn("day_pattern", pack_days())
+    stop_times, routes = of_trips(stop_times, routes, "route_short_name", "route_type", "day_pattern")
     calls, details = stop_times.select(*CALL_COLUMNS), []
     if stop_details is not None:
         calls, details = calls.join(stop_details, "stop_id", "left"), stop_details.drop("stop_id").columns

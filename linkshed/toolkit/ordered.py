@@ -106,7 +106,7 @@ class OrderedGroups:
         # Packing shrinks nothing, so doing part of it before the shuffle would only sort the rows twice.
         grouped = self.ordinary.repartition(*keys).groupBy(*keys)
         packed = grouped.agg(F.sort_array(F.collect_list(member)).alias("members"))
-        return packed if details is None else packed.join(details.hint("shuffle_hash"), keys)
+        return packed if details is None else packed.join(details, keys)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Apply a transformation that never combines rows of different groups."""

@@ -48,10 +48,21 @@ def test_heavy_plans_have_only_equi_joins_and_no_python(plan_of, name):
 
 def test_stop_pairs_shuffle_the_calls_once_and_the_pairs_never(plan_of):
     shuffles = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", plan_of("stop_pairs"))
-    assert [(set(re.findall(r"(\w+)#", columns)), key) for columns, key in shuffles] == [
-        (set(CALL_COLUMNS), "trip_id"),
-        ({"trip_id", "route_short_name", "route_type", "day_pattern"}, "trip_id"),
-    ]
+    assert [(set(re.findall(r"(\w+)#", names)), key) for names, key in shuffles] == [(set(CALL_COLUMNS), "trip_id")]
+
+
+@pytest.mark.parametrize("name", ["stop_pairs", "od_by_hour", "segment_speeds", "hub_service_span"])
+def test_large_tables_are_joined_in_a_way_that_can_spill(spark, sample_dir, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    QUERIES[name](session, sample_dir).explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("name", ["stop_pairs", "od_by_hour"])
+def test_unwanted_calls_are_dropped_before_trips_are_shuffled_and_packed(spark, sample_dir, name):
+    plan = QUERIES[name](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("RepartitionByExpression [trip_id") < plan.index("Join LeftSemi")
 
 
 def test_the_hub_filter_and_the_needed_columns_reach_the_scan(plan_of):
