@@ -5,6 +5,8 @@ so a hub that touches everything does not swallow the graph as it would under la
 """
 
 import logging
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +15,30 @@ from linkshed.graphs.components import follow_merges, relabel
 from linkshed.graphs.messages import Graph
 from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.statistics import with_totals
-from linkshed.toolkit.workspace import checkpoint, stash
+from linkshed.toolkit.workspace import checkpoint, measured, stash
 
 log = logging.getLogger(__name__)
 
-MOVES_PER_LEVEL = 4
-# If all nodes moved at once, neighbours would swap communities for ever. A hash picks who may move.
+# If all nodes moved at once, neighbours would swap communities for ever. A hash picks who may move, and fewer
+# after a move that gained nothing.
 MOVING_PERCENT = 70
-MIN_LEVEL_GAIN = 0.02
+TOLERANCE = 1e-4
+PATIENCE = 3
 
 
-def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def communities(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per ``node``, the lowest node of its ``community`` and the ``community_size``.
 
     Direction is ignored. Each level lets nodes join neighbouring communities, then merges every community
-    into one node. A level that does not raise modularity is discarded. The result is the same on every run.
+    into one node. Moves go on until three in a row raise modularity by no more than ``tolerance``, and levels until a
+    whole one does not. The result is the same on every run.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     level, strengths = _merge_parallel_edges(both_ways)
     total_weight, modularity = _weight_and_modularity(strengths)
-    merges, gain = [], 1.0
-    while total_weight and gain >= MIN_LEVEL_GAIN:
-        labels = _move_nodes(level, strengths, total_weight, seed=len(merges))
+    merges, gain = [], math.inf
+    while total_weight and gain > tolerance:
+        labels = _move_nodes(level, strengths, total_weight, tolerance, seed=len(merges))
         level, strengths = _merge_parallel_edges(relabel(level, labels))
         gain = _weight_and_modularity(strengths)[1] - modularity
         if gain > 0:
@@ -59,24 +63,35 @@ def _weight_and_modularity(strengths: DataFrame) -> tuple[float | None, float |
     return tuple(strengths.selectExpr("sum(strength)", modularity).first())
 
 
-def _move_nodes(level: DataFrame, strengths: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    state = strengths.selectExpr("node", "node AS label", "strength", "strength AS label_strength")
+def _move_nodes(level: DataFrame, strengths: DataFrame, total_weight: float, tolerance: float, seed: int) -> DataFrame:
+    """The best labels that moves reach. Each move also measures the modularity of the labels that it starts from."""
+    labels = strengths.selectExpr("node", "strength", "node AS label")
     receivers = strengths.selectExpr("node AS dst", "strength AS receiver_strength")
     edges = look_up(level.where("src != dst"), receivers, ["dst"])
-    gain = f"pull - strength * (label_strength - if(current, strength, 0)) / {total_weight!r}D"
+    gain = f"(pull - strength * (label_strength - if(current, strength, 0)) / {total_weight!r}D) / {total_weight!r}D"
+    best_labels, best, idle = labels, -math.inf, 0
     with Graph(strengths, edges) as graph:
-        for move in range(MOVES_PER_LEVEL):
-            options = (
-                graph.send(state)
-                .where(f"own OR pmod(xxhash64(node, {seed}, {move}), 100) < {MOVING_PERCENT}")
+        for move in count():
+            may_move = f"pmod(xxhash64(node, {seed}, {move}), 100) < {MOVING_PERCENT // (1 + idle)}"
+            chosen = (
+                graph.send(with_totals(labels, ["label"], label_strength=F.sum("strength")))
                 .groupBy("node", "label", "label_strength")
                 .agg(
                     F.expr("sum(if(own, 0, weight)) AS pull"),
                     F.expr("bool_or(own) AS current"),
                     F.expr("max(if(own, strength, receiver_strength)) AS strength"),
                 )
+                .groupBy("node", "strength")
+                .agg(
+                    F.expr(f"max(if(current OR {may_move}, struct({gain}, current, label), NULL)).label AS label"),
+                    F.expr(f"sum(if(current, {gain}, 0)) AS held"),
+                    F.expr(f"max({gain}) AS possible"),
+                )
             )
-            best = F.expr(f"max(struct({gain}, current, label)).label AS label")
-            chosen = checkpoint(options.groupBy("node", "strength").agg(best))
-            state = with_totals(chosen, ["label"], label_strength=F.sum("strength"))
-    return chosen.select("node", "label")
+            chosen, held, possible = measured(checkpoint, chosen, "sum(held)", "sum(possible)")
+            idle = 0 if held > best + tolerance else idle + 1
+            if held > best:
+                best_labels, best = labels, held
+            if idle == PATIENCE or possible <= held + tolerance:
+                return best_labels.select("node", "label")
+            labels = chosen.select("node", "strength", "label")

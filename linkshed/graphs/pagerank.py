@@ -1,8 +1,8 @@
 """Weighted PageRank, solved to a stated tolerance.
 
 Teleporting and dead ends both feed all nodes alike, so the scores are proportional to the solution of
-``mass = 1 + damping * inflow(mass)``, which needs no global sum per step. The greatest residual of that
-equation bounds every node's relative error.
+``mass = 1 + damping * inflow(mass)``, which needs no global sum per step. A node's residual in that equation
+is measured against its own mass, which for a hub grows with the graph.
 """
 
 import math
@@ -15,6 +15,8 @@ from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import checkpoint, measured
 
 STEPS_PER_CHECKPOINT = 6
+# Enough checkpoints without progress for the momentum to have died down, so that only rounding can be the cause.
+STALLED_CHECKPOINTS = 8
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -22,7 +24,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     Steps carry the momentum that is best if links run both ways (second-order Richardson iteration), which
     cuts their number to a third. One-way loops can make it harmful, so it is halved whenever steps gain less
-    than plain ones are sure to.
+    than plain ones are sure to. If the residuals stop falling before the tolerance is met, that is an error.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1, not {damping}")
@@ -32,14 +34,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
 
     with Graph(nodes, look_up(edges, outflow, ["src"]).select("src", "dst", share)) as graph:
-        worst = total = math.inf
-        while worst > tolerance:
+        worst = total = least_worst = least_total = math.inf
+        stalled = 0
+        while worst > tolerance * (1 - damping):
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = _step(graph, state, momentum)
             without_momentum = total * damping**STEPS_PER_CHECKPOINT
-            state, worst, total = measured(checkpoint, state, "nvl(max(residual), 0)", "nvl(sum(residual), 0)")
+            residuals = ("nvl(max(residual / greatest(previous, 1)), 0)", "nvl(sum(residual), 0)")
+            state, worst, total = measured(checkpoint, state, *residuals)
             if total > without_momentum:
                 momentum /= 2
+            stalled = 0 if worst < least_worst or total < least_total else stalled + 1
+            least_worst, least_total = min(worst, least_worst), min(total, least_total)
+            if stalled == STALLED_CHECKPOINTS:
+                raise ArithmeticError(f"PageRank stalled at a relative residual of {least_worst}")
     # The residual that was measured is that of the mass before the last step.
     return state.select("node", (F.col("previous") / state.agg(F.sum("previous")).scalar()).alias("score"))
 

@@ -17,13 +17,13 @@ from linkshed.toolkit.ordered import nearest
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import run_together, stash
 
-# A longer hop between two stops is taken for a wrong coordinate and adds no length.
-MAX_HOP_KM = 300
 # The route types of the GTFS standard. Extended codes share the baseline.
 BASIC_ROUTE_TYPES = (0, 1, 2, 3, 4, 5, 6, 7, 11, 12)
 # 24 km/h and half a minute per call: the yardstick where nothing has been learnt.
 NOMINAL_MINUTES = "(2.5D * length_km + 0.5D * call_count)"
 FOLDS = 3
+# The error, in natural logarithms, at which a trip counts half in the final fit.
+HALF_WEIGHT_ERROR = 0.5
 
 TERMS = {
     "log_length": "ln(length_km + 0.2)",
@@ -61,7 +61,7 @@ def trip_features(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
         .groupBy("trip_id")
         .agg(
             F.expr("count_if(NOT stop_sequence <=> previous_sequence) AS call_count"),
-            F.expr(f"sum(if(hop_km <= {MAX_HOP_KM}, hop_km, 0)) AS length_km"),
+            F.expr("coalesce(sum(hop_km), 0) AS length_km"),
             *end_calls(sortable_call()),
         )
         .join(trips, "trip_id")
@@ -73,19 +73,24 @@ def trip_features(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
 def fit_duration_model(features: DataFrame) -> PipelineModel:
     """A log-linear model whose ``transform`` adds ``predicted_minutes`` to :func:`trip_features`.
 
-    It is solved from normal equations, so fitting is a single aggregation over the trips.
+    It is solved from normal equations, so a fit is a single aggregation over the trips. A second fit gives little
+    weight to the trips that the first is far off on, such as those that a wrong coordinate makes very long.
     """
     if features.isEmpty():
         nominal = SQLTransformer(statement=f"SELECT *, {NOMINAL_MINUTES} AS predicted_minutes FROM __THIS__")
         return PipelineModel([nominal])
     terms = ", ".join(f"{expression} AS {name}" for name, expression in TERMS.items())
-    stages = [
+    encode = [
         SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
         VectorAssembler(inputCols=list(TERMS), outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-3),
-        SQLTransformer(statement="SELECT *, exp(prediction) AS predicted_minutes FROM __THIS__"),
     ]
-    return Pipeline(stages=stages).fit(features.withColumn("label", F.log("actual_minutes")))
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    labelled = features.withColumns({"label": F.log("actual_minutes"), "weight": F.lit(1.0)})
+    first_fit = Pipeline(stages=[*encode, regression]).fit(labelled).transform(labelled)
+    weight = F.expr(f"1 / (1 + pow((label - prediction) / {HALF_WEIGHT_ERROR}, 2))")
+    decode = SQLTransformer(statement="SELECT *, exp(prediction) AS predicted_minutes FROM __THIS__")
+    weighted = first_fit.withColumn("weight", weight).select(*labelled.columns)
+    return Pipeline(stages=[*encode, regression, decode]).fit(weighted)
 
 
 def predict_unseen_routes(features: DataFrame) -> DataFrame:

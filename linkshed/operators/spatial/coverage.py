@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import day_count
 from linkshed.functions.sphere import EARTH_RADIUS_M, METRES_PER_DEGREE
-from linkshed.operators.spatial.geometry import area_moments, polygon_edges, polygons
+from linkshed.operators.spatial.geometry import SEGMENT, area_moments, polygon_edges, polygons
 from linkshed.operators.spatial.proximity import within_distance
 from linkshed.operators.spatial.zoning import Zoning
-from linkshed.toolkit.workspace import checkpoint
+from linkshed.toolkit.workspace import stash
 
-# Scan lines across a polygon's mean north-south thickness, and the most that thinness alone may ask for.
-LINES_PER_THICKNESS = 24
-MAX_LINES_FOR_THINNESS = 4096
-# Scan lines per walking distance, so that no stop's circle slips between the lines of a large polygon.
+# Scan lines across a trapezium that is a whole polygon. Smaller ones get fewer, by the root of their share of it.
+LINES_PER_POLYGON = 32
+# Scan lines per walking distance, so that no stop's circle slips between the lines of a large or slanted trapezium.
 LINES_PER_RADIUS = 4
+# Land is only sampled in those cells, about so many walking distances wide, that some stop's circle touches.
+RADII_PER_CELL = 16
 # Sample points on one stretch of a scan line; each is a bit of a positive bigint.
 SAMPLES = 62
 
@@ -41,19 +42,19 @@ def locality_service_coverage(timetable: DataFrame, zoning: Zoning) -> DataFrame
 def walk_coverage(points: DataFrame, localities: DataFrame, metres: float) -> DataFrame:
     """Estimate the share of each feature's area within ``metres`` of any of ``points`` (``lon``, ``lat``).
 
-    Features are sampled along east-west scan lines. A point's circle covers one run of a line's samples,
-    which is a bit mask; overlapping circles are merged by a bitwise OR, so they pre-aggregate like a sum.
+    Features are cut into trapezia at the latitudes of their own vertices, so no part is too thin to be seen. Those
+    are sampled along east-west scan lines. A point's circle covers one run of a line's samples, which is a bit mask;
+    overlapping circles are merged by a bitwise OR, so they pre-aggregate like a sum.
     """
-    stretches = checkpoint(_scan_stretches(localities, metres))
-    covered = _covered_area(stretches, points.select("lon", "lat").distinct(), metres)
-    share = F.coalesce(F.sum("covered"), F.lit(0.0)) / F.sum("area")
-    shares = (
-        stretches.select("feature_id", "area")
-        .unionByName(covered, allowMissingColumns=True)
-        .groupBy("feature_id")
-        .agg(F.least(share, F.lit(1.0)).alias("covered_share"))
+    points, parts = stash(points.select("lon", "lat").distinct()), polygons(localities)
+    stretches = _scan_stretches(_trapezia(parts), points, metres / METRES_PER_DEGREE)
+    covered = _covered_area(stretches, points, metres).groupBy("feature_id").agg(F.sum("covered").alias("covered"))
+    return (
+        localities.select("feature_id", "loc_code")
+        .join(area_moments(parts, ["feature_id"]), "feature_id")
+        .join(covered, "feature_id", "left")
+        .selectExpr("feature_id", "loc_code", "least(coalesce(covered, 0) / area_sq_deg, 1) AS covered_share")
     )
-    return localities.select("feature_id", "loc_code").join(shares, "feature_id")
 
 
 def _covered_area(stretches: DataFrame, points: DataFrame, metres: float) -> DataFrame:
@@ -83,39 +84,70 @@ def _covered_area(stretches: DataFrame, points: DataFrame, metres: float) -> Dat
     )
 
 
-def _scan_stretches(localities: DataFrame, metres: float) -> DataFrame:
-    """The inside parts of each feature's scan lines, at most ``metres`` long: centre, ``width`` and ``area``."""
-    degrees = metres / METRES_PER_DEGREE
-    length = F.col("leaves") - F.col("enters")
-    count = F.greatest(F.ceil(length * F.cos(F.radians("lat")) / degrees), F.lit(1))
+def _trapezia(parts: DataFrame) -> DataFrame:
+    """Each polygon between one vertex latitude, ``south``, and the next: its two sides there, and its ``share``."""
+    polygon = ("feature_id", "part")
+    ends = polygon_edges(parts, *polygon).where("y1 != y2").selectExpr("*", "explode(array(y1, y2)) AS lat")
+    ranked = stash(ends.withColumn("band", F.dense_rank().over(Window.partitionBy(*polygon).orderBy("lat"))))
+    bands = (
+        ranked.selectExpr(*polygon, "lat", "explode(array(band - 1, band)) AS band")
+        .groupBy(*polygon, "band")
+        .agg(F.min("lat").alias("south"), F.expr("max(lat) - min(lat) AS height"))
+    )
+    west_to_east = Window.partitionBy(*polygon, "band").orderBy(F.expr("west.lon + west.shift / 2"))
+    area = F.expr("height * (east.lon - west.lon + (east.shift - west.shift) / 2)")
+    side = "struct(x1 + (south - y1) / (y2 - y1) * (x2 - x1) AS lon, height / (y2 - y1) * (x2 - x1) AS shift)"
     return (
-        _inside_lines(_with_line_spacing(polygons(localities), degrees))
-        .withColumns({"width": length / count, "stretch": F.explode(F.sequence(F.lit(1), count))})
-        .selectExpr("feature_id", "enters + (stretch - 0.5D) * width AS lon", "lat", "width", "width * spacing AS area")
+        ranked.groupBy(*polygon, "ring_number", *SEGMENT)
+        .agg(F.explode(F.sequence(F.min("band"), F.max("band") - 1)).alias("band"))
+        .join(bands.hint("merge"), [*polygon, "band"])
+        .selectExpr(*polygon, "band", "south", "height", f"{side} AS west")
+        .withColumns({"crossing": F.row_number().over(west_to_east), "east": F.lead("west").over(west_to_east)})
+        .where((F.col("crossing") % 2 == 1) & (area > 0))
+        .withColumn("share", area / F.sum(area).over(Window.partitionBy(*polygon)))
     )
 
 
-def _with_line_spacing(parts: DataFrame, walk_degrees: float) -> DataFrame:
-    """Each polygon that has area, with a ``spacing`` of scan lines fine enough for its shape and its size."""
-    height = F.col("north") - F.col("south")
-    thickness = 2 * F.col("area_sq_deg") / F.col("east_west_length")
-    for_shape = F.least(LINES_PER_THICKNESS * height / thickness, F.lit(MAX_LINES_FOR_THINNESS))
-    for_size = LINES_PER_RADIUS * height / walk_degrees
-    measured = parts.join(area_moments(parts, ["feature_id", "part"]).hint("merge"), ["feature_id", "part"])
-    return measured.withColumn("spacing", height / F.ceil(F.greatest(for_shape, for_size)))
+def _scan_stretches(trapezia: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """The parts of scan lines near ``points``, at most ``radius`` degrees of arc long: centre, ``width``, ``area``."""
+    columns = math.ceil(360 / (RADII_PER_CELL * radius))
+    cell = f"{360 / columns!r}D"
+
+    def cells(low: str, high: str) -> str:
+        return f"explode(sequence(floor(({low}) / {cell}), floor(({high}) / {cell})))"
 
+    def side_at(side: str, line: str) -> str:
+        return f"{side}.lon + {side}.shift * ({line} + 0.5D) / lines"
 
-def _inside_lines(parts: DataFrame) -> DataFrame:
-    """One row each time a scan line, at latitude ``lat``, ``enters`` a polygon and ``leaves`` it again."""
-    # An edge owns the lines from its lower end up to, but not at, its upper end, so crossings pair up.
-    west_to_east = Window.partitionBy("feature_id", "part", "line").orderBy("enters")
+    def lines_below(lat: str) -> str:
+        return f"ceil(least(greatest(({lat} - south) / height, 0), 1) * lines - 0.5D)"
+
+    reach = f"least({radius!r}D / cos(radians(least(abs(lat) + {radius!r}D, 90))), 180)"
+    near = (
+        points.selectExpr("*", f"{cells(f'lat - {radius!r}D', f'lat + {radius!r}D')} AS near_y")
+        .selectExpr("near_y", f"{cells(f'lon - {reach}', f'lon + {reach}')} AS near_x")
+        .distinct()
+    )
+    extent = f"{LINES_PER_RADIUS} * greatest(height, abs(west.shift), abs(east.shift)) / {radius!r}D"
+    western = f"least({side_at('west', 'first')}, {side_at('west', 'stop - 1')})"
+    eastern = f"greatest({side_at('east', 'first')}, {side_at('east', 'stop - 1')})"
+    count = f"greatest(ceil((leaves - enters) * cos(radians(lat)) / {radius!r}D), 1)"
     return (
-        polygon_edges(parts, "feature_id", "part", "south", "spacing")
-        .selectExpr("*", "(y1 - south) / spacing - 0.5D AS line1", "(y2 - south) / spacing - 0.5D AS line2")
-        .where("ceil(line1) != ceil(line2)")
-        .selectExpr("*", "explode(sequence(ceil(least(line1, line2)), ceil(greatest(line1, line2)) - 1)) AS line")
-        .selectExpr("*", "x1 + (line - line1) / (line2 - line1) * (x2 - x1) AS enters")
-        .withColumns({"crossing": F.row_number().over(west_to_east), "leaves": F.lead("enters").over(west_to_east)})
-        .where("crossing % 2 = 1 AND leaves > enters")
-        .selectExpr("*", "south + (line + 0.5D) * spacing AS lat")
+        trapezia.selectExpr("*", f"ceil(greatest({LINES_PER_POLYGON} * sqrt(share), {extent})) AS lines")
+        .selectExpr("*", f"{cells('south', 'south + height')} AS y")
+        .selectExpr("*", f"{lines_below(f'y * {cell}')} AS first", f"{lines_below(f'(y + 1) * {cell}')} AS stop")
+        .where("first < stop")
+        .selectExpr("*", f"{cells(western, eastern)} AS x")
+        .join(near.hint("merge"), F.expr(f"y = near_y AND pmod(x, {columns}) = pmod(near_x, {columns})"), "left_semi")
+        .selectExpr("*", "explode(sequence(first, stop - 1)) AS line")
+        .selectExpr(
+            "feature_id",
+            "height / lines AS spacing",
+            "south + height * (line + 0.5D) / lines AS lat",
+            f"greatest({side_at('west', 'line')}, x * {cell}) AS enters",
+            f"least({side_at('east', 'line')}, (x + 1) * {cell}) AS leaves",
+        )
+        .where("enters < leaves")
+        .selectExpr("*", f"(leaves - enters) / {count} AS width", f"explode(sequence(1, {count})) AS stretch")
+        .selectExpr("feature_id", "enters + (stretch - 0.5D) * width AS lon", "lat", "width", "width * spacing AS area")
     )

@@ -101,10 +101,9 @@ def cells_along(segments: DataFrame, cell_degrees: float) -> DataFrame:
 
 
 def area_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of :func:`polygons` that has area: ``area_sq_deg``, its centroid and ``east_west_length``.
+    """Per group of :func:`polygons` that has area: ``area_sq_deg`` and its centroid.
 
-    The last is the east-west extent of all edges added up. The shoelace sums are taken from each polygon's
-    own corner; taken from (0, 0), they would lose most of their digits.
+    The shoelace sums are taken from each polygon's own corner; taken from (0, 0), they would lose most of their digits.
     """
     cross = "((x1 - west) * (y2 - south) - (x2 - west) * (y1 - south))"
     polygon = list(dict.fromkeys([*keys, "feature_id", "part", "west", "south"]))
@@ -115,7 +114,6 @@ def area_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr(f"sum({cross}) / 2 AS area"),
             F.expr(f"sum({cross} * ((x1 - west) + (x2 - west))) / 6 AS moment_x"),
             F.expr(f"sum({cross} * ((y1 - south) + (y2 - south))) / 6 AS moment_y"),
-            F.expr("sum(abs(x2 - x1)) AS east_west_length"),
         )
         # Outlines add and holes subtract, whichever way they wind.
         .withColumn("sense", F.expr("sign(area) * if(ring_number = 0, 1, -1)"))
@@ -126,7 +124,6 @@ def area_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(sense * area) AS area_sq_deg"),
             F.expr("try_divide(sum(sense * (moment_x + west * area)), sum(sense * area)) AS centroid_lon"),
             F.expr("try_divide(sum(sense * (moment_y + south * area)), sum(sense * area)) AS centroid_lat"),
-            F.expr("sum(east_west_length) AS east_west_length"),
         )
         .where("area_sq_deg > 0")
     )

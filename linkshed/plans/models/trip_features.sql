@@ -11,7 +11,7 @@ WITH hops AS (
            )) AS km
     FROM hops
 ), lengths AS (
-    SELECT trip_id, sum(km) AS length_km FROM measured WHERE km <= 300 GROUP BY ALL
+    SELECT trip_id, sum(km) AS length_km FROM measured GROUP BY ALL
 )
 SELECT trip_id, route_id, route_type, call_count, coalesce(length_km, 0) AS length_km, first_stop_id, last_stop_id,
        start_secs, end_secs, duration_secs, start_secs // 3600 % 24 AS start_hour, duration_secs / 60 AS actual_minutes

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linkshed.defaults import HUB
+from linkshed.graphs import pagerank
 from linkshed.plans.network import queries
 from tests.support.compare import assert_same_rows
 from tests.support.tables import link, read_rows, write_tables
@@ -31,8 +32,8 @@ def assert_pagerank_solves_the_linear_system(spark, folder):
     assert scores == pytest.approx(dict(zip(codes, exact)), rel=1e-8)
 
 
-def test_pagerank_with_islands_and_dead_ends(spark, messy_dir):
-    assert_pagerank_solves_the_linear_system(spark, messy_dir)
+def test_pagerank_with_islands_and_dead_ends(either_session, messy_dir):
+    assert_pagerank_solves_the_linear_system(either_session, messy_dir)
 
 
 def test_pagerank_converges_on_a_one_way_loop(spark, tmp_path):
@@ -40,6 +41,13 @@ def test_pagerank_converges_on_a_one_way_loop(spark, tmp_path):
     assert_pagerank_solves_the_linear_system(spark, write_tables(tmp_path, published_links=links))
 
 
+def test_pagerank_raises_if_its_residuals_stop_falling(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "_step", lambda _, state, __: state.selectExpr("node", "previous", "1D AS residual"))
+    edges = spark.createDataFrame([("a", "b", 1)], ["src", "dst", "weight"])
+    with pytest.raises(ArithmeticError, match="stalled"):
+        pagerank.pagerank(edges.selectExpr("src AS node"), edges)
+
+
 def test_a_long_chain_is_one_component(spark, tmp_path):
     chain = [link(f"c{n:04d}", f"c{n + 1:04d}", weekday=n % 2) for n in range(999)]
     parts = queries.network_components(spark, write_tables(tmp_path, published_links=chain + [link(HUB, "z")]))
@@ -52,7 +60,7 @@ def test_equally_fast_paths_prefer_fewer_rides(spark, tmp_path):
     assert_same_rows(paths, [(HUB, 0, 0), ("b", 5, 1), ("a", 15, 1), ("end", None, None)])
 
 
-def test_reach_estimates_stay_close_on_large_sets(spark, tmp_path):
+def test_reach_estimates_stay_close_on_large_sets(either_session, tmp_path):
     draw = random.Random(11)
     pairs = {(draw.randrange(3000), draw.randrange(3000)) for _ in range(9000)}
     pairs |= {(0, n) for n in range(1, 3000, 3)} | {(n, 0) for n in range(1, 3000, 7)}
@@ -62,7 +70,7 @@ def test_reach_estimates_stay_close_on_large_sets(spark, tmp_path):
         onward[str(a)].add(str(b))
 
     folder = write_tables(tmp_path, published_links=links)
-    estimates = {row[:2]: row[2] for row in queries.approx_network_reach(spark, folder).collect()}
+    estimates = {row[:2]: row[2] for row in queries.approx_network_reach(either_session, folder).collect()}
     codes = codes_in(read_rows(folder, "published_links"))
     assert len(estimates) == 3 * len(codes)
     for code in codes:
@@ -73,17 +81,26 @@ def test_reach_estimates_stay_close_on_large_sets(spark, tmp_path):
         assert 1 <= estimates[code, 1] <= estimates[code, 2] <= estimates[code, 3]
 
 
-def test_planted_regions_are_found_despite_a_hub_that_touches_all(spark, tmp_path):
+def test_planted_regions_are_found_despite_a_hub_that_touches_all(either_session, tmp_path):
     draw = random.Random(12)
     regions = [[f"{region}{n}" for n in range(10)] for region in "abcde"]
     links = [link(a, b, trips=draw.randint(10, 30)) for region in regions for a, b in permutations(region, 2)]
     links += [link(code, HUB, trips=25) for region in regions for code in region]
     links += [link("a1", "b1"), link("c2", "d2"), link("isle1", "isle2", weekday=0, weekend=1)]
 
-    rows = queries.locality_communities(spark, write_tables(tmp_path, published_links=links)).collect()
+    rows = queries.locality_communities(either_session, write_tables(tmp_path, published_links=links)).collect()
     found = defaultdict(list)
     for row in rows:
         found[row.community].append(row.loc_code)
     assert sorted(sorted(set(members) - {HUB}) for members in found.values()) == regions + [["isle1", "isle2"]]
     assert {row.community: row.community_size for row in rows} == {min(codes): len(codes) for codes in found.values()}
     assert all(row.internal_share > 0.8 for row in rows if row.loc_code != HUB)
+
+
+def test_no_two_communities_would_gain_by_merging(spark, tmp_path):
+    size = 240
+    folder = write_tables(tmp_path, published_links=[link(str(n), str((n + 1) % size)) for n in range(size)])
+    rows = {int(row.loc_code): row for row in queries.locality_communities(spark, folder).collect()}
+    for here, there in ((rows[n], rows[(n + 1) % size]) for n in range(size)):
+        gain = 1 / size - 2 * here.community_size * there.community_size / size**2
+        assert here.community == there.community or gain <= 1e-4
