@@ -7,6 +7,8 @@ SERVICE_TIME = r"\A *[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3} *\z"
 PADDED_TIME = r"\A\d\d:\d\d:\d\d\z"
 DECIMAL_NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
+DAY_SECS = 24 * 3600
+
 # strftime directives and the Spark date patterns that mean the same.
 DATE_DIRECTIVES = {"%Y": "yyyy", "%m": "MM", "%d": "dd"}
 
@@ -25,6 +27,16 @@ def service_time_seconds(text: Column) -> Column:
     return F.when(text.rlike(PADDED_TIME), total(*by_position)).when(text.rlike(SERVICE_TIME), total(*by_colons))
 
 
+def service_time_text(secs: Column) -> Column:
+    """The reverse of :func:`service_time_seconds`."""
+    return F.format_string("%02d:%02d:%02d", F.floor(secs / 3600), F.floor(secs / 60) % 60, secs % 60)
+
+
+def past_midnight(secs: Column, start: Column) -> Column:
+    """A trip's time, on the next day if it lies over half a day before the trip's ``start``: the clock restarted."""
+    return F.when(secs < start - DAY_SECS // 2, secs + DAY_SECS).otherwise(secs)
+
+
 def lenient_date(text: Column, layout: str = "yyyyMMdd") -> Column:
     """The date that ``text`` spells in exactly this layout of year, month and day.
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from linkshed.functions.sphere import EARTH_RADIUS_M, distance_m, earth_centred
 from linkshed.graphs.components import connected_components
 from linkshed.operators.spatial.geometry import located_stops
-from linkshed.toolkit.joins import prefixed, salted_join
+from linkshed.toolkit.joins import prefixed, salted_join, union_all
 from linkshed.toolkit.statistics import with_totals
-from linkshed.toolkit.workspace import checkpoint
+from linkshed.toolkit.workspace import checkpoint, measured, stash
 
 AXES = ("x", "y", "z")
 CUBE = [f"cube_{axis}" for axis in AXES]
+# Each look into two crowded cubes uses cells so many times narrower than the last. A power of two divides exactly.
+CLOSER = 4
 
 
 def within_distance(many: DataFrame, few: DataFrame, metres: float, crowds_split_by: str | None = None) -> DataFrame:
@@ -89,22 +91,29 @@ def _proximity_links(points: DataFrame, metres: float) -> DataFrame:
 def _cubes_in_reach(cube_pairs: DataFrame, members: DataFrame, reach: float) -> DataFrame:
     """The leaders of those pairs of cubes in which some two members are within ``reach``.
 
-    Only spots within reach of the other cube's bounding box are looked into, each until its first match.
+    Both cubes are divided into ever smaller cells. Two cells are done with once their members' bounding boxes are
+    out of reach, and two cubes once the first members of any two cells are in reach. So only cells that are just about
+    the distance apart are divided again, and they spread over the cluster.
     """
-    spots = members.select("leader", *AXES).distinct()
-    boxes = members.groupBy(F.col("leader").alias("b_leader")).agg(
-        *[F.min(axis).alias(f"min_{axis}") for axis in AXES], *[F.max(axis).alias(f"max_{axis}") for axis in AXES]
-    )
-    nearest_in_box = {f"box_{axis}": F.least(F.greatest(f"a_{axis}", f"min_{axis}"), f"max_{axis}") for axis in AXES}
-    in_reach = (F.col("other_leader") == F.col("b_leader")) & (_gap("a_", "other_") <= reach)
-    return (
-        cube_pairs.join(boxes, "b_leader")
-        .join(prefixed(spots, "a_"), "a_leader")
-        .withColumns(nearest_in_box)
-        .where(_gap("a_", "box_") <= reach)
-        .join(prefixed(spots, "other_"), in_reach, "left_semi")
-        .select("a_leader", "b_leader")
-    )
+    leaders = ["a_leader", "b_leader"]
+    box_gaps = [f"pow(greatest(a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}, 0), 2)" for axis in AXES]
+    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
+    parent, width, found = F.array().cast("array<bigint>"), reach, [cube_pairs.select(*leaders).limit(0)]
+    pairs, remaining = measured(stash, cube_pairs.withColumns({"a_parent": parent, "b_parent": parent}), "count(*)")
+    while remaining:
+        width /= CLOSER
+        cell = F.array(*[F.floor(F.col(axis) / width) for axis in AXES])
+        undecided = members.join(pairs.selectExpr("stack(2, a_leader, b_leader) AS leader"), "leader", "left_semi")
+        cells = undecided.groupBy("leader", parent.alias("parent"), cell.alias("cell"))
+        cells = stash(cells.agg(*bounds, F.min(F.struct(*AXES)).alias("first")).select("*", "first.*"))
+        for side in ("a_", "b_"):
+            pairs = pairs.join(prefixed(cells, side), [f"{side}leader", f"{side}parent"])
+        close = pairs.where(F.sqrt(F.expr(" + ".join(box_gaps))) <= reach)
+        close = stash(close.select(*leaders, "a_cell", "b_cell", (_gap("a_", "b_") <= reach).alias("settled")))
+        found.append(close.where("settled").select(*leaders).distinct())
+        pairs = close.join(found[-1], leaders, "left_anti").selectExpr(*leaders, "a_cell a_parent", "b_cell b_parent")
+        (pairs, remaining), parent = measured(stash, pairs, "count(*)"), cell
+    return union_all(found)
 
 
 def _chord(metres: float) -> float:

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkshed.functions.parsing import past_midnight
+from linkshed.operators.timetable.calls import of_trips, sortable_call
 from linkshed.operators.timetable.service import named
 from linkshed.toolkit.ordered import OrderedGroups, greatest
+from linkshed.toolkit.workspace import stash
 
 
-def timed_trips(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """The ``trips`` that take time, with their earliest departure and latest arrival in seconds."""
-    spans = stop_times.groupBy("trip_id").agg(
-        F.min("departure_time_secs").alias("start_secs"), F.max("arrival_time_secs").alias("end_secs")
-    )
+def timed_trips(stop_times: DataFrame, trips: DataFrame, *carry: str) -> DataFrame:
+    """The ``trips`` that take time, with their ``carry`` columns, first departure and last arrival in seconds.
+
+    Both are taken in call order, and an arrival after the clock has restarted at midnight counts on from 24 hours.
+    """
+    calls, trips = of_trips(stop_times, trips, *carry)
+    start = F.min(F.when(F.isnotnull("departure_time_secs"), sortable_call())).departure_time_secs
+    end = F.max(F.when(F.isnotnull("arrival_time_secs"), sortable_call())).arrival_time_secs
+    spans = calls.groupBy("trip_id").agg(start.alias("start_secs"), past_midnight(end, start).alias("end_secs"))
     return trips.join(spans.where("start_secs < end_secs"), "trip_id")
 
 
@@ -36,21 +43,36 @@ def peak_vehicles(trips: DataFrame) -> DataFrame:
     )
 
 
-def block_conflicts(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trips that start while an earlier trip of the same block and service is under way.
+def block_conflicts(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) -> DataFrame:
+    """The trips that, on any of their service ``dates``, start while an earlier trip of their block is under way.
 
-    Each is reported once, against the earlier trip that ends last.
+    Each is reported once, against the earlier trip that ends last, with the first date on which they meet. Dates on
+    which a block runs the same services are checked once.
     """
-    assigned, duty = trips.where("block_id IS NOT NULL"), ["block_id", "service_id"]
+    duty = ["block_id", "service_id"]
+    timed = stash(timed_trips(stop_times, trips.where("block_id IS NOT NULL"), *duty))
+    kinds_of_day = (
+        timed.select(*duty)
+        .distinct()
+        .join(dates, "service_id")
+        .groupBy("block_id", "service_date")
+        .agg(F.sort_array(F.collect_list("service_id")).alias("services"))
+        .groupBy("block_id", "services")
+        .agg(F.min("service_date").alias("first_date"))
+        .selectExpr("block_id", "first_date", "explode(services) AS service_id")
+    )
     return (
-        OrderedGroups.of(timed_trips(stop_times, assigned), duty, ["start_secs", "trip_id"], sized_by=assigned)
+        OrderedGroups.of(stash(timed.join(kinds_of_day, duty)), ["block_id", "first_date"], ["start_secs", "trip_id"])
         .before(busy=greatest("struct(end_secs, trip_id)"))
         .rows()
         .where("start_secs < busy.end_secs")
+        .groupBy(*duty, "trip_id", "start_secs", "end_secs")
+        .agg(F.expr("max(struct(busy, -unix_date(first_date), first_date)) AS worst"))
         .selectExpr(
             *duty,
             "trip_id",
-            "busy.trip_id AS earlier_trip_id",
-            "least(end_secs, busy.end_secs) - start_secs AS overlap_secs",
+            "worst.busy.trip_id AS earlier_trip_id",
+            "least(end_secs, worst.busy.end_secs) - start_secs AS overlap_secs",
+            "worst.first_date",
         )
     )

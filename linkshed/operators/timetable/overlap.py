@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.toolkit.joins import prefixed
+from linkshed.toolkit.joins import prefixed, salted_join
 from linkshed.toolkit.ordered import OrderedGroups, total
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, stash
@@ -17,8 +17,8 @@ def overlapping_routes(timetable: DataFrame, min_similarity: float) -> DataFrame
 
     Joining routes on every stop would pair all routes through the hub. Instead each route's stops are ranked
     rarest first. Two similar routes must share a stop that still has enough stops after it on both routes to
-    make up the required overlap, so busy stops, which come last, propose next to nothing. All stops count
-    when the proposed pairs are then measured.
+    make up the required overlap, so busy stops, which come last, propose next to nothing. Where very short
+    routes do meet at one, it is salted. All stops count when the proposed pairs are then measured.
     """
     served = checkpoint(timetable.selectExpr("route_short_name AS route", "stop_id").dropna().distinct())
     popularity = with_totals(served, ["stop_id"], routes=F.count("*"))
@@ -35,9 +35,10 @@ def overlapping_routes(timetable: DataFrame, min_similarity: float) -> DataFrame
     share = threshold / (1 + threshold)
     smaller = prefixed(ranked.where(f"remaining >= {2 * share!r}D * size"), "small_")
     larger = prefixed(ranked.where(f"remaining >= {threshold!r}D * size"), "large_")
+    sides = smaller.withColumnRenamed("small_stop_id", "stop_id"), larger.withColumnRenamed("large_stop_id", "stop_id")
     pair = ("small_route", "small_size", "large_route", "large_size")
     proposed = (
-        smaller.join(larger, F.expr("small_stop_id = large_stop_id"))
+        salted_join(*sides, ["stop_id"], "small_route")
         .where("small_size < large_size OR (small_size = large_size AND small_route < large_route)")
         .where(f"least(small_remaining, large_remaining) >= {share!r}D * (small_size + large_size)")
         .select(*pair)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkshed.operators.timetable import fleet, quality
+from linkshed.operators.timetable import fleet, quality, service
 from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
 
@@ -15,4 +15,5 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that their vehicle cannot run, because its duty still has it on another."""
     tables = Tables(spark, data_dir)
-    return fleet.block_conflicts(tables["stop_times"], tables["trips"])
+    dates = service.service_dates(tables["calendar"], tables["calendar_dates"])
+    return fleet.block_conflicts(tables["stop_times"], tables["trips"], dates)

@@ -101,7 +101,7 @@ def peak_vehicles(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day:
     """The most trips that each route has under way at once on one day: a lower bound on the fleet it needs."""
     tables = Tables(spark, data_dir)
     trips = service.running_on(week_trips(tables, as_of), day)
-    return fleet.peak_vehicles(fleet.timed_trips(tables["stop_times"], trips))
+    return fleet.peak_vehicles(fleet.timed_trips(tables["stop_times"], trips, "route_short_name"))
 
 
 def overlapping_routes(

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 
 from linkshed.functions.days import DAYS
+from linkshed.functions.sphere import METRES_PER_DEGREE
 from linkshed.operators.spatial import coverage
+from linkshed.operators.spatial.zoning import Zoning
 from linkshed.plans.spatial import jobs, queries
 from linkshed.sources.tables import Tables
-from tests.support import brute_force
+from tests.support import brute_force, small_town
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows
 from tests.support.tables import box, read_rows, ring, write_tables
 
@@ -86,7 +88,21 @@ def test_two_crowds_of_stops_are_clustered_without_their_pairs(spark, tmp_path):
     assert_same_rows(clusters, [("a00000", 40_000), ("b00000", 40_000)])
 
 
-def test_vehicle_kilometres_match_exact_clipping(spark, messy_dir):
+@pytest.mark.parametrize("metres, clusters", [(149.9, 1), (150.1, 2)])
+def test_two_slanted_rows_of_stops_about_the_distance_apart(spark, tmp_path, metres, clusters):
+    across = metres / math.sqrt(2) / METRES_PER_DEGREE
+    row = [(10 + 3e-8 * n, 0.001 + 3e-8 * n) for n in range(10_000)]
+    stops = [(f"{side}{n}", x + side * across, y - side * across) for side in (0, 1) for n, (x, y) in enumerate(row)]
+    found = queries.stop_clusters(spark, write_tables(tmp_path, stops=stops))
+    assert found.select("cluster_id").distinct().count() == clusters
+
+
+def test_a_repeated_stop_is_still_inside(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, **small_town.TABLES | {"stops": [("a1", 0.25, 0.5)] * 2}))
+    assert_same_rows(Zoning.of(tables["stops"], tables["localities"]).stops, [("a1", [(1, 1)])])
+
+
+def test_vehicle_kilometres_match_exact_clipping(either_session, messy_dir):
     runs = Counter()
     for trip in defined_rows("active_trips", messy_dir):
         runs[trip["shape_id"]] += sum(trip[day] for day in DAYS)
@@ -99,7 +115,7 @@ def test_vehicle_kilometres_match_exact_clipping(spark, messy_dir):
         (feature_id, code, sum(km * brute_force.share_inside(ends, geom) for km, ends in segments))
         for feature_id, code, _, geom, _ in map(dict.values, read_rows(messy_dir, "localities"))
     ]
-    assert_same_rows(queries.service_km_by_locality(spark, messy_dir), expected)
+    assert_same_rows(queries.service_km_by_locality(either_session, messy_dir), expected)
 
 
 def sampled_coverage(geom, places):
@@ -137,6 +153,15 @@ def test_walk_coverage_of_thin_tiny_remote_and_flat_shapes(spark, tmp_path):
     assert shares[4] == 0
 
 
+def test_walk_coverage_sees_the_thin_foot_of_a_tall_shape_and_skips_an_empty_desert(spark, tmp_path):
+    bent = ring((20, 1), (20.1, 1), (20.1, 1.00001), (20.00001, 1.00001), (20.00001, 1.1), (20, 1.1))
+    folder = write_tables(tmp_path, localities=[(1, "L", None, [[bent]]), (2, "D", None, [[box(30, -20, 70, 20)]])])
+    points = spark.createDataFrame([(20 + 0.005 * n, 1.0) for n in range(21)] + [(50.0, 0.0)], ["lon", "lat"])
+    shares = dict(coverage.walk_coverage(points, Tables(spark, folder)["localities"], 400.0).drop("feature_id").take(2))
+    assert shares["L"] == pytest.approx(0.518, abs=0.005)
+    assert shares["D"] == pytest.approx(math.pi * (400 / METRES_PER_DEGREE) ** 2 / 1600, rel=0.05)
+
+
 def test_simplified_rings_stay_close_and_are_as_lean_as_douglas_peucker(spark, sample_dir, tmp_path):
     draw = random.Random(10)
     originals = [row["geom"] for row in read_rows(sample_dir, "localities")]
