@@ -7,20 +7,24 @@ Rides are never listed; running minima along each trip stand in for them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, by_trip, in_call_order
+from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, in_call_order, of_trips
 from linkshed.operators.timetable.service import named
-from linkshed.toolkit.joins import join_null_safe, union_all
+from linkshed.toolkit.joins import join_null_safe
 from linkshed.toolkit.ordered import OrderedGroups, greatest, least
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.workspace import checkpoint, measured, stash
 
+IMPROVED = "(secs >= was) IS NOT TRUE"
+# The rides of the earliest row, and the fewest of a tie. As one number, that can be aggregated without sorting.
+FEWEST_RIDES = "int(min(shiftleft(bigint(secs), 32) + rides) % 4294967296) AS rides"
+
 
 def _ride_calls(stop_times: DataFrame, trips: DataFrame, limit: int | None = None) -> OrderedGroups:
     """The calls at a stop of named routes' trips: ``position``, ``stop_id``, ``arrives`` and ``departs``."""
-    calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).where("stop_id IS NOT NULL")
+    calls, _ = of_trips(stop_times.select("trip_id", *TIMED_CALL_ORDER).where("stop_id IS NOT NULL"), named(trips))
     columns = ("trip_id", "position", "stop_id", "arrival_time_secs AS arrives", "departure_time_secs AS departs")
     return (
-        in_call_order(by_trip(calls, named(trips)), stop_times, limit)
+        in_call_order(calls, limit=limit)
         .numbered("position")
         .map(lambda rows: rows.selectExpr(*columns))
         .regroup(["trip_id"], ["position"])
@@ -30,35 +34,78 @@ def _ride_calls(stop_times: DataFrame, trips: DataFrame, limit: int | None = Non
 def earliest_arrival(stop_times: DataFrame, trips: DataFrame, start_stop: str, start_secs: int) -> DataFrame:
     """The earliest second at which each stop can be reached from ``start_stop``, with any number of rides.
 
-    Each step takes one more ride. A departure is struck out once boarded, and an arrival once its stop is
-    reached as early, so the timetable shrinks from step to step and whatever is reached is an improvement.
+    Each step takes one more ride from the stops that the last one reached sooner than before. The timetable is stored
+    once, and only the times of the stops are carried from step to step.
     """
-    start = F.lit(start_stop).alias("stop_id"), F.lit(start_secs).alias("arrival_secs")
-    frontiers = [stop_times.sparkSession.range(1, numPartitions=1).select(*start)]
+    calls = _calls_between(stop_times, trips, start_secs)
+    start = F.lit(0).alias("origin"), F.lit(start_stop).alias("stop_id"), F.lit(start_secs).alias("secs")
+    reached, improved = _improve(None, stop_times.sparkSession.range(1, numPartitions=1).select(*start))
+    while improved:
+        reached, improved = _improve(reached, _ride_once(calls, reached))
+    return reached.selectExpr("stop_id", "secs AS arrival_secs")
 
-    def board(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(frontiers[-1], "stop_id", "left")
-            .selectExpr(
-                "trip_id",
-                "position",
-                "stop_id",
-                f"if(arrives < {start_secs:d} OR arrives >= arrival_secs, NULL, arrives) AS arrives",
-                f"if(departs < {start_secs:d} OR departs >= arrival_secs, NULL, departs) AS departs",
-                "if(departs >= arrival_secs, departs, NULL) AS boards",
-            )
-            .where("coalesce(arrives, departs, boards) IS NOT NULL")
-        )
 
-    calls, improved = _ride_calls(stop_times, trips), 1
+def journey_times(
+    stop_times: DataFrame, trips: DataFrame, places: DataFrame, walks: DataFrame, start_secs: int, budget_secs: int
+) -> DataFrame:
+    """Per ``origin`` and other ``place``, the least ``travel_secs`` within the budget and the fewest ``rides`` for it.
+
+    ``places`` gives each ``place`` its ``stop_id`` values. A journey begins and ends with a ride, and between two
+    rides it may take one of ``walks``, from ``stop_id`` to ``to_stop_id`` in ``walk_secs``. All origins advance
+    together, one ride per step, on just the calls within the budget.
+    """
+    calls = _calls_between(stop_times, trips, start_secs, start_secs + budget_secs)
+    served = calls.rows().selectExpr("stop_id AS to_stop_id")
+    walks = stash(walks.join(served, "to_stop_id", "left_semi"))
+    ready, improved = _improve(None, places.selectExpr("place AS origin", "stop_id", f"{start_secs:d} AS secs"))
+    alighted, rides = ready.limit(0), 0
     while improved:
-        calls = calls.map(board).before(boarded=least("boards"))
-        calls = calls.map(lambda rows: stash(rows.where("coalesce(arrives, departs) IS NOT NULL").drop("boards")))
-        alighting = calls.rows().where("arrives >= boarded")
-        reached = alighting.groupBy("stop_id").agg(F.min("arrives").alias("arrival_secs"))
-        frontier, improved = measured(checkpoint, reached, "count(*)")
-        frontiers.append(frontier)
-    return union_all(frontiers).groupBy("stop_id").agg(F.min("arrival_secs").alias("arrival_secs"))
+        rides += 1
+        alighted, _ = _improve(alighted, _ride_once(calls, ready), rides)
+        sooner = alighted.where(IMPROVED).select("origin", "stop_id", "secs")
+        walked = sooner.join(walks, "stop_id").selectExpr("origin", "to_stop_id", "secs + walk_secs")
+        ready, improved = _improve(ready, sooner.union(walked).where(F.col("secs") <= start_secs + budget_secs))
+    return (
+        alighted.join(places, "stop_id")
+        .where("origin != place")
+        .groupBy("origin", "place")
+        .agg(F.expr(f"min(secs) - {start_secs:d} AS travel_secs"), F.expr(FEWEST_RIDES))
+    )
+
+
+def _calls_between(stop_times: DataFrame, trips: DataFrame, first: int, last: int = 2**31 - 1) -> OrderedGroups:
+    within = F.col("arrives").between(first, last) | F.col("departs").between(first, last)
+    arrives = F.when(F.col("arrives") <= last, F.col("arrives"))
+    return _ride_calls(stop_times, trips).map(lambda rows: stash(rows.where(within).withColumn("arrives", arrives)))
+
+
+def _improve(known: DataFrame | None, found: DataFrame, rides: int = 0) -> tuple[DataFrame, int]:
+    """Per ``origin`` and stop, the least ``secs``, its ``rides`` and what it ``was``; and how many have improved."""
+    rows = found.withColumns({"rides": F.lit(rides), "was": F.lit(None).cast("int")})
+    rows = rows if known is None else rows.unionByName(known.withColumn("was", F.col("secs")))
+    best = rows.groupBy("origin", "stop_id").agg(*map(F.expr, ("min(secs) AS secs", FEWEST_RIDES, "min(was) AS was")))
+    return measured(checkpoint, best, f"count_if({IMPROVED})")
+
+
+def _ride_once(calls: OrderedGroups, ready: DataFrame) -> DataFrame:
+    """The earliest ``secs`` at each stop by a departure that has just come within reach of an ``origin``.
+
+    Boarding a trip further along only helps if its clock has run backwards, so nearly every trip is followed once.
+    """
+
+    def board(rows: DataFrame) -> DataFrame:
+        within_reach = rows.join(ready.where(IMPROVED), "stop_id").where("departs >= secs")
+        return within_reach.where("(departs >= was) IS NOT TRUE").select("origin", "trip_id", "position", "departs")
+
+    boardings = calls.map(board).regroup(["trip_id", "origin"], ["position"]).before(sooner=least("departs")).rows()
+    return (
+        boardings.where("(departs >= sooner) IS NOT TRUE")
+        .selectExpr("origin", "trip_id", "position AS boarded_at", "departs AS boarded")
+        .join(calls.rows(), "trip_id")
+        .where("position > boarded_at AND arrives >= boarded")
+        .groupBy("origin", "stop_id")
+        .agg(F.min("arrives").alias("secs"))
+    )
 
 
 def one_transfer_to_hub(

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.operators.spatial import zoning
 from linkshed.operators.spatial.geometry import normalize_boundaries
+from linkshed.operators.spatial.overlay import shared_areas
 from linkshed.plans.common import output_folder
+from linkshed.sources import shapefiles
 from linkshed.sources.geojson import write_features
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.files import replace_table
+from linkshed.toolkit.workspace import discarding_stashes, spread, stash
 
 
 def stops_in_localities(
@@ -27,8 +30,38 @@ def boundary_sink(
     return replace_table(cleaned, f"{output_folder(spark, output_dir, 'boundary_sink')}/boundaries")
 
 
-def geojson_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def geojson_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: str | None = None
+) -> DataFrame:
     """Export all boundaries with their codes and names to ``base_map`` as GeoJSON lines."""
-    cleaned = normalize_boundaries(Tables(spark, data_dir)["localities"])
+    cleaned = normalize_boundaries(Tables(spark, data_dir, localities=boundaries)["localities"])
     path = f"{output_folder(spark, output_dir, 'geojson_features')}/base_map"
     return write_features(cleaned, ["feature_id", "loc_code", "locality"], path)
+
+
+@discarding_stashes()
+def boundary_crosswalk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boundaries: str | None = None,
+    zones: str | None = None,
+) -> DataFrame:
+    """Write ``crosswalk``: the area weights that carry figures between the localities and a second zoning.
+
+    ``zones`` is the path of that zoning's zipped shapefiles, if they are not ``boundary_archives`` in ``data_dir``.
+    Each share is the common area over the locality's or the zone's own, and is not rescaled for gaps or overlaps.
+    """
+    tables = Tables(spark, data_dir, localities=boundaries, boundary_archives=zones)
+    localities = tables["localities"]
+    decoded = shapefiles.with_feature_ids(shapefiles.decode_archives(spread(tables["boundary_archives"])))
+    records = stash(shapefiles.boundaries(decoded))
+    zone = ("archive_id", "record_number")
+    weights = (
+        shared_areas(spread(localities), records)
+        .toDF("feature_id", "zone_id", "locality_share", "zone_share")
+        .join(localities.select("feature_id", "loc_code"), "feature_id")
+        .join(records.selectExpr("feature_id AS zone_id", *zone, "loc_code AS zone_code"), "zone_id")
+        .select("feature_id", *zone, "loc_code", "zone_code", "locality_share", "zone_share")
+    )
+    return replace_table(weights, f"{output_folder(spark, output_dir, 'boundary_crosswalk')}/crosswalk")

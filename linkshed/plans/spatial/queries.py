@@ -12,30 +12,34 @@ from linkshed.plans.common import scheduled_trips, week_trips
 from linkshed.sources.tables import Tables
 
 
-def normalize_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_boundaries(spark: SparkSession, data_dir: str, boundaries: str | None = None) -> DataFrame:
     """The boundaries reduced to id, code, name and geometry, with missing names filled in."""
-    return geometry.normalize_boundaries(Tables(spark, data_dir).raw("localities"))
+    return geometry.normalize_boundaries(Tables(spark, data_dir, localities=boundaries).raw("localities"))
 
 
-def locality_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def locality_centroids(spark: SparkSession, data_dir: str, boundaries: str | None = None) -> DataFrame:
     """The area and centre of mass of every boundary."""
-    return geometry.locality_centroids(Tables(spark, data_dir)["localities"])
+    return geometry.locality_centroids(Tables(spark, data_dir, localities=boundaries)["localities"])
 
 
-def simplified_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0.0001) -> DataFrame:
+def simplified_boundaries(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.0001, boundaries: str | None = None
+) -> DataFrame:
     """The boundaries thinned for web maps, staying within ``tolerance`` degrees of every original vertex."""
-    return simplify.simplified_boundaries(Tables(spark, data_dir)["localities"], tolerance)
+    return simplify.simplified_boundaries(Tables(spark, data_dir, localities=boundaries)["localities"], tolerance)
 
 
-def nearest_locality(spark: SparkSession, data_dir: str, max_degrees: float = 0.01) -> DataFrame:
+def nearest_locality(
+    spark: SparkSession, data_dir: str, max_degrees: float = 0.01, boundaries: str | None = None
+) -> DataFrame:
     """A suggested locality for each stop that the summary loses on a border, in a hole or outside the map."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     return nearest.nearest_locality(tables["stops"], tables["localities"], max_degrees)
 
 
-def neighbour_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_links(spark: SparkSession, data_dir: str, boundaries: str | None = None) -> DataFrame:
     """Which adjoining localities have, or lack, a direct weekday connection."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     return network.neighbour_links(geometry.adjoining_codes(tables["localities"]), tables["published_links"])
 
 
@@ -54,23 +58,29 @@ def shape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.shape_lines(Tables(spark, data_dir)["shapes"])
 
 
-def service_km_by_locality(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def service_km_by_locality(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
+) -> DataFrame:
     """The coming week's scheduled vehicle kilometres within each boundary."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     segments = lines.weekly_segments(tables["shapes"], scheduled_trips(tables, as_of))
     return lines.service_km_by_locality(segments, tables["localities"])
 
 
-def locality_service_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def locality_service_coverage(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
+) -> DataFrame:
     """Stops, routes and weekly calls in every locality, including those without any service."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     by_code = zoning.Zoning.of(tables["stops"], tables["localities"], by=["loc_code"])
     return coverage.locality_service_coverage(trip_stop_times(tables["stop_times"], week_trips(tables, as_of)), by_code)
 
 
-def walk_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF, metres: float = WALK_METRES) -> DataFrame:
+def walk_coverage(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, metres: float = WALK_METRES, boundaries: str | None = None
+) -> DataFrame:
     """An estimate of the share of each locality's area within walking distance of a served stop."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     trips = week_trips(tables, as_of).select("trip_id")
     served = trip_stop_times(tables["stop_times"], trips).select("stop_id").distinct()
     points = geometry.located_stops(tables["stops"]).join(served, "stop_id")

@@ -1,27 +1,80 @@
 """Jobs that store what is derived from the timetable."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkshed.defaults import AS_OF
+from linkshed.defaults import AS_OF, STORAGE_BUCKETS, TYPICAL_DAY, WALK_METRES
+from linkshed.operators.spatial.proximity import walk_transfers
+from linkshed.operators.spatial.zoning import stops_in_localities
+from linkshed.operators.timetable import frequencies, routing, service
 from linkshed.operators.timetable.calls import stop_pairs
 from linkshed.plans.common import output_folder, week_trips
 from linkshed.sources.route_files import arrange_by_route, write_route_files
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.files import replace_table
+from linkshed.toolkit.workspace import discarding_stashes, run_together, stash
 
 
 def route_pair_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    buckets: int = STORAGE_BUCKETS,
 ) -> DataFrame:
     """Store the coming week's stop pairs by route in ``stop_pairs``, and account per route for what was stored."""
     tables = Tables(spark, data_dir)
-    pairs = stop_pairs(tables["stop_times"], week_trips(tables, as_of), arrange=arrange_by_route)
-    stored = write_route_files(pairs, f"{output_folder(spark, output_dir, 'route_pair_files')}/stop_pairs")
+    pairs = stop_pairs(tables["stop_times"], week_trips(tables, as_of), arrange=partial(arrange_by_route, buckets))
+    stored = write_route_files(pairs, f"{output_folder(spark, output_dir, 'route_pair_files')}/stop_pairs", buckets)
     return stored.groupBy("route_short_name").agg(
         F.count("*").alias("pair_count"),
         F.count_distinct("trip_id").alias("trip_count"),
         F.count_if(F.isnull("travel_time")).alias("untimed_pairs"),
         F.sum("travel_time").alias("total_minutes"),
     )
+
+
+@discarding_stashes()
+def frequency_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Expand the trips that repeat at a headway into single runs, and return the calls of those runs.
+
+    Writes ``trips`` and ``stop_times`` with the runs in place of their templates, for the options of those names
+    in the main job, and the rows of ``frequencies`` that give no run to ``unused_frequencies``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "frequency_trips")
+    expanded = frequencies.expand_frequencies(tables["frequencies"], tables["trips"], tables["stop_times"])
+    trips, stop_times, _ = run_together(
+        spark,
+        partial(replace_table, expanded.trips, f"{folder}/trips"),
+        partial(replace_table, expanded.stop_times, f"{folder}/stop_times"),
+        partial(replace_table, expanded.unused, f"{folder}/unused_frequencies"),
+    )
+    return frequencies.run_calls(trips, stop_times)
+
+
+@discarding_stashes()
+def journey_time_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    day: str = TYPICAL_DAY,
+    start_secs: int = 8 * 3600,
+    budget_secs: int = 3600,
+    walk_metres: float = WALK_METRES,
+    walk_secs: int = 300,
+    boundaries: str | None = None,
+) -> DataFrame:
+    """Write ``journey_times``: how soon each locality reaches each other one, with waiting, changes and walks."""
+    tables = Tables(spark, data_dir, localities=boundaries)
+    placed = stops_in_localities(tables["stops"], tables["localities"])
+    places = stash(placed.selectExpr("loc_code AS place", "stop_id").dropna().distinct())
+    both_ways = "stack(2, stop_a, stop_b, stop_b, stop_a) AS (stop_id, to_stop_id)"
+    walks = walk_transfers(tables["stops"], walk_metres).selectExpr(both_ways, f"{walk_secs:d} AS walk_secs")
+    trips = service.running_on(week_trips(tables, as_of), day)
+    times = routing.journey_times(tables["stop_times"], trips, places, walks, start_secs, budget_secs)
+    matrix = times.withColumnsRenamed({"origin": "from_loc_code", "place": "to_loc_code"})
+    return replace_table(matrix, f"{output_folder(spark, output_dir, 'journey_time_matrix')}/journey_times")

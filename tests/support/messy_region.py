@@ -40,6 +40,7 @@ def messy_region(seed=1):
         "stop_times": _calls(draw, [stop[0] for stop in stops]),
         "shapes": _shapes(draw),
         "published_links": _links(draw),
+        "frequencies": _windows(draw),
     }
 
 
@@ -126,3 +127,10 @@ def _links(draw):
         if from_code != to_code:
             links[key] = (draw.randint(1, 4), draw.choice([1, 2, 15, 16, 40, 80]), 1, 90, draw.randint(1, 70))
     return [key + measures for key, measures in links.items()]
+
+
+def _windows(draw):
+    times = [*BAD_TIMES[2:5], "0:00:00", "06:00:00", " 6:30:00 ", "07:00:00", "25:00:00"]
+    headways = [None, 0, -60, 1800, 1800, 7200, 7200, 7200]
+    windows = [(f"t{draw.randrange(170)}", *draw.choices(times, k=2), draw.choice(headways)) for _ in range(400)]
+    return windows + windows[:40]

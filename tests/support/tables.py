@@ -26,6 +26,7 @@ LAYOUTS = {
         **columns(TEXT, "arrival_time departure_time"),
         **columns(INT, "pickup_type drop_off_type"),
     },
+    "frequencies": {**columns(TEXT, "trip_id start_time end_time"), "headway_secs": INT},
     "shapes": {"shape_id": TEXT, "shape_pt_sequence": INT, **columns(DOUBLE, "shape_pt_lon shape_pt_lat")},
     "localities": {
         "feature_id": BIGINT,

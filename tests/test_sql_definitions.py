@@ -16,14 +16,20 @@ SPLITS_LARGE_GROUPS = [
     "earliest_arrival",
     "fastest_path_to_hub",
     "fill_missing_times",
+    "frequency_trips",
+    "hub_service_span",
+    "journey_time_matrix",
     "map_centres",
     "od_by_day_pattern",
     "od_by_hour",
     "one_transfer_to_hub",
     "overlapping_routes",
+    "pair_localities",
     "route_pair_files",
     "segment_speeds",
     "stop_pairs",
+    "stream_transit_summary",
+    "trip_features",
     "trip_quarantine",
 ]
 

@@ -75,6 +75,18 @@ def test_a_flood_of_copied_calls_is_summarised_without_listing_its_billions_of_j
     assert_same_rows(measures, [("A", "A", 1, 0.0), ("A", "H", 1, 18.02), ("H", "H", 1, 0.0)])
 
 
+def test_a_pair_of_localities_with_many_routes_is_summarised_in_pieces(tiny_group_session, tmp_path):
+    names = [str(n) for n in range(1, 41)]
+    crowded = {
+        "routes": [(name, name, 3) for name in names],
+        "trips": [(name, name, "MT") for name in names],
+        "stop_times": [(name, "a1", 1, None, "8:00:00") for name in names]
+        + [(name, "h1", 2, f"8:{2 * int(name)}:00") for name in names],
+    }
+    summary = jobs.transit_summary(tiny_group_session, write_tables(tmp_path, **small_town.TABLES | crowded))
+    assert_same_rows(summary, [(3, "A", "H", "Alder", "Hub", 1, 0, 40, 40, 2, 80, 41)])
+
+
 def test_backfill_keeps_finished_weeks_and_redoes_the_others(spark, messy_dir, tmp_path):
     jobs.weekly_summary_backfill(spark, messy_dir, str(tmp_path), date(2026, 1, 12), date(2026, 1, 19))
     finished, stopped = (tmp_path / f"weekly_summary/week_start=2026-01-{day}" for day in (12, 19))
@@ -123,7 +135,7 @@ def test_refresh_rewrites_only_changed_routes_and_can_be_repeated(spark, tmp_pat
 
 def test_one_route_reads_back_alone_and_a_rerun_leaves_nothing_stale(spark, town, messy_dir, tmp_path):
     route_pair_files(spark, town, str(tmp_path / "out"))
-    route_pair_files(spark, messy_dir, str(tmp_path / "out"))
+    route_pair_files(spark, messy_dir, str(tmp_path / "out"), buckets=5)
     pairs = defined_rows("stop_pairs", messy_dir)
     for name in ("007", "7", "R1", "R1 ", "a/b", "", "100"):
         stored = read_route(spark, str(tmp_path / "out/stop_pairs"), name)
