@@ -16,6 +16,7 @@ from linkshed.session import build_session
 from linkshed.sources.delimited import DIALECT
 
 SHOWN_ROWS = 20
+CURRENT_BY_DEFAULT = ("as_of", "first_week", "last_week")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -30,7 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             reading = _reading(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            default = "today" if parameter.name in CURRENT_BY_DEFAULT else parameter.default
+            command.add_argument(flag, default=default, help="default: %(default)s", **reading)
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--save", metavar="PATH", help="new folder for the result: CSV if *.csv, else Parquet")
     return parser

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # GTFS route types that count as a named mode.
 MODES = {0: "Tram", 2: "Rail", 3: "Bus", 4: "Ferry"}
 RAIL, BUS = MODES[2], MODES[3]
+# The two modes that are set against each other as the bus and the rail.
+COMPARED = (BUS, RAIL)
 WEEKDAY, WEEKEND = "Weekday", "Weekend"
 UNNAMED_LOCALITY = "not found"
 

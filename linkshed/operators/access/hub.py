@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.functions.labels import (
-    BUS,
+    COMPARED,
     MODES,
-    RAIL,
     WEEKDAY,
     WEEKEND,
     day_label,
@@ -188,16 +187,17 @@ def weekend_service_drop(links: DataFrame) -> DataFrame:
     ).select(*ORIGIN, "mode", *figures("mode_", "mode_drop"), *figures("", "total_drop"))
 
 
-def bus_rail_gap(links: DataFrame, keys: Sequence[str] = ORIGIN) -> DataFrame:
-    """Median weekday minutes by bus and by rail, and their difference, for groups that both modes serve."""
+def bus_rail_gap(links: DataFrame, keys: Sequence[str] = ORIGIN, compared: Sequence[str] = COMPARED) -> DataFrame:
+    """Median weekday minutes by the ``compared`` bus and rail, and their difference, for groups that both serve."""
+    bus, rail = compared
 
     def minutes_by(mode: str) -> Column:
         return F.median(F.when(F.col("mode") == mode, F.col("travel_time_median")))
 
     return (
-        slice_links(on_weekdays(links), modes=[BUS, RAIL])
+        slice_links(on_weekdays(links), modes=compared)
         .groupBy(*keys)
-        .agg(minutes_by(BUS).alias("bus_minutes"), minutes_by(RAIL).alias("rail_minutes"))
+        .agg(minutes_by(bus).alias("bus_minutes"), minutes_by(rail).alias("rail_minutes"))
         .withColumn("bus_minus_rail", F.expr("bus_minutes - rail_minutes"))
         .where("bus_minus_rail IS NOT NULL")
     )
@@ -209,21 +209,22 @@ def cumulative_rank(gaps: DataFrame, keys: Sequence[str] = ORIGIN) -> DataFrame:
     return ranked.withColumn("cum_percent", F.expr("100 * cum_count / all_rows")).drop("all_rows")
 
 
-def shared_mode_gap(links: DataFrame) -> DataFrame:
+def shared_mode_gap(links: DataFrame, compared: Sequence[str] = COMPARED) -> DataFrame:
     """:func:`bus_rail_gap` per origin name and code, with the gap scaled from 0 to 1 as ``gap_score``."""
-    bounded = with_totals(bus_rail_gap(links), [], low=F.min("bus_minus_rail"), high=F.max("bus_minus_rail"))
+    gaps = bus_rail_gap(links, ORIGIN, compared)
+    bounded = with_totals(gaps, [], low=F.min("bus_minus_rail"), high=F.max("bus_minus_rail"))
     score = minmax_scale(F.col("bus_minus_rail"), F.col("low"), F.col("high"))
     return bounded.withColumn("gap_score", score).drop("low", "high")
 
 
-def shared_mode_cumulative(links: DataFrame) -> DataFrame:
+def shared_mode_cumulative(links: DataFrame, compared: Sequence[str] = COMPARED) -> DataFrame:
     """The origins with both bus and rail, ranked from most in favour of the bus to most in favour of rail."""
-    return cumulative_rank(bus_rail_gap(links).select(*ORIGIN, "bus_minus_rail"))
+    return cumulative_rank(bus_rail_gap(links, ORIGIN, compared).select(*ORIGIN, "bus_minus_rail"))
 
 
-def faster_mode(links: DataFrame) -> DataFrame:
+def faster_mode(links: DataFrame, compared: Sequence[str] = COMPARED) -> DataFrame:
     """:func:`bus_rail_gap` per origin name and code, with the gap put into words."""
-    return bus_rail_gap(links).withColumn("faster_text", faster_mode_text(F.col("bus_minus_rail")))
+    return bus_rail_gap(links, ORIGIN, compared).withColumn("faster_text", faster_mode_text(F.col("bus_minus_rail")))
 
 
 def reachability_curve(links: DataFrame, budgets: Sequence[int] = TIME_BUDGETS) -> DataFrame:
@@ -255,7 +256,7 @@ def reachability_share(links: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def reachable_split(links: DataFrame, minutes: int, modes: Sequence[str] = (BUS, RAIL)) -> DataFrame:
+def reachable_split(links: DataFrame, minutes: int, modes: Sequence[str] = COMPARED) -> DataFrame:
     """Each weekday link of the given modes, marked ``reachable`` if it takes at most ``minutes``."""
     reachable = (F.col("travel_time_median") <= minutes).alias("reachable")
     chosen = slice_links(on_weekdays(links), modes=modes)
@@ -315,3 +316,13 @@ def quadrant_by_mode_combo(quadrants: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("mode_combo", "quadrant")
         .agg(F.count_distinct("locality_code").alias("locality_count"))
     )
+
+
+def scorecard(combos: DataFrame, drops: DataFrame, quadrants: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each origin name's mode combination, with its figures from three other analyses; null where one lacks it."""
+    weekends = drops.select("locality", "weekday_trips", "weekend_trips", "pct_drop").distinct()
+    return (
+        combos.join(weekends, "locality", "left")
+        .join(quadrants.select("locality", "fastest_travel_time", "quadrant"), "locality", "left")
+        .join(gaps.groupBy("locality").agg(F.min("bus_minus_rail").alias("bus_minus_rail")), "locality", "left")
+    )

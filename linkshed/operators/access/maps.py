@@ -1,8 +1,11 @@
 """The geometry behind the hub maps: boundaries for result rows, the hub's outline, and where to centre."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkshed.functions.labels import COMPARED
 from linkshed.operators.spatial.geometry import area_moments, polygons
 from linkshed.toolkit.statistics import median_by_rank, pivot_measure
 from linkshed.toolkit.workspace import checkpoint
@@ -33,10 +36,13 @@ def hub_geometry(localities: DataFrame, hub: str) -> DataFrame:
     )
 
 
-def map_centres(gaps: DataFrame, split: DataFrame, localities: DataFrame) -> DataFrame:
+def map_centres(
+    gaps: DataFrame, split: DataFrame, localities: DataFrame, compared: Sequence[str] = COMPARED
+) -> DataFrame:
     """The mean centroid of the origins in ``gaps``, and per mode the median one of those reachable in ``split``."""
+    mode_map = F.when(F.col("mode") == compared[0], MAP_NAMES[1]).otherwise(MAP_NAMES[2])
     shown = gaps.select(F.lit(GAP_MAP).alias("map_name"), "locality_code").union(
-        split.where("reachable").selectExpr("concat('reachable_', lower(mode))", "locality_code")
+        split.where("reachable").select(mode_map, "locality_code")
     )
     parts = polygons(boundaries_of(shown, localities), "loc_code")
     points = shown.join(area_moments(parts, ["feature_id", "loc_code"]), F.col("locality_code") == F.col("loc_code"))

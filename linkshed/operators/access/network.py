@@ -1,10 +1,13 @@
 """Analyses of a whole connection summary, with localities identified by code."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkshed.functions.labels import COMPARED, MODES
 from linkshed.functions.sphere import distance_m
-from linkshed.graphs.communities import communities
+from linkshed.graphs.communities import TOLERANCE, communities
 from linkshed.graphs.components import connected_components
 from linkshed.graphs.paths import shortest_paths
 from linkshed.operators.access.hub import bus_rail_gap, cumulative_rank, inbound_links, on_weekdays
@@ -55,9 +58,9 @@ def weekend_gaps(summary: DataFrame) -> DataFrame:
     return rank_descending(origins, "lost_destinations", "loss_rank")
 
 
-def mode_gap(summary: DataFrame) -> DataFrame:
+def mode_gap(summary: DataFrame, modes: Mapping[int, str] = MODES, compared: Sequence[str] = COMPARED) -> DataFrame:
     """Bus against rail on every ordered pair of codes that has both, with the gap's place among all gaps."""
-    return cumulative_rank(bus_rail_gap(inbound_links(summary, None), CODES), CODES)
+    return cumulative_rank(bus_rail_gap(inbound_links(summary, None, modes), CODES, compared), CODES)
 
 
 def top_destinations(summary: DataFrame, places: int) -> DataFrame:
@@ -99,17 +102,17 @@ def neighbour_links(neighbours: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def _at_both_ends(links: DataFrame, by_code: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per ``loc_code`` for both ends. Links with an unknown end drop out."""
+    """Add the columns of a table with one row per ``loc_code`` for both ends. An unknown end gets nulls."""
     for end in ("from_", "to_"):
-        links = look_up(links, prefixed(by_code, end), [f"{end}loc_code"])
+        links = look_up(links, prefixed(by_code, end), [f"{end}loc_code"], "left")
     return links
 
 
 def council_links(summary: DataFrame, localities: DataFrame) -> DataFrame:
     """Per ordered pair of councils: the pairs of codes linked on weekdays, the origins served and the best link.
 
-    A code belongs to the council of its first feature that names one. Trips are not added up, because one trip
-    links many pairs of localities.
+    A code belongs to the council of its first feature that names one, or else to the null council. Trips are not
+    added up, because one trip links many pairs of localities.
     """
     councils = (
         localities.where("council IS NOT NULL")
@@ -131,7 +134,7 @@ def council_links(summary: DataFrame, localities: DataFrame) -> DataFrame:
 def link_speeds(summary: DataFrame, localities: DataFrame) -> DataFrame:
     """:func:`weekday_service` with the straight distance between the two centroids, and the speed that makes.
 
-    A code's centroid is that of all its features together. Links of a code without any area are left out.
+    A code's centroid is that of all its features together. Both figures are null if a code has no area.
     """
     moments = area_moments(polygons(localities, "loc_code"), ["loc_code"])
     centres = moments.selectExpr("loc_code", "centroid_lon AS lon", "centroid_lat AS lat")
@@ -176,10 +179,10 @@ def separate_networks(summary: DataFrame, hub: str) -> DataFrame:
     )
 
 
-def travel_regions(summary: DataFrame) -> DataFrame:
+def travel_regions(summary: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Communities by direct trips of all days, with each code's trips and the share that stay in its region."""
     links = summary.select(*CODES, "number_of_trips_per_day").toDF("src", "dst", "weight")
-    regions = checkpoint(communities(locality_nodes(summary), links))
+    regions = checkpoint(communities(locality_nodes(summary), links, tolerance))
     ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
     ends = look_up(ends, regions.selectExpr("node AS other", "community AS other_community"), ["other"])
     return (

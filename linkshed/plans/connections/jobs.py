@@ -1,6 +1,7 @@
 """Jobs that publish the connection summary and keep stored copies of it up to date."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkshed.defaults import AS_OF, HUB
 from linkshed.functions.days import service_week
+from linkshed.functions.labels import MODES
 from linkshed.operators.access.hub import accessibility_quadrants, inbound_links
 from linkshed.operators.connections import changes, rollup
 from linkshed.operators.spatial.geometry import normalize_boundaries
@@ -38,14 +40,16 @@ def transit_summary(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     boundaries: str | None = None,
+    trips: str | None = None,
+    stop_times: str | None = None,
 ) -> DataFrame:
     """The main job: the coming week's direct connections between localities, with routes, trips and times.
 
-    The timetable may be Parquet or a folder of GTFS text files. ``boundaries`` is the path of the localities
-    if they are not in ``data_dir``. Writes ``transit_summary.csv``, the cleaned ``boundaries`` and a
-    ``run_report`` of the week and the input sizes, each in place of an earlier run's.
+    The timetable may be Parquet or a folder of GTFS text files. ``boundaries``, ``trips`` and ``stop_times`` are the
+    paths of tables to take from elsewhere than ``data_dir``. Writes ``transit_summary.csv``, the cleaned
+    ``boundaries`` and a ``run_report`` of the week and the input sizes, each in place of an earlier run's.
     """
-    tables = Tables(spark, data_dir, localities=boundaries)
+    tables = Tables(spark, data_dir, localities=boundaries, trips=trips, stop_times=stop_times)
     # Opening every input first makes a missing table or column fail the run before any output is replaced.
     inputs = tables.open_all(SUMMARY_INPUTS)
     folder = output_folder(spark, output_dir, "transit_summary")
@@ -63,6 +67,9 @@ def _report_run(inputs: dict[str, DataFrame], as_of: date, path: str) -> None:
     report = table_row_counts(inputs).withColumns({"week_start": F.lit(monday), "week_end": F.lit(sunday)})
     counts = {row.table_name: row.row_count for row in replace_table(report, path).take(len(inputs))}
     log.info("Week %s to %s; input rows: %s", monday, sunday, counts)
+    running = service.active_services(inputs["calendar"], as_of).where("weekday = 1 OR weekend = 1")
+    if service.active_trips(inputs["trips"], running).isEmpty():
+        log.warning("The timetable has no service in the week %s to %s", monday, sunday)
 
 
 def summary_csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,11 +79,17 @@ def summary_csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def feed_to_hub_quadrants(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, hub: str = HUB
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    hub: str = HUB,
+    mode_names: Mapping[int, str] = MODES,
+    boundaries: str | None = None,
 ) -> DataFrame:
     """Run :func:`transit_summary`, then class each locality's access to the hub from the CSV that it wrote."""
-    published = transit_summary(spark, data_dir, output_dir, as_of)
-    return accessibility_quadrants(inbound_links(published, hub)).drop("hub")
+    published = transit_summary(spark, data_dir, output_dir, as_of, boundaries)
+    return accessibility_quadrants(inbound_links(published, hub, mode_names)).drop("hub")
 
 
 @discarding_stashes()
@@ -86,6 +99,7 @@ def weekly_summary_backfill(
     output_dir: str | None = None,
     first_week: date = AS_OF - WEEK,
     last_week: date = AS_OF + 2 * WEEK,
+    boundaries: str | None = None,
 ) -> DataFrame:
     """Build the summary of a range of weeks into ``weekly_summary``, one partition per week.
 
@@ -99,7 +113,7 @@ def weekly_summary_backfill(
     partitions = {f"week_start={first + n * WEEK}": first + n * WEEK for n in range((last - first) // WEEK + 1)}
 
     if pending := sorted(set(partitions) - set(finished_folders(spark, path))):
-        tables = Tables(spark, data_dir)
+        tables = Tables(spark, data_dir, localities=boundaries)
         services = {name: service.active_services(tables["calendar"], partitions[name]) for name in pending}
         any_week = union_all(services.values()).drop("week_start", "week_end").distinct()
         trips = service.route_trips(service.active_trips(tables["trips"], any_week), tables["routes"])
@@ -118,13 +132,19 @@ def weekly_summary_backfill(
 
 
 @discarding_stashes()
-def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def summary_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    boundaries: str | None = None,
+) -> DataFrame:
     """Merge the coming week's summary into the keyed table ``links``, and report what happened to every link.
 
     The table starts as a copy of ``published_links``. Only differences are written, and they take effect all
     at once. The report is also stored, as ``merge_report``.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     folder = output_folder(spark, output_dir, "summary_merge")
     target = KeyedTable(spark, f"{folder}/links", rollup.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
     target.overwrite(0, tables["published_links"])
@@ -147,14 +167,18 @@ def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def incremental_route_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    boundaries: str | None = None,
 ) -> DataFrame:
     """Roll the keyed table ``od_by_route`` forward from the week before, rebuilding only routes that changed.
 
     Each week is one version of the table, so the job can be run week after week on the same timetable, and
     repeated after a stop. If the week before is not stored, it is built first. Returns each route's outcome.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     new_week = service_week(as_of)[0]
     old_version, new_version = (new_week - WEEK).toordinal(), new_week.toordinal()
     old_trips, new_trips = week_trips(tables, new_week - WEEK), week_trips(tables, new_week)
@@ -166,8 +190,7 @@ def incremental_route_refresh(
     stop_times = tables["stop_times"]
     outcomes = stash(changes.route_changes(stop_times, old_trips, new_trips))
     changed = outcomes.where("outcome != 'kept'")
-    changed_trips = stash(new_trips.join(changed, "route_short_name", "left_semi"))
-    rebuilt = by_route(stop_times.join(changed_trips, "trip_id", "left_semi"), changed_trips)
+    rebuilt = by_route(stop_times, new_trips.join(changed, "route_short_name", "left_semi"))
 
     path = f"{output_folder(spark, output_dir, 'incremental_route_refresh')}/od_by_route"
     table = KeyedTable(spark, path, ["route_short_name"], rebuilt.schema)

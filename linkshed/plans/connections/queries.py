@@ -20,43 +20,51 @@ def week_totals(tables: Tables, as_of: date, rules: JourneyRules = TIMED) -> Dat
     return rollup.pattern_totals(tables["stop_times"], week_trips(tables, as_of), zoning, rules)
 
 
-def pair_localities(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pair_localities(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
+) -> DataFrame:
     """Every stop-to-stop journey with the localities at its ends, for tracing a summary row to its trips."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     placed = stops_in_localities(tables["stops"], tables["localities"])
     return views.pair_localities(tables["stop_times"], week_trips(tables, as_of), placed)
 
 
-def od_by_day_pattern(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def od_by_day_pattern(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
+) -> DataFrame:
     """Trips and mean travel time between localities, for each route and pattern of service days."""
-    return rollup.od_by_day_pattern(week_totals(Tables(spark, data_dir), as_of))
+    return rollup.od_by_day_pattern(week_totals(Tables(spark, data_dir, localities=boundaries), as_of))
 
 
-def od_by_route(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def od_by_route(spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None) -> DataFrame:
     """Typical daily trips and travel time between localities for each route."""
-    return rollup.od_by_route(od_by_day_pattern(spark, data_dir, as_of))
+    return rollup.od_by_route(od_by_day_pattern(spark, data_dir, as_of, boundaries))
 
 
-def od_by_mode(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def od_by_mode(spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None) -> DataFrame:
     """The summary before rounding, including journeys within one locality."""
-    return rollup.od_by_mode(od_by_route(spark, data_dir, as_of))
+    return rollup.od_by_mode(od_by_route(spark, data_dir, as_of, boundaries))
 
 
-def boardable_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def boardable_summary(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
+) -> DataFrame:
     """The connection summary of only those journeys that passengers may both board and leave."""
-    return rollup.summarize(week_totals(Tables(spark, data_dir), as_of, BOARDABLE))
+    return rollup.summarize(week_totals(Tables(spark, data_dir, localities=boundaries), as_of, BOARDABLE))
 
 
-def od_by_hour(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY) -> DataFrame:
+def od_by_hour(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY, boundaries: str | None = None
+) -> DataFrame:
     """How frequency and travel time between localities vary through one day."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     zoning = Zoning.of(tables["stops"], tables["localities"], by=["loc_code"])
     return views.od_by_hour(tables["stop_times"], service.running_on(week_trips(tables, as_of), day), zoning)
 
 
-def daily_od_trips(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_od_trips(spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None) -> DataFrame:
     """The trips that really run between localities on each date of the week, with holidays applied."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     week = service_week(as_of)
     dates = service.service_dates(tables["calendar"], tables["calendar_dates"], week)
     trips = service.route_trips(tables["trips"], tables["routes"])
@@ -64,17 +72,24 @@ def daily_od_trips(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return views.daily_od_trips(tables["stop_times"], trips, dates, zoning, week[0])
 
 
-def route_criticality(spark: SparkSession, data_dir: str, as_of: date = AS_OF, hub: str = HUB) -> DataFrame:
+def route_criticality(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, hub: str = HUB, boundaries: str | None = None
+) -> DataFrame:
     """The direct weekday connections that would vanish if each route were withdrawn."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     zoning = Zoning.of(tables["stops"], tables["localities"])
     return views.route_criticality(tables["stop_times"], week_trips(tables, as_of), zoning, hub)
 
 
 def hub_service_span(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: str = TYPICAL_DAY, hub: str = HUB
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    day: str = TYPICAL_DAY,
+    hub: str = HUB,
+    boundaries: str | None = None,
 ) -> DataFrame:
     """Each locality's first and last direct trip to the hub on one day, and the longest wait between two."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     zoning = Zoning.of(tables["stops"], tables["localities"])
     return span.hub_service_span(tables["stop_times"], service.running_on(week_trips(tables, as_of), day), zoning, hub)

@@ -1,13 +1,13 @@
 """Jobs that publish the hub analyses as tables and map layers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
-from linkshed.functions.labels import MODES
+from linkshed.functions.labels import COMPARED, MODES
 from linkshed.operators.access import hub as analyses
 from linkshed.operators.access.maps import attach_geometry, boundaries_of, hub_geometry
 from linkshed.plans.common import output_folder
@@ -29,6 +29,7 @@ def hub_access_report(
     summary: str | None = None,
     boundaries: str | None = None,
     mode_names: Mapping[int, str] = MODES,
+    compared: Sequence[str] = COMPARED,
 ) -> DataFrame:
     """The analysis job: write every table and map layer on access to one hub, and list their sizes.
 
@@ -55,12 +56,12 @@ def hub_access_report(
         "travel_time_ecdf": analyses.travel_time_ecdf,
         "travel_time_histogram": analyses.travel_time_histogram,
         "weekend_service_drop": analyses.weekend_service_drop,
-        "shared_mode_gap": analyses.shared_mode_gap,
-        "shared_mode_cumulative": analyses.shared_mode_cumulative,
-        "faster_mode": analyses.faster_mode,
+        "shared_mode_gap": partial(analyses.shared_mode_gap, compared=compared),
+        "shared_mode_cumulative": partial(analyses.shared_mode_cumulative, compared=compared),
+        "faster_mode": partial(analyses.faster_mode, compared=compared),
         "reachability_curve": lambda links: analyses.reachability_curve(links).drop("hub"),
         "reachability_share": partial(analyses.reachability_share, minutes=minutes),
-        "reachable_split": partial(analyses.reachable_split, minutes=minutes),
+        "reachable_split": partial(analyses.reachable_split, minutes=minutes, modes=compared),
         "accessibility_quadrants": lambda _: quadrants,
         "quadrant_share": lambda _: analyses.quadrant_share(quadrants),
         "quadrant_by_mode_combo": partial(analyses.quadrant_by_mode_combo, quadrants),
@@ -88,9 +89,11 @@ def _stored_sizes(spark: SparkSession, folder: str, names: list[str]) -> DataFra
     return sizes.fillna(0).withColumn("feature_count", F.when(F.col("analysis").isin(*MAPPED), F.col("feature_count")))
 
 
-def connections_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None, hub: str = HUB) -> DataFrame:
+def connections_geojson(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hub: str = HUB, boundaries: str | None = None
+) -> DataFrame:
     """Export the hub's direct connections with their boundaries to ``direct_connections``, as GeoJSON lines."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     connected = analyses.direct_connections(analyses.inbound_links(tables["published_links"], hub))
     mapped = attach_geometry(connected, tables["localities"])
     folder = output_folder(spark, output_dir, "connections_geojson")

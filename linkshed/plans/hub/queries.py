@@ -5,15 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import HUB, TIME_BUDGET_MINUTES
-from linkshed.functions.labels import BUS, MODES, RAIL, WEEKDAY
+from linkshed.functions.labels import COMPARED, MODES, WEEKDAY
 from linkshed.operators.access import maps
 from linkshed.operators.access import hub as analyses
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.statistics import rank_descending
 
 
-def _inbound(spark: SparkSession, data_dir: str, hub: str | None) -> DataFrame:
-    return analyses.inbound_links(Tables(spark, data_dir)["published_links"], hub)
+def _inbound(spark: SparkSession, data_dir: str, hub: str | None, mode_names: Mapping[int, str] = MODES) -> DataFrame:
+    return analyses.inbound_links(Tables(spark, data_dir)["published_links"], hub, mode_names)
 
 
 def hub_view(spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES) -> DataFrame:
@@ -22,10 +22,15 @@ def hub_view(spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Map
 
 
 def inbound_slice(
-    spark: SparkSession, data_dir: str, hub: str = HUB, day: str = WEEKDAY, modes: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    day: str = WEEKDAY,
+    modes: Sequence[str] | None = None,
+    mode_names: Mapping[int, str] = MODES,
 ) -> DataFrame:
     """The labelled links into the hub on one day type, optionally of some modes only."""
-    return analyses.slice_links(_inbound(spark, data_dir, hub), day, modes).drop("hub")
+    return analyses.slice_links(_inbound(spark, data_dir, hub, mode_names), day, modes).drop("hub")
 
 
 def distinct_localities(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
@@ -34,10 +39,14 @@ def distinct_localities(spark: SparkSession, data_dir: str, hub: str = HUB) -> D
 
 
 def served_by_both_modes(
-    spark: SparkSession, data_dir: str, hub: str = HUB, modes: Sequence[str] = (BUS, RAIL)
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    modes: Sequence[str] = COMPARED,
+    mode_names: Mapping[int, str] = MODES,
 ) -> DataFrame:
     """The weekday links to the hub from localities that have a choice between the given modes."""
-    return analyses.served_by_all(inbound_slice(spark, data_dir, hub), modes)
+    return analyses.served_by_all(inbound_slice(spark, data_dir, hub, mode_names=mode_names), modes)
 
 
 def direct_connections(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
@@ -51,64 +60,100 @@ def ranked_connections(spark: SparkSession, data_dir: str, hub: str = HUB) -> Da
     return ranked.orderBy("route_rank", "locality", "locality_code")
 
 
-def connections_by_mode(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def connections_by_mode(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """How many localities are connected to the hub overall, by mode, by day type and by both."""
-    return analyses.connections_by_mode(_inbound(spark, data_dir, hub))
+    return analyses.connections_by_mode(_inbound(spark, data_dir, hub, mode_names))
 
 
-def locality_mode_combo(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def locality_mode_combo(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """The combination of modes that takes each locality to the hub."""
-    return analyses.mode_combo(_inbound(spark, data_dir, hub))
+    return analyses.mode_combo(_inbound(spark, data_dir, hub, mode_names))
 
 
-def mode_combo_counts(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def mode_combo_counts(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """How many connected localities have each combination of modes."""
-    return analyses.mode_combo_counts(_inbound(spark, data_dir, hub))
+    return analyses.mode_combo_counts(_inbound(spark, data_dir, hub, mode_names))
 
 
-def combo_weekend_change(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def combo_weekend_change(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """How many localities lose their hub connection at weekends, by combination of modes."""
-    return analyses.combo_weekend_change(_inbound(spark, data_dir, hub))
+    return analyses.combo_weekend_change(_inbound(spark, data_dir, hub, mode_names))
 
 
-def mode_weekend_change(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def mode_weekend_change(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """How many localities lose their hub connection at weekends, by mode."""
-    return analyses.mode_weekend_change(_inbound(spark, data_dir, hub))
+    return analyses.mode_weekend_change(_inbound(spark, data_dir, hub, mode_names))
 
 
-def travel_time_ecdf(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def travel_time_ecdf(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """The cumulative distribution of weekday travel times to the hub for each mode."""
-    return analyses.travel_time_ecdf(_inbound(spark, data_dir, hub))
+    return analyses.travel_time_ecdf(_inbound(spark, data_dir, hub, mode_names))
 
 
-def travel_time_histogram(spark: SparkSession, data_dir: str, hub: str = HUB, band_minutes: int = 5) -> DataFrame:
+def travel_time_histogram(
+    spark: SparkSession, data_dir: str, hub: str = HUB, band_minutes: int = 5, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """Weekday links to the hub by mode and band of travel time."""
-    return analyses.travel_time_histogram(_inbound(spark, data_dir, hub), band_minutes)
+    return analyses.travel_time_histogram(_inbound(spark, data_dir, hub, mode_names), band_minutes)
 
 
-def weekend_service_drop(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def weekend_service_drop(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """Weekday against weekend trips to the hub for each locality, by mode and overall."""
-    return analyses.weekend_service_drop(_inbound(spark, data_dir, hub))
+    return analyses.weekend_service_drop(_inbound(spark, data_dir, hub, mode_names))
 
 
-def shared_mode_gap(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def shared_mode_gap(
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    mode_names: Mapping[int, str] = MODES,
+    compared: Sequence[str] = COMPARED,
+) -> DataFrame:
     """Bus against rail travel time to the hub, for the localities that have both on weekdays."""
-    return analyses.shared_mode_gap(_inbound(spark, data_dir, hub))
+    return analyses.shared_mode_gap(_inbound(spark, data_dir, hub, mode_names), compared)
 
 
-def shared_mode_cumulative(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def shared_mode_cumulative(
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    mode_names: Mapping[int, str] = MODES,
+    compared: Sequence[str] = COMPARED,
+) -> DataFrame:
     """The localities with both bus and rail, ranked by how much longer the bus takes."""
-    return analyses.shared_mode_cumulative(_inbound(spark, data_dir, hub))
+    return analyses.shared_mode_cumulative(_inbound(spark, data_dir, hub, mode_names), compared)
 
 
-def faster_mode(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def faster_mode(
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    mode_names: Mapping[int, str] = MODES,
+    compared: Sequence[str] = COMPARED,
+) -> DataFrame:
     """Whether bus or train is faster to the hub, in words, for each locality that has both."""
-    return analyses.faster_mode(_inbound(spark, data_dir, hub))
+    return analyses.faster_mode(_inbound(spark, data_dir, hub, mode_names), compared)
 
 
-def reachability_curve(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def reachability_curve(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """How many localities reach the hub within each time budget up to an hour, by mode."""
-    return analyses.reachability_curve(_inbound(spark, data_dir, hub)).drop("hub")
+    return analyses.reachability_curve(_inbound(spark, data_dir, hub, mode_names)).drop("hub")
 
 
 def reachability_share(
@@ -123,65 +168,91 @@ def reachable_split(
     data_dir: str,
     hub: str = HUB,
     minutes: int = TIME_BUDGET_MINUTES,
-    modes: Sequence[str] = (BUS, RAIL),
+    modes: Sequence[str] = COMPARED,
+    mode_names: Mapping[int, str] = MODES,
 ) -> DataFrame:
     """The weekday links of some modes to the hub, split into those within a time budget and those beyond."""
-    return analyses.reachable_split(_inbound(spark, data_dir, hub), minutes, modes)
+    return analyses.reachable_split(_inbound(spark, data_dir, hub, mode_names), minutes, modes)
 
 
-def locality_mode_stats(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def locality_mode_stats(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """Trips and median minutes to the hub for each locality, mode and day type."""
-    return analyses.locality_mode_stats(_inbound(spark, data_dir, hub)).drop("hub")
+    return analyses.locality_mode_stats(_inbound(spark, data_dir, hub, mode_names)).drop("hub")
 
 
-def weekday_access(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def weekday_access(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """One row per locality name: its weekday trips to the hub by all modes, and its fastest mode's time."""
-    return analyses.weekday_access(_inbound(spark, data_dir, hub)).drop("hub")
+    return analyses.weekday_access(_inbound(spark, data_dir, hub, mode_names)).drop("hub")
 
 
-def access_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_thresholds(spark: SparkSession, data_dir: str, mode_names: Mapping[int, str] = MODES) -> DataFrame:
     """For every hub, the median time and trips of its origins, which divide the accessibility quadrants."""
-    return analyses.access_thresholds(analyses.weekday_access(_inbound(spark, data_dir, None)))
+    return analyses.access_thresholds(analyses.weekday_access(_inbound(spark, data_dir, None, mode_names)))
 
 
-def accessibility_quadrants(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def accessibility_quadrants(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """Each locality's weekday access to the hub, classed as fast or slow and frequent or infrequent."""
-    return analyses.accessibility_quadrants(_inbound(spark, data_dir, hub)).drop("hub")
+    return analyses.accessibility_quadrants(_inbound(spark, data_dir, hub, mode_names)).drop("hub")
 
 
-def quadrant_share(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def quadrant_share(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """How many localities fall in each accessibility quadrant."""
-    return analyses.quadrant_share(accessibility_quadrants(spark, data_dir, hub))
+    return analyses.quadrant_share(accessibility_quadrants(spark, data_dir, hub, mode_names))
 
 
-def quadrant_by_mode_combo(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def quadrant_by_mode_combo(
+    spark: SparkSession, data_dir: str, hub: str = HUB, mode_names: Mapping[int, str] = MODES
+) -> DataFrame:
     """The accessibility quadrants crossed with the combination of weekday modes that serves each locality."""
-    links = _inbound(spark, data_dir, hub)
+    links = _inbound(spark, data_dir, hub, mode_names)
     return analyses.quadrant_by_mode_combo(analyses.accessibility_quadrants(links), links)
 
 
-def all_hubs_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_hubs_quadrants(spark: SparkSession, data_dir: str, mode_names: Mapping[int, str] = MODES) -> DataFrame:
     """The accessibility quadrants with every destination as the hub, in one pass."""
-    return analyses.accessibility_quadrants(_inbound(spark, data_dir, None))
+    return analyses.accessibility_quadrants(_inbound(spark, data_dir, None, mode_names))
 
 
-def all_hubs_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_hubs_reachability(spark: SparkSession, data_dir: str, mode_names: Mapping[int, str] = MODES) -> DataFrame:
     """The reachability curve with every destination as the hub, in one pass."""
-    return analyses.reachability_curve(_inbound(spark, data_dir, None))
+    return analyses.reachability_curve(_inbound(spark, data_dir, None, mode_names))
 
 
-def quadrant_boundaries(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def quadrant_boundaries(
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    mode_names: Mapping[int, str] = MODES,
+    boundaries: str | None = None,
+) -> DataFrame:
     """The accessibility quadrants with each locality's boundaries attached, ready for a map."""
-    return maps.attach_geometry(accessibility_quadrants(spark, data_dir, hub), Tables(spark, data_dir)["localities"])
+    quadrants = accessibility_quadrants(spark, data_dir, hub, mode_names)
+    return maps.attach_geometry(quadrants, Tables(spark, data_dir, localities=boundaries)["localities"])
 
 
-def hub_geometry(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
+def hub_geometry(spark: SparkSession, data_dir: str, hub: str = HUB, boundaries: str | None = None) -> DataFrame:
     """The hub's own boundary and centre, to mark it on maps."""
-    return maps.hub_geometry(Tables(spark, data_dir)["localities"], hub)
+    return maps.hub_geometry(Tables(spark, data_dir, localities=boundaries)["localities"], hub)
 
 
-def map_centres(spark: SparkSession, data_dir: str, hub: str = HUB, minutes: int = TIME_BUDGET_MINUTES) -> DataFrame:
+def map_centres(
+    spark: SparkSession,
+    data_dir: str,
+    hub: str = HUB,
+    minutes: int = TIME_BUDGET_MINUTES,
+    mode_names: Mapping[int, str] = MODES,
+    compared: Sequence[str] = COMPARED,
+    boundaries: str | None = None,
+) -> DataFrame:
     """Where to centre the map of bus against rail, and the maps of what is reachable by each."""
-    links = _inbound(spark, data_dir, hub)
-    gaps, split = analyses.bus_rail_gap(links), analyses.reachable_split(links, minutes)
-    return maps.map_centres(gaps, split, Tables(spark, data_dir)["localities"])
+    links = _inbound(spark, data_dir, hub, mode_names)
+    gaps, split = analyses.bus_rail_gap(links, compared=compared), analyses.reachable_split(links, minutes, compared)
+    return maps.map_centres(gaps, split, Tables(spark, data_dir, localities=boundaries)["localities"], compared)

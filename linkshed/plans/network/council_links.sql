@@ -8,5 +8,7 @@ WITH councils AS (
 SELECT a.council AS from_council, b.council AS to_council, count(*) AS connections,
        count(DISTINCT from_loc_code) AS origins, max(weekday_trips) AS most_trips,
        min(fastest_minutes) AS fastest_minutes
-FROM weekday_service JOIN councils a ON a.loc_code = from_loc_code JOIN councils b ON b.loc_code = to_loc_code
+FROM weekday_service
+LEFT JOIN councils a ON a.loc_code = from_loc_code
+LEFT JOIN councils b ON b.loc_code = to_loc_code
 GROUP BY ALL

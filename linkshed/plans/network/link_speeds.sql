@@ -11,4 +11,6 @@ SELECT weekday_service.*,
            pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)
        )) AS distance_km,
        60 * distance_km / fastest_minutes AS speed_kmh
-FROM weekday_service JOIN centres a ON a.loc_code = from_loc_code JOIN centres b ON b.loc_code = to_loc_code
+FROM weekday_service
+LEFT JOIN centres a ON a.loc_code = from_loc_code
+LEFT JOIN centres b ON b.loc_code = to_loc_code

@@ -1,8 +1,12 @@
 """Queries on the whole of ``published_links``, with localities identified by code."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkshed.defaults import HUB
+from linkshed.functions.labels import COMPARED, MODES
+from linkshed.graphs.communities import TOLERANCE
 from linkshed.graphs.pagerank import pagerank
 from linkshed.graphs.reach import neighbourhood_sizes
 from linkshed.operators.access import network
@@ -18,9 +22,11 @@ def network_weekend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.weekend_gaps(_links(spark, data_dir))
 
 
-def network_mode_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_mode_gap(
+    spark: SparkSession, data_dir: str, mode_names: Mapping[int, str] = MODES, compared: Sequence[str] = COMPARED
+) -> DataFrame:
     """Bus against rail on every pair of localities that has both, placed in the network-wide distribution."""
-    return network.mode_gap(_links(spark, data_dir))
+    return network.mode_gap(_links(spark, data_dir), mode_names, compared)
 
 
 def top_destinations(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
@@ -33,15 +39,15 @@ def link_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.link_asymmetry(_links(spark, data_dir))
 
 
-def council_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def council_links(spark: SparkSession, data_dir: str, boundaries: str | None = None) -> DataFrame:
     """The weekday connections rolled up to pairs of councils, for planning across their borders."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     return network.council_links(tables["published_links"], tables["localities"])
 
 
-def link_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_speeds(spark: SparkSession, data_dir: str, boundaries: str | None = None) -> DataFrame:
     """Each weekday connection's speed as the crow flies, which tells a slow link from one that is merely long."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, localities=boundaries)
     return network.link_speeds(tables["published_links"], tables["localities"])
 
 
@@ -67,9 +73,9 @@ def locality_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85)
     return scores.withColumnRenamed("node", "loc_code")
 
 
-def locality_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def locality_communities(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Travel regions: groups of localities with many more direct trips among themselves than to the rest."""
-    return network.travel_regions(_links(spark, data_dir))
+    return network.travel_regions(_links(spark, data_dir), tolerance)
 
 
 def approx_network_reach(spark: SparkSession, data_dir: str, max_rides: int = 3) -> DataFrame:

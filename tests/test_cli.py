@@ -25,6 +25,10 @@ def test_mappings_switches_and_today_are_understood():
     assert date.today() <= parse(["transit_summary", "tables", "--as-of", "today"]).as_of <= date.today()
 
 
+def test_the_coming_week_is_the_default():
+    assert date.today() <= build_parser().parse_args(["transit_summary", "tables"]).as_of <= date.today()
+
+
 def test_the_help_describes_every_command(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -9,7 +9,7 @@ from linkshed.plans.spatial.jobs import geojson_features
 from tests.support import small_town
 from tests.support.archives import csv_text
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import link, read_rows, write_tables
 
 BY_HAND = {
     queries.direct_connections: [("A", "Alder", 2), ("B", "Birch", 2), ("C", "Cedar", 1)],
@@ -90,3 +90,10 @@ def test_the_base_map_holds_every_boundary_exactly(spark, messy_dir):
     features = [json.loads(row.feature) for row in geojson_features(spark, messy_dir).collect()]
     exported = [(*each["properties"].values(), (each["geometry"] or {}).get("coordinates")) for each in features]
     assert_same_rows(exported, [row.values() for row in defined_rows("normalize_boundaries", messy_dir)])
+
+
+def test_the_league_table_is_in_order(spark, tmp_path):
+    modes = {"c": [3], "b": [2, 3], "z": [0, 2, 3], "a": [2, 3]}
+    links = [link(origin, "Hub", route_type=mode) for origin, own in modes.items() for mode in own]
+    ranked = queries.ranked_connections(spark, write_tables(tmp_path, published_links=links), "Hub").collect()
+    assert [(row.locality, row.route_rank) for row in ranked] == [("z", 1), ("a", 2), ("b", 2), ("c", 4)]
