@@ -46,10 +46,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids``, none for a null text, and whether they decode to exactly its text."""
     ranks = read_ranks(vocabulary_file(RANKS_FILE))
-    kept = ["doc_id", "lang", "source", "token_ids"]
-    encoded = bpe.encode(docs, ranks).select(*kept, digest(bytes_of("text")).alias("original"))
-    return bpe.decode(encoded, ranks).select(
-        *kept,
+    return bpe.encode_and_decode(docs.withColumn("original", digest(bytes_of("text"))), ranks).select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         (digest("decoded") == F.col("original")).alias("round_trips"),
     )

@@ -4,14 +4,14 @@ A task works through its texts in blocks. It splits a block into words, encodes
 recursive query, and lays the words' ids end to end again.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.llm.blocks import as_texts, flat, offsets_of, owners, ranges
@@ -21,7 +21,10 @@ from linkshed.toolkit.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
-ROWS_PER_QUERY = 250_000
+IDS, DECODED = "token_ids array<int>", "decoded binary"
+# A distinct word is encoded once for so many bytes of text. With the rows per query, that bounds a task's memory.
+SHARED_BYTES = 12 * 1024**2
+ROWS_PER_QUERY = 120_000
 LONG_WORD_BYTES = 256
 
 # A row is a token: its word, its place in the word, its id and the id after it. Each step finds every word's pair
@@ -84,22 +87,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> D
     There are no special tokens, so their strings are ordinary text. A null or empty text has no ids. Of two pairs
     of equal rank the left one is contracted first. Repeated rows get equal ids, and an empty table stays empty.
     """
-    missing = [byte for byte in range(256) if bytes([byte]) not in ranks]
-    if missing:
-        raise ValueError(f"A byte-level vocabulary needs a token for every byte, and this lacks {missing[0]}")
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    merges, classes = map(docs.sparkSession.sparkContext.broadcast, (merge_table(ranks), character_classes()))
-
-    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[list]:
-        with _database(merges=merges.value) as database:
-            for words, blocks in distinct_pre_tokens(batches, partial(split_by_class, classes=classes.value)):
-                ids, id_offsets = _encode_words(database, words, byte_ids)
-                id_counts = np.diff(id_offsets)
-                for numbers, firsts in blocks:
-                    in_order = ids[ranges(id_offsets[numbers], id_counts[numbers])]
-                    yield [pa.ListArray.from_arrays(offsets_of(id_counts[numbers])[firsts], in_order)]
-
-    return with_computed(docs, encode_partition, bytes_of(text), "token_ids array<int>")
+    encoder = _encoder(docs.sparkSession, ranks)
+    return with_computed(docs, lambda texts: zip(encoder(texts)), bytes_of(text), IDS)
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids") -> DataFrame:
@@ -107,16 +96,14 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids")
 
     A null or empty array gives no bytes. An id that is null or not in ``ranks`` makes the row's result null.
     """
-    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
-    tokens = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    decoder, source = _decoder(rows.sparkSession, ranks), F.coalesce(F.col(ids), F.array()).cast("array<int>")
+    return with_computed(rows, lambda batches: ([decoded] for _, decoded in decoder(batches)), source, DECODED)
 
-    def decode_partition(batches: Iterator[pa.Array]) -> Iterator[list]:
-        with _database(tokens=tokens.value) as database:
-            for batch in batches:
-                yield [_decode_batch(database, batch)]
 
-    source = F.coalesce(F.col(ids), F.array()).cast("array<int>")
-    return with_computed(rows, decode_partition, source, "decoded binary")
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, block by block in one Python worker, which halves their memory."""
+    encoder, decoder = _encoder(docs.sparkSession, ranks), _decoder(docs.sparkSession, ranks)
+    return with_computed(docs, lambda texts: decoder(encoder(texts)), bytes_of(text), f"{IDS}, {DECODED}")
 
 
 def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
@@ -130,6 +117,40 @@ def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
     return pa.table(list(np.array(pairs, np.int32).reshape(-1, 3).T), ["id", "next_id", "rank"])
 
 
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """A function for the tasks, from batches of texts to batches of their ids."""
+    missing = [byte for byte in range(256) if bytes([byte]) not in ranks]
+    if missing:
+        raise ValueError(f"A byte-level vocabulary needs a token for every byte, and this lacks {missing[0]}")
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    merges, classes = map(spark.sparkContext.broadcast, (merge_table(ranks), character_classes()))
+
+    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        split = partial(split_by_class, classes=classes.value)
+        with _database(merges=merges.value) as database:
+            for words, blocks in distinct_pre_tokens(batches, split, SHARED_BYTES):
+                ids, id_offsets = _encode_words(database, words, byte_ids)
+                id_counts = np.diff(id_offsets)
+                for numbers, firsts in blocks:
+                    in_order = ids[ranges(id_offsets[numbers], id_counts[numbers])]
+                    yield pa.ListArray.from_arrays(offsets_of(id_counts[numbers])[firsts], in_order)
+
+    return encode_partition
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[Iterator[pa.Array]], Iterator[tuple]]:
+    """A function for the tasks, from batches of ids to those batches with their bytes."""
+    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
+    tokens = spark.sparkContext.broadcast(vocabulary)
+
+    def decode_partition(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        with _database(tokens=tokens.value) as database:
+            for batch in batches:
+                yield batch, _decode_batch(database, batch)
+
+    return decode_partition
+
+
 @contextmanager
 def _database(**tables: pa.Table) -> Iterator[duckdb.DuckDBPyConnection]:
     """A database in the task's own memory that keeps to the task's one core."""

@@ -12,8 +12,7 @@ from linkshed.toolkit.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
-# A pre-token is worked on once for so many bytes of text. Splitting takes smaller steps, which fit the CPU's caches.
-SHARED_BYTES = 32 * 1024**2
+# Splitting takes steps that fit the CPU's caches.
 BLOCK_BYTES = 1024**2
 # The split pattern of the published 50k byte-level vocabularies, which split_by_class follows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,10 +24,10 @@ Split = tuple[pa.Array, np.ndarray]
 
 
 def distinct_pre_tokens(
-    batches: Iterable[pa.Array], split: Callable[[pa.Array], Split]
+    batches: Iterable[pa.Array], split: Callable[[pa.Array], Split], shared_bytes: int
 ) -> Iterator[tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]]:
-    """For each run of texts, its distinct pre-tokens, and its blocks as split into the numbers of those."""
-    for texts in in_blocks(batches, SHARED_BYTES):
+    """For every ``shared_bytes`` or so of texts, their distinct pre-tokens, and their blocks as numbers of those."""
+    for texts in in_blocks(batches, shared_bytes):
         words, firsts = zip(*map(split, in_blocks([texts], BLOCK_BYTES)))
         ends = offsets_of([len(block) for block in words])
         words = pa.chunked_array(words).dictionary_encode().combine_chunks()

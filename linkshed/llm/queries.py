@@ -22,13 +22,12 @@ SHARDS = 24
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number of its BPE tokens, and digests of their ids and of the bytes that those decode to."""
     ranks = read_ranks(vocabulary_file(RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(Tables(spark, data_dir).raw("documents"), ranks).select(
+    return bpe.encode_and_decode(Tables(spark, data_dir).raw("documents"), ranks).select(
         "doc_id",
-        "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", _sha256("decoded")).drop("token_ids", "decoded")
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

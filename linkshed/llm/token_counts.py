@@ -23,6 +23,8 @@ from linkshed.toolkit.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
+# A distinct pre-token is scored once for so many bytes of text.
+SHARED_BYTES = 32 * 1024**2
 # The trie is built and scored for so many bytes of sorted pre-tokens at a time, which is a run of its branches.
 BRANCH_BYTES = 512 * 1024
 CODE_POINT_BITS = 21
@@ -44,7 +46,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float], text: str = "text
 
     def count_partition(batches: Iterator[pa.Array]) -> Iterator[list]:
         pieces = Pieces(**shared.value)
-        for words, blocks in distinct_pre_tokens(batches, split_at_spaces):
+        for words, blocks in distinct_pre_tokens(batches, split_at_spaces, SHARED_BYTES):
             score, tokens = _terminal_values(words, pieces)
             for numbers, firsts in blocks:
                 totals = [sum_runs(values[numbers], firsts) for values in (tokens, score)]
