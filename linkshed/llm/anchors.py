@@ -19,7 +19,7 @@ PIECES = "array<struct<key bigint, offset int, size int, anchors int>>"
 
 
 def find_pieces(texts: pa.Array, window: int, gram: int) -> pa.ListArray:
-    """For texts of at least ``window`` bytes, their :data:`PIECES`. A piece has at most ``window`` windows."""
+    """For texts of at least ``window`` bytes, their :data:`PIECES`. All windows of a piece overlap."""
     data, offsets = flat(texts)
     grams, grams_per_window = HashedBytes(data).grams(gram), window - gram + 1
     keys = _sliding_minimum(grams, grams_per_window)
@@ -28,10 +28,10 @@ def find_pieces(texts: pa.Array, window: int, gram: int) -> pa.ListArray:
     borders = np.unique(np.concatenate([1 + np.flatnonzero(keys[1:] != keys[:-1]), offsets[:-1], last_windows + 1]))
     inside_a_text = borders[:-1] <= last_windows[np.searchsorted(offsets, borders[:-1], "right") - 1]
     starts, stops = borders[:-1][inside_a_text], borders[1:][inside_a_text]
-    # Only periodic text keeps a key for long. Cut evenly, its pieces are copies of each other.
-    cuts = -((starts - stops) // window)
-    starts = np.repeat(starts, cuts) + window * ranges(np.zeros_like(cuts), cuts)
-    lasts = np.minimum(starts + window, np.repeat(stops, cuts)) - 1
+    # Only periodic text keeps a key for longer than one anchor lasts. Cut evenly, its pieces are copies of each other.
+    cuts = -((starts - stops) // grams_per_window)
+    starts = np.repeat(starts, cuts) + grams_per_window * ranges(np.zeros_like(cuts), cuts)
+    lasts = np.minimum(starts + grams_per_window, np.repeat(stops, cuts)) - 1
 
     leading = np.flatnonzero(grams[: len(keys)] == keys)
     in_last_window = (sliding_window_view(grams, grams_per_window)[lasts] == keys[lasts, None]).sum(axis=1)

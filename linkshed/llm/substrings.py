@@ -90,7 +90,9 @@ def _repeats(texts: DataFrame, window: int, grams: Sequence[int], pieces_per_key
             distinct = distinct.join(crowded, "key", "left_anti")
     by_key = distinct.select("key", "id", "body").repartition(F.xxhash64("key")).sortWithinPartitions("key")
     spans = spans.union(by_key.mapInArrow(partial(_sort_pieces, window, gram), "id binary, start int, end int"))
-    return stash(_in_parents(spans, pieces).union(_whole_copies(planned)))
+    # All windows of a piece overlap, so one span stands for them, however many places the piece was cut from.
+    spans = stash(spans.groupBy("id").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    return _in_parents(spans, pieces).union(_whole_copies(planned))
 
 
 def _shared_pieces(texts: DataFrame, planned: DataFrame) -> DataFrame:
