@@ -59,9 +59,10 @@ def with_matching(rows: DataFrame, key: Column, results: DataFrame, name: str) -
     Null matches null. Such a join shuffles both sides afresh, which lets Spark split a key that many rows share.
     """
     first, *others = results.columns
-    match = unused_name()
+    own, match = unused_name(), unused_name()
     packed = results.select(F.col(first).alias(match), F.struct(*others).alias(name))
-    return rows.join(packed, key.eqNullSafe(F.col(match)), "left").drop(match)
+    # As a column of its own, the key lets Spark leave the text behind wherever the caller does not ask for it.
+    return rows.withColumn(own, key).join(packed, F.col(own).eqNullSafe(F.col(match)), "left").drop(own, match)
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

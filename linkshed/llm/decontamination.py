@@ -60,13 +60,13 @@ def find_contamination(
     hits, found = stash(merged_spans(occurrences).join(item_ids, "key")), unused_name()
     spans = F.coalesce(F.col(found).spans, F.array())
     added = {
-        "n_words": F.regexp_count(text_of(text), F.lit(WORD)).cast("bigint"),
         "hit_spans": spans,
         "n_hit": total_length(spans),
         "item_ids": F.coalesce(F.col(found).item_ids, F.array()),
         "contaminated": F.col(found).isNotNull(),
     }
-    return with_matching(docs, digest(text_of(text)), hits, found).withColumns(added).drop(found)
+    counted = docs.withColumn("n_words", F.regexp_count(text_of(text), F.lit(WORD)).cast("bigint"))
+    return with_matching(counted, digest(text_of(text)), hits, found).withColumns(added).drop(found)
 
 
 def words_of(text: str) -> Column:
