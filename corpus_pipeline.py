@@ -16,7 +16,7 @@ from linkshed.llm.queries import RANKS_FILE
 from linkshed.llm.simhash import drop_near_duplicates
 from linkshed.llm.vocabularies import read_ranks, vocabulary_file
 from linkshed.sources.tables import Tables
-from linkshed.toolkit.workspace import stash
+from linkshed.toolkit.workspace import discarding_stashes, keeping_stashes, stash
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
+
+    Only the last one is kept once the run has ended.
+    """
     docs = Tables(spark, sf_dir).raw("documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with discarding_stashes():
+        for stage in filters:
+            docs = stash(stage(spark, docs, sf_dir))
+        with keeping_stashes():
+            return stash(last(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

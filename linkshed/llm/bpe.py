@@ -7,6 +7,7 @@ recursive query, and lays the words' ids end to end again.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -123,13 +124,18 @@ def _encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[Itera
     if missing:
         raise ValueError(f"A byte-level vocabulary needs a token for every byte, and this lacks {missing[0]}")
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    adjoining = np.zeros((256, 256), bool)
+    for pair in {pair for token in ranks for pair in pairwise(token)}:
+        adjoining[pair] = True
     merges, classes = map(spark.sparkContext.broadcast, (merge_table(ranks), character_classes()))
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = partial(split_by_class, classes=classes.value)
         with _database(merges=merges.value) as database:
             for words, blocks in distinct_pre_tokens(batches, split, SHARED_BYTES):
-                ids, id_offsets = _encode_words(database, words, byte_ids)
+                parts, first_parts = _divide_long_words(words, adjoining)
+                ids, id_offsets = _encode_words(database, parts, byte_ids)
+                id_offsets = id_offsets[first_parts]
                 id_counts = np.diff(id_offsets)
                 for numbers, firsts in blocks:
                     in_order = ids[ranges(id_offsets[numbers], id_counts[numbers])]
@@ -160,6 +166,15 @@ def _database(**tables: pa.Table) -> Iterator[duckdb.DuckDBPyConnection]:
         yield database
 
 
+def _divide_long_words(words: pa.Array, adjoining: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut long words between bytes that adjoin in no token, which no merge can cross. Gives each word's first part."""
+    data, offsets = flat(words)
+    sizes = np.diff(offsets)
+    inner = ranges(offsets[:-1][sizes > LONG_WORD_BYTES] + 1, sizes[sizes > LONG_WORD_BYTES] - 1)
+    cuts = np.sort(np.r_[offsets, inner[~adjoining[data[inner - 1], data[inner]]]])
+    return as_texts(data, cuts), np.searchsorted(cuts, offsets)
+
+
 def _encode_words(
     database: duckdb.DuckDBPyConnection, words: pa.Array, byte_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

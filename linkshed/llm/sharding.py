@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkshed.llm.columns import text_of
 from linkshed.toolkit.ordered import number_rows
 from linkshed.toolkit.statistics import with_totals
-from linkshed.toolkit.workspace import measured, stash
+from linkshed.toolkit.workspace import stash
 
 RECORD_HEADER_BYTES = 8
 # A block opens into at most 2**10 smaller ones, so the outline has some thousand entries per shard and level.
@@ -39,8 +39,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     if shards < 1:
         raise ValueError("There must be at least one shard")
     keys = [F.greatest(size.cast("bigint"), F.lit(1)).alias("size"), group.alias("group"), order.alias("rank")]
-    tagged = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tag"), *keys)
-    tagged, count, total = measured(stash, tagged, "count(*)", "coalesce(sum(size), 0)")
+    tagged = stash(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tag"), *keys))
 
     # Rows are numbered by range, so even the members of one huge group spread over the cluster.
     ranked = with_totals(tagged.drop("row"), ["group"], group_rank=F.min("rank"))
@@ -48,6 +47,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     places = stash(numbered.selectExpr("tag", "group", "size", "number - 1 AS place"))
     groups = stash(places.groupBy("group").agg(F.min("place").alias("place"), F.sum("size").alias("size")))
 
+    count, total = places.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     starts = Outline(groups, count, total).shard_starts(shards)
     located = tagged.join(places.select("tag", "place"), "tag").withColumn("shard", _last_not_above(starts, "place"))
     slot = F.col("place") - F.lit(starts)[F.col("shard")]

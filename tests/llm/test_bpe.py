@@ -1,4 +1,5 @@
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -32,6 +33,7 @@ def test_the_split_is_that_of_the_pattern(texts):
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, name):
     ranks = read_ranks(vocabulary_file(name))
     long_words = ["a" * 100_001, "=" * 257, "ab" * 500, "".join(random.Random(1).choices("etaoinsh", k=600))]
+    long_words.append("".join(random.Random(2).choices(string.ascii_letters + "éж東", k=200_000)))
     texts = [*ODD_TEXTS, *long_words, "aaaaa aaa", "<|endoftext|> we'll   see\r\n\n it's 2024!  ", prose(1, 90_000)]
     rows = in_order(bpe.decode(bpe.encode(documents(spark, texts), ranks), ranks))
     assert [row.token_ids for row in rows] == [library_encoder(ranks)(text or "") for text in texts]
