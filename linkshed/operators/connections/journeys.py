@@ -67,8 +67,8 @@ def journey_totals(
     """
     columns = CALL_ORDER if rules.obeys_boarding_rules else TIMED_CALL_ORDER
     stop_times, trips = of_trips(stop_times, trips, *by)
-    placed = stop_times.select("trip_id", *columns).join(zoning.stops, "stop_id")
-    calls = in_call_order(placed, stop_times, MAX_PAIRED_ROWS)
+    calls = in_call_order(stop_times.select("trip_id", *columns), limit=MAX_PAIRED_ROWS)
+    calls = calls.map(lambda rows: rows.join(zoning.stops, "stop_id"))
 
     journeys = _unfold(_as_arrays(calls.packed(["zones"], trips), by, rules), by)
     if calls.oversized is not None:

@@ -14,7 +14,7 @@ from linkshed.functions.measures import whole_minutes
 from linkshed.operators.connections.journeys import ADDITIVE_TOTALS, TIMED, JourneyRules, journey_totals
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
-from linkshed.toolkit.ordered import OrderedGroups, total
+from linkshed.toolkit.ordered import OrderedGroups, group_limit, total
 from linkshed.toolkit.statistics import middle_values
 from linkshed.toolkit.workspace import stash
 
@@ -62,14 +62,16 @@ def od_by_route(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def od_by_mode(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def od_by_mode(routes: DataFrame, by: Sequence[str] = (), few_routes: bool = False) -> DataFrame:
     """Stage three: routes, summed trips and the spread of the routes' times per route type, unrounded.
 
-    The routes of a pair of localities that has very many are ranked by several tasks.
+    Unless there are known to be ``few_routes``, those of a pair of localities with very many are ranked in pieces.
     """
-    ranked = OrderedGroups.of(stash(routes), [*SORT_KEY, *by], ["travel_time"]).numbered("place")
+    keys, order = (*SORT_KEY, *by), ("travel_time",)
+    pairs = OrderedGroups(keys, order, routes) if few_routes else OrderedGroups.of(stash(routes), keys, order)
     return (
-        ranked.overall(places=total("1"))
+        pairs.numbered("place")
+        .overall(places=total("1"))
         .rows()
         .withColumn("middle", F.expr("if(2 * place BETWEEN places AND places + 2, travel_time, NULL)"))
         .groupBy(*by, *SUMMARY_KEY)
@@ -94,7 +96,11 @@ def between_localities(rows: DataFrame) -> DataFrame:
     return rows.where("from_loc_code != to_loc_code")
 
 
-def summarize(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The connection summary for rows of :func:`pattern_totals`."""
-    patterns = od_by_day_pattern(between_localities(totals), by)
-    return finalize_measures(od_by_mode(od_by_route(patterns, by), by))
+def summarize(totals: DataFrame, routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The connection summary for rows of :func:`pattern_totals` that were taken over these ``routes``.
+
+    If one task could sort all routes, no pair of localities is crowded, and both remaining stages share one shuffle.
+    """
+    totals, few_routes = between_localities(totals), routes.count() <= group_limit(routes)
+    patterns = od_by_day_pattern(totals.repartition(*by, "route_type", *CODES) if few_routes else totals, by)
+    return finalize_measures(od_by_mode(od_by_route(patterns, by), by, few_routes))

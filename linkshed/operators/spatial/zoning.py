@@ -1,6 +1,7 @@
 """Which localities each stop lies in."""
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from linkshed.operators.spatial.containment import points_in_features
 from linkshed.operators.spatial.geometry import normalize_boundaries, stop_points
 from linkshed.toolkit.joins import look_up, prefixed
-from linkshed.toolkit.workspace import stash
+from linkshed.toolkit.workspace import in_background, stash
 
 
 def stops_in_localities(stops: DataFrame, localities: DataFrame) -> DataFrame:
@@ -31,26 +32,34 @@ class Zoning:
     features that contain it (``matches``). ``labels`` has ``zone`` and the columns that define a zone.
     """
 
-    stops: DataFrame
+    placing: Future
     labels: DataFrame
 
     @classmethod
     def of(cls, stops: DataFrame, localities: DataFrame, by: Sequence[str] = ("loc_code", "locality")) -> "Zoning":
         """Features that agree on ``by`` form one zone; those without a code form none.
 
-        The placed stops are stored, so the join to the calls is planned from their real size.
+        The placed stops are stored, so the join to the calls is planned from their real size. That runs beside
+        whatever the caller does before it asks for ``stops``.
         """
         features = normalize_boundaries(localities).where("loc_code IS NOT NULL")
         labels = features.groupBy(*by).agg(F.min("feature_id").alias("zone"))
-        placed = (
-            _stops_in_features(stops, features)
-            .join(look_up(features, labels, by).select("feature_id", "zone"), "feature_id")
-            .groupBy("stop_id", "zone")
-            .agg(F.count("*").alias("matches"))
-            .groupBy("stop_id")
-            .agg(F.expr("sort_array(collect_list(struct(zone, matches))) AS zones"))
-        )
-        return cls(stash(placed), labels)
+
+        def place_stops() -> DataFrame:
+            return stash(
+                _stops_in_features(stops, features)
+                .join(look_up(features, labels, by).select("feature_id", "zone"), "feature_id")
+                .groupBy("stop_id", "zone")
+                .agg(F.count("*").alias("matches"))
+                .groupBy("stop_id")
+                .agg(F.expr("sort_array(collect_list(struct(zone, matches))) AS zones"))
+            )
+
+        return cls(in_background(stops.sparkSession, place_stops), labels)
+
+    @property
+    def stops(self) -> DataFrame:
+        return self.placing.result()
 
     def label_ends(self, rows: DataFrame) -> DataFrame:
         """Replace ``from_zone`` and ``to_zone`` by the labels of those zones, prefixed likewise."""

@@ -18,7 +18,7 @@ from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
 from linkshed.operators.timetable.quality import table_row_counts
 from linkshed.plans.common import output_folder, week_trips
-from linkshed.plans.connections.queries import week_totals
+from linkshed.plans.connections.queries import week_summary
 from linkshed.sources.delimited import write_summary_csv
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
@@ -55,7 +55,7 @@ def transit_summary(
     folder = output_folder(spark, output_dir, "transit_summary")
     summary, *_ = run_together(
         spark,
-        lambda: write_summary_csv(rollup.summarize(week_totals(tables, as_of)), f"{folder}/transit_summary.csv"),
+        lambda: write_summary_csv(week_summary(tables, as_of), f"{folder}/transit_summary.csv"),
         lambda: replace_table(normalize_boundaries(inputs["localities"]), f"{folder}/boundaries"),
         lambda: _report_run(inputs, as_of, f"{folder}/run_report"),
     )
@@ -122,7 +122,7 @@ def weekly_summary_backfill(
 
         def build(name: str) -> None:
             week = rollup.add_up(totals.join(services[name], "service_id", "left_semi"))
-            replace_table(rollup.summarize(week), f"{path}/{name}")
+            replace_table(rollup.summarize(week, tables["routes"]), f"{path}/{name}")
 
         run_together(spark, *[partial(build, name) for name in pending])
 
@@ -149,7 +149,7 @@ def summary_merge(
     target = KeyedTable(spark, f"{folder}/links", rollup.SUMMARY_KEY, SUMMARY_SCHEMA.ddl)
     target.overwrite(0, tables["published_links"])
 
-    compared = stash(changes.compare_summaries(target.read(), rollup.summarize(week_totals(tables, as_of))))
+    compared = stash(changes.compare_summaries(target.read(), week_summary(tables, as_of)))
     report = compared.selectExpr(
         *rollup.SUMMARY_KEY,
         "change",

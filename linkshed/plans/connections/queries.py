@@ -20,6 +20,11 @@ def week_totals(tables: Tables, as_of: date, rules: JourneyRules = TIMED) -> Dat
     return rollup.pattern_totals(tables["stop_times"], week_trips(tables, as_of), zoning, rules)
 
 
+def week_summary(tables: Tables, as_of: date, rules: JourneyRules = TIMED) -> DataFrame:
+    """The week's connection summary."""
+    return rollup.summarize(week_totals(tables, as_of, rules), tables["routes"])
+
+
 def pair_localities(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def boardable_summary(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None
 ) -> DataFrame:
     """The connection summary of only those journeys that passengers may both board and leave."""
-    return rollup.summarize(week_totals(Tables(spark, data_dir, localities=boundaries), as_of, BOARDABLE))
+    return week_summary(Tables(spark, data_dir, localities=boundaries), as_of, BOARDABLE)
 
 
 def od_by_hour(

@@ -43,7 +43,7 @@ def feed_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     archives = Tables(spark, data_dir)["feed_archives"]
     folder = output_folder(spark, output_dir, "feed_archive_ingest")
     unpacked = feed_archives.unpack(spread(archives))
-    outputs = {name: feed_archives.feed_table(unpacked, name) for name in FEED_SCHEMAS}
+    outputs = feed_archives.feed_tables(unpacked)
     outputs["other_tables"] = feed_archives.other_tables(unpacked)
     outputs["quarantine"] = archives.drop("zip_bytes").join(feed_archives.rejected(unpacked), "archive_id")
     _publish(spark, folder, outputs)
@@ -91,11 +91,13 @@ def archives_to_summary(
         log.info("Skipped %d unusable archives", replace_table(skipped, f"{folder}/skipped_archives").count())
 
     def summarize() -> DataFrame:
-        trips = service.active_trips(feed["trips"], service.active_services(feed["calendar"], as_of))
-        trips = trips.join(feed["routes"].select("feed_id", "route_id", *rollup.ROUTE), "route_id")
         zoning = Zoning.of(feed["stops"], localities)
+        stores = [partial(stash, feed[name].drop("extra_columns")) for name in ("routes", "trips", "calendar")]
+        routes, trips, calendar = run_together(spark, *stores)
+        trips = service.active_trips(trips, service.active_services(calendar, as_of))
+        trips = trips.join(routes.select("feed_id", "route_id", *rollup.ROUTE), "route_id")
         totals = rollup.pattern_totals(feed["stop_times"], trips, zoning, by=["feed_id"])
-        return write_summary_csv(rollup.summarize(totals, by=["feed_id"]), f"{folder}/feed_summaries.csv")
+        return write_summary_csv(rollup.summarize(totals, routes, by=["feed_id"]), f"{folder}/feed_summaries.csv")
 
     return run_together(spark, summarize, report_skipped)[0]
 
@@ -124,9 +126,8 @@ def _current_feeds(
     statuses = feed_archives.with_status(spread(archives)).select("archive_id", "feed_id", "fetched_at", "status")
     statuses = stash(statuses)
     current = spread(archives).join(feed_status(statuses).select("current.archive_id"), "archive_id", "left_semi")
-    unpacked = feed_archives.unpack(current, names)
-    tables = {name: with_global_ids(feed_archives.feed_table(unpacked, name)) for name in names}
-    return tables, statuses
+    tables = feed_archives.feed_tables(feed_archives.unpack(current, names), names)
+    return {name: with_global_ids(rows) for name, rows in tables.items()}, statuses
 
 
 def _unusable(statuses: DataFrame) -> DataFrame:

@@ -22,13 +22,9 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     return F.when(line.contains('"'), continued.rlike(LEFT_OPEN)).otherwise(starts_in_quotes)
 
 
-def split_fields(record: Column) -> Column:
-    """The text of a record's fields, without their quoting and the record's line break."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
-
-    text = F.rtrim(record, F.lit("\r\n"))
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({QUOTED}*+[^,]*+),"))
-    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(text, ","))
+def split_fields(record: str) -> str:
+    """SQL for the text of a record's fields, without their quoting and the record's line break."""
+    text = rf"trim(TRAILING '\r\n' FROM {record})"
+    fields = f"regexp_extract_all({text} || ',', '({QUOTED}*+[^,]*+),')"
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""if(contains({record}, '"'), transform({fields}, field -> {unquoted}), split({text}, ','))"""

@@ -18,6 +18,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 MAX_RECORD_BYTES = 128 * 1024**2
+FIELDS = split_fields("value")
 NOT_BLANK = r"value NOT IN ('', '\r')"
 
 
@@ -30,14 +31,14 @@ def read_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_
     origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
     text = spark.read.text(literal_pattern(path), lineSep="\n")
     lines = text.selectExpr("value", *origin, "monotonically_increasing_id() AS line")
-    first = lines.where(f"block = 0 AND {NOT_BLANK}").withColumn("names", split_fields(F.col("value"))).first()
+    first = lines.where(f"block = 0 AND {NOT_BLANK}").withColumn("names", F.expr(FIELDS)).first()
     if first and _one_record_per_line(lines, first.value):
         names, records = first.names, text.where(NOT_BLANK).where(F.col("value") != first.value)
     else:
         names, records = _without_headers(_join_lines(stash(lines), path, max_record_bytes), path)
     fields = [F.nullif(F.get("fields", number), F.lit("")).alias(name.strip()) for number, name in enumerate(names)]
     # Spark would copy a plain projection into every later filter, and split the record again there.
-    return records.select(F.explode(F.array(split_fields(F.col("value")))).alias("fields")).select(*fields)
+    return records.selectExpr(f"explode(array({FIELDS})) AS fields").select(*fields)
 
 
 def _one_record_per_line(lines: DataFrame, header: str) -> bool:
@@ -95,7 +96,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
 def _without_headers(records: DataFrame, path: str) -> tuple[list[str], DataFrame]:
     """The fields of each file's first record, and the other records."""
     firsts = stash(records.groupBy("file").agg(F.expr("min(struct(block, line)).line AS line")).drop("file"))
-    headers = records.join(firsts, "line").select(split_fields(F.col("value"))).distinct().take(2)
+    headers = records.join(firsts, "line").selectExpr(FIELDS).distinct().take(2)
     if len(headers) > 1:
         raise ValueError(f"The files in {path} have different headers")
     return headers[0][0] if headers else [], records.join(firsts, "line", "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkshed.sources.csv_syntax import RECORD, split_fields
 from linkshed.sources.downloads import ZIP_ERRORS, expand_rows, open_zip
 from linkshed.sources.schemas import FEED_SCHEMAS, typed
-from linkshed.toolkit.workspace import measured, send_with_tasks, stash
+from linkshed.toolkit.workspace import measured, run_together, send_with_tasks, stash
 
 OK, UNREADABLE, INCOMPLETE = "ok", "unreadable", "incomplete"
 REQUIRED_TABLES = ("stops", "routes", "trips", "calendar", "stop_times")
@@ -87,6 +87,11 @@ def feed_table(unpacked: DataFrame, table: str) -> DataFrame:
     return typed(text.drop("table_name"), table)
 
 
+def feed_tables(unpacked: DataFrame, names: Sequence[str] = KNOWN_TABLES) -> dict[str, DataFrame]:
+    """Several of :func:`feed_table` by name, planned side by side."""
+    return dict(zip(names, run_together(unpacked.sparkSession, *[partial(feed_table, unpacked, n) for n in names])))
+
+
 def other_tables(unpacked: DataFrame) -> DataFrame:
     """The records of unknown tables, each as a map of text ``fields`` by column name."""
     return _records(_section(unpacked, OTHER_TABLES), [], {}).withColumnRenamed("extra_columns", "fields")
@@ -99,21 +104,27 @@ def _section(unpacked: DataFrame, name: str) -> DataFrame:
 def _records(chunks: DataFrame, known: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
     """One row per record of the chunks: its source, its ``known`` columns as text, and a map of the others."""
     source = ("archive_id", "feed_id", "table_name")
-    renames = F.create_map(*[F.lit(name) for alias in aliases.items() for name in alias]).cast("map<string, string>")
-    names = F.transform(split_fields(F.col("header")), lambda name: F.coalesce(renames[F.trim(name)], F.trim(name)))
-    known_names = F.lit(list(known)).cast("array<string>")
-    # Columns are looked up by name once per chunk, and by place in each record.
+    renames = ", ".join(f"'{alias}', '{name}'" for alias, name in aliases.items())
+    renamed = f"decode(trim(name), {renames}, trim(name))" if aliases else "trim(name)"
+    names = f"transform({split_fields('header')}, name -> {renamed})"
+    listed = f"array({', '.join(map(repr, known))})"
+    places = f"transform(concat({listed}, extra), name -> int(array_position(names, name)) - 1)"
+
+    def field(number: int | str) -> str:
+        return f"nullif(get(fields, places[{number}]), '')"
+
+    # Columns are looked up by name once per chunk, and by place in each record. The explode of a single array keeps
+    # Spark from splitting a record again in every later filter.
     return (
-        chunks.select(*source, "records", F.explode(F.array(names)).alias("names"))
-        .withColumns({"known": known_names, "extra": F.array_except("names", known_names)})
-        .selectExpr("*", "transform(concat(known, extra), name -> int(array_position(names, name)) - 1) AS places")
-        .select(*source, "extra", "places", F.explode("records").alias("record"))
-        .select(*source, "extra", "places", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
+        chunks.selectExpr(*source, "records", f"{names} AS names")
+        .selectExpr("*", f"array_except(names, {listed}) AS extra")
+        .selectExpr("*", f"{places} AS places")
+        .selectExpr(*source, "extra", "places", "explode(records) AS record")
+        .selectExpr(*source, "extra", "places", f"explode(array({split_fields('record')})) AS fields")
         .selectExpr(
             *source,
-            *[f"nullif(get(fields, places[{index}]), '') AS {name}" for index, name in enumerate(known)],
-            f"map_from_arrays(extra, transform(extra, (name, n) -> nullif(get(fields, places[{len(known)} + n]), '')))"
-            " AS extra_columns",
+            *[f"{field(number)} AS {name}" for number, name in enumerate(known)],
+            f"map_from_arrays(extra, transform(extra, (name, n) -> {field(f'{len(known)} + n')})) AS extra_columns",
         )
     )
 

@@ -93,9 +93,8 @@ def stream_transit_summary(
         totals = KeyedTable(spark, f"{state}/totals", CODES, change.schema, by_pair)
         revised = stash(rollup.add_up(change.unionByName(totals.read(batch - 1, keys=change))))
         # Calls are only ever added, so a connection never disappears.
-        run_together(
-            spark, lambda: totals.upsert(batch, revised), lambda: result.upsert(batch, rollup.summarize(revised))
-        )
+        summary = rollup.summarize(revised, tables["routes"])
+        run_together(spark, lambda: totals.upsert(batch, revised), lambda: result.upsert(batch, summary))
 
     calls = stream_table(tables, "stop_times", files_per_batch).select("trip_id", *TIMED_CALL_ORDER)
     run_batches(calls, update, folder, every_seconds)

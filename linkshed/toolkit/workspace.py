@@ -9,7 +9,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -112,6 +112,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start a Spark action, and let the caller go on with other work until it needs the result."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a table out by size if it is stored in too few splits to occupy the cluster. Others are not shuffled."""
     too_few = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
