@@ -48,7 +48,8 @@ def test_stray_quotes_do_not_join_records(spark, tmp_path):
 
 def test_line_breaks_survive_beside_stray_quotes_in_a_file_that_many_tasks_read(spark, tmp_path):
     draw = random.Random(1)
-    fields = ['5" wide', '"a\r\nb"', '"c\rd"', '"e\n\n,""f"""', '",\n"', '"\n"', '""', "", "plain", 'x""', '"g,h"', "id"]
+    fields = ['5" wide', '"a\r\nb"', '"c\rd"', '"e\n\n,""f"""', '",\n"', '"\n"']
+    fields += ['""', "", "plain", 'x""', '"g,h"', "id"]
     text = "id,a,b\r\n" + "".join(f"{n},{','.join(draw.choices(fields, k=2))}\r\n" for n in range(3000)) + "id,a,b"
     (tmp_path / "signs.txt").write_bytes(text.encode())
     session = spark.newSession()
