@@ -1,7 +1,9 @@
 """From raw documents to token ids: quality rules, boilerplate, near duplicates, benchmark passages and BPE.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``, with any extra ones unchanged whatever they are
+called. Ids may be null or repeated, and a null source is a site of its own. Repeated rows are treated alike until one
+of them is chosen. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

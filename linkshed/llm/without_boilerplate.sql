@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT source, text, place, line, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content
     FROM (
-        SELECT *, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS place
+        SELECT *, unnest(string_split(text, chr(10))) AS line,
+            generate_subscripts(string_split(text, chr(10)), 1) AS place
         FROM (SELECT DISTINCT source, text FROM documents)
     )
 ),

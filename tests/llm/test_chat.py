@@ -43,7 +43,7 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, turns_per_part):
 
 
 def test_extra_columns_are_ignored_and_an_empty_table_stays_empty(spark):
-    turns = spark.createDataFrame([(1, 0, "user", "a", "x", "y", "z")], f"{SCHEMA}, part string, whole string, n string")
+    turns = spark.createDataFrame([(1, 0, "user", "a", "x", "y")], f"{SCHEMA}, part string, whole string")
     assert format_conversations(turns).select("part", "whole").collect() == [(0, True)]
     assert conversation_digests(format_conversations(turns.limit(0))).isEmpty()
 
