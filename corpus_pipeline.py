@@ -20,9 +20,12 @@ from linkshed.llm.vocabularies import read_ranks, vocabulary_file
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.workspace import discarding_stashes, keeping_stashes, stash
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 1024**2
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the repetition rules reject, which include those with null or empty texts."""
+    _use_small_batches(spark)
     return apply_rules(_wrapped(docs)).where("kept").select("doc.*")
 
 
@@ -36,6 +39,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of copies, near copies and repeated rows, keep one row with the least id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -47,6 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids``, none for a null text, and whether they decode to exactly its text."""
+    _use_small_batches(spark)
     ranks = read_ranks(vocabulary_file(RANKS_FILE))
     return bpe.encode_and_decode(docs.withColumn("original", digest(bytes_of("text"))), ranks).select(
         "doc_id",
@@ -81,6 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             return stash(last(spark, docs, sf_dir))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, have it send texts to Python in small batches. Results do not change.
+
+    A batch is held several times over outside the heap, where the stages before have left an executor little room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row as ``doc``, where no column that an operator adds can replace one of its own."""
     return docs.select(F.struct("*").alias("doc"), "text")
