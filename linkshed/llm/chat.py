@@ -34,17 +34,14 @@ def format_conversations(
     """
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
     groups = OrderedGroups.of(rows, ["conv_id"], ["turn", "role", "text"], turns_per_part)
-    parts = groups.ordinary.withColumns({"part": F.lit(0).cast("bigint"), "whole": F.lit(True)})
+    parts = _collect(groups.ordinary, "conv_id").selectExpr("*", "0L AS part", "true AS whole")
     if groups.oversized is not None:
         numbered = number_rows(groups.oversized, groups.order, "number", groups.keys, tied=True)
-        cut = numbered.withColumns({"part": F.expr(f"(number - 1) div {turns_per_part}"), "whole": F.lit(False)})
-        parts = parts.unionByName(cut.drop("number"))
+        cut = numbered.withColumn("part", F.expr(f"(number - 1) div {turns_per_part}"))
+        parts = parts.unionByName(_collect(cut, "conv_id", "part").withColumn("whole", F.lit(False)))
 
-    keys = ["conv_id", "part", "whole"]
-    in_order = F.sort_array(F.collect_list(F.struct(*nulls_last(["turn"]), "role", "text")))
-    collected = parts.repartition(*keys).groupBy(*keys).agg(in_order.alias("turns"))
     pieces = F.flatten(F.transform(_merge_roles(F.col("turns")), lambda block: _pieces(block, trained_roles)))
-    return collected.select(*keys, F.inline(F.array(once(pieces, _concatenate))))
+    return parts.select("conv_id", "part", "whole", F.inline(F.array(once(pieces, _concatenate))))
 
 
 def read_turns(formatted: Column | str) -> Column:
@@ -77,6 +74,12 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _collect(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each group's ``turns`` in order. Collecting shrinks nothing, so none of it is done before the shuffle."""
+    in_order = F.sort_array(F.collect_list(F.struct(*nulls_last(["turn"]), "role", "text")))
+    return rows.repartition(*keys).groupBy(*keys).agg(in_order.alias("turns"))
+
+
 def _merge_roles(turns: Column) -> Column:
     """Fold turns into blocks, each with a ``role`` and the ``texts`` of its adjacent turns."""
 
