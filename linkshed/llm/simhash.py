@@ -6,7 +6,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.graphs.components import connected_components
@@ -66,9 +66,12 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_classes`: one with the least id, nulls last."""
-    classes, key = _classes(docs, identifier, text, shingle_words, max_distance), unused_name()
-    leaders = classes.where("member = leader").select(F.col("member").alias(key))
-    return docs.withColumn(key, _identity(identifier, text)).dropDuplicates([key]).join(leaders, key).drop(key)
+    classes, key, place = _classes(docs, identifier, text, shingle_words, max_distance), unused_name(), unused_name()
+    leaders = classes.where("member = leader").select(F.col("member.text").alias(key))
+    # With a filter directly on the row number, each task keeps only its first copy of a text before the one shuffle.
+    among_copies = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last(identifier)))
+    firsts = docs.withColumn(key, digest(text_of(text))).withColumn(place, among_copies).where(F.col(place) == 1)
+    return firsts.join(leaders, key).drop(key, place)
 
 
 def _identity(identifier: str, text: str) -> Column:
