@@ -49,31 +49,33 @@ WITH RECURSIVE state(word, place, id, next_id, finished) AS (
 SELECT word, place, id FROM state WHERE finished
 """
 
-# One contraction per step is quadratic in a word's length. In a trained vocabulary a merge only makes pairs of higher
-# rank, so the steps that follow it contract the same pair further right. This takes those steps together: all
-# occurrences of the least pair, and every other one where they overlap.
-CONTRACT_PAIRS_LEFT_TO_RIGHT = """
+# One contraction per step is quadratic in a word's length, so a long word takes together the steps that cannot affect
+# each other. In a trained vocabulary a merge only makes pairs of higher rank. A pair can therefore only lose a token
+# to one of lower rank within the ``reach`` of the longest token, or to an equal pair that overlaps it from the left.
+# Each step contracts all pairs with no lower one in reach; where equal ones overlap, every other one from the leftmost.
+# Here a token keeps the place of its last byte, so that the reach is measured in bytes.
+CONTRACT_INDEPENDENT_PAIRS = """
 WITH RECURSIVE state(word, place, id, next_id, finished) AS (
     SELECT word, place, id, next_id, false FROM letters
     UNION ALL (
         WITH live AS (FROM state WHERE NOT finished),
-        pairs AS (SELECT word, place, rank FROM live JOIN merges USING (id, next_id)),
-        best AS (SELECT word, min(rank) AS rank FROM pairs GROUP BY word),
-        runs AS (
-            SELECT word, place, rank, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run
-            FROM pairs JOIN best USING (word, rank)
+        pairs AS (
+            SELECT word, place, id, rank, row_number() OVER along AS number,
+                rank = min(rank) OVER (along RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS least,
+                rank IS DISTINCT FROM lag(rank) OVER along AS opens_run
+            FROM live LEFT JOIN merges USING (id, next_id) WINDOW along AS (PARTITION BY word ORDER BY place)
         ),
-        sites AS (FROM runs QUALIFY (place - min(place) OVER (PARTITION BY word, run)) % 2 = 0),
-        contracted AS (
-            SELECT live.word, live.place, coalesce(earlier.rank, id) AS id
-            FROM live ANTI JOIN sites USING (word, place)
-            LEFT JOIN sites AS earlier ON earlier.word = live.word AND earlier.place + 1 = live.place
+        sites AS (
+            SELECT word, place, id, max(if(opens_run, number, 0)) OVER so_far AS run,
+                if(max(if(least, 0, number)) OVER so_far < run AND (number - run) % 2 = 0, rank, NULL) AS merged
+            FROM pairs WINDOW so_far AS (PARTITION BY word ORDER BY place ROWS UNBOUNDED PRECEDING)
         )
-        SELECT word, (row_number() OVER along - 1)::INT, id, lead(id, 1, -1) OVER along, rank IS NULL
-        FROM contracted LEFT JOIN best USING (word) WINDOW along AS (PARTITION BY word ORDER BY place)
+        SELECT word, place, coalesce(lag(merged) OVER along, id), lead(coalesce(merged, id), 1, -1) OVER along,
+            count(merged) OVER (along ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) = 0
+        FROM sites WINDOW along AS (PARTITION BY word ORDER BY place) QUALIFY merged IS NULL
     )
 )
-SELECT word, place, id FROM state WHERE finished
+SELECT word, (row_number() OVER (PARTITION BY word ORDER BY place) - 1)::INT, id FROM state WHERE finished
 """
 
 JOIN_TOKENS_IN_ORDER = """
@@ -118,23 +120,29 @@ def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
     return pa.table(list(np.array(pairs, np.int32).reshape(-1, 3).T), ["id", "next_id", "rank"])
 
 
+def _longest_tokens(ranks: Mapping[bytes, int]) -> np.ndarray:
+    """For every two bytes, the length of the longest token in which they adjoin, or 0."""
+    longest = np.zeros((256, 256), np.int32)
+    for pair, length in {pair: len(token) for token in sorted(ranks, key=len) for pair in pairwise(token)}.items():
+        longest[pair] = length
+    return longest
+
+
 def _encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     """A function for the tasks, from batches of texts to batches of their ids."""
     missing = [byte for byte in range(256) if bytes([byte]) not in ranks]
     if missing:
         raise ValueError(f"A byte-level vocabulary needs a token for every byte, and this lacks {missing[0]}")
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    adjoining = np.zeros((256, 256), bool)
-    for pair in {pair for token in ranks for pair in pairwise(token)}:
-        adjoining[pair] = True
+    longest = _longest_tokens(ranks)
     merges, classes = map(spark.sparkContext.broadcast, (merge_table(ranks), character_classes()))
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = partial(split_by_class, classes=classes.value)
         with _database(merges=merges.value) as database:
             for words, blocks in distinct_pre_tokens(batches, split, SHARED_BYTES):
-                parts, first_parts = _divide_long_words(words, adjoining)
-                ids, id_offsets = _encode_words(database, parts, byte_ids)
+                parts, first_parts = _divide_long_words(words, longest)
+                ids, id_offsets = _encode_words(database, parts, byte_ids, longest)
                 id_offsets = id_offsets[first_parts]
                 id_counts = np.diff(id_offsets)
                 for numbers, firsts in blocks:
@@ -166,24 +174,24 @@ def _database(**tables: pa.Table) -> Iterator[duckdb.DuckDBPyConnection]:
         yield database
 
 
-def _divide_long_words(words: pa.Array, adjoining: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _divide_long_words(words: pa.Array, longest: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut long words between bytes that adjoin in no token, which no merge can cross. Gives each word's first part."""
     data, offsets = flat(words)
     sizes = np.diff(offsets)
     inner = ranges(offsets[:-1][sizes > LONG_WORD_BYTES] + 1, sizes[sizes > LONG_WORD_BYTES] - 1)
-    cuts = np.sort(np.r_[offsets, inner[~adjoining[data[inner - 1], data[inner]]]])
+    cuts = np.sort(np.r_[offsets, inner[longest[data[inner - 1], data[inner]] == 0]])
     return as_texts(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _encode_words(
-    database: duckdb.DuckDBPyConnection, words: pa.Array, byte_ids: np.ndarray
+    database: duckdb.DuckDBPyConnection, words: pa.Array, byte_ids: np.ndarray, longest: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words end to end, and where each word starts among them."""
     data, offsets = flat(words)
     sizes = np.diff(offsets)
     is_long, portion = sizes > LONG_WORD_BYTES, offsets[:-1] // ROWS_PER_QUERY
     found = [np.empty((3, 0), np.int32)]
-    for query, suited in ((CONTRACT_LEFTMOST_PAIRS, ~is_long), (CONTRACT_PAIRS_LEFT_TO_RIGHT, is_long)):
+    for query, suited in ((CONTRACT_LEFTMOST_PAIRS, ~is_long), (CONTRACT_INDEPENDENT_PAIRS, is_long)):
         for number in np.unique(portion[suited]):
             chosen = np.flatnonzero(suited & (portion == number)).astype(np.int32)
             word, position = np.repeat(chosen, sizes[chosen]), ranges(offsets[chosen], sizes[chosen])
@@ -191,7 +199,8 @@ def _encode_words(
             next_ids = np.where(position + 1 < offsets[word + 1], np.roll(ids, -1), -1)
             place = (position - offsets[word]).astype(np.int32)
             database.register("letters", pa.table({"word": word, "place": place, "id": ids, "next_id": next_ids}))
-            found.append(np.array(list(database.execute(query).fetchnumpy().values())))
+            reach = longest[data[position[:-1]], data[position[1:]]].max(initial=1)
+            found.append(np.array(list(database.execute(query.format(reach=reach)).fetchnumpy().values())))
     word, place, ids = np.concatenate(found, axis=1)
     id_offsets = offsets_of(np.bincount(word, minlength=len(words)))
     in_order = np.empty_like(ids)

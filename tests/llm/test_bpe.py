@@ -40,6 +40,17 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, name):
     assert [bytes(row.decoded) for row in rows] == [(text or "").encode() for text in texts]
 
 
+@pytest.mark.parametrize("name", [queries.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
+def test_long_words_that_cannot_be_cut_get_the_ids_of_the_library(spark, name):
+    ranks, draw = read_ranks(vocabulary_file(name)), random.Random(3)
+    spelt = [token.decode() for token in ranks if token.isalpha() and token.islower()]
+    texts = ["".join(draw.choices(spelt, k=6000))]
+    for alphabet in ("ab", "aeo", "01", "-=", "-=_*.", " \n", "ÃÂ", "ое"):
+        texts += ["".join(draw.choice(alphabet) * draw.randint(1, run) for _ in range(300)) for run in (1, 4, 40)]
+    rows = in_order(bpe.encode(documents(spark, texts), ranks))
+    assert [row.token_ids for row in rows] == list(map(library_encoder(ranks), texts))
+
+
 def test_bytes_that_are_not_utf8_survive(spark):
     ranks = read_ranks(vocabulary_file(queries.RANKS_FILE))
     # Deliberately corrupted text.
