@@ -10,7 +10,7 @@ A list is a log of entries with these columns:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.llm.columns import unused_name, with_matching
+from linkshed.llm.columns import once, unused_name, with_matching
 from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.ordered import OrderedGroups, nearest
 from linkshed.toolkit.workspace import measured, stash
@@ -23,6 +23,7 @@ NEVER = 2**58
 CELL_STEP_BITS = 4
 # An optional scheme and user, the host, an optional port, and the path.
 ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*)"
+PARENT = ".."
 
 
 def judge_captures(
@@ -35,7 +36,7 @@ def judge_captures(
     nothing, and a capture without a time is judged by the entries that never end. Repeated rows are judged alike.
     An empty list keeps everything, and an empty table stays empty.
     """
-    intervals, *depths = measured(stash, _intervals(entries), "coalesce(max(labels), 1)", "coalesce(max(segments), 0)")
+    intervals, *depths = measured(stash, _intervals(entries), "collect_set(labels)", "collect_set(segments)")
     time = F.least(_micros(fetched_at, NEVER), F.lit(NEVER - 1))
     capture = F.struct(F.col(url).alias("url"), time.alias("time"))
     probes = _covering_patterns(captures.select(capture.alias("capture")).distinct(), *depths)
@@ -64,14 +65,23 @@ def host_labels(url: Column | str) -> Column:
 
 def path_segments(url: Column | str) -> Column:
     """The parts of a URL's path, without percent-encoding, and with ``.`` and ``..`` followed."""
-
-    def follow(path: Column, part: Column) -> Column:
-        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-        return F.when(part == "..", parent).when(part.isin("", "."), path).otherwise(F.array_append(path, part))
-
     written = F.regexp_extract(url, ADDRESS, 2)
     decoded = F.coalesce(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))), written)
-    return F.aggregate(F.split(decoded, "/"), F.array().cast("array<string>"), follow)
+    parts = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    return once(parts, lambda parts: F.when(F.array_contains(parts, PARENT), _follow_parents(parts)).otherwise(parts))
+
+
+def _follow_parents(parts: Column) -> Column:
+    """Each name enters a depth and each ``..`` leaves one. A name stays if it is the last step at its depth."""
+    placed = F.transform(parts, lambda part, place: F.struct(place.alias("place"), part.alias("part")))
+    names, parents = F.filter(placed, lambda s: s.part != PARENT), F.filter(placed, lambda s: s.part == PARENT)
+    entering = F.transform(names, lambda s, n: F.struct((2 * n - s.place + 1).alias("depth"), s.alias("step")))
+    leaving = F.transform(parents, lambda s, n: F.struct((s.place - 2 * n).alias("depth"), s.alias("step")))
+
+    def last_at_each_depth(steps: Column) -> Column:
+        return F.filter(steps, lambda step, n: ~F.get(steps, n + 1).depth.eqNullSafe(step.depth)).step.part
+
+    return F.array_remove(once(F.sort_array(F.concat(entering, leaving)), last_at_each_depth), PARENT)
 
 
 def _intervals(entries: DataFrame) -> DataFrame:
@@ -94,12 +104,16 @@ def _intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def _covering_patterns(captures: DataFrame, labels: int, segments: int) -> DataFrame:
-    """Each capture with every pattern that would cover it and is no deeper than the deepest on the list."""
+def _covering_patterns(captures: DataFrame, labels: list[int], segments: list[int]) -> DataFrame:
+    """Each capture with the patterns that would cover it, for the numbers of labels and segments that are listed."""
+
+    def fitting(depths: list[int], parts: str) -> Column:
+        return F.explode(F.filter(F.lit(sorted(depths)).cast("array<int>"), lambda depth: depth <= F.size(parts)))
+
     return (
         captures.withColumns({"host": host_labels("capture.url"), "path": path_segments("capture.url")})
-        .selectExpr("*", f"explode(sequence(1, greatest(1, least(size(host), {labels})))) AS labels")
-        .selectExpr("*", f"explode(sequence(0, greatest(0, least(size(path), {segments})))) AS segments")
+        .withColumn("labels", fitting(labels, "host"))
+        .withColumn("segments", fitting(segments, "path"))
         .withColumn("pattern", _pattern(F.expr("slice(host, -labels, labels)"), F.expr("slice(path, 1, segments)")))
         .select("capture", "pattern")
     )

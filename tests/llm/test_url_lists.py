@@ -1,9 +1,11 @@
 """All addresses and lists here are made up for the tests."""
 
+import posixpath
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
-from linkshed.llm.url_lists import ACTIONS, judge_captures, validity_intervals
+from linkshed.llm.url_lists import ACTIONS, judge_captures, path_segments, validity_intervals
 from tests.llm.corpus import in_order
 
 
@@ -44,6 +46,21 @@ def test_patterns_cover_whole_labels_and_segments_however_the_url_is_written(spa
     assert all(row.kept for row in judge(spark, captures, []))
 
 
+def test_dots_in_a_path_are_followed_as_in_a_file_system(spark):
+    paths = ["/".join(parts).format(*"abcdef") for parts in product(["{}", "..", ".", ""], repeat=6)]
+    urls = spark.createDataFrame(enumerate(f"http://a.test/{path}" for path in paths), "doc_id int, url string")
+    found = ["/" + "/".join(row.path) for row in in_order(urls.withColumn("path", path_segments("url")))]
+    assert found == [posixpath.normpath("/" + path.lstrip("/")) for path in paths]
+
+
+def test_very_deep_addresses_and_patterns_are_matched_whole(spark):
+    path, host = "a.test" + "/x" * 100_000, "x." * 100_000 + "test"
+    entries = [(path, "block", 0, None), (host, "block", 0, None), ("a.test/ads", "block", 0, None)]
+    blocked, kept = [f"{path}/y", f"www.{host}", path + "/.." * 100_000 + "/ads"], [f"{path}/..", host[2:]]
+    verdicts = [row.kept for row in judge(spark, [(url, 1) for url in blocked + kept], entries)]
+    assert verdicts == [False] * len(blocked) + [True] * len(kept)
+
+
 def test_verdicts_match_replaying_the_log(spark, tiny_groups):
     draw = random.Random(2)
     patterns = ["a.test", "a.test/x", "m.a.test", "m.a.test/x/y", "b.test"]
