@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.llm.columns import digest, once, text_of, unused_name, with_matching
+from linkshed.llm.columns import digest, last_not_above, once, text_of, unused_name, with_matching
 from linkshed.toolkit.joins import join_null_safe
 from linkshed.toolkit.workspace import stash
 
@@ -25,8 +25,7 @@ def remove_boilerplate(
     site, cleaned = unused_name(), unused_name()
 
     def clean(lines: Column) -> Column:
-        listed = F.array_intersect(F.transform(lines, _line_hash), F.coalesce(F.col(site).lines, F.array()))
-        kept = once(listed, lambda hashes: F.filter(lines, lambda line: ~F.array_contains(hashes, _line_hash(line))))
+        kept = _unlisted(lines, F.coalesce(F.col(site).lines, F.array()))
         return F.struct(kept.alias("kept"), F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("total"))
 
     kept, total = F.col(cleaned).kept, F.col(cleaned).total
@@ -61,5 +60,18 @@ def boilerplate_lines(
     )
 
 
+def _unlisted(lines: Column, listed: Column) -> Column:
+    """The lines whose hash is not ``listed``. A search keeps that fast even if a huge page is mostly boilerplate."""
+
+    def keep(hashes: Column, found: Column) -> Column:
+        return F.filter(lines, lambda _, n: ~F.get(found, last_not_above(found, hashes[n])).eqNullSafe(hashes[n]))
+
+    def sift(hashes: Column) -> Column:
+        found = F.sort_array(F.array_intersect(hashes, listed))
+        return once(found, lambda found: F.when(F.size(found) > 0, keep(hashes, found)).otherwise(lines))
+
+    return once(F.transform(lines, _line_hash), sift)
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(PADDING)))

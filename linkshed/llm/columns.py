@@ -34,6 +34,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def last_not_above(rising: Column, value: Column) -> Column:
+    """By binary search, the last index of the array ``rising`` whose entry is at most ``value``, or else 0."""
+
+    def advance(index: Column, bit: Column) -> Column:
+        further = index + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(rising, further) <= value, further).otherwise(index)
+
+    return F.aggregate(F.sequence(F.log2(F.size(rising) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterator[list]], source: Column, schema: str
 ) -> DataFrame:

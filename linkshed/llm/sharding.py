@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkshed.llm.columns import text_of
+from linkshed.llm.columns import last_not_above, text_of
 from linkshed.toolkit.ordered import number_rows
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import stash
@@ -48,9 +48,9 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     groups = stash(places.groupBy("group").agg(F.min("place").alias("place"), F.sum("size").alias("size")))
 
     count, total = places.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    starts = Outline(groups, count, total).shard_starts(shards)
-    located = tagged.join(places.select("tag", "place"), "tag").withColumn("shard", _last_not_above(starts, "place"))
-    slot = F.col("place") - F.lit(starts)[F.col("shard")]
+    starts = F.lit(Outline(groups, count, total).shard_starts(shards))
+    located = tagged.join(places.select("tag", "place", last_not_above(starts, F.col("place")).alias("shard")), "tag")
+    slot = F.col("place") - starts[F.col("shard")]
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return located.select(row.alias("row")).select("row.*")
 
@@ -154,13 +154,3 @@ class Outline:
     def _lay_out(self, blocks: list[Block]) -> None:
         self._blocks = sorted(blocks)
         self._borders = list(accumulate((block.size for block in self._blocks), initial=0))
-
-
-def _last_not_above(rising: list[int], value: str) -> Column:
-    """The last index of ``rising`` whose entry is at most ``value``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(len(rising).bit_length()))]
-
-    def advance(index: Column, step: Column) -> Column:
-        return F.when(F.get(F.lit(rising), index + step) <= F.col(value), index + step).otherwise(index)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

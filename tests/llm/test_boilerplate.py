@@ -25,6 +25,12 @@ def test_copies_do_not_make_their_own_text_boilerplate(spark):
     assert [row.text for row in in_order(remove_boilerplate(pages(spark, rows), "source"))] == [t for _, t in rows]
 
 
+def test_huge_pages_of_little_but_boilerplate_keep_their_own_lines(spark):
+    shared = "\n".join(f"entry {number}" for number in range(150_000))
+    rows = in_order(remove_boilerplate(pages(spark, [("a", f"{own}\n{shared}\n{own}") for own in "xyz"]), "source"))
+    assert [(row.text, row.n_lines_removed) for row in rows] == [(f"{own}\n{own}", 150_000) for own in "xyz"]
+
+
 def test_odd_rows_match_the_definition(spark, tmp_path):
     texts = [*ODD_TEXTS, *[f"{text}\nFooter " for text in ODD_TEXTS], prose(1, 30_000) + "\nFooter"]
     table = pages(spark, [(source, text) for source in (None, "", "a") for text in texts])
