@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.measures import hundredths_of_minutes
 from linkshed.operators.connections.visits import visit_journeys
 from linkshed.operators.spatial.zoning import Zoning
-from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, in_call_order, of_trips
-from linkshed.toolkit.pairs import MAX_PAIRED_ROWS
+from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, pairable_calls
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
 
@@ -66,8 +65,7 @@ def journey_totals(
     The first three can be added up over disjoint sets of trips.
     """
     columns = CALL_ORDER if rules.obeys_boarding_rules else TIMED_CALL_ORDER
-    stop_times, trips = of_trips(stop_times, trips, *by)
-    calls = in_call_order(stop_times.select("trip_id", *columns), limit=MAX_PAIRED_ROWS)
+    calls, trips = pairable_calls(stop_times.select("trip_id", *columns), trips, *by)
     calls = calls.map(lambda rows: rows.join(zoning.stops, "stop_id"))
 
     journeys = _unfold(_as_arrays(calls.packed(["zones"], trips), by, rules), by)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, pack_days, unpack_days
 from linkshed.functions.measures import not_below_zero, travel_minutes
 from linkshed.operators.timetable.service import named
-from linkshed.toolkit.ordered import OrderedGroups, nearest, nulls_last
+from linkshed.toolkit.ordered import OrderedGroups, group_limit, nearest, nulls_last
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.statistics import with_totals
-from linkshed.toolkit.workspace import checkpoint, stash
+from linkshed.toolkit.workspace import checkpoint, measured, stash
 
 # Sequence numbers repeat in real feeds, so every other column breaks ties.
 TIMED_CALL_ORDER = ("stop_sequence", "arrival_time_secs", "stop_id", "departure_time_secs")
@@ -44,6 +44,20 @@ def of_trips(calls: DataFrame, trips: DataFrame, *carry: str) -> tuple[DataFrame
     return calls.join(trips, "trip_id", "left_semi"), trips
 
 
+def pairable_calls(calls: DataFrame, trips: DataFrame, *carry: str) -> tuple[OrderedGroups, DataFrame]:
+    """Like :func:`of_trips`, with the calls in order, and those of trips too long to pair in one task set aside.
+
+    The trips are measured in the job that stores them. Calls are counted before that join, so none of them moves.
+    """
+    sizes = calls.groupBy("trip_id").agg(F.count("*").alias("_calls"))
+    trips, longest = measured(stash, trips.select("trip_id", *carry).join(sizes, "trip_id"), "coalesce(max(_calls), 0)")
+    limit = min(MAX_PAIRED_ROWS, group_limit(calls))
+    fits = F.col("_calls") <= limit
+    ordinary, oversized = (calls.join(trips.where(wanted), "trip_id", "left_semi") for wanted in (fits, ~fits))
+    order = tuple(column for column in CALL_ORDER if column in calls.columns)
+    return OrderedGroups(("trip_id",), order, ordinary, oversized if longest > limit else None), trips.drop("_calls")
+
+
 def by_trip(calls: DataFrame, trips: DataFrame, *carry: str) -> DataFrame:
     """The ``calls`` of the given trips with the ``carry`` columns of each, joined by the trips' real size."""
     return calls.join(stash(trips.select("trip_id", *carry)), "trip_id")
@@ -85,14 +99,15 @@ def stop_pairs(
     route while each trip is still one row.
     """
     routes = named(trips).withColumn("day_pattern", pack_days())
-    stop_times, routes = of_trips(stop_times, routes, "route_short_name", "route_type", "day_pattern")
     calls, details = stop_times.select(*CALL_COLUMNS), []
+    calls, routes = pairable_calls(calls, routes, "route_short_name", "route_type", "day_pattern")
     if stop_details is not None:
-        calls, details = calls.join(stop_details, "stop_id", "left"), stop_details.drop("stop_id").columns
+        calls = calls.map(lambda rows: rows.join(stop_details, "stop_id", "left"))
+        details = stop_details.drop("stop_id").columns
     fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES, *details]
     minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
     return (
-        ordered_pairs(in_call_order(calls, stop_times, MAX_PAIRED_ROWS), fields, routes, arrange)
+        ordered_pairs(calls, fields, routes, arrange)
         .withColumns({"travel_time": minutes, **unpack_days("day_pattern")})
         .withColumns(day_type_flags())
         .selectExpr(

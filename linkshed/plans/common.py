@@ -1,5 +1,6 @@
 """Inputs and outputs that many plans share."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,15 @@ from linkshed.sources.tables import Tables
 from linkshed.toolkit.workspace import new_folder
 
 
-def scheduled_trips(tables: Tables, as_of: date) -> DataFrame:
+def scheduled_trips(tables: Tables | Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """The trips whose service is valid in the coming week, with its day flags."""
     return service.active_trips(tables["trips"], service.active_services(tables["calendar"], as_of))
 
 
 def week_trips(tables: Tables, as_of: date) -> DataFrame:
     """The :func:`scheduled_trips` that have a known route, with its name and type."""
-    return service.route_trips(scheduled_trips(tables, as_of), tables["routes"])
+    opened = tables.open_all(("calendar", "trips", "routes"))
+    return service.route_trips(scheduled_trips(opened, as_of), opened["routes"])
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

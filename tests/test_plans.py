@@ -5,7 +5,7 @@ import re
 import pytest
 
 from linkshed.catalog import catalog
-from linkshed.operators.timetable.calls import CALL_COLUMNS
+from linkshed.operators.timetable.calls import CALL_COLUMNS, pairable_calls
 from tests.support.ahead import running_ahead
 from tests.support.tables import LAYOUTS, write_tables
 
@@ -65,6 +65,16 @@ def test_unwanted_calls_are_dropped_before_trips_are_shuffled_and_packed(spark,
     assert plan.index("collect_list") < plan.index("RepartitionByExpression [trip_id") < plan.index("Join LeftSemi")
 
 
+def test_only_wanted_trips_are_set_aside_as_too_long(tiny_group_session):
+    rows = [(trip, number) for trip, size in {"short": 6, "long": 7, "unwanted": 9}.items() for number in range(size)]
+    calls = tiny_group_session.createDataFrame(rows, "trip_id string, stop_sequence int")
+    trips = calls.select("trip_id").distinct()
+    groups, _ = pairable_calls(calls, trips.where("trip_id != 'unwanted'"))
+    assert (groups.ordinary.count(), groups.oversized.count()) == (6, 7)
+    assert pairable_calls(calls, trips.where("trip_id = 'short'"))[0].oversized is None
+    assert pairable_calls(calls, trips.limit(0))[0].rows().isEmpty()
+
+
 def test_the_hub_filter_and_the_needed_columns_reach_the_scan(plan_of):
     plan = plan_of("direct_connections")
     assert "EqualTo(to_locality,Orvane City)" in plan and "EqualTo(weekday,1)" in plan
