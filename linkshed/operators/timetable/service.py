@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, full_coverage_flags, pack_days, service_week
 from linkshed.toolkit.joins import look_up
+from linkshed.toolkit.workspace import stash
 
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
 
@@ -113,8 +114,9 @@ def service_by_date(dates: DataFrame, trips: DataFrame) -> DataFrame:
 
     Trips are counted per service first, so they are never multiplied by dates. What follows sees one row per date.
     """
-    running = (
-        dates.join(trips.groupBy("service_id").count(), "service_id")
+    # Spark takes the dates for as small as the calendar they come from, so it must not be left to broadcast them.
+    running = stash(
+        dates.join(trips.groupBy("service_id").count().hint("merge"), "service_id")
         .groupBy("service_date")
         .agg(F.count("*").alias("service_count"), F.sum("count").alias("trip_count"))
     )
