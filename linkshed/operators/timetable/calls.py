@@ -10,6 +10,7 @@ from linkshed.functions.measures import not_below_zero, travel_minutes
 from linkshed.operators.timetable.service import named
 from linkshed.toolkit.ordered import OrderedGroups, group_limit, nearest, nulls_last
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.toolkit.sizing import row_count
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, measured, stash
 
@@ -195,16 +196,24 @@ def span_columns() -> list[Column]:
 
 
 def trip_spans(stop_times: DataFrame) -> DataFrame:
-    """Each trip's number of distinct sequence numbers, end stops and duration. Also works on a stream.
+    """Each trip's number of distinct sequence numbers, end stops and duration.
 
-    A stream cannot count distinct values, so the first sighting of each sequence number becomes a row of
-    its own that a plain count can take.
+    Sequence numbers are counted as bits in words of 64, so the count needs no pass of its own over the calls.
     """
-    calls = stop_times.select("trip_id", sortable_call().alias("call"))
-    sequences = stop_times.select("trip_id", "stop_sequence").dropDuplicates()
-    return (
-        calls.unionByName(sequences, allowMissingColumns=True)
-        .groupBy("trip_id")
-        .agg(F.count("stop_sequence").alias("call_count"), *end_calls(F.col("call")))
-        .select("trip_id", "call_count", *span_columns())
-    )
+
+    def spans(calls: DataFrame) -> DataFrame:
+        return (
+            calls.select("trip_id", "stop_sequence", sortable_call().alias("call"))
+            .groupBy("trip_id", F.shiftright("stop_sequence", 6))
+            .agg(F.expr("bit_or(shiftleft(1L, stop_sequence & 63)) AS seen"), *end_calls(F.col("call")))
+            .groupBy("trip_id")
+            .agg(
+                F.expr("coalesce(sum(bit_count(seen)), 0) AS call_count"),
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+            )
+            .select("trip_id", "call_count", *span_columns())
+        )
+
+    trips = in_call_order(stop_times.select("trip_id", *TIMED_CALL_ORDER))
+    return trips.bounded(row_count(stop_times)).map(spans).rows()

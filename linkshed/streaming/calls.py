@@ -17,7 +17,7 @@ from linkshed.sources.buckets import BUCKET, BUCKETS, Buckets, recorded_count
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
 from linkshed.sources.tables import Tables
-from linkshed.streaming.runner import keep_current, run_batches, stream_table
+from linkshed.streaming.runner import keep_current, keep_recomputed, run_batches, stream_table
 from linkshed.toolkit.files import find, read_folders, replace_table
 from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import run_together, stash
@@ -44,10 +44,12 @@ def stream_trip_spans(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    buckets: int = STORAGE_BUCKETS,
 ) -> DataFrame:
     """Keep each trip's end stops and duration current. A late call revises its trip."""
-    spans = trip_spans(stream_table(Tables(spark, data_dir), "stop_times", files_per_batch))
-    return keep_current(spans, ["trip_id"], output_folder(spark, output_dir, "stream_trip_spans"), every_seconds)
+    calls = stream_table(Tables(spark, data_dir), "stop_times", files_per_batch).select("trip_id", *TIMED_CALL_ORDER)
+    folder = output_folder(spark, output_dir, "stream_trip_spans")
+    return keep_recomputed(calls, trip_spans, ["trip_id"], folder, buckets, every_seconds)
 
 
 def stream_transit_summary(

@@ -1,16 +1,22 @@
 """Reading a table as a stream, and running a stream into stored results."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from linkshed.sources.buckets import BUCKET, BUCKETS, Buckets, recorded_count
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import typed
 from linkshed.sources.tables import Tables
-from linkshed.toolkit.files import literal_pattern
-from linkshed.toolkit.workspace import discarding_stashes
+from linkshed.toolkit.files import find, literal_pattern, read_folders, replace_table
+from linkshed.toolkit.joins import join_null_safe
+from linkshed.toolkit.workspace import discarding_stashes, stash
 
 BATCH_BYTES_PER_CORE = 256 * 1024**2
+# A partition of compressed input holds more rows than one task should sort.
+SORTS_PER_PARTITION = 8
 
 
 def stream_table(tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,3 +57,44 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, every_s
 
     run_batches(aggregate, upsert, folder, every_seconds)
     return table.read()
+
+
+def keep_recomputed(
+    rows: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    folder: str,
+    buckets: int,
+    every_seconds: int | None = None,
+) -> DataFrame:
+    """Keep the keyed table ``result`` equal to an ``aggregate`` by ``keys`` of all rows so far, and return it.
+
+    This suits aggregates that must remember every row. The rows are kept as Parquet instead of in Spark's state store,
+    and a batch aggregates again only the keys that it touches. The ``buckets`` of the first start stay in force.
+    """
+    spark = rows.sparkSession
+    by_key = Buckets(tuple(keys), recorded_count(spark, folder) or buckets)
+    stored = f"{folder}/{BUCKETS}={by_key.count}/rows"
+    table = KeyedTable(spark, f"{folder}/result", keys, aggregate(read_folders(spark, [], rows.schema)).schema)
+
+    def update(arrivals: DataFrame, batch: int) -> None:
+        touched = replace_table(_by_bucket(arrivals, by_key), f"{stored}/{batch}", BUCKET).drop(BUCKET)
+        found = find(spark, stored, f"*/{by_key.holding(touched)}") if batch else []
+        if earlier := [path for path in found if int(path.split("/")[-2]) < batch]:
+            seen, wanted = read_folders(spark, earlier, arrivals.schema), touched.select(*keys).distinct()
+            touched = touched.unionByName(stash(join_null_safe(seen, wanted, keys, "left_semi")))
+        table.upsert(batch, aggregate(touched))
+
+    run_batches(rows, update, folder, every_seconds)
+    return table.read()
+
+
+def _by_bucket(arrivals: DataFrame, buckets: Buckets) -> DataFrame:
+    """Add ``bucket``, and give each bucket tasks of its own: the more, the larger the batch is."""
+    shares = max(math.ceil(arrivals.rdd.getNumPartitions() * SORTS_PER_PARTITION / buckets.count), 1)
+    return (
+        arrivals.withColumns({BUCKET: buckets.number(), "_share": F.spark_partition_id() % shares})
+        .repartitionById(buckets.count * shares, F.col(BUCKET) * shares + F.col("_share"))
+        .drop("_share")
+        .sortWithinPartitions(BUCKET, *buckets.keys)
+    )

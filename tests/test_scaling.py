@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from linkshed.catalog import catalog
+from linkshed.operators.timetable.calls import trip_spans
+from linkshed.sources.tables import Tables
+from linkshed.toolkit.sizing import TASK_ROWS_SETTING
 from tests.support.compare import assert_matches_definition
+from tests.support.tables import write_tables
 
 QUERIES = catalog()
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -40,3 +44,25 @@ def test_the_dates_of_all_services_are_never_broadcast(spark, messy_dir, saved_p
     plans = "".join([*saved_plans, plan_of(result)])
     assert "BroadcastHashJoin [service_id" not in plans and plans.count("SortMergeJoin [service_id") == 1
     assert_matches_definition(result, "service_by_date", messy_dir)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which small tables count as too large to broadcast or to give to one task."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set(TASK_ROWS_SETTING, "40")
+    return session
+
+
+@pytest.mark.parametrize("name", ["stream_trip_spans"])
+def test_call_streams_keep_no_calls_in_the_state_store(small_tasks, messy_dir, tmp_path, name):
+    assert_matches_definition(QUERIES[name](small_tasks, messy_dir, str(tmp_path), buckets=4), name, messy_dir)
+    assert (tmp_path / "progress/commits").exists() and not (tmp_path / "progress/state").exists()
+
+
+def test_sequence_numbers_count_once_whatever_their_size_or_sign(either_session, tmp_path):
+    numbers = [-(2**31), -65, -64, -1, 0, 1, 63, 64, 65, 128, 2**31 - 1]
+    folder = write_tables(tmp_path, stop_times=[("t", f"s{number}", number) for number in numbers * 2])
+    (span,) = trip_spans(Tables(either_session, folder)["stop_times"]).collect()
+    assert span[:4] == ("t", len(numbers), f"s{numbers[0]}", f"s{numbers[-1]}")
