@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAY_TYPES, WEEKDAYS, WEEKEND_DAYS, day_count
@@ -13,6 +13,7 @@ from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import prefixed
 from linkshed.toolkit.ordered import nearest
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
+from linkshed.toolkit.sizing import in_bounded_tasks, row_count
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Sketches have 2 ** 12 registers, for a standard error of about 1.6 percent.
@@ -23,7 +24,14 @@ def departures(timetable: DataFrame, *keep: str) -> DataFrame:
     """The distinct timed departures (stop, trip and second) that passengers may board. Also works on a stream."""
     identity = ["stop_id", "trip_id", "departure_time_secs"]
     boardable = F.isnotnull("stop_id") & F.isnotnull("departure_time_secs") & allows(F.col("pickup_type"))
-    return timetable.where(boardable).select(*identity, *keep).dropDuplicates()
+    calls = timetable.where(boardable).select(*identity, *keep)
+    size = row_count(timetable)
+    return in_bounded_tasks(calls, size, "stop_id", "departure_time_secs").dropDuplicates()
+
+
+def departure_hour() -> Column:
+    """The hour of the service day in which a call departs. It may pass 23."""
+    return F.expr("int(departure_time_secs div 3600) AS departure_hour")
 
 
 def hourly_departures(timetable: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def hourly_departures(timetable: DataFrame) -> DataFrame:
     counted = timetable.withColumns({"weekdays": day_count(WEEKDAYS), "weekend_days": day_count(WEEKEND_DAYS)})
     return (
         departures(counted, "weekdays", "weekend_days")
-        .groupBy("stop_id", F.expr("int(departure_time_secs div 3600) AS departure_hour"))
+        .groupBy("stop_id", departure_hour())
         .agg(F.sum("weekdays").alias("weekday_departures"), F.sum("weekend_days").alias("weekend_departures"))
     )
 

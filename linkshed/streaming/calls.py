@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkshed.defaults import AS_OF, STORAGE_BUCKETS
+from linkshed.functions.days import pack_days, unpack_days
 from linkshed.operators.connections import rollup
 from linkshed.operators.connections.journeys import ADDITIVE_TOTALS
 from linkshed.operators.connections.rollup import CODES
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, trip_spans, trip_stop_times
-from linkshed.operators.timetable.performance import hourly_departures
+from linkshed.operators.timetable.performance import departure_hour, hourly_departures
 from linkshed.plans.common import output_folder, week_trips
 from linkshed.sources.buckets import BUCKET, BUCKETS, Buckets, recorded_count
 from linkshed.sources.keyed_table import KeyedTable
 from linkshed.sources.schemas import SUMMARY_SCHEMA
 from linkshed.sources.tables import Tables
-from linkshed.streaming.runner import keep_current, keep_recomputed, run_batches, stream_table
+from linkshed.streaming.runner import keep_recomputed, run_batches, stream_table
 from linkshed.toolkit.files import find, read_folders, replace_table
 from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.workspace import run_together, stash
@@ -30,12 +31,21 @@ def stream_stop_departures(
     as_of: date = AS_OF,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    buckets: int = STORAGE_BUCKETS,
 ) -> DataFrame:
     """Keep the week's departures per stop and hour current. A call that is delivered twice counts once."""
     tables = Tables(spark, data_dir)
     timetable = trip_stop_times(stream_table(tables, "stop_times", files_per_batch), week_trips(tables, as_of))
     folder = output_folder(spark, output_dir, "stream_stop_departures")
-    return keep_current(hourly_departures(timetable), ["stop_id", "departure_hour"], folder, every_seconds)
+    keys = ["stop_id", "departure_hour"]
+    calls = timetable.select(
+        "stop_id", departure_hour(), "trip_id", "departure_time_secs", "pickup_type", pack_days().alias("day_pattern")
+    )
+
+    def count(stored: DataFrame) -> DataFrame:
+        return hourly_departures(stored.withColumns(unpack_days("day_pattern")))
+
+    return keep_recomputed(calls.dropna(subset=keys), count, keys, folder, buckets, every_seconds)
 
 
 def stream_trip_spans(

@@ -55,7 +55,7 @@ def small_tasks(spark):
     return session
 
 
-@pytest.mark.parametrize("name", ["stream_trip_spans"])
+@pytest.mark.parametrize("name", ["stream_trip_spans", "stream_stop_departures"])
 def test_call_streams_keep_no_calls_in_the_state_store(small_tasks, messy_dir, tmp_path, name):
     assert_matches_definition(QUERIES[name](small_tasks, messy_dir, str(tmp_path), buckets=4), name, messy_dir)
     assert (tmp_path / "progress/commits").exists() and not (tmp_path / "progress/state").exists()
