@@ -13,13 +13,14 @@ class Graph:
     """Edges (``src``, ``dst`` and attributes) laid out once for many steps. Use it as a context manager.
 
     A large graph is partitioned by sender and cached, so a step shuffles only node state and pre-aggregated
-    messages. A sender with too many edges is salted into shards. Every node also has an edge to itself,
+    messages. A sender with too many edges is salted into shards. Each of ``nodes`` also has an edge to itself,
     marked ``own``, so a step reads the state only once and steps can be chained without the plan doubling.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame) -> None:
-        loops = nodes.selectExpr("node AS src", "node AS dst", "true AS own")
-        edges = edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
+    def __init__(self, nodes: DataFrame | None, edges: DataFrame) -> None:
+        if nodes is not None:
+            loops = nodes.selectExpr("node AS src", "node AS dst", "true AS own")
+            edges = edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
         self._edges, count = measured(stash, edges, "count(*)")
         self._crowded, self._sender = None, ["src"]
         if count > group_limit(edges):

@@ -4,9 +4,14 @@ A ride leads from a call to a later call of the same trip that arrives no earlie
 Rides are never listed; running minima along each trip stand in for them.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkshed.graphs.messages import Graph
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, in_call_order, of_trips
 from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import join_null_safe
@@ -40,8 +45,9 @@ def earliest_arrival(stop_times: DataFrame, trips: DataFrame, start_stop: str, s
     calls = _calls_between(stop_times, trips, start_secs)
     start = F.lit(0).alias("origin"), F.lit(start_stop).alias("stop_id"), F.lit(start_secs).alias("secs")
     reached, improved = _improve(None, stop_times.sparkSession.range(1, numPartitions=1).select(*start))
-    while improved:
-        reached, improved = _improve(reached, _ride_once(calls, reached))
+    with _riding(calls) as ride_once:
+        while improved:
+            reached, improved = _improve(reached, ride_once(reached))
     return reached.selectExpr("stop_id", "secs AS arrival_secs")
 
 
@@ -59,12 +65,13 @@ def journey_times(
     walks = stash(walks.join(served, "to_stop_id", "left_semi"))
     ready, improved = _improve(None, places.selectExpr("place AS origin", "stop_id", f"{start_secs:d} AS secs"))
     alighted, rides = ready.limit(0), 0
-    while improved:
-        rides += 1
-        alighted, _ = _improve(alighted, _ride_once(calls, ready), rides)
-        sooner = alighted.where(IMPROVED).select("origin", "stop_id", "secs")
-        walked = sooner.join(walks, "stop_id").selectExpr("origin", "to_stop_id", "secs + walk_secs")
-        ready, improved = _improve(ready, sooner.union(walked).where(F.col("secs") <= start_secs + budget_secs))
+    with _riding(calls) as ride_once:
+        while improved:
+            rides += 1
+            alighted, _ = _improve(alighted, ride_once(ready), rides)
+            sooner = alighted.where(IMPROVED).select("origin", "stop_id", "secs")
+            walked = sooner.join(walks, "stop_id").selectExpr("origin", "to_stop_id", "secs + walk_secs")
+            ready, improved = _improve(ready, sooner.union(walked).where(F.col("secs") <= start_secs + budget_secs))
     return (
         alighted.join(places, "stop_id")
         .where("origin != place")
@@ -87,23 +94,43 @@ def _improve(known: DataFrame | None, found: DataFrame, rides: int = 0) -> tuple
     return measured(checkpoint, best, f"count_if({IMPROVED})")
 
 
-def _ride_once(calls: OrderedGroups, ready: DataFrame) -> DataFrame:
+@contextmanager
+def _riding(calls: OrderedGroups) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lay the calls out by stop and by trip, and yield :func:`_ride_once` on them. A step then moves no calls."""
+    arrivals = calls.rows().selectExpr("trip_id AS src", "stop_id AS dst", "position", "arrives").dropna()
+    with ExitStack() as graphs:
+
+        def by_stop(rows: DataFrame) -> Graph:
+            departures = rows.selectExpr("stop_id AS src", "trip_id AS dst", "position", "departs").dropna()
+            return graphs.enter_context(Graph(None, departures))
+
+        leaving = [by_stop(rows) for rows in (calls.ordinary, calls.oversized) if rows is not None]
+        yield partial(_ride_once, leaving, graphs.enter_context(Graph(None, arrivals)))
+
+
+def _ride_once(departures: list[Graph], arrivals: Graph, ready: DataFrame) -> DataFrame:
     """The earliest ``secs`` at each stop by a departure that has just come within reach of an ``origin``.
 
+    ``departures`` are those of the ordinary trips, then those of the oversized ones if there are any.
     Boarding a trip further along only helps if its clock has run backwards, so nearly every trip is followed once.
     """
-
-    def board(rows: DataFrame) -> DataFrame:
-        within_reach = rows.join(ready.where(IMPROVED), "stop_id").where("departs >= secs")
-        return within_reach.where("(departs >= was) IS NOT TRUE").select("origin", "trip_id", "position", "departs")
-
-    boardings = calls.map(board).regroup(["trip_id", "origin"], ["position"]).before(sooner=least("departs")).rows()
+    waiting = ready.where(IMPROVED).selectExpr("origin", "stop_id AS node", "secs", "was")
+
+    def board(leaving: Graph) -> DataFrame:
+        within_reach = leaving.send(waiting).where("departs >= secs AND (departs >= was) IS NOT TRUE")
+        return within_reach.selectExpr("origin", "node AS trip_id", "position", "departs")
+
+    boardings = OrderedGroups(("trip_id", "origin"), ("position",), *map(board, departures))
+    aboard = (
+        boardings.before(sooner=least("departs"))
+        .rows()
+        .where("(departs >= sooner) IS NOT TRUE")
+        .selectExpr("origin", "trip_id AS node", "position AS boarded_at", "departs AS boarded")
+    )
     return (
-        boardings.where("(departs >= sooner) IS NOT TRUE")
-        .selectExpr("origin", "trip_id", "position AS boarded_at", "departs AS boarded")
-        .join(calls.rows(), "trip_id")
+        arrivals.send(aboard)
         .where("position > boarded_at AND arrives >= boarded")
-        .groupBy("origin", "stop_id")
+        .groupBy("origin", F.col("node").alias("stop_id"))
         .agg(F.min("arrives").alias("secs"))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from linkshed.catalog import catalog
 from linkshed.operators.timetable.calls import trip_spans
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from linkshed.toolkit.sizing import TASK_ROWS_SETTING
 from tests.support.compare import assert_matches_definition
 from tests.support.tables import write_tables
@@ -66,3 +67,10 @@ def test_sequence_numbers_count_once_whatever_their_size_or_sign(either_session,
     folder = write_tables(tmp_path, stop_times=[("t", f"s{number}", number) for number in numbers * 2])
     (span,) = trip_spans(Tables(either_session, folder)["stop_times"]).collect()
     assert span[:4] == ("t", len(numbers), f"s{numbers[0]}", f"s{numbers[-1]}")
+
+
+def test_a_step_of_the_search_reads_the_calls_as_they_were_laid_out(small_tasks, messy_dir, saved_plans):
+    small_tasks.conf.set(GROUP_LIMIT_SETTING, "30")
+    result = QUERIES["earliest_arrival"](small_tasks, messy_dir)
+    assert "InMemoryRelation" in saved_plans[-1]
+    assert_matches_definition(result, "earliest_arrival", messy_dir)
