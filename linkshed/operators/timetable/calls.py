@@ -10,7 +10,7 @@ from linkshed.functions.measures import not_below_zero, travel_minutes
 from linkshed.operators.timetable.service import named
 from linkshed.toolkit.ordered import OrderedGroups, group_limit, nearest, nulls_last
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
-from linkshed.toolkit.sizing import row_count
+from linkshed.toolkit.sizing import KeyLoad, row_count
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, measured, stash
 
@@ -32,7 +32,7 @@ def trip_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     Spark sizes a join as the product of its sides, so it would take the week's trips for larger than the calls.
     Stored, they have a real size, and are broadcast only if that is within the session's threshold.
     """
-    return stop_times.select(*CALL_COLUMNS).join(stash(trips), "trip_id")
+    return KeyLoad.of(stop_times, "trip_id").join(stop_times.select(*CALL_COLUMNS), stash(trips))
 
 
 def of_trips(calls: DataFrame, trips: DataFrame, *carry: str) -> tuple[DataFrame, DataFrame]:

@@ -20,12 +20,15 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCH_PRECISION = 12
 
 
-def departures(timetable: DataFrame, *keep: str) -> DataFrame:
-    """The distinct timed departures (stop, trip and second) that passengers may board. Also works on a stream."""
+def departures(timetable: DataFrame, *keep: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """The distinct timed departures (stop, trip and second) that passengers may board. Also works on a stream.
+
+    ``sized_by`` names a table that is cheaper to count and at least as large, such as the calls before any join.
+    """
     identity = ["stop_id", "trip_id", "departure_time_secs"]
     boardable = F.isnotnull("stop_id") & F.isnotnull("departure_time_secs") & allows(F.col("pickup_type"))
     calls = timetable.where(boardable).select(*identity, *keep)
-    size = row_count(timetable)
+    size = row_count(timetable if sized_by is None else sized_by)
     return in_bounded_tasks(calls, size, "stop_id", "departure_time_secs").dropDuplicates()
 
 
@@ -44,16 +47,20 @@ def hourly_departures(timetable: DataFrame) -> DataFrame:
     )
 
 
-def stop_headways(timetable: DataFrame) -> DataFrame:
+def stop_headways(timetable: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Per stop, for one day's timetable: span of service, gaps between departures and a random arrival's wait.
 
     Departures are first counted per second, so the clock bounds the rows that even the busiest stop sorts.
+    ``sized_by`` is as in :func:`departures`.
     """
     step = "secs - lag(secs) OVER (PARTITION BY stop_id ORDER BY secs)"
-    return (
-        departures(timetable)
+    seconds = (
+        departures(timetable, sized_by=sized_by)
         .groupBy("stop_id", F.col("departure_time_secs").alias("secs"))
         .agg(F.count("*").alias("together"))
+    )
+    return (
+        in_bounded_tasks(seconds, row_count(timetable if sized_by is None else sized_by), "stop_id")
         .withColumn("step", F.expr(step))
         # The first departure of a second follows a real gap; the others follow gaps of 0.
         .selectExpr("stop_id", "secs", "stack(2, step, 1L, 0, together - 1) AS (gap, times)")

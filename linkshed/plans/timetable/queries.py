@@ -88,7 +88,7 @@ def stop_headways(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day:
     """Each stop's span of service, gaps between departures and expected wait on one day."""
     tables = Tables(spark, data_dir)
     trips = service.running_on(week_trips(tables, as_of), day).select("trip_id")
-    return performance.stop_headways(calls.trip_stop_times(tables["stop_times"], trips))
+    return performance.stop_headways(calls.trip_stop_times(tables["stop_times"], trips), tables["stop_times"])
 
 
 def segment_speeds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

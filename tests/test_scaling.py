@@ -1,5 +1,7 @@
 """Large inputs must not pile up on the driver or in one task, nor be shuffled over and over."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -7,8 +9,8 @@ from linkshed.catalog import catalog
 from linkshed.operators.timetable.calls import trip_spans
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
-from linkshed.toolkit.sizing import TASK_ROWS_SETTING
-from tests.support.compare import assert_matches_definition
+from linkshed.toolkit.sizing import TASK_ROWS_SETTING, KeyLoad
+from tests.support.compare import assert_matches_definition, assert_same_rows
 from tests.support.tables import write_tables
 
 QUERIES = catalog()
@@ -74,3 +76,20 @@ def test_a_step_of_the_search_reads_the_calls_as_they_were_laid_out(small_tasks,
     result = QUERIES["earliest_arrival"](small_tasks, messy_dir)
     assert "InMemoryRelation" in saved_plans[-1]
     assert_matches_definition(result, "earliest_arrival", messy_dir)
+
+
+def test_headways_take_more_tasks_for_more_calls(small_tasks, messy_dir):
+    result = QUERIES["stop_headways"](small_tasks, messy_dir)
+    tasks = re.findall(r"Exchange hashpartitioning\(stop_id.*, (\d+)\), REPARTITION_BY_NUM", plan_of(result))
+    assert len(tasks) == 2 and 40 * min(map(int, tasks)) >= Tables(small_tasks, messy_dir)["stop_times"].count()
+    assert_matches_definition(result, "stop_headways", messy_dir)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_crowded_key_is_shared_out_and_joins_like_any_other(small_tasks, how):
+    keys = ["hub"] * 300 + [None] * 60 + ["quiet", "unknown"]
+    rows = small_tasks.createDataFrame(list(enumerate(keys)), "number int, key string")
+    details = small_tasks.createDataFrame([("hub", 1), ("quiet", 2), ("quiet", 3), (None, 4)], "key string, detail int")
+    joined = KeyLoad.of(rows, "key").join(rows, details, how)
+    assert_same_rows(joined, rows.join(details, "key", how))
+    assert joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 150").isEmpty()
