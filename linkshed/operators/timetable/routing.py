@@ -7,19 +7,22 @@ Rides are never listed; running minima along each trip stand in for them.
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.graphs.messages import Graph
+from linkshed.operators.timetable.best_times import IMPROVED, BestTimes
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, in_call_order, of_trips
 from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import join_null_safe
 from linkshed.toolkit.ordered import OrderedGroups, greatest, least
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
-from linkshed.toolkit.workspace import checkpoint, measured, stash
+from linkshed.toolkit.workspace import PARTITIONS_SETTING, checkpoint, measured, stash
 
-IMPROVED = "(secs >= was) IS NOT TRUE"
+# Each stop is reached from many origins, so a partition of the best times covers few stops.
+STOPS_PER_PARTITION = 2000
 # The rides of the earliest row, and the fewest of a tie. As one number, that can be aggregated without sorting.
 FEWEST_RIDES = "int(min(shiftleft(bigint(secs), 32) + rides) % 4294967296) AS rides"
 
@@ -63,17 +66,20 @@ def journey_times(
     calls = _calls_between(stop_times, trips, start_secs, start_secs + budget_secs)
     served = calls.rows().selectExpr("stop_id AS to_stop_id")
     walks = stash(walks.join(served, "to_stop_id", "left_semi"))
-    ready, improved = _improve(None, places.selectExpr("place AS origin", "stop_id", f"{start_secs:d} AS secs"))
-    alighted, rides = ready.limit(0), 0
-    with _riding(calls) as ride_once:
-        while improved:
-            rides += 1
-            alighted, _ = _improve(alighted, ride_once(ready), rides)
-            sooner = alighted.where(IMPROVED).select("origin", "stop_id", "secs")
+    partitions = min(places.count() // STOPS_PER_PARTITION + 2, int(places.sparkSession.conf.get(PARTITIONS_SETTING)))
+    starts = places.selectExpr("place AS origin", "stop_id", f"{start_secs:d} AS secs").distinct()
+    with _riding(calls) as ride_once, BestTimes(partitions) as alighted, BestTimes(partitions) as ready:
+        waiting, _ = ready.improve(starts)
+        for rides in count(1):
+            sooner = alighted.improve(ride_once(waiting), rides)[0].select("origin", "stop_id", "secs")
             walked = sooner.join(walks, "stop_id").selectExpr("origin", "to_stop_id", "secs + walk_secs")
-            ready, improved = _improve(ready, sooner.union(walked).where(F.col("secs") <= start_secs + budget_secs))
+            in_time = sooner.union(walked).where(F.col("secs") <= start_secs + budget_secs)
+            waiting, improved = ready.improve(in_time.groupBy("origin", "stop_id").agg(F.min("secs").alias("secs")))
+            if not improved:
+                break
     return (
-        alighted.join(places, "stop_id")
+        alighted.history()
+        .join(places, "stop_id")
         .where("origin != place")
         .groupBy("origin", "place")
         .agg(F.expr(f"min(secs) - {start_secs:d} AS travel_secs"), F.expr(FEWEST_RIDES))
@@ -86,11 +92,11 @@ def _calls_between(stop_times: DataFrame, trips: DataFrame, first: int, last: in
     return _ride_calls(stop_times, trips).map(lambda rows: stash(rows.where(within).withColumn("arrives", arrives)))
 
 
-def _improve(known: DataFrame | None, found: DataFrame, rides: int = 0) -> tuple[DataFrame, int]:
-    """Per ``origin`` and stop, the least ``secs``, its ``rides`` and what it ``was``; and how many have improved."""
-    rows = found.withColumns({"rides": F.lit(rides), "was": F.lit(None).cast("int")})
+def _improve(known: DataFrame | None, found: DataFrame) -> tuple[DataFrame, int]:
+    """Per ``origin`` and stop, the least ``secs`` and what it ``was``; and how many have improved."""
+    rows = found.withColumn("was", F.lit(None).cast("int"))
     rows = rows if known is None else rows.unionByName(known.withColumn("was", F.col("secs")))
-    best = rows.groupBy("origin", "stop_id").agg(*map(F.expr, ("min(secs) AS secs", FEWEST_RIDES, "min(was) AS was")))
+    best = rows.groupBy("origin", "stop_id").agg(F.min("secs").alias("secs"), F.min("was").alias("was"))
     return measured(checkpoint, best, f"count_if({IMPROVED})")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from linkshed.catalog import catalog
+from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
@@ -93,3 +94,20 @@ def test_a_crowded_key_is_shared_out_and_joins_like_any_other(small_tasks, how):
     joined = KeyLoad.of(rows, "key").join(rows, details, how)
     assert_same_rows(joined, rows.join(details, "key", how))
     assert joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 150").isEmpty()
+
+
+def test_a_step_from_many_origins_saves_only_the_times_that_improved(spark, monkeypatch):
+    monkeypatch.setattr(best_times, "MAX_LAYERS", 2)
+    steps = [
+        ({"a": 50, "b": 50}, [("a", 50, None), ("b", 50, None)]),
+        ({"a": 40, "b": 50}, [("a", 40, 50)]),
+        ({"a": 45}, []),
+        ({"b": 30, "c": 70}, [("b", 30, 50), ("c", 70, None)]),
+        ({"a": 40, "b": 35, "c": 60}, [("c", 60, 70)]),
+    ]
+    with best_times.BestTimes(2) as best:
+        for found, expected in steps:
+            times = ", ".join(f"('o', '{stop}', {secs})" for stop, secs in found.items())
+            sooner, count = best.improve(spark.sql(f"VALUES {times} AS times(origin, stop_id, secs)"))
+            assert_same_rows(sooner.select("stop_id", "secs", "was"), expected)
+            assert count == len(expected)
