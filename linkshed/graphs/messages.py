@@ -22,7 +22,7 @@ class Graph:
             loops = nodes.selectExpr("node AS src", "node AS dst", "true AS own")
             edges = edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
         self._edges, count = measured(stash, edges, "count(*)")
-        self._crowded, self._sender = None, ["src"]
+        self._crowded, self._sender, self._partitions = None, ["src"], None
         if count > group_limit(edges):
             self._lay_out(count)
 
@@ -35,6 +35,9 @@ class Graph:
     def send(self, state: DataFrame) -> DataFrame:
         """One row per edge whose sender is in ``state``: that state, the edge, and the receiver as ``node``."""
         senders = self._with_shard(state.withColumnRenamed("node", "src"), "explode(sequence(0, shards - 1))")
+        if self._partitions:
+            # If the state came in more partitions than the edges, Spark would shuffle the edges to match.
+            senders = senders.repartition(self._partitions, *self._sender)
         return senders.join(self._edges, self._sender).drop(*self._sender).withColumnRenamed("dst", "node")
 
     def _lay_out(self, count: int) -> None:
@@ -46,7 +49,7 @@ class Graph:
         # Spark does not coalesce cached partitions, and each one costs a task in every step.
         partitions = min(count // EDGES_PER_PARTITION + 2, int(self._edges.sparkSession.conf.get(PARTITIONS_SETTING)))
         edges = self._with_shard(self._edges, "pmod(xxhash64(dst), shards)").repartition(partitions, *self._sender)
-        self._edges = edges.sortWithinPartitions(*self._sender).persist()
+        self._edges, self._partitions = edges.sortWithinPartitions(*self._sender).persist(), partitions
         # Filling the cache tells the planner the real size and layout of the edges.
         self._edges.count()
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from linkshed.catalog import catalog
+from linkshed.graphs.messages import Graph
 from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
 from linkshed.sources.tables import Tables
@@ -111,3 +112,12 @@ def test_a_step_from_many_origins_saves_only_the_times_that_improved(spark, monk
             sooner, count = best.improve(spark.sql(f"VALUES {times} AS times(origin, stop_id, secs)"))
             assert_same_rows(sooner.select("stop_id", "secs", "was"), expected)
             assert count == len(expected)
+
+
+def test_freshly_aggregated_state_goes_to_the_edges_and_they_stay_put(small_tasks):
+    small_tasks.conf.set(GROUP_LIMIT_SETTING, "30")
+    edges = small_tasks.range(100).selectExpr("id AS src", "(id + 1) % 100 AS dst")
+    with Graph(edges.selectExpr("src AS node"), edges) as graph:
+        messages = graph.send(edges.selectExpr("dst AS node").groupBy("node").count())
+        assert not re.search(r"Exchange hashpartitioning\(src.*ENSURE_REQUIREMENTS", plan_of(messages))
+        assert messages.count() == 200
