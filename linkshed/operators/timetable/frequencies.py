@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.parsing import past_midnight, service_time_text
 from linkshed.operators.timetable.calls import in_call_order
+from linkshed.toolkit.joins import look_up, salted_join
 from linkshed.toolkit.ordered import least
-from linkshed.toolkit.workspace import stash
+from linkshed.toolkit.workspace import keeping_stashes, measured, stash
 
 CLOCKS = ("arrival_time", "departure_time")
 RUN_MARK = "@"
@@ -32,37 +33,50 @@ def expand_frequencies(frequencies: DataFrame, trips: DataFrame, stop_times: Dat
 
     A run has its template's calls, shifted so that the first timed departure falls on the run's start.
     """
-    calls = stash(
+    anchored = (
         in_call_order(stop_times.join(frequencies, "trip_id", "left_semi"))
         .numbered("call_number")
         .overall(anchor=least("if(departure_time_secs IS NULL, NULL, struct(call_number, departure_time_secs))"))
         .rows()
         .where("anchor IS NOT NULL")
     )
+    calls, calls_per_run = measured(stash, anchored, "count(*) / greatest(count_if(call_number = 1), 1)")
     windows = stash(_with_reason(frequencies, trips, calls))
     starts = "explode(sequence(start_time_secs, end_time_secs - 1, headway_secs)) AS run_start_secs"
-    runs = stash(windows.where("reason IS NULL").selectExpr("trip_id", starts).distinct())
+    usable = windows.where("reason IS NULL")
+    runs, run_count = measured(stash, usable.selectExpr("trip_id", starts).distinct(), "count(*)")
+    templates = stash(usable.select("trip_id").distinct())
     run_id = F.concat("trip_id", F.lit(_unused_mark(trips, stop_times)), "run_start_secs")
 
     def replace_templates(rows: DataFrame, of_runs: DataFrame) -> DataFrame:
         renamed = of_runs.withColumn("template_trip_id", F.col("trip_id")).withColumn("trip_id", run_id)
-        return rows.join(runs, "trip_id", "left_anti").unionByName(renamed, allowMissingColumns=True)
+        return rows.join(templates, "trip_id", "left_anti").unionByName(renamed, allowMissingColumns=True)
 
     anchor, shifted = F.col("anchor.departure_time_secs"), {"call_number": F.col("call_number").cast("int")}
     for clock in CLOCKS:
         secs = past_midnight(F.col(f"{clock}_secs"), anchor) + F.col("run_start_secs") - anchor
-        shifted |= {f"{clock}_secs": F.when(secs >= 0, secs), clock: F.when(secs >= 0, service_time_text(secs))}
+        shifted[f"{clock}_secs"] = F.when(secs >= 0, secs)
+    texts = {clock: service_time_text(F.col(f"{clock}_secs")) for clock in CLOCKS}
+    # Both sides are small beside the calls they give, so the tasks are counted from the output.
+    repeated = salted_join(runs, calls, ["trip_id"], "run_start_secs", int(run_count * calls_per_run))
+    columns = [*calls.drop("anchor").columns, "run_start_secs"]
     return Expansion(
-        replace_templates(trips, trips.join(runs, "trip_id")),
-        replace_templates(stop_times, calls.join(runs, "trip_id").withColumns(shifted).drop("anchor")),
+        replace_templates(trips, trips.join(runs.hint("merge"), "trip_id")),
+        replace_templates(stop_times, repeated.withColumns(shifted).withColumns(texts).select(*columns)),
         windows.where("reason IS NOT NULL"),
     )
 
 
 def run_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """From an :class:`Expansion`, the calls of the runs under their template's id, with its route and service."""
-    runs = trips.where("run_start_secs IS NOT NULL").select("trip_id", "route_id", "service_id")
-    return stop_times.where("run_start_secs IS NOT NULL").join(runs, "trip_id").selectExpr(
+    """From an :class:`Expansion`, the calls of the runs under their template's id, with its route and service.
+
+    All runs of a template share those, so the calls are joined to its first run alone, stored to show its real size.
+    """
+    runs = trips.where("run_start_secs IS NOT NULL")
+    first = runs.groupBy("template_trip_id").agg(F.min("run_start_secs").alias("run_start_secs"))
+    with keeping_stashes():
+        templates = stash(look_up(runs, first, first.columns).select("template_trip_id", "route_id", "service_id"))
+    return stop_times.where("run_start_secs IS NOT NULL").join(templates, "template_trip_id").selectExpr(
         "template_trip_id AS trip_id",
         "run_start_secs",
         "call_number",

@@ -121,3 +121,19 @@ def test_freshly_aggregated_state_goes_to_the_edges_and_they_stay_put(small_task
         messages = graph.send(edges.selectExpr("dst AS node").groupBy("node").count())
         assert not re.search(r"Exchange hashpartitioning\(src.*ENSURE_REQUIREMENTS", plan_of(messages))
         assert messages.count() == 200
+
+
+def test_the_runs_of_one_template_are_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    folder = write_tables(
+        tmp_path / "in",
+        trips=[("t", "r", "s")],
+        stop_times=[("t", "a", 1, "00:00:00", "00:00:00"), ("t", "b", 2, "00:05:07", None)],
+        frequencies=[("t", "99:30:00", "100:30:00", 1)],
+    )
+    assert QUERIES["frequency_trips"](session, folder, str(tmp_path / "out")).count() == 7200
+    stored = session.read.parquet(str(tmp_path / "out/stop_times"))
+    assert stored.groupBy("_metadata.file_path").count().count() >= 4
+    run = stored.where("run_start_secs = 360000").select("arrival_time", "departure_time")
+    assert_same_rows(run, [("100:00:00", "100:00:00"), ("100:05:07", None)])
