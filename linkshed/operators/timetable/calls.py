@@ -1,6 +1,7 @@
 """The calls of a trip: their order, the journeys between them, and the trip's pattern and span."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, pack_days, unpack_days
 from linkshed.functions.measures import not_below_zero, travel_minutes
 from linkshed.operators.timetable.service import named
+from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.ordered import OrderedGroups, group_limit, nearest, nulls_last
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
 from linkshed.toolkit.sizing import KeyLoad, row_count
@@ -102,13 +104,15 @@ def stop_pairs(
     routes = named(trips).withColumn("day_pattern", pack_days())
     calls, details = stop_times.select(*CALL_COLUMNS), []
     calls, routes = pairable_calls(calls, routes, "route_short_name", "route_type", "day_pattern")
+    fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES]
+    packed = calls.packed(fields, routes)
     if stop_details is not None:
-        calls = calls.map(lambda rows: rows.join(stop_details, "stop_id", "left"))
-        details = stop_details.drop("stop_id").columns
-    fields = ["stop_id", "arrival_time_secs", "departure_time_secs", *BOARDING_RULES, *details]
+        packed, details = _with_stop_details(packed, fields, stop_details), stop_details.drop("stop_id").columns
+        if calls.oversized is not None:
+            calls = replace(calls, oversized=calls.oversized.join(stop_details, "stop_id", "left"))
     minutes = travel_minutes(F.col("origin.departure_time_secs"), F.col("destination.arrival_time_secs"))
     return (
-        ordered_pairs(calls, fields, routes, arrange)
+        ordered_pairs(calls, [*fields, *details], routes, arrange, packed)
         .withColumns({"travel_time": minutes, **unpack_days("day_pattern")})
         .withColumns(day_type_flags())
         .selectExpr(
@@ -128,6 +132,34 @@ def stop_pairs(
     )
 
 
+def _with_stop_details(packed: DataFrame, fields: list[str], stop_details: DataFrame) -> DataFrame:
+    """Packed trips whose members have their ``fields`` and the details of their stops.
+
+    Details are looked up once per distinct list of stops, so they are not shuffled with every call. Trips with the
+    same stops also end up together, which makes their pairs compress well.
+    """
+    packed, names = stash(packed), stop_details.drop("stop_id").columns
+
+    def digest(stops: str) -> Column:
+        return F.unhex(F.sha2(F.to_json(stops), 256)).alias("_pattern")
+
+    def joined(call: Column, stop: Column) -> Column:
+        return F.struct(*[call[name].alias(name) for name in fields], *[stop[name].alias(name) for name in names])
+
+    patterns = (
+        packed.selectExpr("members.stop_id AS stops")
+        .distinct()
+        .select("stops", digest("stops"))
+        .selectExpr("_pattern", "posexplode(stops) AS (_position, stop_id)")
+        .join(stop_details, "stop_id", "left")
+        .groupBy("_pattern")
+        .agg(F.collect_list(F.struct("_position", *names)).alias("_stops"))
+        .withColumn("_stops", F.expr("array_sort(_stops, (one, other) -> one._position - other._position)"))
+    )
+    described = look_up(packed.select("*", digest("members.stop_id")), patterns.hint("merge"), ["_pattern"], "left")
+    return described.withColumn("members", F.zip_with("members", "_stops", joined)).drop("_pattern", "_stops")
+
+
 def fill_missing_times(stop_times: DataFrame) -> DataFrame:
     """Give untimed calls a time, evenly spaced by position between the timed calls on either side.
 

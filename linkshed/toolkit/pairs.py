@@ -19,14 +19,16 @@ def ordered_pairs(
     fields: Sequence[str],
     details: DataFrame | None = None,
     while_packed: Callable[[DataFrame], DataFrame] | None = None,
+    packed: DataFrame | None = None,
 ) -> DataFrame:
     """The group keys, and ``fields`` of each row as ``origin`` with those of each later row as ``destination``.
 
     ``details`` has one row per group that is wanted, and its columns are added. An ordinary group is packed into
     one array and unfolded in generated code, so its pairs are never shuffled; ``while_packed`` may move or merge
     groups while they are still that small. An oversized group is cut into tiles that spread over the cluster.
+    A caller that has ``packed`` the ordinary groups already can pass them.
     """
-    packed = groups.packed(fields, details)
+    packed = groups.packed(fields, details) if packed is None else packed
     pairs = (
         (while_packed(packed) if while_packed else packed)
         .selectExpr("*", "posexplode(members) AS (earlier, origin)")

@@ -137,3 +137,11 @@ def test_the_runs_of_one_template_are_written_by_many_tasks(spark, tmp_path):
     assert stored.groupBy("_metadata.file_path").count().count() >= 4
     run = stored.where("run_start_secs = 360000").select("arrival_time", "departure_time")
     assert_same_rows(run, [("100:00:00", "100:00:00"), ("100:05:07", None)])
+
+
+def test_localities_are_added_after_the_calls_have_been_shuffled(small_tasks, messy_dir, saved_plans):
+    result = QUERIES["pair_localities"](small_tasks, messy_dir)
+    packing = re.findall(r"collect_list\(struct\(no_stop_sequence.*", "".join([*saved_plans, plan_of(result)]))
+    assert packing and "collect_list(struct(no_stop_sequence" not in plan_of(result)
+    assert not any("places" in step for step in packing)
+    assert_matches_definition(result, "pair_localities", messy_dir)
