@@ -9,6 +9,7 @@ from linkshed.catalog import catalog
 from linkshed.graphs.messages import Graph
 from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
+from linkshed.sources import route_files
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from linkshed.toolkit.sizing import TASK_ROWS_SETTING, KeyLoad
@@ -145,3 +146,16 @@ def test_localities_are_added_after_the_calls_have_been_shuffled(small_tasks, me
     assert packing and "collect_list(struct(no_stop_sequence" not in plan_of(result)
     assert not any("places" in step for step in packing)
     assert_matches_definition(result, "pair_localities", messy_dir)
+
+
+def test_route_files_are_written_without_sorting_the_pairs(spark, messy_dir, monkeypatch):
+    session, write, open_files = spark.newSession(), route_files.replace_table, []
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def recorded_write(*args, **options):
+        open_files.append(int(session.conf.get(setting)))
+        return write(*args, **options)
+
+    monkeypatch.setattr(route_files, "replace_table", recorded_write)
+    assert_matches_definition(QUERIES["route_pair_files"](session, messy_dir), "route_pair_files", messy_dir)
+    assert min(open_files) > 1 and session.conf.get(setting) == "0"
