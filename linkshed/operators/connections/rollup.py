@@ -4,7 +4,7 @@ The stages cannot be merged. Times are averaged over journeys, then over day pat
 only then compared across routes; trips per day is a sum over routes of a median over day patterns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from linkshed.operators.connections.journeys import ADDITIVE_TOTALS, TIMED, Jour
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
 from linkshed.toolkit.ordered import OrderedGroups, group_limit, total
+from linkshed.toolkit.sizing import in_bounded_tasks
 from linkshed.toolkit.statistics import middle_values
 from linkshed.toolkit.workspace import stash
 
@@ -28,6 +29,8 @@ SORT_KEY = (*ENDS, "route_type", *DAY_TYPES)
 TIME_MEASURES = ("travel_time_min", "travel_time_max", "travel_time_median")
 SUMMARY_MEASURES = ("number_of_routes", "number_of_trips_per_day", *TIME_MEASURES)
 MEAN_MINUTES = "hundredths / (100 * journeys)"
+# A task that runs all stages at once holds each row in about this many sorts and aggregates.
+COPIES_IN_MEMORY = 8
 
 
 def pattern_totals(
@@ -96,11 +99,27 @@ def between_localities(rows: DataFrame) -> DataFrame:
     return rows.where("from_loc_code != to_loc_code")
 
 
-def summarize(totals: DataFrame, routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summarize(
+    totals: DataFrame,
+    routes: DataFrame,
+    by: Sequence[str] = (),
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The connection summary for rows of :func:`pattern_totals` that were taken over these ``routes``.
 
-    If one task could sort all routes, no pair of localities is crowded, and both remaining stages share one shuffle.
+    Both remaining stages share one shuffle, except for crowded pairs of localities. If one task could sort all routes,
+    there are none. ``combine``, such as :func:`add_up`, is applied to the totals first, within that same shuffle.
     """
-    totals, few_routes = between_localities(totals), routes.count() <= group_limit(routes)
-    patterns = od_by_day_pattern(totals.repartition(*by, "route_type", *CODES) if few_routes else totals, by)
-    return finalize_measures(od_by_mode(od_by_route(patterns, by), by, few_routes))
+    totals, keys = between_localities(totals), (*by, "route_type", *CODES)
+
+    def roll_up(rows: DataFrame, few_routes: bool) -> DataFrame:
+        patterns = od_by_day_pattern(combine(rows) if combine else rows, by)
+        return finalize_measures(od_by_mode(od_by_route(patterns, by), by, few_routes))
+
+    if routes.count() <= group_limit(routes):
+        return roll_up(totals.repartition(*keys), True)
+    totals = stash(totals)
+    pairs = OrderedGroups.of(totals, keys, ())
+    ordinary = in_bounded_tasks(pairs.ordinary.repartition(*keys), COPIES_IN_MEMORY * totals.count(), *keys)
+    summary = roll_up(ordinary, True)
+    return summary if pairs.oversized is None else summary.unionByName(roll_up(pairs.oversized, False))

@@ -118,11 +118,12 @@ def weekly_summary_backfill(
         any_week = union_all(services.values()).drop("week_start", "week_end").distinct()
         trips = service.route_trips(service.active_trips(tables["trips"], any_week), tables["routes"])
         zoning = Zoning.of(tables["stops"], tables["localities"])
-        totals = stash(rollup.pattern_totals(tables["stop_times"], trips, zoning, by=["service_id"]))
+        by_service = rollup.pattern_totals(tables["stop_times"], trips, zoning, by=["service_id"])
+        totals = stash(rollup.between_localities(by_service))
 
         def build(name: str) -> None:
-            week = rollup.add_up(totals.join(services[name], "service_id", "left_semi"))
-            replace_table(rollup.summarize(week, tables["routes"]), f"{path}/{name}")
+            week = totals.join(services[name], "service_id", "left_semi")
+            replace_table(rollup.summarize(week, tables["routes"], combine=rollup.add_up), f"{path}/{name}")
 
         run_together(spark, *[partial(build, name) for name in pending])
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from linkshed.catalog import catalog
+from linkshed.defaults import AS_OF
 from linkshed.graphs.messages import Graph
 from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
@@ -13,6 +14,7 @@ from linkshed.sources import route_files
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from linkshed.toolkit.sizing import TASK_ROWS_SETTING, KeyLoad
+from tests.support import small_town
 from tests.support.compare import assert_matches_definition, assert_same_rows
 from tests.support.tables import write_tables
 
@@ -159,3 +161,14 @@ def test_route_files_are_written_without_sorting_the_pairs(spark, messy_dir, mon
     monkeypatch.setattr(route_files, "replace_table", recorded_write)
     assert_matches_definition(QUERIES["route_pair_files"](session, messy_dir), "route_pair_files", messy_dir)
     assert min(open_files) > 1 and session.conf.get(setting) == "0"
+
+
+def test_a_week_is_added_up_and_summarised_in_one_shuffle_however_many_routes_there_are(spark, tmp_path, saved_plans):
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "30")
+    routes = small_town.TABLES["routes"] + [(f"idle{number}", "idle", 3) for number in range(40)]
+    folder = write_tables(tmp_path, **{**small_town.TABLES, "routes": routes})
+    weeks = QUERIES["weekly_summary_backfill"](session, folder, first_week=AS_OF, last_week=AS_OF)
+    assert saved_plans[-1].count("Exchange hashpartitioning") == 1
+    assert not any("number_of_trips" in plan for plan in saved_plans[:-1])
+    assert_same_rows(weeks.drop("week_start"), small_town.SUMMARY)
