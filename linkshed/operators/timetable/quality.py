@@ -10,6 +10,8 @@ from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, in_call_order
 from linkshed.sources.schemas import SCHEMAS, typed, with_known_columns
 from linkshed.toolkit.joins import look_up, union_all
 from linkshed.toolkit.ordered import nearest
+from linkshed.toolkit.sizing import KeyLoad
+from linkshed.toolkit.workspace import stash
 
 TRIP_FAULTS = {
     "repeated_sequences": "stop_sequence = previous_sequence",
@@ -45,8 +47,10 @@ def integrity_checks(feed: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame
     stop_times, trips, stops = feed["stop_times"], feed["trips"], feed["stops"]
     services = feed["calendar"].select("service_id").union(feed["calendar_dates"].select("service_id"))
 
-    calls = _mark(stop_times, "trip_id", trips.select("trip_id"), "known_trip")
-    calls = _mark(calls, "stop_id", stops.select("stop_id"), "known_stop")
+    calls = stop_times
+    for column, known, flag in (("trip_id", trips, "unknown_trip"), ("stop_id", stops, "unknown_stop")):
+        unknown = _unknown_ids(stop_times, column, known).withColumn(flag, F.lit(True))
+        calls = KeyLoad.of(stop_times, column).join(calls, unknown, "left")
     runs = _mark(trips, "route_id", feed["routes"].select("route_id"), "known_route")
     runs = _mark(runs, "service_id", services.distinct(), "known_service")
     runs = _mark(runs, "shape_id", feed["shapes"].select("shape_id").distinct(), "known_shape")
@@ -54,8 +58,8 @@ def integrity_checks(feed: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame
     places = _mark(stops, "parent_station", stops.select("stop_id"), "known_parent")
 
     call_checks = {
-        "call_unknown_trip": F.isnull("known_trip"),
-        "call_unknown_stop": F.isnull("known_stop"),
+        "call_unknown_trip": F.expr("trip_id IS NULL OR unknown_trip IS NOT NULL"),
+        "call_unknown_stop": F.expr("stop_id IS NULL OR unknown_stop IS NOT NULL"),
         "call_untimed": F.expr("arrival_time_secs IS NULL OR departure_time_secs IS NULL"),
     }
     trip_checks = {
@@ -82,6 +86,13 @@ def _mark(rows: DataFrame, column: str, known: DataFrame, found: str) -> DataFra
     return look_up(rows, known.toDF(column).withColumn(found, F.lit(True)), [column], "left")
 
 
+def _unknown_ids(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """The distinct values of ``column`` that ``known`` lacks. Stored, they are mostly few enough to be broadcast."""
+    # Ids compress so well that Spark would otherwise broadcast millions of known ones.
+    marked = _mark(rows.select(column).distinct(), column, known.select(column).hint("merge"), "known")
+    return stash(marked.where("known IS NULL").select(column))
+
+
 def failing_rows(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """Each row once per check that it fails, with that ``check_name``."""
     failed = F.array(*[F.when(fails, name) for name, fails in checks.items()])

@@ -10,7 +10,9 @@ from linkshed.defaults import AS_OF
 from linkshed.graphs.messages import Graph
 from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
+from linkshed.operators.timetable.quality import integrity_checks
 from linkshed.sources import route_files
+from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
 from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from linkshed.toolkit.sizing import TASK_ROWS_SETTING, KeyLoad
@@ -172,3 +174,13 @@ def test_a_week_is_added_up_and_summarised_in_one_shuffle_however_many_routes_th
     assert saved_plans[-1].count("Exchange hashpartitioning") == 1
     assert not any("number_of_trips" in plan for plan in saved_plans[:-1])
     assert_same_rows(weeks.drop("week_start"), small_town.SUMMARY)
+
+
+def test_calls_are_checked_against_the_unknown_ids_instead_of_all_trips_and_stops(spark, messy_dir):
+    calls, _ = integrity_checks(Tables(spark, messy_dir).open_all(FEED_SCHEMAS))["stop_times"]
+    assert not [path for path in calls.inputFiles() if path.endswith(("/trips.parquet", "/stops.parquet"))]
+
+
+def test_integrity_counts_do_not_depend_on_the_size_of_tasks(small_tasks, messy_dir):
+    report = QUERIES["feed_integrity_report"](small_tasks, messy_dir)
+    assert_matches_definition(report, "feed_integrity_report", messy_dir)
