@@ -14,6 +14,7 @@ from linkshed.operators.spatial.geometry import located_stops
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, end_calls, in_call_order, sortable_call, span_columns
 from linkshed.toolkit.joins import join_null_safe, union_all
 from linkshed.toolkit.ordered import nearest
+from linkshed.toolkit.sizing import KeyLoad
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import run_together, stash
 
@@ -52,9 +53,11 @@ MAD_TO_SIGMA = 1.4826
 
 def trip_features(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Per trip of a known route: end stops, calls, length over its located stops, start hour and minutes."""
-    calls = stop_times.select("trip_id", *TIMED_CALL_ORDER).join(located_stops(stops), "stop_id", "left")
+    at_stops = KeyLoad.of(stop_times, "stop_id")
+    calls = at_stops.join(stop_times.select("trip_id", *TIMED_CALL_ORDER), located_stops(stops), "left")
     return (
         in_call_order(calls, stop_times)
+        .bounded(at_stops.size)
         .before(previous_sequence=nearest("stop_sequence"), from_lon=nearest("lon"), from_lat=nearest("lat"))
         .rows()
         .withColumn("hop_km", F.expr(f"{distance_sql('from_lon', 'from_lat', 'lon', 'lat')} / 1000"))

@@ -11,6 +11,7 @@ from linkshed.graphs.messages import Graph
 from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
 from linkshed.operators.timetable.quality import integrity_checks
+from linkshed.plans.definitions import defined_names
 from linkshed.sources import route_files
 from linkshed.sources.schemas import FEED_SCHEMAS
 from linkshed.sources.tables import Tables
@@ -184,3 +185,18 @@ def test_calls_are_checked_against_the_unknown_ids_instead_of_all_trips_and_stop
 def test_integrity_counts_do_not_depend_on_the_size_of_tasks(small_tasks, messy_dir):
     report = QUERIES["feed_integrity_report"](small_tasks, messy_dir)
     assert_matches_definition(report, "feed_integrity_report", messy_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "trip_duration_model",
+    ],
+)
+def test_the_calls_of_a_busy_stop_are_shared_out_between_tasks(spark, small_tasks, messy_dir, saved_plans, name):
+    result = QUERIES[name](small_tasks, messy_dir)
+    assert re.search(r"SortMergeJoin \[stop_id#\d+, _salt", "".join([*saved_plans, plan_of(result)]))
+    if name in defined_names():
+        assert_matches_definition(result, name, messy_dir)
+    else:
+        assert_same_rows(result, QUERIES[name](spark, messy_dir))
