@@ -20,6 +20,7 @@ from linkshed.functions.measures import hundredths_of_minutes
 from linkshed.operators.connections.visits import visit_journeys
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, pairable_calls
+from linkshed.toolkit.sizing import KeyLoad
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
 
@@ -66,7 +67,8 @@ def journey_totals(
     """
     columns = CALL_ORDER if rules.obeys_boarding_rules else TIMED_CALL_ORDER
     calls, trips = pairable_calls(stop_times.select("trip_id", *columns), trips, *by)
-    calls = calls.map(lambda rows: rows.join(zoning.stops, "stop_id"))
+    at_stops = KeyLoad.of(stop_times, "stop_id")
+    calls = calls.map(lambda rows: at_stops.join(rows, zoning.stops))
 
     journeys = _unfold(_as_arrays(calls.packed(["zones"], trips), by, rules), by)
     if calls.oversized is not None:
