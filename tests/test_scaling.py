@@ -196,6 +196,7 @@ def test_integrity_counts_do_not_depend_on_the_size_of_tasks(small_tasks, messy_
         "daily_od_trips",
         "od_by_day_pattern",
         "od_by_mode",
+        "od_by_route",
     ],
 )
 def test_the_calls_of_a_busy_stop_are_shared_out_between_tasks(spark, small_tasks, messy_dir, saved_plans, name):
