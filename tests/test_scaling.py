@@ -197,6 +197,7 @@ def test_integrity_counts_do_not_depend_on_the_size_of_tasks(small_tasks, messy_
         "od_by_day_pattern",
         "od_by_mode",
         "od_by_route",
+        "unusual_trips",
     ],
 )
 def test_the_calls_of_a_busy_stop_are_shared_out_between_tasks(spark, small_tasks, messy_dir, saved_plans, name):
