@@ -198,6 +198,7 @@ def test_integrity_counts_do_not_depend_on_the_size_of_tasks(small_tasks, messy_
         "od_by_mode",
         "od_by_route",
         "unusual_trips",
+        "route_criticality",
     ],
 )
 def test_the_calls_of_a_busy_stop_are_shared_out_between_tasks(spark, small_tasks, messy_dir, saved_plans, name):
