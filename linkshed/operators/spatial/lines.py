@@ -1,21 +1,24 @@
 """Route lines: assembling them from shape points, and sharing their kilometres out among localities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkshed.functions.days import day_count
 from linkshed.functions.sphere import distance_m, distance_sql, valid_position
-from linkshed.operators.spatial.containment import points_in_features
-from linkshed.operators.spatial.geometry import SEGMENT, cells_along, polygon_edges, polygons, undirected
-from linkshed.toolkit.joins import look_up
+from linkshed.operators.spatial.geometry import CELL_SLACK, SEGMENT, cells_along, undirected
+from linkshed.toolkit.joins import look_up, union_all
 from linkshed.toolkit.ordered import OrderedGroups, nearest
+from linkshed.toolkit.sizing import KeyLoad
+from linkshed.toolkit.workspace import stash
 
-# About 200 metres: few enough borders per cell, and few enough cells per street-length segment.
-CROSSING_CELL_DEGREES = 2.0**-9
-# Edges are stretched by this fraction when looking for crossings. A surplus cut is harmless; a lost one is not.
-EDGE_STRETCH = 1e-6
-# A few units in the last place of a longitude: a piece whose middle is this close to a border runs along it.
+# About 14 km, so that even an express leg lies in few cells. Rings wider than that take a coarser grid.
+FINEST_CELL_DEGREES = 2.0**-3
+GRID_STEP = 8
+CELL = "shiftleft(shiftleft(level, 20) + cell_x, 20) + cell_y AS cell"
+# A few units in the last place of a longitude: a vertex this close to a segment's line lies on it.
 BORDER_MARGIN_DEGREES = 1e-13
+# A sum that is no more than this share of its terms is what rounding leaves when they cancel out.
+ROUNDING_SHARE = 1e-12
 
 
 def _shape_points(shapes: DataFrame) -> DataFrame:
@@ -53,40 +56,135 @@ def weekly_segments(shapes: DataFrame, trips: DataFrame) -> DataFrame:
 def service_km_by_locality(segments: DataFrame, localities: DataFrame) -> DataFrame:
     """The ``vehicle_km`` of ``segments`` that fall strictly inside each feature.
 
-    Segments are cut wherever they meet any border. Each piece is then wholly inside or outside every feature,
-    so placing its midpoint places the piece, whether the line crosses, touches or follows a border.
+    The share of a segment inside a ring is the sum of the positions at which its line leaves the ring, less those at
+    which it enters. Each edge adds its own term, so the crossings go straight into a partial sum per feature and are
+    never sorted or shuffled, however many borders a segment passes. Segments meet rings by grid cell, and each cell
+    counts only its own part of a segment.
     """
-    starts = segments.withColumn("cut", F.lit(0.0))
-    next_cut = F.lead("cut", default=1.0).over(Window.partitionBy(*SEGMENT).orderBy("cut"))
-    pieces = (
-        starts.unionByName(_border_cuts(segments, localities))
-        .withColumn("next_cut", next_cut)
-        .groupBy(
-            F.expr("x1 + (cut + next_cut) / 2 * (x2 - x1) AS lon"),
-            F.expr("y1 + (cut + next_cut) / 2 * (y2 - y1) AS lat"),
-        )
-        .agg(F.expr("sum((next_cut - cut) * vehicle_km) AS piece_km"))
-    )
+    rings = stash(_rings(localities))
+    levels = [row.level for row in rings.select("level").distinct().collect()]
+    segments = stash(segments)
+    parts = union_all(_parts_by_cell(segments, level) for level in levels or [0])
     inside = (
-        points_in_features(pieces, localities, ["lon", "lat", "piece_km"], BORDER_MARGIN_DEGREES)
+        KeyLoad.of(parts, "cell")
+        .join(parts, _rings_by_cell(rings).hint("merge"))
+        .where("west <= greatest(x1, x2) AND east >= least(x1, x2)")
+        .where("south <= greatest(y1, y2) AND north >= least(y1, y2)")
+        .transform(_edge_terms)
         .groupBy("feature_id")
-        .agg(F.sum("piece_km").alias("vehicle_km"))
+        .agg(F.expr(f"if(sum(km) > {ROUNDING_SHARE!r}D * sum(abs(km)), sum(km), 0) AS vehicle_km"))
     )
     return localities.select("feature_id", "loc_code").join(inside, "feature_id", "left").fillna({"vehicle_km": 0.0})
 
 
-def _border_cuts(segments: DataFrame, localities: DataFrame) -> DataFrame:
-    """Each segment once per border edge that it meets, with the fraction of its length at the ``cut``."""
-    borders = undirected(polygon_edges(polygons(localities))).distinct()
-    edges = cells_along(borders, CROSSING_CELL_DEGREES).selectExpr(
-        "cell_x", "cell_y", "x1 AS edge_x", "y1 AS edge_y", "x2 - x1 AS edge_dx", "y2 - y1 AS edge_dy"
+def _rings(localities: DataFrame) -> DataFrame:
+    """Each ring's bounding box, grid ``level``, ``sense``, and vertices in ``chains`` that have boxes of their own.
+
+    A ring of n vertices has about the root of n chains, so a segment looks at few edges of even a coastline.
+    """
+    cross = "(xs[i - 1] - xs[0]) * (ys[i] - ys[0]) - (xs[i] - xs[0]) * (ys[i - 1] - ys[0])"
+    area = f"aggregate(sequence(1, size(xs) - 1), 0D, (so_far, i) -> so_far + {cross})"
+    chain = "struct(slice(xs, start, edges + 1) AS xs, slice(ys, start, edges + 1) AS ys)"
+    extent = f"greatest(east - west, north - south) / {FINEST_CELL_DEGREES!r}D"
+
+    def box(xs: str, ys: str) -> list[str]:
+        sides = {"west": f"min({xs})", "east": f"max({xs})", "south": f"min({ys})", "north": f"max({ys})"}
+        return [f"array_{extreme} AS {side}" for side, extreme in sides.items()]
+
+    boxed = ", ".join([*box("chain.xs", "chain.ys"), "chain.xs AS xs", "chain.ys AS ys"])
+    return (
+        localities.selectExpr("feature_id", "explode(geom) AS rings")
+        .selectExpr("feature_id", "posexplode(rings) AS (ring_number, ring)")
+        .selectExpr(
+            "* EXCEPT (ring)",
+            "transform(ring, vertex -> vertex[0]) AS xs",
+            "transform(ring, vertex -> vertex[1]) AS ys",
+            "int(ceil(sqrt(size(ring)))) AS edges",
+        )
+        .selectExpr(
+            "feature_id",
+            *box("xs", "ys"),
+            # Outlines add and holes subtract, whichever way they wind.
+            f"sign({area}) * if(ring_number = 0, 1, -1) AS sense",
+            f"transform(sequence(1, size(xs) - 1, edges), start -> {chain}) AS chains",
+        )
+        .withColumn("chains", F.expr(f"transform(chains, chain -> struct({boxed}))"))
+        .withColumn("level", F.expr(f"greatest(ceil(log({GRID_STEP}, {extent})), 0)"))
     )
-    turn = "(x2 - x1) * edge_dy - (y2 - y1) * edge_dx"
-    along_segment = f"try_divide((edge_x - x1) * edge_dy - (edge_y - y1) * edge_dx, {turn})"
-    along_edge = f"try_divide((edge_x - x1) * (y2 - y1) - (edge_y - y1) * (x2 - x1), {turn})"
+
+
+def _rings_by_cell(rings: DataFrame) -> DataFrame:
+    """Each ring that has area in the cells of its own grid that its box touches, which are four at most."""
+    size = f"({FINEST_CELL_DEGREES!r}D * pow({GRID_STEP}, level))"
+    return (
+        rings.where("sense != 0")
+        .selectExpr("*", f"explode(sequence(floor(west / {size}), floor(east / {size}))) AS cell_x")
+        .selectExpr("*", f"explode(sequence(floor(south / {size}), floor(north / {size}))) AS cell_y")
+        .selectExpr("* EXCEPT (level, cell_x, cell_y)", CELL)
+    )
+
+
+def _parts_by_cell(segments: DataFrame, level: int) -> DataFrame:
+    """Each segment in its cells of one grid, with the fractions of its length at which it ``enters`` and ``leaves``."""
+    size = FINEST_CELL_DEGREES * GRID_STEP**level
+
+    def fraction(extreme: str, axis: str) -> str:
+        ends = [f"try_divide((cell_{axis} + {end}) * {size!r}D - {axis}1, {axis}2 - {axis}1)" for end in (0, 1)]
+        return f"{extreme}({', '.join(ends)})"
+
+    return (
+        cells_along(segments, size)
+        # A segment that follows a grid line belongs to one side of it only.
+        .where(f"y1 != y2 OR cell_y = floor(y1 / {size!r}D)")
+        .withColumn("level", F.lit(level).cast("bigint"))
+        .selectExpr(
+            *SEGMENT,
+            "vehicle_km",
+            CELL,
+            f"greatest({fraction('least', 'x')}, {fraction('least', 'y')}, 0) AS enters",
+            f"least({fraction('greatest', 'x')}, {fraction('greatest', 'y')}, 1) AS leaves",
+        )
+        .where("enters < leaves")
+    )
+
+
+def _edge_terms(pairs: DataFrame) -> DataFrame:
+    """For pairs of a segment's part and a ring: ``feature_id`` and the signed ``km`` of each edge that the line meets.
+
+    An edge with one end on the line is half a crossing. That counts a stretch along the border as half inside, so
+    an edge with both ends on the line takes that half off again.
+    """
+
+    def side(x: str, y: str) -> str:
+        return f"((x2 - x1) * ({y} - y1) - (y2 - y1) * ({x} - x1))"
+
+    def reach(x: str, y: str) -> str:
+        return f"(abs(x2 - x1) + abs(y2 - y1) + abs({x} - x1) + abs({y} - y1))"
+
+    def vertex(name: str, index: str) -> list[str]:
+        x, y = f"xs[{index}]", f"ys[{index}]"
+        along = f"(x2 - x1) * ({x} - x1) + (y2 - y1) * ({y} - y1)"
+        return [
+            f"if(abs({side(x, y)}) <= {BORDER_MARGIN_DEGREES!r}D * {reach(x, y)}, 0, {side(x, y)}) AS {name}_side",
+            f"try_divide({along}, (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)) AS {name}_at",
+        ]
+
+    def up_to(position: str) -> str:
+        return f"(least(greatest({position}, enters), leaves) - enters)"
+
+    centre = ("(west + east) * 0.5D", "(south + north) * 0.5D")
+    half_box = "(abs(x2 - x1) * (north - south) + abs(y2 - y1) * (east - west)) * 0.5D"
+    slack = f"{CELL_SLACK!r}D * ({reach(*centre)} + (east - west) + (north - south))"
+    meets_box = f"abs({side(*centre)}) <= {half_box} + {slack}"
+    crossing = up_to("tail_at + (head_at - tail_at) * try_divide(tail_side, tail_side - head_side)")
+    across = f"sense * (sign(head_side) - sign(tail_side)) * {crossing}"
+    alongside = f"-abs({up_to('head_at')} - {up_to('tail_at')})"
     return (
-        cells_along(segments, CROSSING_CELL_DEGREES)
-        .join(edges.hint("merge"), ["cell_x", "cell_y"])
-        .where(f"abs({along_edge} - 0.5) <= 0.5 + {EDGE_STRETCH} AND abs({along_segment} - 0.5) < 0.5")
-        .selectExpr(*segments.columns, f"{along_segment} AS cut")
+        pairs.where(meets_box)
+        .selectExpr("* EXCEPT (west, east, south, north, chains)", "inline(chains)")
+        .where(meets_box)
+        .selectExpr("*", "posexplode(xs) AS (i, x)")
+        .selectExpr("*", *vertex("tail", "greatest(i - 1, 0)"), *vertex("head", "i"))
+        .where("i > 0 AND sign(tail_side) * sign(head_side) <= 0")
+        .selectExpr("feature_id", f"vehicle_km * if(tail_side = head_side, {alongside}, {across}) / 2 AS km")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from linkshed.catalog import catalog
 from linkshed.defaults import AS_OF
 from linkshed.graphs.messages import Graph
+from linkshed.operators.spatial.lines import service_km_by_locality
 from linkshed.operators.timetable import best_times
 from linkshed.operators.timetable.calls import trip_spans
 from linkshed.operators.timetable.quality import integrity_checks
@@ -19,7 +20,7 @@ from linkshed.toolkit.ordered import GROUP_LIMIT_SETTING
 from linkshed.toolkit.sizing import TASK_ROWS_SETTING, KeyLoad
 from tests.support import small_town
 from tests.support.compare import assert_matches_definition, assert_same_rows
-from tests.support.tables import write_tables
+from tests.support.tables import box, write_tables
 
 QUERIES = catalog()
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -208,3 +209,23 @@ def test_the_calls_of_a_busy_stop_are_shared_out_between_tasks(spark, small_task
         assert_matches_definition(result, name, messy_dir)
     else:
         assert_same_rows(result, QUERIES[name](spark, messy_dir))
+
+
+def shuffled_rows(step):
+    """The rows that the shuffles of an executed plan wrote."""
+    children = step.children()
+    own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+
+
+def test_the_border_crossings_of_long_lines_are_not_shuffled(spark, tmp_path):
+    session, legs, strips = spark.newSession(), 200, 128
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    features = [(n, "A", "A", [[box(10 + n / 1024, 20, 10 + (n + 1) / 1024, 20.01)]]) for n in range(strips)]
+    localities = Tables(session, write_tables(tmp_path, localities=features))["localities"]
+    segments = session.range(1, legs + 1).selectExpr(
+        "10D AS x1", "20.005D AS y1", "10.125D AS x2", "20 + id / 30000D AS y2", "1D AS vehicle_km"
+    )
+    result = service_km_by_locality(segments, localities)
+    assert_same_rows(result, [(n, "A", legs / strips) for n in range(strips)])
+    assert 0 < shuffled_rows(result._jdf.queryExecution().executedPlan()) < 3 * (legs + strips)

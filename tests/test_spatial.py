@@ -10,10 +10,11 @@ import pytest
 
 from linkshed.functions.days import DAYS
 from linkshed.functions.sphere import METRES_PER_DEGREE
-from linkshed.operators.spatial import coverage
+from linkshed.operators.spatial import coverage, lines
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.plans.spatial import jobs, queries
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.sizing import TASK_ROWS_SETTING
 from tests.support import brute_force, small_town
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows
 from tests.support.tables import box, read_rows, ring, write_tables
@@ -118,6 +119,39 @@ def test_vehicle_kilometres_match_exact_clipping(either_session, messy_dir):
     assert_same_rows(queries.service_km_by_locality(either_session, messy_dir), expected)
 
 
+def clipped_kilometres(session, folder, shapes, segments):
+    """The share of ``segments`` inside each of ``shapes``, where every segment counts as one kilometre."""
+    tables = Tables(session, write_tables(folder, localities=[(n, "A", "A", geom) for n, geom in enumerate(shapes)]))
+    rows = [(*map(float, ends), 1.0) for ends in segments]
+    driven = session.createDataFrame(rows, "x1 double, y1 double, x2 double, y2 double, vehicle_km double")
+    return lines.service_km_by_locality(driven, tables["localities"]).drop("loc_code")
+
+
+def test_lines_along_borders_and_grid_lines_and_through_corners_are_clipped_exactly(spark, tmp_path):
+    session, draw = spark.newSession(), random.Random(3)
+    session.conf.set(TASK_ROWS_SETTING, "300")
+    shapes = [
+        [[box(-0.25, -0.25, 0.25, 0.25), box(-0.125, 0, 0, 0.125)]],
+        [[box(0, 0, 0.125, 0.125)[::-1]], [box(0.125, 0, 0.25, 0.0625)]],
+        [[ring((0, -0.25), (0.25, 0), (0, 0.25), (0, 0), (-0.25, 0))]],
+        [[star(draw, 0.01, 0.02, 0.05, 30)]],
+        [[star(draw, 1, 1, 3, 9)]],
+        [[ring((0, 0), (0.125, 0), (0.25, 0))]],
+        None,
+    ]
+    corners = [(x / 8, y / 8) for x in (-2, 0, 1, 2) for y in (-2, 0, 1)] + [(0.0625, 0.0625), (-7, 9), (30, 30)]
+    segments = [(*start, *end) for start, end in combinations(corners, 2)]
+    expected = [sum(brute_force.share_inside(ends, geom) for ends in segments) for geom in shapes]
+    assert_same_rows(clipped_kilometres(session, tmp_path, shapes, segments), enumerate(expected))
+
+
+def test_a_short_line_along_a_long_slanted_border_is_inside_neither_side(spark, tmp_path):
+    ends = [(153.1, -27.7), (153.4, -27.1)]
+    shapes = [[[ring(*ends, corner)]] for corner in [(153.1, -27.1), (153.4, -27.7)]]
+    found = clipped_kilometres(spark, tmp_path, shapes, [(153.2, -27.5, 153.2001, -27.4998)])
+    assert sorted(found.collect()) == [(0, 0.0), (1, 0.0)]
+
+
 def sampled_coverage(geom, places):
     boundary = brute_force.edges(geom)
     corners = np.array(boundary)[:, :2]
