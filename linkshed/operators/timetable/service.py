@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAYS, DAY_TYPES, day_type_flags, full_coverage_flags, pack_days, service_week
 from linkshed.toolkit.joins import look_up
+from linkshed.toolkit.sizing import KeyLoad
 from linkshed.toolkit.workspace import stash
 
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
@@ -29,9 +30,10 @@ def active_trips(trips: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def route_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """The trips whose route is known, with its name and type."""
-    return trips.join(routes.select("route_id", "route_short_name", "route_type"), "route_id")
+def route_trips(trips: DataFrame, routes: DataFrame, load: KeyLoad | None = None) -> DataFrame:
+    """The trips whose route is known, with its name and type. Their ``load`` on ``route_id`` bounds the tasks."""
+    described = routes.select("route_id", "route_short_name", "route_type")
+    return load.join(trips, described) if load else trips.join(described, "route_id")
 
 
 def named(trips: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from linkshed.operators.models import durations
 from linkshed.operators.timetable.service import route_trips
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.sizing import KeyLoad
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's route type, calls, length, start and duration: the input of the duration model."""
     tables = Tables(spark, data_dir)
-    trips = route_trips(tables["trips"], tables["routes"])
+    trips = route_trips(tables["trips"], tables["routes"], KeyLoad.of(tables["trips"], "route_id"))
     return durations.trip_features(tables["stop_times"], trips, tables["stops"])
 
 

@@ -229,3 +229,13 @@ def test_the_border_crossings_of_long_lines_are_not_shuffled(spark, tmp_path):
     result = service_km_by_locality(segments, localities)
     assert_same_rows(result, [(n, "A", legs / strips) for n in range(strips)])
     assert 0 < shuffled_rows(result._jdf.queryExecution().executedPlan()) < 3 * (legs + strips)
+
+
+def test_the_trips_of_a_busy_route_are_shared_out_between_tasks(small_tasks, tmp_path):
+    route = small_town.TABLES["routes"][0][0]
+    trips = [(f"t{number}", route, "s") for number in range(100)]
+    calls = [(trip, "a1", 1, "08:00:00", "08:00:00") for trip, _, _ in trips]
+    folder = write_tables(tmp_path, **small_town.TABLES | {"trips": trips, "stop_times": calls})
+    result = QUERIES["trip_features"](small_tasks, folder)
+    assert re.search(r"SortMergeJoin \[route_id#\d+, _salt", plan_of(result))
+    assert_matches_definition(result, "trip_features", folder)
