@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkshed.functions.days import DAYS
 from linkshed.operators.connections.journeys import TIMED_BY_HOUR, TIMED_OR_NOT, journey_totals
 from linkshed.operators.connections.rollup import CODES, MEAN_MINUTES, between_localities
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
 from linkshed.operators.timetable.calls import stop_pairs
 from linkshed.toolkit.joins import look_up
+from linkshed.toolkit.sizing import stored_in_bounded_tasks
 from linkshed.toolkit.workspace import checkpoint, stash
 
 
@@ -43,8 +45,9 @@ def daily_od_trips(
         .agg(F.expr("bit_or(shiftleft(1, weekday(service_date))) AS day_pattern"))
     )
     trips = look_up(trips, patterns, ["service_id"])
+    totals = between_localities(journey_totals(stop_times, trips, zoning, ["route_type", "day_pattern"], TIMED_OR_NOT))
     return (
-        between_localities(journey_totals(stop_times, trips, zoning, ["route_type", "day_pattern"], TIMED_OR_NOT))
+        stored_in_bounded_tasks(totals.select("route_type", *CODES, "day_pattern", "trips"), len(DAYS), *CODES)
         .selectExpr("*", "explode(sequence(0, 6)) AS day")
         .where("getbit(day_pattern, day) = 1")
         .groupBy(F.date_add(F.lit(monday), "day").alias("service_date"), "route_type", *CODES)

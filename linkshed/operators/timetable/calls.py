@@ -12,7 +12,7 @@ from linkshed.operators.timetable.service import named
 from linkshed.toolkit.joins import look_up
 from linkshed.toolkit.ordered import OrderedGroups, group_limit, nearest, nulls_last
 from linkshed.toolkit.pairs import MAX_PAIRED_ROWS, ordered_pairs
-from linkshed.toolkit.sizing import KeyLoad, row_count
+from linkshed.toolkit.sizing import KeyLoad, in_bounded_tasks, row_count
 from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import checkpoint, measured, stash
 
@@ -52,13 +52,18 @@ def pairable_calls(calls: DataFrame, trips: DataFrame, *carry: str) -> tuple[Ord
 
     The trips are measured in the job that stores them. Calls are counted before that join, so none of them moves.
     """
-    sizes = calls.groupBy("trip_id").agg(F.count("*").alias("_calls"))
+    size = row_count(calls)
+    sizes = in_bounded_tasks(calls.groupBy("trip_id").agg(F.count("*").alias("_calls")), size, "trip_id")
     trips, longest = measured(stash, trips.select("trip_id", *carry).join(sizes, "trip_id"), "coalesce(max(_calls), 0)")
     limit = min(MAX_PAIRED_ROWS, group_limit(calls))
     fits = F.col("_calls") <= limit
-    ordinary, oversized = (calls.join(trips.where(wanted), "trip_id", "left_semi") for wanted in (fits, ~fits))
+    ordinary, oversized = (
+        calls.join(in_bounded_tasks(trips.where(wanted), size, "trip_id"), "trip_id", "left_semi")
+        for wanted in (fits, ~fits)
+    )
     order = tuple(column for column in CALL_ORDER if column in calls.columns)
-    return OrderedGroups(("trip_id",), order, ordinary, oversized if longest > limit else None), trips.drop("_calls")
+    groups = OrderedGroups(("trip_id",), order, ordinary, oversized if longest > limit else None, size)
+    return groups, trips.drop("_calls")
 
 
 def by_trip(calls: DataFrame, trips: DataFrame, *carry: str) -> DataFrame:

@@ -239,3 +239,20 @@ def test_the_trips_of_a_busy_route_are_shared_out_between_tasks(small_tasks, tmp
     result = QUERIES["trip_features"](small_tasks, folder)
     assert re.search(r"SortMergeJoin \[route_id#\d+, _salt", plan_of(result))
     assert_matches_definition(result, "trip_features", folder)
+
+
+def tasks_feeding(step, plan):
+    """The tasks of the shuffle below the first ``step`` of a plan; 0 if Spark may merge them by their bytes."""
+    shuffle = re.search(r"Exchange .*", plan[plan.index(step) :])[0]
+    fixed = re.search(r"(\d+)\), REPARTITION_BY_NUM", shuffle)
+    return int(fixed[1]) if fixed else 0
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_trips_are_packed_and_dated_in_more_tasks_for_more_calls(small_tasks, messy_dir, saved_plans, broadcast):
+    small_tasks.conf.set(BROADCAST_SETTING, broadcast)
+    result = QUERIES["daily_od_trips"](small_tasks, messy_dir)
+    packing = tasks_feeding("collect_list(struct(no_stop_sequence", "".join([*saved_plans, plan_of(result)]))
+    assert 40 * packing >= Tables(small_tasks, messy_dir)["stop_times"].count()
+    assert 40 * tasks_feeding("HashAggregate", plan_of(result)) >= result.count()
+    assert_matches_definition(result, "daily_od_trips", messy_dir)
