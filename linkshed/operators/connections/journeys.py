@@ -20,7 +20,7 @@ from linkshed.functions.measures import hundredths_of_minutes
 from linkshed.operators.connections.visits import visit_journeys
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable.calls import CALL_ORDER, TIMED_CALL_ORDER, allows, pairable_calls
-from linkshed.toolkit.sizing import KeyLoad
+from linkshed.toolkit.sizing import KeyLoad, task_rows
 
 ADDITIVE_TOTALS = ("trips", "journeys", "hundredths")
 
@@ -82,7 +82,7 @@ def journey_totals(
         F.sum(F.col("matches") * F.col("hundredths")).alias("hundredths"),
         (hundredths_of_minutes(F.min("fastest_secs")) / 100).alias("fastest_minutes"),
     )
-    return zoning.label_ends(totals)
+    return zoning.label_ends(totals, many=at_stops.size > task_rows(totals))
 
 
 def _as_arrays(packed: DataFrame, by: Sequence[str], rules: JourneyRules) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkshed.operators.spatial.containment import points_in_features
 from linkshed.operators.spatial.geometry import normalize_boundaries, stop_points
 from linkshed.toolkit.joins import look_up, prefixed
+from linkshed.toolkit.sizing import KeyLoad
 from linkshed.toolkit.workspace import in_background, stash
 
 
@@ -61,8 +62,14 @@ class Zoning:
     def stops(self) -> DataFrame:
         return self.placing.result()
 
-    def label_ends(self, rows: DataFrame) -> DataFrame:
-        """Replace ``from_zone`` and ``to_zone`` by the labels of those zones, prefixed likewise."""
+    def label_ends(self, rows: DataFrame, many: bool = False) -> DataFrame:
+        """Replace ``from_zone`` and ``to_zone`` by the labels of those zones, prefixed likewise.
+
+        If there may be too ``many`` rows for one task, they are stored and measured, and a hub's are shared out.
+        """
+        rows, labels = (stash(rows), stash(self.labels)) if many else (rows, self.labels)
+        labelled = rows
         for end in ("from_", "to_"):
-            rows = rows.join(prefixed(self.labels, end), f"{end}zone").drop(f"{end}zone")
-        return rows
+            load = KeyLoad.of(rows, f"{end}zone") if many else KeyLoad(f"{end}zone", 0)
+            labelled = load.join(labelled, prefixed(labels, end)).drop(f"{end}zone")
+        return labelled

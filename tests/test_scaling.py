@@ -256,3 +256,9 @@ def test_trips_are_packed_and_dated_in_more_tasks_for_more_calls(small_tasks, me
     assert 40 * packing >= Tables(small_tasks, messy_dir)["stop_times"].count()
     assert 40 * tasks_feeding("HashAggregate", plan_of(result)) >= result.count()
     assert_matches_definition(result, "daily_od_trips", messy_dir)
+
+
+def test_the_totals_of_a_busy_locality_are_labelled_by_many_tasks(small_tasks, messy_dir):
+    result = QUERIES["od_by_day_pattern"](small_tasks, messy_dir)
+    assert re.findall(r"SortMergeJoin \[(\w+)_zone#\w+, _salt", plan_of(result)) == ["to", "from"]
+    assert_matches_definition(result, "od_by_day_pattern", messy_dir)
