@@ -71,7 +71,11 @@ def od_by_mode(routes: DataFrame, by: Sequence[str] = (), few_routes: bool = Fal
     Unless there are known to be ``few_routes``, those of a pair of localities with very many are ranked in pieces.
     """
     keys, order = (*SORT_KEY, *by), ("travel_time",)
-    pairs = OrderedGroups(keys, order, routes) if few_routes else OrderedGroups.of(stash(routes), keys, order)
+    if few_routes:
+        pairs = OrderedGroups(keys, order, routes)
+    else:
+        routes = stash(routes)
+        pairs = OrderedGroups.of(routes, keys, order).bounded(COPIES_IN_MEMORY * routes.count())
     return (
         pairs.numbered("place")
         .overall(places=total("1"))

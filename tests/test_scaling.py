@@ -262,3 +262,9 @@ def test_the_totals_of_a_busy_locality_are_labelled_by_many_tasks(small_tasks, m
     result = QUERIES["od_by_day_pattern"](small_tasks, messy_dir)
     assert re.findall(r"SortMergeJoin \[(\w+)_zone#\w+, _salt", plan_of(result)) == ["to", "from"]
     assert_matches_definition(result, "od_by_day_pattern", messy_dir)
+
+
+def test_routes_are_ranked_in_more_tasks_for_more_routes(spark, small_tasks, messy_dir):
+    result = QUERIES["od_by_mode"](small_tasks, messy_dir)
+    assert 40 * tasks_feeding("Window", plan_of(result)) >= QUERIES["od_by_route"](spark, messy_dir).count()
+    assert_matches_definition(result, "od_by_mode", messy_dir)
