@@ -12,6 +12,7 @@ from linkshed.operators.spatial.zoning import Zoning, stops_in_localities
 from linkshed.operators.timetable import service
 from linkshed.plans.common import week_trips
 from linkshed.sources.tables import Tables
+from linkshed.toolkit.sizing import stored_in_bounded_tasks
 
 
 def week_totals(tables: Tables, as_of: date, rules: JourneyRules = TIMED) -> DataFrame:
@@ -43,7 +44,8 @@ def od_by_day_pattern(
 
 def od_by_route(spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None) -> DataFrame:
     """Typical daily trips and travel time between localities for each route."""
-    return rollup.od_by_route(od_by_day_pattern(spark, data_dir, as_of, boundaries))
+    patterns = od_by_day_pattern(spark, data_dir, as_of, boundaries)
+    return rollup.od_by_route(stored_in_bounded_tasks(patterns, rollup.COPIES_IN_MEMORY, *rollup.CODES, *rollup.ROUTE))
 
 
 def od_by_mode(spark: SparkSession, data_dir: str, as_of: date = AS_OF, boundaries: str | None = None) -> DataFrame:

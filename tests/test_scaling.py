@@ -268,3 +268,9 @@ def test_routes_are_ranked_in_more_tasks_for_more_routes(spark, small_tasks, mes
     result = QUERIES["od_by_mode"](small_tasks, messy_dir)
     assert 40 * tasks_feeding("Window", plan_of(result)) >= QUERIES["od_by_route"](spark, messy_dir).count()
     assert_matches_definition(result, "od_by_mode", messy_dir)
+
+
+def test_day_patterns_are_ranked_in_more_tasks_for_more_patterns(spark, small_tasks, messy_dir):
+    result = QUERIES["od_by_route"](small_tasks, messy_dir)
+    assert 40 * tasks_feeding("Window", plan_of(result)) >= QUERIES["od_by_day_pattern"](spark, messy_dir).count()
+    assert_matches_definition(result, "od_by_route", messy_dir)
