@@ -1,21 +1,22 @@
 """Models of how long trips take: a regression for unseen routes, and a score for trips that stand out."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkshed.functions.sphere import distance_sql
 from linkshed.operators.spatial.geometry import located_stops
 from linkshed.operators.timetable.calls import TIMED_CALL_ORDER, end_calls, in_call_order, sortable_call, span_columns
 from linkshed.toolkit.joins import join_null_safe, union_all
-from linkshed.toolkit.ordered import nearest
+from linkshed.toolkit.ordered import OrderedGroups, nearest
 from linkshed.toolkit.sizing import KeyLoad
-from linkshed.toolkit.statistics import with_totals
 from linkshed.toolkit.workspace import run_together, stash
 
 # The route types of the GTFS standard. Extended codes share the baseline.
@@ -33,7 +34,7 @@ TERMS = {
     **{f"hour_{hour}": f"double(start_hour <=> {hour})" for hour in range(24)},
 }
 
-# What makes a running time normal, from the most general to the most specific.
+# What makes a running time normal, from the most general to the most specific. Only the first spans routes.
 EFFECTS = (
     ("route_type", "start_hour"),
     ("route_id",),
@@ -125,17 +126,23 @@ def unusual_trips(features: DataFrame, threshold: float) -> DataFrame:
     """
     deviation = f"rint({LOG_UNITS} * ln(greatest(actual_minutes, 0.1) / {NOMINAL_MINUTES}))"
     trips = stash(features.where("actual_minutes IS NOT NULL").withColumn("deviation", F.expr(deviation)))
-    trips = trips.withColumn("learnt", F.lit(0.0))
-    effect = F.expr(f"if(count(*) >= {MIN_PEERS}, rint(median(deviation)), 0)")
-    taken_out = {"deviation": F.expr("deviation - effect"), "learnt": F.expr("learnt + effect")}
-    for keys in EFFECTS:
-        effects = stash(trips.groupBy(*keys).agg(effect.alias("effect")))
-        trips = join_null_safe(trips, effects, keys).withColumns(taken_out).drop("effect")
+    effect = f"if(peers >= {MIN_PEERS}, rint(middle), 0)"
+    taken_out = {"deviation": F.expr(f"deviation - {effect}"), "learnt": F.expr(f"learnt + {effect}")}
+
+    def take_out(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(taken_out).drop("peers", "middle")
+
+    across_routes, *within_routes = EFFECTS
+    levelled = take_out(_join_peers(trips.withColumn("learnt", F.lit(0.0)), across_routes, "deviation"))
+    routes = OrderedGroups.of(levelled, ["route_id"], (), sized_by=trips).bounded(len(EFFECTS) * trips.count())
+    for keys in within_routes:
+        routes = _with_peers(routes, keys, "deviation").map(take_out)
 
     floor = f"greatest({math.log1p(MIN_RELATIVE_SPREAD)}D, log1p({MIN_SPREAD_MINUTES} / normal_minutes))"
-    spread = F.expr(f"if(count(*) >= {MIN_PEERS}, median(abs(deviation)), {UNKNOWN_SPREAD})")
     return (
-        with_totals(trips, ["route_id"], spread=spread)
+        _with_peers(routes, ["route_id"], "abs(deviation)")
+        .rows()
+        .withColumn("spread", F.expr(f"if(peers >= {MIN_PEERS}, middle, {UNKNOWN_SPREAD})"))
         .withColumn("normal_minutes", F.expr(f"{NOMINAL_MINUTES} * exp(learnt / {LOG_UNITS})"))
         .withColumn("score", F.expr(f"abs(deviation) / greatest({MAD_TO_SIGMA}D * spread, {LOG_UNITS} * {floor})"))
         .selectExpr(
@@ -149,3 +156,20 @@ def unusual_trips(features: DataFrame, threshold: float) -> DataFrame:
             f"score >= {threshold!r} AS unusual",
         )
     )
+
+
+def _peer_measures(value: str) -> dict[str, Column]:
+    return {"peers": F.count("*"), "middle": F.median(F.expr(value))}
+
+
+def _join_peers(trips: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the number of ``peers`` that share ``keys`` and the ``middle`` of their ``value``, however many there are."""
+    measures = [measure.alias(name) for name, measure in _peer_measures(value).items()]
+    return join_null_safe(trips, stash(trips.groupBy(*keys).agg(*measures)), keys)
+
+
+def _with_peers(routes: OrderedGroups, keys: Sequence[str], value: str) -> OrderedGroups:
+    """:func:`_join_peers` for peers on one route. Ordinary routes need no join, and stay in the tasks they are in."""
+    windowed = {name: measure.over(Window.partitionBy(*keys)) for name, measure in _peer_measures(value).items()}
+    oversized = None if routes.oversized is None else _join_peers(routes.oversized, keys, value)
+    return replace(routes, ordinary=routes.ordinary.withColumns(windowed), oversized=oversized)

@@ -274,3 +274,10 @@ def test_day_patterns_are_ranked_in_more_tasks_for_more_patterns(spark, small_ta
     result = QUERIES["od_by_route"](small_tasks, messy_dir)
     assert 40 * tasks_feeding("Window", plan_of(result)) >= QUERIES["od_by_day_pattern"](spark, messy_dir).count()
     assert_matches_definition(result, "od_by_route", messy_dir)
+
+
+def test_trips_are_scored_in_one_shuffle_and_alike_on_oversized_routes(small_tasks, tiny_group_session, messy_dir):
+    result = QUERIES["unusual_trips"](small_tasks, messy_dir)
+    assert plan_of(result).count("Exchange hashpartitioning(route_id") == 1
+    assert 40 * tasks_feeding("Window", plan_of(result)) >= result.count()
+    assert_same_rows(result, QUERIES["unusual_trips"](tiny_group_session, messy_dir))
