@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkshed.functions.days import DAYS
 from linkshed.operators.connections.journeys import TIMED_BY_HOUR, TIMED_OR_NOT, journey_totals
-from linkshed.operators.connections.rollup import CODES, MEAN_MINUTES, between_localities
+from linkshed.operators.connections.rollup import CODES, COPIES_IN_MEMORY, MEAN_MINUTES, between_localities
 from linkshed.operators.spatial.zoning import Zoning
 from linkshed.operators.timetable import service
 from linkshed.operators.timetable.calls import stop_pairs
@@ -58,10 +58,11 @@ def daily_od_trips(
 def route_criticality(stop_times: DataFrame, trips: DataFrame, zoning: Zoning, hub: str) -> DataFrame:
     """Per route name: its weekday connections, those only it provides, and origins only it links to the hub."""
     totals = journey_totals(stop_times, service.named(trips).where("weekday = 1"), zoning, ["route_short_name"])
+    links = between_localities(totals).select("route_short_name", *CODES, (F.col("to_locality") == hub).alias("to_hub"))
     provided = checkpoint(
-        between_localities(totals)
+        stored_in_bounded_tasks(links, COPIES_IN_MEMORY, "route_short_name", *CODES)
         .groupBy("route_short_name", *CODES)
-        .agg(F.bool_or(F.col("to_locality") == hub).alias("to_hub"))
+        .agg(F.bool_or("to_hub").alias("to_hub"))
     )
 
     def sole_provider(rows: DataFrame, *keys: str) -> DataFrame:

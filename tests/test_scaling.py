@@ -281,3 +281,9 @@ def test_trips_are_scored_in_one_shuffle_and_alike_on_oversized_routes(small_tas
     assert plan_of(result).count("Exchange hashpartitioning(route_id") == 1
     assert 40 * tasks_feeding("Window", plan_of(result)) >= result.count()
     assert_same_rows(result, QUERIES["unusual_trips"](tiny_group_session, messy_dir))
+
+
+def test_the_connections_of_routes_are_merged_in_more_tasks_for_more_of_them(small_tasks, messy_dir, saved_plans):
+    result = QUERIES["route_criticality"](small_tasks, messy_dir)
+    assert 40 * tasks_feeding("HashAggregate", saved_plans[-1]) >= sum(row.connections for row in result.collect())
+    assert_matches_definition(result, "route_criticality", messy_dir)
